@@ -37,7 +37,7 @@ def weekday_sales(sales: DataFrame, names: tuple[str, ...] = WEEKDAY_NAMES) -> D
         totals_by(sales, F.dayofweek("sale_date").alias("day"))
         .select(
             (F.col("day") - 1).cast("string").alias("weekday_num"),
-            F.element_at(F.lit(list(names)), F.col("day")).alias("weekday_name"),
+            F.get(F.lit(list(names)), F.col("day") - 1).alias("weekday_name"),
             *sales_figures(),
         )
         .orderBy(F.asc_nulls_last("weekday_num"))
