@@ -11,7 +11,7 @@ from tillwise.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -53,3 +55,10 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-9)
     return found == wanted
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan of ``result`` as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

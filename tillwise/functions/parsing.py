@@ -7,7 +7,7 @@ has to have the exact form of its column first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import TIME_PATTERN
+from tillwise.functions.times import time_of_day
 from tillwise.schema import SALE_TYPES
 
 # Amounts are limited to as many digits as keep a double finite.
@@ -23,14 +23,11 @@ def is_free_text(column: str) -> bool:
     return SALE_TYPES[column] == "string" and column != "sale_time"
 
 
-def convert_value(text: Column, column: str) -> Column:
-    """The value of ``text`` that is already known to be fit for the sale column."""
-    return F.lpad(text, 8, "0") if column == "sale_time" else text.try_cast(SALE_TYPES[column])
-
-
 def parse_value(text: Column, column: str) -> Column:
     """The value of ``text`` in the sale column, or null if it is unfit for it."""
     if is_free_text(column):
         return text
-    pattern = TIME_PATTERN if column == "sale_time" else _PATTERNS[SALE_TYPES[column]]
-    return F.when(text.rlike(pattern), convert_value(text, column))
+    if column == "sale_time":
+        return time_of_day(text)
+    kind = SALE_TYPES[column]
+    return F.when(text.rlike(_PATTERNS[kind]), text.try_cast(kind))

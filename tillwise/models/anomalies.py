@@ -1,7 +1,5 @@
 """Scoring every sale by how unlike the other sales of its product, its customer and its hour it is."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +14,10 @@ _SPREAD_PRIOR = 5
 
 _SHOWN = ("id", "sale_date", "sale_time", "customer_id", "product_id", "quantity", "price_per_unit", "total_sale")
 
-
-@dataclass(frozen=True)
-class _Signal:
-    """A ``column`` whose size is compared with that in the other sales of the same group."""
-
-    name: str
-    column: str
-
-    def value(self) -> Column:
-        return F.log(F.abs(self.column) + 0.1)
-
-
-_SIGNALS_BY_GROUP = {
-    "product_id": (_Signal("price", "price_per_unit"), _Signal("quantity", "quantity")),
-    "customer_id": (_Signal("amount", "total_sale"),),
+# For each kind of group, the parts of the score and the columns whose size they compare within the group.
+_PARTS_BY_GROUP = {
+    "product_id": {"price": "price_per_unit", "quantity": "quantity"},
+    "customer_id": {"amount": "total_sale"},
 }
 
 
@@ -42,9 +29,9 @@ def unusual_sale_scores(sales: DataFrame) -> DataFrame:
     value is missing. The score is the root of the sum of their squares.
     """
     scored, names = sales.select(*_SHOWN), ["hour"]
-    for group, signals in _SIGNALS_BY_GROUP.items():
-        scored = _with_deviations(scored, sales, group, signals)
-        names += [signal.name for signal in signals]
+    for group, columns in _PARTS_BY_GROUP.items():
+        scored = _with_deviations(scored, sales, group, columns)
+        names += columns
     scored = scored.withColumn("hour_score", _hour_rarity(sales))
     parts = {name: F.col(f"{name}_score") for name in names}
     largest = F.greatest(*parts.values())
@@ -56,41 +43,45 @@ def unusual_sale_scores(sales: DataFrame) -> DataFrame:
     )
 
 
-def _with_deviations(rows: DataFrame, sales: DataFrame, group: str, signals: tuple[_Signal, ...]) -> DataFrame:
-    """Add a score per signal to ``rows``, from the count, mean and variance of each group in ``sales``."""
+def _with_deviations(rows: DataFrame, sales: DataFrame, group: str, columns: dict[str, str]) -> DataFrame:
+    """Add a score per part to ``rows``, from the count, mean and variance of each ``group`` in ``sales``."""
+    logarithms = {f"{part}_log": F.log(F.abs(column) + 0.1) for part, column in columns.items()}
     moments = [
-        F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance")).alias(f"{name}_norm")
-        for name, x in ((signal.name, signal.value()) for signal in signals)
+        aggregate(f"{part}_log").alias(f"{part}_{name}")
+        for part in columns
+        for name, aggregate in (("count", F.count), ("mean", F.avg), ("variance", F.var_pop))
     ]
-    norms = materialize(sales.groupBy(group).agg(*moments))
-    priors = norms.agg(*(_prior(F.col(f"{signal.name}_norm")) for signal in signals)).first()
-    scores = {
-        f"{signal.name}_score": _deviation(signal.value(), F.col(f"{signal.name}_norm"), *prior)
-        for signal, prior in zip(signals, priors)
-    }
-    return lookup(rows, norms, group).withColumns(scores).select(*rows.columns, *scores)
+    norms = materialize(sales.withColumns(logarithms).groupBy(group).agg(*moments))
+    priors = norms.agg(*map(_prior, columns)).first()
+    scores = {f"{part}_score": _deviation(part, *prior) for part, prior in zip(columns, priors)}
+    return lookup(rows, norms, group).withColumns(logarithms).withColumns(scores).select(*rows.columns, *scores)
+
+
+def _moments(part: str) -> list[Column]:
+    return [F.col(f"{part}_{name}") for name in ("count", "mean", "variance")]
 
 
-def _prior(norm: Column) -> Column:
+def _prior(part: str) -> Column:
     """Over all groups: the mean of their means, the variance between those, and the variance within groups."""
-    within = F.try_divide(F.sum(norm["n"] * norm["variance"]), F.sum(F.greatest(norm["n"] - 1, F.lit(0))))
-    variances = (F.greatest(variance, F.lit(_MIN_VARIANCE)) for variance in (F.var_pop(norm["mean"]), within))
-    return F.array(F.zeroifnull(F.avg(norm["mean"])), *variances)
+    count, mean, variance = _moments(part)
+    within = F.try_divide(F.sum(count * variance), F.sum(F.greatest(count - 1, F.lit(0))))
+    floor = F.lit(_MIN_VARIANCE)
+    return F.array(F.zeroifnull(F.avg(mean)), F.greatest(F.var_pop(mean), floor), F.greatest(within, floor))
 
 
-def _deviation(value: Column, norm: Column, overall_mean: float, between: float, within: float) -> Column:
-    """How many standard deviations ``value`` is from what the rest of its group leads one to expect.
+def _deviation(part: str, overall_mean: float, between: float, within: float) -> Column:
+    """How many standard deviations a sale's value is from what the rest of its group leads one to expect.
 
     The sale itself is taken out of the group's moments, so an outlier cannot hide by stretching them. Small
     groups lean on what holds for all groups, and a sale without a group is compared with that alone.
     """
-    n, own_gap = F.coalesce(norm["n"], F.lit(1)), value - F.coalesce(norm["mean"], value)
-    others, pull = n - 1, within / between
-    expected = (others * value - n * own_gap + pull * overall_mean) / (F.greatest(others, F.lit(0)) + pull)
-    squares = F.greatest(n * (norm["variance"] - F.try_divide(own_gap * own_gap, others)), F.lit(0.0))
+    value = F.col(f"{part}_log")
+    count, mean, variance = _moments(part)
+    others, pull = F.greatest(count - 1, F.lit(0)), within / between
+    expected = (F.zeroifnull(count * mean - value) + pull * overall_mean) / (others + pull)
+    squares = F.greatest(count * (variance - F.try_divide((value - mean) * (value - mean), others)), F.lit(0.0))
     spread = (squares + _SPREAD_PRIOR * within) / (F.greatest(others - 1, F.lit(0)) + _SPREAD_PRIOR)
-    uncertainty = spread + within / (F.greatest(others, F.lit(0)) + pull)
-    return _rounded(F.abs(value - expected) / F.sqrt(uncertainty))
+    return _rounded(F.abs(value - expected) / F.sqrt(spread + within / (others + pull)))
 
 
 def _hour_rarity(sales: DataFrame) -> Column:

@@ -1,9 +1,9 @@
 """Which products to offer each customer next.
 
-A product's score has two parts:
+A product's score is its popularity plus the stronger of two personal reasons:
 
-* its popularity, raised in the categories that the customer buys from more than others do;
-* how often it accompanies, in other people's baskets, the products that the customer already has.
+* taste: its popularity within its category, times the number of products the customer has from there;
+* company: how often it accompanies, in other people's baskets, the products that the customer has.
 
 The best products under this score are found exactly without scoring every product for every customer. A
 product that accompanies nothing the customer has can only win near the top of a *shelf*: the list of one
@@ -16,20 +16,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import Baskets, both_ways
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group, with_running_totals
 from tillwise.operators.series import repeat_rows
 from tillwise.sources.workspace import materialize
 
-# A customer's taste is blended with this many purchases of the average customer.
-_TASTE_PRIOR = 15
+# Popularity counts as much as this many purchases of the customer's own.
+_POPULARITY_WEIGHT = 15
 # A product accompanies another if they share this many baskets, which make up this part of all its company.
 _MIN_SHARED_BASKETS = 3
 _MIN_COMPANY_SHARE = 0.02
-# The weight of company against popularity, chosen on cutoffs well before the end of the data.
-_COMPANY_WEIGHT = 0.6
 
 _ALL_PRODUCTS = "all"
 
@@ -39,40 +37,35 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5) -> DataF
     history = where_present(sales, "customer_id", "product_id").where(F.col("sale_date") <= cutoff)
     owned = materialize(history.select("customer_id", "product_id").distinct())
     shelves = materialize(_shelves(history, owned))
-    products = shelves.where(F.col("shelf") != _ALL_PRODUCTS).drop("place")
-    tastes = materialize(
+    products = shelves.where(F.col("shelf") != _ALL_PRODUCTS)
+    tastes = (
         lookup(owned, products.select("product_id", "shelf"), "product_id")
         .withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS))))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
     )
-
-    near_the_top = repeat_rows(tastes, F.col("owned") + offers, "place")
+    near_the_top = lookup(repeat_rows(tastes, F.col("owned") + offers, "place"), shelves, "shelf", "place", how="inner")
+    accompanying = lookup(owned, _company(history, products), "product_id", how="inner")
+    taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("owned") * F.col("shelf_share"))
     leads = union_all(
         [
-            lookup(near_the_top, shelves.select("shelf", "place", "product_id"), "shelf", "place", how="inner"),
-            lookup(owned, _company(history), "product_id", how="inner").select("customer_id", F.inline("company")),
+            near_the_top.withColumn("taste", taste),
+            accompanying.select("customer_id", F.inline("company")),
             owned.withColumn("is_owned", F.lit(True)),
         ]
     )
-    candidates = materialize(
+    reason = F.greatest(F.max("taste"), F.sum("strength").cast("double"), F.lit(0.0))
+    scored = (
         leads.groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("strength")).alias("company"), F.max("is_owned").alias("is_owned"))
+        .agg((_POPULARITY_WEIGHT * F.max("popularity") + reason).alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
-
-    breadths = tastes.where(F.col("shelf") == _ALL_PRODUCTS).select("customer_id", F.col("owned").alias("breadth"))
-    described = lookup(lookup(candidates, products, "product_id"), breadths, "customer_id")
-    breadth = F.col("breadth")
-    liking = F.zeroifnull("owned") / F.col("shelf_buyers") + _TASTE_PRIOR / max(owned.count(), 1)
-    score = F.col("buyers") * liking / (breadth + _TASTE_PRIOR) + _COMPANY_WEIGHT * F.col("company") / (breadth + 3)
-    scored = lookup(described, tastes, "customer_id", "shelf").select("customer_id", "product_id", score.alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id", "score")
 
 
 def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's ``place`` by ``buyers`` on the shelf of its usual category and on that of all products."""
+    """Each product's ``place`` and share of the buyers on the shelves of its usual category and of all products."""
     usual = (
         history.groupBy("product_id", "category")
         .count()
@@ -86,23 +79,29 @@ def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
         .join(usual, "product_id")
         .select("product_id", "buyers", F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS))).alias("shelf"))
     )
-    totals = {"place": F.lit(1), "bought": F.col("buyers")}
-    placed = with_running_totals(stocked, [F.desc("buyers"), F.asc("product_id")], totals, ["shelf"])
-    return placed.select("shelf", "place", "product_id", "buyers", F.col("bought_overall").alias("shelf_buyers"))
+    buyers = F.col("buyers")
+    placed = with_running_totals(stocked, [buyers.desc(), F.asc("product_id")], {"place": F.lit(1), "bought": buyers}, ["shelf"])
+    return placed.select(
+        "shelf",
+        "place",
+        "product_id",
+        F.try_divide(buyers, F.lit(owned.count())).alias("popularity"),
+        (buyers / F.col("bought_overall")).alias("shelf_share"),
+    )
 
 
-def _company(history: DataFrame) -> DataFrame:
+def _company(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the products that accompany it. Their strengths add up to less than 1, so the list is short."""
     baskets = Baskets.of(history)
-    one_way = materialize(baskets.frequent_pairs(_MIN_SHARED_BASKETS))
-    pairs = one_way.union(one_way.select("partner_id", "product_id", "shared"))
-    # As a decimal, the strength adds up to the same sum in any order.
+    pairs = both_ways(materialize(baskets.frequent_pairs(_MIN_SHARED_BASKETS)))
+    # Ten imagined companions keep rare products modest. As a decimal, strength adds up alike in any order.
     strength = (F.col("shared") / (F.col("companions") + 10)).cast("decimal(7,6)")
+    strong = lookup(pairs, baskets.per_product(), "product_id").where(strength >= _MIN_COMPANY_SHARE)
+    companion = F.struct(F.col("partner_id").alias("product_id"), "popularity", strength.alias("strength"))
     return materialize(
-        lookup(pairs, baskets.per_product(), "product_id")
-        .where(strength >= _MIN_COMPANY_SHARE)
+        lookup(strong, products.selectExpr("product_id AS partner_id", "popularity"), "partner_id")
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("partner_id").alias("product_id"), strength.alias("strength"))).alias("company"))
+        .agg(F.collect_list(companion).alias("company"))
     )
 
 

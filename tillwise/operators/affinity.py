@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.graphs import connected_components
-from tillwise.operators.joins import Lookup, lookup
+from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.sources.workspace import materialize
 
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def _pairs_with_counts(baskets: Baskets, products: DataFrame, min_shared: int) -> DataFrame:
     pairs = materialize(baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "baskets_both"))
@@ -49,27 +51,37 @@ def product_groups(baskets: Baskets, min_shared: int = 3, min_overlap_pct: int =
 def product_centrality(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the products, where a link weighs as much as the baskets two products share.
 
-    In each iteration a product offers an equal part of its value to every companion in every basket. Bulk
-    baskets need no links for that: each member receives the sum of all offers in the basket but its own.
+    In each iteration a product passes an equal part of its value to every companion in every basket. Bulk
+    baskets need no links for that: all members pay into a pool, each of them receives the whole pool, and a
+    negative link to itself takes its own payment out again.
     """
     products = materialize(baskets.per_product().join(baskets.partner_counts(), "product_id").drop("baskets"))
+    small = fits_broadcast(products)
     even_share = 1 / max(products.count(), 1)
-    ranks = products.withColumn("centrality", F.lit(even_share))
-    offer = (F.col("centrality") / F.col("companions")).alias("offer")
-    links = materialize(baskets.ordinary_meetings().groupBy("product_id", "partner_id").count())
-    along_links = Lookup(links, ["product_id"], products)
+
+    def outgoing(weighted: DataFrame) -> Lookup:
+        """Prepare links from ``product_id`` for all iterations, with their ``weight`` as a share of the total."""
+        shares = Lookup(weighted, ["product_id"], small).join(products, "inner")
+        shares = shares.withColumn("weight", F.col("weight") / F.col("companions")).select(*weighted.columns)
+        return Lookup(materialize(shares), ["product_id"], small)
+
+    links = baskets.ordinary_links.withColumnRenamed("shared", "weight")
     if baskets.bulk is not None:
-        by_product = Lookup(baskets.bulk, ["product_id"], products)
-        by_basket = Lookup(baskets.bulk, ["basket"], baskets.bulk.groupBy("basket").count())
+        payments = baskets.bulk.groupBy("product_id").count()
+        links = links.union(payments.selectExpr("product_id", "product_id AS partner_id", "-count AS weight"))
+        to_pools = outgoing(baskets.bulk.selectExpr("product_id", "basket", "1 AS weight"))
+        from_pools = Lookup(baskets.bulk, ["basket"], fits_broadcast(baskets.bulk.groupBy("basket").count()))
+    to_partners = outgoing(links)
 
-    for _ in range(iterations):
-        offers = ranks.select("product_id", offer)
-        received = along_links.join(offers, "inner").selectExpr("partner_id AS product_id", "offer * count AS offer")
+    passed = (F.col("centrality") * F.col("weight")).alias("passed")
+    centrality = ((1 - damping) * even_share + damping * F.sum("passed")).alias("centrality")
+    ranks = products.select("product_id", F.lit(even_share).alias("centrality"))
+    for iteration in range(1, iterations + 1):
+        received = to_partners.join(ranks, "inner").select(F.col("partner_id").alias("product_id"), passed)
         if baskets.bulk is not None:
-            own = by_product.join(offers, "inner")
-            pooled = by_basket.join(own.groupBy("basket").agg(F.sum("offer").alias("offer")), "inner")
-            received = received.union(pooled.select("product_id", "offer"))
-            received = received.union(own.selectExpr("product_id", "-offer"))
-        centrality = (1 - damping) * even_share + damping * F.sum("offer")
-        ranks = materialize(received.groupBy("product_id").agg(centrality.alias("centrality")).join(products, "product_id"))
-    return ranks.select("product_id", F.col("partners").alias("linked_products"), "centrality")
+            pools = to_pools.join(ranks, "inner").groupBy("basket").agg(F.sum(passed).alias("passed"))
+            received = received.union(from_pools.join(pools, "inner").select("product_id", "passed"))
+        ranks = received.groupBy("product_id").agg(centrality)
+        if not small or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+    return products.join(ranks, "product_id").select("product_id", F.col("partners").alias("linked_products"), "centrality")

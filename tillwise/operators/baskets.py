@@ -12,12 +12,13 @@ No basket is dropped or shortened, and the bound changes no result.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.filters import where_present
-from tillwise.operators.joins import Lookup, lookup, union_all
+from tillwise.operators.joins import Lookup, fits_broadcast, lookup, union_all
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.workspace import materialize
 
@@ -48,7 +49,7 @@ class Baskets:
         )
         bulk = None
         if not long_visits.isEmpty():
-            by_visit = Lookup(items, _VISIT, long_visits)
+            by_visit = Lookup(items, _VISIT, fits_broadcast(long_visits))
             items = by_visit.join(long_visits, "anti")
             members = by_visit.join(long_visits, "semi").select(F.struct(*_VISIT).alias("basket"), "product_id")
             members = materialize(members.distinct())
@@ -70,13 +71,10 @@ class Baskets:
             F.count("*").alias("baskets"), F.sum(F.col("basket_size") - 1).alias("companions")
         )
 
-    def ordinary_meetings(self) -> DataFrame:
-        """One row for each time that ``product_id`` meets ``partner_id`` in an ordinary basket."""
-        return (
-            self.ordinary.withColumn("product_id", F.explode("products"))
-            .select("product_id", F.explode("products").alias("partner_id"))
-            .where(F.col("product_id") != F.col("partner_id"))
-        )
+    @cached_property
+    def ordinary_links(self) -> DataFrame:
+        """How many ordinary baskets each ``product_id`` has ``shared`` with a ``partner_id``, in both directions."""
+        return both_ways(materialize(_count_pairs(self._ordinary_meetings())))
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """The pairs ``product_id < partner_id`` that have ``min_shared`` baskets or more in common (``shared``).
@@ -85,10 +83,10 @@ class Baskets:
         meets in its smallest common basket, and the baskets set aside are then checked for that pair alone.
         """
         if self.bulk is None:
-            return _count_pairs(self.ordinary_meetings()).where(F.col("shared") >= min_shared)
+            return _count_pairs(self._ordinary_meetings()).where(F.col("shared") >= min_shared)
         aside = self._largest_bulk_baskets(min_shared - 1)
         paired = self.bulk.join(aside, _ITEM, "anti")
-        met = materialize(_count_pairs(self.ordinary_meetings().unionByName(_bulk_meetings(paired, paired))))
+        met = materialize(_count_pairs(self._ordinary_meetings().unionByName(_bulk_meetings(paired, paired))))
         lists = materialize(aside.groupBy("product_id").agg(F.collect_list("basket").alias("aside")))
         to_check = union_all(
             lookup(met, lists.withColumnRenamed("product_id", side), side, how="inner").select(
@@ -111,10 +109,10 @@ class Baskets:
         A product's largest bulk basket counts by its size, so only partners outside it have to be listed.
         """
         if self.bulk is None:
-            return self.ordinary_meetings().distinct().groupBy("product_id").agg(F.count("*").alias("partners"))
+            return self.ordinary_links.groupBy("product_id").agg(F.count("*").alias("partners"))
         largest = self._largest_bulk_baskets(1)
         elsewhere = _bulk_meetings(self.bulk.join(largest, _ITEM, "anti"), self.bulk)
-        met = materialize(self.ordinary_meetings().unionByName(elsewhere).distinct())
+        met = materialize(self.ordinary_links.select(*_PAIR).unionByName(elsewhere).distinct())
         outside = lookup(met, largest, "product_id").join(self._bulk_partners(), ["basket", "partner_id"], "anti")
         return (
             outside.select("product_id", F.lit(1).alias("partners"))
@@ -124,6 +122,10 @@ class Baskets:
             .where(F.col("partners") > 0)
         )
 
+    def _ordinary_meetings(self) -> DataFrame:
+        items = self.ordinary.withColumn("product_id", F.explode("products"))
+        return items.select("product_id", F.explode("products").alias("partner_id"))
+
     def _largest_bulk_baskets(self, count: int) -> DataFrame:
         largest_first = [F.desc("basket_size"), "basket"]
         return materialize(top_per_group(self.bulk, ["product_id"], largest_first, count, "place").drop("place"))
@@ -132,6 +134,11 @@ class Baskets:
         return self.bulk.select("basket", F.col("product_id").alias("partner_id"))
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Counted pairs of products together with their mirror images."""
+    return pairs.union(pairs.select("partner_id", "product_id", "shared"))
+
+
 def _count_pairs(meetings: DataFrame) -> DataFrame:
     once_each = meetings.where(F.col("product_id") < F.col("partner_id"))
     return once_each.groupBy(*_PAIR).agg(F.count("*").alias("shared"))

@@ -39,17 +39,18 @@ def category_detail(sales: DataFrame) -> DataFrame:
 
 def category_price_distribution(sales: DataFrame) -> DataFrame:
     """The exact range, mean and quartiles of the unit prices in each category, dearest first."""
-    prices = totals_by(sales, "category", cents("price_per_unit").alias("value"))
-    counts = materialize(prices.select("category", "value", F.col("price_rows").alias("weight")))
-    ranges = counts.groupBy("category").agg(
-        amount(F.min("value")).alias("min_price"),
-        amount(F.max("value")).alias("max_price"),
-        mean_amount(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("avg_price"),
+    counts = totals_by(sales, "category", cents("price_per_unit").alias("value")).selectExpr(
+        "category", "value", "price_rows AS weight", "price_rows * value AS price_cents"
     )
-    quartiles = exact_percentiles(where_present(counts, "value"), ["category"], QUARTILES)
     return (
-        join_matching_nulls(ranges, quartiles, ["category"], "left")
-        .select(*ranges.columns, *(amount(name).alias(name) for name in QUARTILES))
+        exact_percentiles(counts, ["category"], {"min_price": 0, "max_price": 1, **QUARTILES})
+        .select(
+            "category",
+            amount("min_price").alias("min_price"),
+            amount("max_price").alias("max_price"),
+            mean_amount("price_cents", "weight").alias("avg_price"),
+            *(amount(name).alias(name) for name in QUARTILES),
+        )
         .orderBy(F.desc("avg_price"), F.asc_nulls_last("category"))
     )
 

@@ -27,7 +27,7 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         "gender",
         F.shiftright(customer, 6).alias("block"),
         members=F.bit_or(own_bit),
-    )
+    ).repartition("block")
     level = F.col("total_level")
     kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(_DIMENSIONS, (4, 2, 1))}
     every_level = finest.withColumn("total_level", F.explode(F.expr("sequence(0L, 7L)"))).withColumns(kept)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import Lookup, fits_broadcast
 from tillwise.sources.workspace import materialize
 
 
@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("lower"))
         .distinct()
     )
+    small = fits_broadcast(links)
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links, small), small))
     return links.withColumnRenamed("lower", "component")
 
 
@@ -29,16 +30,18 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, small: bool) -> DataFrame:
     """Pass every link on from its lower end to the lowest neighbour of that end."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    return lookup(links, onward, "lower").select("node", F.coalesce("lowest", "lower").alias("lower"))
+    joined = Lookup(links, ["lower"], small).join(onward)
+    return joined.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, small: bool) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
+    links = links if small else materialize(links)
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    joined = lookup(links, _lowest_neighbours(links), "node")
+    joined = Lookup(links, ["node"], small).join(_lowest_neighbours(links))
     return joined.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

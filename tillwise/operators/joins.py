@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 
+# Spark's broadcast threshold is chosen with compressed files in mind, which unpack to about this multiple.
+_USUAL_COMPRESSION = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name and null where a frame lacks one."""
@@ -25,12 +28,13 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and compare it with ``spark.sql.autoBroadcastJoinThreshold``.
+    """Measure whether ``table`` is small enough to send to every executor.
 
-    Spark's own estimate is the size of the compressed files, which can be far below the size in memory.
+    The limit follows ``spark.sql.autoBroadcastJoinThreshold`` and is 40 MB by default. Spark's own estimate
+    is not used: it is the size of the compressed files, which can be any amount below the size in memory.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit <= 0:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold <= 0:
         return False
     variable_parts = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
@@ -38,22 +42,22 @@ def fits_broadcast(table: DataFrame) -> bool:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     row_bytes = sum(variable_parts, F.lit(8 * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold * _USUAL_COMPRESSION
 
 
 class Lookup:
-    """Joins many ``rows`` to tables that have one row per key and are about as large as ``like``.
+    """Joins many ``rows`` to tables that have one row per key.
 
-    Tables that are measured to be small are broadcast. Otherwise a sketch finds the hot keys of ``rows``;
-    only the table's few rows for those keys are broadcast, and only the other rows are shuffled. The choice
-    is made once, so a loop can join new tables to the same rows at no further cost.
+    Tables that are ``small``, as :func:`fits_broadcast` tells, are broadcast. Otherwise a sketch finds the
+    hot keys of ``rows``; only the table's few rows for those keys are broadcast, and only the other rows are
+    shuffled. The sketch is made once, so a loop can join new tables to the same rows at no further cost.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame, match_nulls: bool = False):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], small: bool, match_nulls: bool = False):
         self._rows = rows
         self._keys = list(keys)
         self._match_nulls = match_nulls
-        self._is_hot = None if fits_broadcast(like) else _has_hot_key(rows, self._keys)
+        self._is_hot = None if small else _has_hot_key(rows, self._keys)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to ``table``; ``how`` is inner, left, semi or anti."""
@@ -75,7 +79,7 @@ def lookup(
 
     The table is read more than once, so one that is costly to compute should be materialized first.
     """
-    return Lookup(rows, keys, table, match_nulls).join(table, how)
+    return Lookup(rows, keys, fits_broadcast(table), match_nulls).join(table, how)
 
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -83,7 +83,7 @@ def price_outliers(sales: DataFrame, factor: float = 2, min_sales: int = 5) -> D
     counts = priced.groupBy("product_id", "value").agg(F.count("*").alias("weight"))
     price, median = F.col("value"), F.col("median")
     medians = exact_percentiles(counts, ["product_id"], {"median": 0.5})
-    judged = materialize(medians.where((F.col("n") >= min_sales) & (median > 0)).drop("n"))
+    judged = materialize(medians.where((F.col("weight") >= min_sales) & (median > 0)).drop("weight"))
     return (
         lookup(priced, judged, "product_id", how="inner")
         .where((price * factor < median) | (price > median * factor))

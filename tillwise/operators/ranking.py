@@ -20,51 +20,57 @@ def order_statistics(
 ) -> DataFrame:
     """Find the values at given places in each group's sorted values.
 
-    ``counts`` says how often (``weight``) each integer ``value`` occurs per ``keys``. ``positions`` maps an
-    output column to a function from the group's size to a place, counted from 0. The result has the keys,
-    the group's size ``n`` and those columns.
+    ``counts`` says how often (``weight``) each integer ``value`` occurs per ``keys``; a null value must have
+    weight 0. ``positions`` maps an output column to a function from the group's size to a place, counted from
+    0. The result has one row per group, with those columns and with the sums of ``weight`` and of any further
+    columns of ``counts``.
 
     The values are first counted in logarithmic bands. Only the few bands that hold a wanted place are then
     sorted, each on its own.
     """
-    value, size, before = F.col("value"), F.col("n"), F.col("before")
+    value, before = F.col("value"), F.col("before")
+    summed = [name for name in counts.columns if name != "value" and name not in keys]
     banded = counts.withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION))
     group = Window.partitionBy(*keys)
-    places = {name: position(size) for name, position in positions.items()}
+    through = F.sum("weight").over(group.orderBy("band"))
+    places = {name: position(F.col("sums.weight")) for name, position in positions.items()}
     holds_a_place = (place.between(before, F.col("through") - 1) for place in places.values())
     bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("in_band"))
-        .withColumn("n", F.sum("in_band").over(group))
-        .withColumn("through", F.sum("in_band").over(group.orderBy("band")))
-        .withColumn("before", F.col("through") - F.col("in_band"))
-        .where(reduce(operator.or_, holds_a_place))
-        .select(*keys, "band", "n", "before")
+        .agg(*(F.sum(name).alias(name) for name in summed))
+        .select(
+            *keys,
+            "band",
+            (through - F.col("weight")).alias("before"),
+            through.alias("through"),
+            F.struct(*(F.sum(name).over(group).alias(name) for name in summed)).alias("sums"),
+        )
+        .where(reduce(operator.or_, holds_a_place, F.col("sums.weight") == 0))
     )
     within_band = Window.partitionBy(*keys, "band").orderBy("value")
     found = [F.min(F.when(F.col("through") > place, value)).alias(name) for name, place in places.items()]
     return (
         join_matching_nulls(banded, bands, [*keys, "band"], "inner")
         .withColumn("through", before + F.sum("weight").over(within_band))
-        .groupBy(*keys, "n")
+        .groupBy(*keys, *(F.col("sums")[name].alias(name) for name in summed))
         .agg(*found)
     )
 
 
 def exact_percentiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Percentiles with linear interpolation, from ``counts`` as :func:`order_statistics` takes them.
+    """Like :func:`order_statistics`, but for percentiles with linear interpolation.
 
     ``shares`` maps each output column to its percentile, between 0 and 1.
     """
-    positions, results = {}, []
+    positions, results = {}, {}
     for name, number in shares.items():
         share = Fraction(str(number))
         lower, upper = f"{name}_lower", f"{name}_upper"
         positions[lower] = partial(_place, share=share, round_up=False)
         positions[upper] = partial(_place, share=share, round_up=True)
-        beyond_lower = (F.col("n") - 1) * share.numerator % share.denominator / share.denominator
-        results.append((F.col(lower) + (F.col(upper) - F.col(lower)) * beyond_lower).alias(name))
-    return order_statistics(counts, keys, positions).select(*keys, "n", *results)
+        beyond_lower = (F.col("weight") - 1) * share.numerator % share.denominator / share.denominator
+        results[name] = F.col(lower) + (F.col(upper) - F.col(lower)) * beyond_lower
+    return order_statistics(counts, keys, positions).withColumns(results).drop(*positions)
 
 
 def _place(size: Column, share: Fraction, round_up: bool) -> Column:

@@ -108,15 +108,20 @@ def repurchase_intervals(sales: DataFrame) -> DataFrame:
         )
         .where(F.col("visit") > 1)
         .groupBy("category", "value")
-        .agg(F.count("*").alias("weight"), F.count_if(F.col("visit") == 2).alias("first_returns"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum("value").alias("days"),
+            F.count_if(F.col("visit") == 2).alias("repeat_customers"),
+        )
     )
-    summary = counts.groupBy("category").agg(
-        F.sum("first_returns").alias("repeat_customers"),
-        F.sum("weight").alias("intervals"),
-        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("avg_days"),
+    return exact_percentiles(counts, ["category"], {"median_days": 0.5, "p90_days": 0.9}).select(
+        "category",
+        "repeat_customers",
+        F.col("weight").alias("intervals"),
+        (F.col("days") / F.col("weight")).alias("avg_days"),
+        "median_days",
+        "p90_days",
     )
-    percentiles = exact_percentiles(counts, ["category"], {"median_days": 0.5, "p90_days": 0.9})
-    return summary.join(percentiles.drop("n"), "category")
 
 
 def rfm_segment_migration(

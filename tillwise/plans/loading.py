@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import union_all
 from tillwise.plans.outputs import Outputs, log_rows
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources import csv_files, json_files
@@ -29,33 +28,26 @@ def load_sales_csv(lines: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     A file with any fault is refused as a whole. The table ``<name>_load_log`` gives the verdict on every
     file, and refusals are also logged as warnings.
     """
-    headers = csv_files.valid_headers(lines)
-    verdicts = outputs.store(f"{name}_load_log", csv_files.judge_files(lines, headers))
+    checked = csv_files.CheckedLines.of(lines)
+    verdicts = outputs.store(f"{name}_load_log", checked.verdicts())
+    log_refused_files(verdicts)
+    return register_sales_table(csv_files.with_extra_columns(checked.accepted_sales(verdicts)), outputs, name)
+
+
+def log_refused_files(verdicts: DataFrame) -> None:
     log_rows(_log, "refused", verdicts.where(~F.col("accepted")).drop("accepted"), logging.WARNING)
-    sales = csv_files.accepted_sales(lines, headers, verdicts, with_extra_columns=True)
-    return register_sales_table(sales.drop("file_name"), outputs, name)
 
 
 def quarantine_csv_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Salvage damaged deliveries line by line, and return the bad lines with their reasons.
 
     Good records go into the table ``salvaged_sales`` and bad ones into ``csv_quarantine``. The table
-    ``csv_salvage_log`` counts both for every file, as found in what was written.
+    ``csv_salvage_log`` counts both for every file.
     """
-    records = csv_files.check_records(lines, csv_files.valid_headers(lines))
-    origin = ["file_name", "line_no"]
-    good = outputs.store("salvaged_sales", records.where(F.isnull("reason")).select(*SALE_COLUMNS, *origin))
-    bad = outputs.store(
-        "csv_quarantine", records.where(F.isnotnull("reason")).select(*origin, "reason", "column_name", "line_text")
-    )
-    outcomes = union_all(
-        [
-            lines.where(F.col("line_no") == 1).select("file_name"),
-            good.select("file_name", F.lit(True).alias("loaded")),
-            bad.select("file_name", F.lit(True).alias("rejected")),
-        ]
-    )
-    counts = outcomes.groupBy("file_name").agg(*(F.count(name).alias(name) for name in ("loaded", "rejected")))
+    checked = csv_files.CheckedLines.of(lines)
+    outputs.store("salvaged_sales", checked.good_records())
+    bad = outputs.store("csv_quarantine", checked.bad_records())
+    counts = checked.verdicts().selectExpr("file_name", "record_count - bad_records AS loaded", "bad_records AS rejected")
     log_rows(_log, "salvaged", outputs.store("csv_salvage_log", counts).orderBy(F.desc("rejected"), "file_name"))
     return bad
 

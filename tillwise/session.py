@@ -13,6 +13,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sets and sketches would otherwise be aggregated by sorting once a task meets 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Micro-batches and iterations repeat more plans than the default cache of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state per customer outgrows the heap long before it outgrows the disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,19 +6,24 @@ own column order and must be judged strictly, so they are handled as *lines*: a
 Each line is joined to its file's header and checked on its own, so one huge file spreads over many tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import convert_value, is_free_text, parse_value
+from tillwise.functions.parsing import is_free_text, parse_value
 from tillwise.operators.joins import lookup
 from tillwise.schema import SALE_COLUMNS
+from tillwise.session import session_options
 from tillwise.sources import files
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, spread_if_small
 
 MAX_EXTRA_COLUMNS = 1000
 
-# A quoted field with its inner quotes doubled, or a bare one without quotes, and the comma after it.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A field is quoted, with its inner quotes doubled, or else has no quotes. Both patterns expect a comma after
+# every field. Nothing in them backtracks, so lines may have any length.
+_INTACT_LINE = r'\A(?:(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),)*+\z'
+_NEXT_FIELD = r'\G"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 
 # The columns to take from Spark's text source, in a batch or in a stream, for :func:`number_lines`.
 TEXT_SOURCE_COLUMNS = (
@@ -51,155 +56,158 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _is_record() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` of the line, still in their quotes, and whether its quoting ``is_intact``."""
-    line = F.col("line_text")
-    has_quotes = line.contains('"')
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    # Out of a generator, the split is done once. As a plain column it is copied into each later filter.
-    split = F.explode(F.array(F.when(has_quotes, quoted).otherwise(F.split(line, ","))))
-    is_intact = ~has_quotes | (F.array_join("fields", ",") == line)
-    return lines.withColumn("fields", split).withColumn("is_intact", is_intact)
-
+@dataclass(frozen=True)
+class CheckedLines:
+    """Lines that were parsed and judged once, and the views of them that loaders need.
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    A line's ``reason`` is ``bad_header``, ``malformed`` (broken quoting or a wrong number of fields) or
+    ``bad_value``, whichever applies first, and null for a good line.
+    """
 
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "CheckedLines":
+        checked = _check(lookup(spread_if_small(lines, "file_name", "line_no"), _valid_headers(lines), "file_name"))
+        # Fused into one method, the checks are too long for the JVM to compile, and run four times slower.
+        with session_options(lines.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
+            return cls(materialize(checked))
+
+    def good_records(self) -> DataFrame:
+        """The good records of all files as typed sales, with the file and line that they came from."""
+        return self.lines.where("is_record AND reason IS NULL").select(*SALE_COLUMNS, "file_name", "line_no")
+
+    def bad_records(self) -> DataFrame:
+        """The bad records with their text. For a ``bad_value``, ``column_name`` is the leftmost unfit column."""
+        bad = self.lines.where("is_record AND reason IS NOT NULL")
+        return bad.select("file_name", "line_no", "reason", "column_name", "line_text")
+
+    def verdicts(self) -> DataFrame:
+        """One row per file, with its numbers of records and of bad ones, and whether it is ``accepted``.
+
+        Any fault refuses the whole file. ``reason`` and ``first_bad_line`` then tell of the first one.
+        """
+        is_bad = F.isnotnull("reason")
+        bad_line = F.when(is_bad, F.col("line_no"))
+        return (
+            self.lines.groupBy("file_name", "reason")
+            .agg(F.count_if("is_record").alias("records"), F.min("line_no").alias("line_no"))
+            .groupBy("file_name")
+            .agg(
+                (~F.bool_or(is_bad)).alias("accepted"),
+                F.sum("records").alias("record_count"),
+                F.sum(F.when(is_bad, F.col("records")).otherwise(0)).alias("bad_records"),
+                F.min_by("reason", bad_line).alias("reason"),
+                F.min(bad_line).alias("first_bad_line"),
+            )
+        )
 
-def _text_at(position: Column) -> Column:
-    """The text of the field at ``position``, counted from 1; null if it is empty or absent."""
-    field = F.try_element_at("fields", position)
-    return F.when(~field.isin("", '""'), _unquoted(field))
+    def accepted_sales(self, verdicts: DataFrame) -> DataFrame:
+        """The records of the accepted files as typed sales, with ``file_name`` and a map of the ``extras``."""
+        refused = verdicts.where(~F.col("accepted")).select("file_name")
+        accepted = lookup(self.lines.where("is_record"), refused, "file_name", how="anti")
+        return accepted.select(*SALE_COLUMNS, "file_name", "extras")
 
 
-def _position_of(column: str) -> Column:
-    return F.col("positions")[SALE_COLUMNS.index(column)]
+def with_extra_columns(accepted: DataFrame) -> DataFrame:
+    """Accepted sales with a text column for every further name in their headers, and without ``file_name``."""
+    found = accepted.select(F.explode(F.map_keys("extras"))).distinct().limit(MAX_EXTRA_COLUMNS + 1).collect()
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
+    taken, extras = set(SALE_COLUMNS), []
+    for (name,) in sorted(found):
+        label = name
+        # Header names differ by letter case, but column names do not.
+        while label.lower() in taken:
+            label += "_"
+        taken.add(label.lower())
+        extras.append(F.col("extras")[name].alias(label))
+    return accepted.select(*SALE_COLUMNS, *extras)
 
 
-def valid_headers(lines: DataFrame) -> DataFrame:
-    """The files whose header names each sale column once: its ``names`` and those columns' ``positions``."""
-    wanted = F.lit(list(SALE_COLUMNS))
-    names = F.col("names")
-    once_each = F.sort_array(F.filter(names, lambda name: F.array_contains(wanted, name))) == F.sort_array(wanted)
-    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
-    return materialize(
-        _with_fields(lines.where(F.col("line_no") == 1))
-        .withColumn("names", F.transform("fields", _unquoted))
-        .where(F.col("is_intact") & once_each)
-        .select("file_name", "names", positions.alias("positions"))
-    )
-
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the CSV files at ``path`` as typed sales, extra columns included. Any faulty file is an error."""
+    checked = CheckedLines.of(read_csv_lines(spark, path))
+    verdicts = materialize(checked.verdicts())
+    if fault := verdicts.where(~F.col("accepted")).first():
+        raise ValueError(f"{fault.file_name}, line {fault.first_bad_line}: {fault.reason}")
+    return with_extra_columns(checked.accepted_sales(verdicts))
 
-def check_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every record with its line, its sale columns and the ``reason`` why it is bad, if it is.
 
-    The reason is ``bad_header``, ``malformed`` (broken quoting or a wrong number of fields) or ``bad_value``,
-    whichever applies first. With ``bad_value``, ``column_name`` is the leftmost column that is unfit.
-    """
-    checked = [name for name in SALE_COLUMNS if not is_free_text(name)]
-    unfit = [F.when(F.isnotnull(f"{name}_text") & F.isnull(name), _position_of(name)) for name in checked]
+def _check(lines: DataFrame) -> DataFrame:
+    """Parse and judge lines that are joined to their file's header. Only bad lines keep their text."""
+    typed = [name for name in SALE_COLUMNS if not is_free_text(name)]
+    unfit = [F.when(F.isnotnull(f"{name}_field") & F.isnull(name), _position_of(name)) for name in typed]
+    is_record = F.col("is_record")
     reason = (
         F.when(F.isnull("names"), "bad_header")
-        .when(~F.col("is_intact") | (F.size("fields") != F.size("names")), "malformed")
-        .when(F.isnotnull("first_unfit"), "bad_value")
+        .when(is_record & (~F.col("is_intact") | (F.size("fields") != F.size("names"))), "malformed")
+        .when(is_record & F.isnotnull("first_unfit"), "bad_value")
     )
-    column_name = F.when(F.col("reason") == "bad_value", F.element_at("names", F.col("first_unfit")))
+    extras = F.transform_values("extra_positions", lambda _, position: _unescaped(_field_at(position)))
     return (
-        _with_fields(lookup(lines.where(_is_record()), headers, "file_name"))
-        .withColumns({f"{name}_text": _text_at(_position_of(name)) for name in SALE_COLUMNS})
-        .withColumns({name: parse_value(F.col(f"{name}_text"), name) for name in SALE_COLUMNS})
+        _with_fields(lines)
+        .withColumn("is_record", (F.col("line_no") != 1) & (F.col("line_text") != ""))
+        .withColumns({f"{name}_field": _field_at(_position_of(name)) for name in SALE_COLUMNS})
+        .withColumns({name: _value(name) for name in SALE_COLUMNS})
         .withColumn("first_unfit", F.least(*unfit))
         .withColumn("reason", reason)
-        .select("file_name", "line_no", "reason", column_name.alias("column_name"), "line_text", *SALE_COLUMNS)
-    )
-
-
-def judge_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per file, with its ``record_count`` and whether it is ``accepted``.
-
-    One bad record refuses the whole file. ``reason`` and ``first_bad_line`` then tell of the first fault.
-    """
-    bad_line = F.when(F.isnotnull("reason"), F.col("line_no"))
-    findings = (
-        check_records(lines, headers)
-        .groupBy("file_name", "reason")
-        .agg(F.count("*").alias("records"), F.min(bad_line).alias("first_bad_line"))
-        .groupBy("file_name")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_bad_line").alias("first_bad_line"),
-            F.min_by("reason", "first_bad_line").alias("reason"),
-        )
-    )
-    has_header = F.isnotnull("names")
-    return (
-        lines.select("file_name")
-        .distinct()
-        .join(headers, "file_name", "left")
-        .join(findings, "file_name", "left")
         .select(
             "file_name",
-            (has_header & F.isnull("reason")).alias("accepted"),
-            F.zeroifnull("records").alias("record_count"),
-            F.when(has_header, F.col("reason")).otherwise("bad_header").alias("reason"),
-            F.when(has_header, F.col("first_bad_line")).otherwise(1).alias("first_bad_line"),
+            "line_no",
+            "is_record",
+            "reason",
+            F.when(F.col("reason") == "bad_value", F.get("names", "first_unfit")).alias("column_name"),
+            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+            extras.alias("extras"),
+            *SALE_COLUMNS,
         )
     )
 
 
-def accepted_sales(
-    lines: DataFrame, headers: DataFrame, verdicts: DataFrame, with_extra_columns: bool = False
-) -> DataFrame:
-    """The records of the accepted files as typed sales, with the ``file_name`` that they came from.
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of the line, with inner quotes still doubled, and whether its quoting ``is_intact``."""
+    line = F.col("line_text")
+    has_quotes, closed = line.contains('"'), F.concat(line, F.lit(","))
+    fields = F.when(has_quotes, F.regexp_extract_all(closed, F.lit(_NEXT_FIELD), 1)).otherwise(F.split(line, ","))
+    return lines.withColumns({"fields": fields, "is_intact": ~has_quotes | closed.rlike(_INTACT_LINE)})
 
-    ``with_extra_columns`` adds a text column for every other name in those files' headers.
-    """
-    accepted = headers.join(verdicts.where("accepted"), "file_name", "semi")
-    values = [convert_value(_text_at(_position_of(name)), name).alias(name) for name in SALE_COLUMNS]
-    if with_extra_columns:
-        accepted = accepted.withColumn("names", _told_apart(F.col("names")))
-        for name, label in _extra_columns(accepted).items():
-            values.append(_text_at(F.nullifzero(F.array_position("names", name)).cast("int")).alias(label))
-    records = _with_fields(lookup(lines.where(_is_record()), accepted, "file_name", how="inner"))
-    return records.select(*values, "file_name")
-
-
-def _told_apart(names: Column) -> Column:
-    """Header names in which an empty or repeated one has its position appended."""
-    return F.transform(
-        names,
-        lambda name, index: F.when((name != "") & (F.array_position(names, name) == index + 1), name).otherwise(
-            F.concat(name, F.lit("_"), (index + 1).cast("string"))
-        ),
-    )
 
+def _field_at(position: Column) -> Column:
+    """The field at ``position``, counted from 0; null if it is empty or absent."""
+    field = F.get("fields", position)
+    return F.when(field != "", field)
 
-def _extra_columns(headers: DataFrame) -> dict[str, str]:
-    """The header names that are no sale columns, each with a column name that is unique in any letter case."""
-    others = headers.select(F.explode(F.array_except("names", F.lit(list(SALE_COLUMNS))))).distinct()
-    names = sorted(name for (name,) in others.take(MAX_EXTRA_COLUMNS + 1))
-    if len(names) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
-    taken, labels = {*SALE_COLUMNS, "file_name"}, {}
-    for name in names:
-        label = name
-        while label.lower() in taken:
-            label += "_"
-        taken.add(label.lower())
-        labels[name] = label
-    return labels
 
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files at ``path`` as typed sales, extra columns included. Any faulty file is an error."""
-    lines = read_csv_lines(spark, path)
-    headers = valid_headers(lines)
-    verdicts = materialize(judge_files(lines, headers))
-    if fault := verdicts.where(~F.col("accepted")).first():
-        raise ValueError(f"{fault.file_name}, line {fault.first_bad_line}: {fault.reason}")
-    return accepted_sales(lines, headers, verdicts, with_extra_columns=True).drop("file_name")
+
+def _value(column: str) -> Column:
+    field = F.col(f"{column}_field")
+    return _unescaped(field) if is_free_text(column) else parse_value(field, column)
+
+
+def _position_of(column: str) -> Column:
+    return F.col("positions")[SALE_COLUMNS.index(column)]
+
+
+def _valid_headers(lines: DataFrame) -> DataFrame:
+    """The files whose header names each sale column once, and where the sale and the extra columns are."""
+    wanted, names = F.lit(list(SALE_COLUMNS)), F.col("names")
+    once_each = F.sort_array(F.filter(names, lambda name: F.array_contains(wanted, name))) == F.sort_array(wanted)
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
+    def labelled(name: Column, position: Column) -> Column:
+        """An empty or repeated name, or one that looks like the outcome, gets its place appended."""
+        is_clear = (F.array_position(names, name) == position + 1) & ~name.rlike(r"(\A|#[0-9]+)\z")
+        label = F.when(is_clear, name).otherwise(F.concat_ws("#", name, position + 1))
+        return F.struct(label.alias("label"), position.alias("position"))
+
+    extras = F.filter(F.transform(names, labelled), lambda entry: ~F.array_contains(wanted, entry["label"]))
+    return materialize(
+        _with_fields(lines.where(F.col("line_no") == 1))
+        .withColumn("names", F.transform("fields", _unescaped))
+        .where(F.col("is_intact") & once_each)
+        .select("file_name", "names", positions.alias("positions"), F.map_from_entries(extras).alias("extra_positions"))
+    )

@@ -11,7 +11,7 @@ from tillwise.functions.parsing import parse_value
 from tillwise.schema import SALE_COLUMNS, SALE_TYPES
 from tillwise.session import session_options
 from tillwise.sources import files
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, spread_if_small
 
 
 def read_json_bodies(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +64,8 @@ def check_json_records(bodies: DataFrame) -> DataFrame:
     )
     content = F.when(F.isnotnull("reason"), F.coalesce(F.to_json(element), "unreadable_body"))
     records = (
-        bodies.withColumn("elements", _elements(F.col("body")))
+        spread_if_small(bodies, "file_name")
+        .withColumn("elements", _elements(F.col("body")))
         .withColumn("is_readable", F.isnotnull("elements"))
         .withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
         .select("file_name", "is_readable", "unreadable_body", F.posexplode_outer("elements").alias("index", "element"))

@@ -59,6 +59,12 @@ def materialize_in_order(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a file scan over all cores by ``keys``, ahead of costly work per row, unless it fills them anyway."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions in the block. Lost blocks are recomputed from its lineage."""

@@ -1,19 +1,15 @@
 """Loading CSV deliveries as they arrive."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.totals import revenue, row_count, totals_by
-from tillwise.plans.outputs import log_rows
+from tillwise.plans.loading import log_refused_files
 from tillwise.sources import csv_files, files
 from tillwise.sources.tables import stream_reader
 from tillwise.sources.workspace import materialize
 from tillwise.streaming.job import StreamJob
 
-_log = logging.getLogger(__name__)
-
 
 class CsvDeliveries(StreamJob):
     """Appends each flawless CSV file once to a sales table, and notes every file in a load log.
@@ -33,11 +29,10 @@ class CsvDeliveries(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.load_log.has_applied(batch_id):
             return
-        lines = self.lines_of(batch)
-        headers = csv_files.valid_headers(lines)
-        verdicts = materialize(csv_files.judge_files(lines, headers))
-        log_rows(_log, "refused", verdicts.where(~F.col("accepted")).drop("accepted"), logging.WARNING)
-        loaded = csv_files.accepted_sales(lines, headers, verdicts)
+        checked = csv_files.CheckedLines.of(self.lines_of(batch))
+        verdicts = materialize(checked.verdicts())
+        log_refused_files(verdicts)
+        loaded = checked.accepted_sales(verdicts)
         if not self.sales.has_applied(batch_id):
             self.sales.append(loaded, batch_id)
         entries = verdicts.join(totals_by(loaded, "file_name"), "file_name", "left").select(
