@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.shops import SCHEMAS
 from tillwise.queries import sql_definitions
@@ -15,7 +16,8 @@ from tillwise.queries import sql_definitions
 
 def frame(spark: SparkSession, records: Iterable[dict], table: str = "retail_sales") -> DataFrame:
     """A DataFrame with the columns of an input table. What a record leaves out is null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), SCHEMAS[table]), schema)
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

@@ -14,7 +14,11 @@ from pyspark.sql.types import DoubleType, StructType
 from tillwise.sources import files
 from tillwise.sources.stored import UNDATED, by_month
 
-_TIME_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_TIME_FORMATS = {
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # RFC 4180: inner quotes are doubled, and blanks and backslashes are ordinary characters.
 _CSV_OPTIONS = {

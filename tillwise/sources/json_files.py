@@ -53,6 +53,11 @@ def check_json_records(bodies: DataFrame) -> DataFrame:
     ``not_an_object``, or has a ``bad_value`` in ``column_name``. Bad rows keep their JSON as ``content``.
     Missing keys are null, other keys are ignored, and of a repeated key the last one counts.
     """
+    with session_options(bodies.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(_check(spread_if_small(bodies, "file_name")))
+
+
+def _check(bodies: DataFrame) -> DataFrame:
     element = F.col("element")
     members = {f"{name}_json": F.try_variant_get(element, f"$.{name}", "variant") for name in SALE_COLUMNS}
     unfit = [F.when((F.col(f"{name}_kind") != "VOID") & F.isnull(name), name) for name in SALE_COLUMNS]
@@ -63,9 +68,8 @@ def check_json_records(bodies: DataFrame) -> DataFrame:
         .when(F.isnotnull("column_name"), "bad_value")
     )
     content = F.when(F.isnotnull("reason"), F.coalesce(F.to_json(element), "unreadable_body"))
-    records = (
-        spread_if_small(bodies, "file_name")
-        .withColumn("elements", _elements(F.col("body")))
+    return (
+        bodies.withColumn("elements", _elements(F.col("body")))
         .withColumn("is_readable", F.isnotnull("elements"))
         .withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
         .select("file_name", "is_readable", "unreadable_body", F.posexplode_outer("elements").alias("index", "element"))
@@ -84,5 +88,3 @@ def check_json_records(bodies: DataFrame) -> DataFrame:
             content.alias("content"),
         )
     )
-    with session_options(bodies.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(records)
