@@ -209,7 +209,8 @@ def _awkward_csv_lines(draw: random.Random) -> list[dict]:
         "sale_time": ["24:00:00", "9:5:07", "n/a"],
         "total_sale": ["1e3", "12,50", "NaN", "Infinity", "1.5d", "-", "."],
     }
-    broken = [record + ",", record[:12], '"' + record, *(record.replace("Tea", t) for t in ['T"ea', '"Tea"s', ' "Tea"'])]
+    broken = [record + ",", record[:12], '"' + record]
+    broken += [record.replace("Tea", field) for field in ('T"ea', '"Tea"s', ' "Tea"')]
     lines = csv_lines(
         {
             "plain.csv": [*delivery(names, 150), "", record, record],
@@ -241,5 +242,6 @@ def _awkward_json_files(draw: random.Random) -> list[dict]:
     elements += [None, 3, "{}", [], [{}], {}, {"ID": "x", "till": {"id": "x"}}, {"id": -(2**63), "cogs": 3}]
     good = json.dumps([_file_values(draw) for _ in range(30)])
     bodies = [good, json.dumps(elements, indent=1, ensure_ascii=False), '[{"total_sale": 1e2}, {"age": 1e2}]']
-    bodies += [None, "", "[]", " [ {} ]\n", "{}", "null", good[:-20], good + "]", good + good, good + " x", "[{'id': 1}]"]
+    bodies += [None, "", "[]", " [ {} ]\n", "{}", "null", "[{'id': 1}]"]
+    bodies += [good[:-20], good + "]", good + good, good + " x"]
     return [{"file_name": f"{number}.json", "body": body} for number, body in enumerate(bodies)]

@@ -36,10 +36,10 @@ def test_lookups_give_the_rows_of_a_plain_join(spark, small, match_nulls):
 
 
 def test_a_hot_key_does_not_end_up_in_one_task(spark):
-    facts = spark.range(0, 90_000, numPartitions=9).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id"))
+    facts = spark.range(0, 90_000, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS id")
     with session_options(spark, SEPARATE_TASKS):
         joined = Lookup(facts, ["id"], small=False).join(spark.range(90_000).withColumn("twice", F.col("id") * 2))
-        per_task = [count for (count,) in rows(joined.groupBy(F.spark_partition_id()).agg(F.count("twice").alias("n")), "n")]
+        per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).agg(F.count("twice")))]
     assert sum(per_task) == 90_000
     assert max(per_task) < 10_000
 
@@ -92,7 +92,8 @@ def test_the_best_of_a_group_are_picked_before_the_shuffle(spark):
 
 
 def test_gaps_are_filled_before_between_and_after(spark):
-    filled = fill_gaps(table(spark, name=["a", "a", None], step=[2, 4, 1], n=[7, 8, 9]), ["name"], "step", F.lit(1), F.lit(5))
+    sparse = table(spark, name=["a", "a", None], step=[2, 4, 1], n=[7, 8, 9])
+    filled = fill_gaps(sparse, ["name"], "step", F.lit(1), F.lit(5))
     assert rows(filled.orderBy("name", "step"), "n") == [(n,) for n in (9, 0, 0, 0, 0, 0, 7, 0, 8, 0)]
 
 

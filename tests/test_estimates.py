@@ -33,7 +33,7 @@ def test_unique_customers(spark, shop):
     for customer, day, category in having(sales, "customer_id", "sale_date", "category"):
         for period, months in (("monthly", 1), ("quarterly", 3), ("yearly", 12)) if day else ():
             exact[period, date(day.year, (day.month - 1) // months * months + 1, 1), category].add(customer)
-    found = {(period, start, name): n for period, start, name, n in rows(estimates.approx_unique_customers(spark, folder))}
+    found = {row[:3]: row[3] for row in rows(estimates.approx_unique_customers(spark, folder))}
     assert found == pytest.approx({key: len(customers) for key, customers in exact.items()}, rel=0.05, abs=2)
 
 

@@ -109,5 +109,5 @@ def test_the_prepared_data_set_is_profiled_and_published_twice(spark, outputs, c
     ]
     as_csv = csv_records(exported(outputs, "prepared_sales_csv", "csv"))
     assert sorted((r["id"], r["cogs"]) for r in as_csv) == [("1", "2.68"), ("2", "0.07"), ("3", "")]
-    for message in ("row_count=3", "total_sales=15.95", "value=Tea, frequency=1", "first record: id=1"):
+    for message in ("row_count=3", "total_sales=15.95", "value=Tea, frequency=1", "first_records: id=1"):
         assert message in caplog.text

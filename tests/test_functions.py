@@ -74,7 +74,9 @@ def test_both_sides_of_every_threshold(spark, rule, expected):
     assert evaluate(spark, rule(F.col("x")), x=list(expected)) == list(expected.values())
 
 
-@pytest.mark.parametrize(("rules", "occurs"), [(DEFAULT_RULES, False), (SegmentRules(rfm_segments=((9, "Good"),)), True)])
+@pytest.mark.parametrize(
+    ("rules", "occurs"), [(DEFAULT_RULES, False), (SegmentRules(rfm_segments=((9, "Good"),)), True)]
+)
 def test_at_risk_needs_a_higher_lowest_total(spark, rules, occurs):
     recency, frequency, monetary = zip(*product(range(1, 6), repeat=3))
     segment = rules.rfm_segment(F.expr("r + f + m"), F.col("r"), F.col("m"))

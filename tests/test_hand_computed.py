@@ -36,7 +36,11 @@ EXPECTED = {
         "avg_transaction": [136],
         "total_items_sold": [17],
     },
-    "category_overview": {"category": ["Audio", "Books", "Toys"], "revenue": [990, 200, 170], "transactions": [1, 6, 3]},
+    "category_overview": {
+        "category": ["Audio", "Books", "Toys"],
+        "revenue": [990, 200, 170],
+        "transactions": [1, 6, 3],
+    },
     "top_customers": {
         "customer_id": [3, 4, 1, 2, 5],
         "total_spent": [1000, 200, 100, 40, 20],
@@ -120,7 +124,8 @@ def test_mean_age_is_over_the_sales_that_have_one(sales):
 
 
 def test_rfm_scores(sales):
-    scores = rows(customers.rfm_scores(sales, AS_OF), "customer_id", "recency_score", "frequency_score", "monetary_score")
+    result = customers.rfm_scores(sales, AS_OF)
+    scores = rows(result, "customer_id", "recency_score", "frequency_score", "monetary_score")
     assert sorted(scores) == [(1, 3, 2, 2), (2, 4, 1, 1), (3, 5, 1, 5), (4, 5, 1, 3), (5, 5, 1, 1)]
 
 
@@ -130,7 +135,8 @@ def test_recency_counts_from_today_by_default(sales):
 
 
 def test_means_per_segment_weigh_customers_equally(spark):
-    sales = frame(spark, [{"customer_id": c, "total_sale": t, "cogs": 0.0, "quantity": 1} for c, t in [(1, 10), (1, 10), (2, 40)]])
+    totals = [(1, 10.0), (1, 10.0), (2, 40.0)]
+    sales = frame(spark, [{"customer_id": c, "total_sale": total, "cogs": 0.0, "quantity": 1} for c, total in totals])
     assert rows(customers.demographic_segments(sales), "avg_transaction_value") == [(25,)]
     assert rows(profitability.segment_profit(sales), "avg_profit_per_transaction") == [(25,)]
 

@@ -36,7 +36,7 @@ def test_the_stored_analyses_are_the_separate_ones(spark, data_dirs, outputs):
 def test_a_failed_analysis_is_reported_and_a_rerun_completes_the_results(spark, outputs, monkeypatch, caplog):
     sales = frame(spark, [sale(1, date(2024, 5, 6), 2.5)])
     sound = analyses.standard_analyses()
-    broken = [replace(a, compute=lambda totals: totals.select("absent")) if a.name == "hourly_sales" else a for a in sound]
+    broken = [replace(a, compute=lambda t: t.select("absent")) if a.name == "hourly_sales" else a for a in sound]
     with monkeypatch.context() as patch, pytest.raises(analyses.AnalysisFailedError, match="hourly_sales"):
         patch.setattr(analyses, "standard_analyses", lambda settings: broken)
         analyses.run_all_analyses(sales, outputs, wanted=["time_analysis", "overall_profit"])
@@ -57,7 +57,8 @@ def test_analyses_check_their_input_first(spark, outputs):
 
 def test_a_second_full_run_returns_and_stores_the_same(spark, data_dirs, outputs):
     settings = Settings(output_dir=outputs.root)
-    first, second = (sorted(rows(report_queries.full_sales_run(spark, data_dirs["awkward"], settings))) for _ in range(2))
+    first = sorted(rows(report_queries.full_sales_run(spark, data_dirs["awkward"], settings)))
+    second = sorted(rows(report_queries.full_sales_run(spark, data_dirs["awkward"], settings)))
     assert first == second and len(first) == 22
     counts = {result: row_count for _, result, row_count, _ in second}
     assert outputs.table("processed_sales").read().count() == counts["processed"] < counts["loaded"]
@@ -89,7 +90,8 @@ def test_a_rerun_for_some_weeks_replaces_only_those(spark, outputs):
 
 def test_sql_keeps_its_order_and_reports_its_size(spark, caplog):
     caplog.set_level(logging.INFO, "tillwise")
-    result = adhoc_sql.custom_query(spark, "SELECT id, id FROM range(500) WHERE id >= :low ORDER BY 1 DESC", {"low": 100})
+    statement = "SELECT id, id FROM range(500) WHERE id >= :low ORDER BY 1 DESC"
+    result = adhoc_sql.custom_query(spark, statement, {"low": 100})
     assert rows(result) == [(n, n) for n in range(499, 99, -1)]
     assert "returned 400 rows" in caplog.text
 

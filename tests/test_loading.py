@@ -48,7 +48,8 @@ def test_reading_names_the_first_fault_or_the_missing_path(spark, tmp_path):
 
 def test_a_load_keeps_extra_columns_and_reports_what_it_did(spark, outputs, caplog):
     caplog.set_level(logging.INFO, "tillwise")
-    delivered = lines(spark, good=[f"{HEADER},a.b,ID,a.b,", f"{RECORD},p,q,r,s"], cut=[HEADER, RECORD, "1,2"], headed=["id"])
+    with_extras = [f"{HEADER},a.b,ID,a.b,", f"{RECORD},p,q,r,s"]
+    delivered = lines(spark, good=with_extras, cut=[HEADER, RECORD, "1,2"], headed=["id"])
     loading.load_sales_csv(delivered, outputs, "delivered")
     assert spark.table("delivered").first().asDict() == {
         **dict(zip(SALE_COLUMNS, VALUES)),

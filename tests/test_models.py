@@ -67,7 +67,8 @@ def checked_predictions(spark, name, data_dir) -> pd.DataFrame:
 
 
 def products_by_customer(data_dir, condition):
-    statement = f"SELECT customer_id, product_id FROM retail_sales WHERE customer_id NOTNULL AND product_id NOTNULL AND {condition}"
+    statement = f"""SELECT customer_id, product_id FROM retail_sales
+                    WHERE customer_id NOTNULL AND product_id NOTNULL AND {condition}"""
     products = defaultdict(set)
     for customer, product_id in fetch(data_dir, statement):
         products[customer].add(product_id)
@@ -118,11 +119,13 @@ def test_later_sales_and_another_split_change_no_prediction(spark, data_root, mo
 
 
 @pytest.mark.parametrize(
-    "model", [customer_outlook.predict_churn, customer_outlook.predict_spend, revenue_forecast.forecast_category_revenue]
+    "model",
+    [customer_outlook.predict_churn, customer_outlook.predict_spend, revenue_forecast.forecast_category_revenue],
 )
 @pytest.mark.parametrize("visits", [[(1, 0)], [(1, 100), (1, 5), (2, 400)]], ids=["one sale", "separable"])
 def test_a_tiny_history_gives_finite_predictions(spark, model, visits):
-    sales = [{"customer_id": c, "sale_date": CUTOFF - timedelta(ago), "category": "Tea", "total_sale": 5.0} for c, ago in visits]
+    purchase = {"category": "Tea", "total_sale": 5.0}
+    sales = [{"customer_id": c, "sale_date": CUTOFF - timedelta(days_ago), **purchase} for c, days_ago in visits]
     found = rows(model(frame(spark, sales), CUTOFF))
     assert found and all(0 <= row[-1] < 1000 for row in found)
 
@@ -197,12 +200,13 @@ def test_clusters_have_settled_and_are_repeatable(spark, data_root):
 
 @pytest.mark.parametrize("spends", [[5], [5, 5, 9, 9], [-3, 1, 2, 2, 2, 700, 701], [1, 3, 9, 20, 70, 200, 900]])
 def test_few_customers_get_the_best_possible_clusters(spark, spends):
-    sales = frame(spark, [{"customer_id": c, "sale_date": CUTOFF, "total_sale": spend} for c, spend in enumerate(spends)])
+    sales = frame(spark, [{"customer_id": c, "sale_date": CUTOFF, "total_sale": x} for c, x in enumerate(spends)])
     result = clusters.cluster_customers(sales, CUTOFF).toPandas()
     points = standardised_points(result)
     assert result.cluster.nunique() == min(5, len(set(spends)))
     every_labelling = product(*(range(min(place + 1, 5)) for place in range(len(spends))))
-    assert scatter(points, result.cluster.to_numpy()) <= min(scatter(points, np.array(labels)) for labels in every_labelling) + 1e-9
+    least = min(scatter(points, np.array(labels)) for labels in every_labelling)
+    assert scatter(points, result.cluster.to_numpy()) <= least + 1e-9
 
 
 def test_planted_oddities_score_highest_for_the_right_reason(spark):

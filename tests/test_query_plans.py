@@ -48,7 +48,15 @@ def test_filters_reach_the_files(plan_of, name, condition):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_by_period", "sales_cube", "value_counts", "rfm_category_profit", "rfm_segment_migration", "price_elasticity"]
+    "name",
+    [
+        "sales_by_period",
+        "sales_cube",
+        "value_counts",
+        "rfm_category_profit",
+        "rfm_segment_migration",
+        "price_elasticity",
+    ],
 )
 def test_one_scan_is_added_up_before_anything_is_shuffled(plan_of, name):
     plan = plan_of(name)

@@ -63,6 +63,8 @@ def test_from_invented_sales_to_a_report(outputs, tmp_path, capsys):
     assert "segment_profit" in run("run", "--show", "30")
     assert "345" in run("sql", "SELECT count(*) FROM retail_sales")
     assert "basic_stats" not in run("analyse", "--family", "time_analysis")
+    status = {Path(entry["table"]).name: entry for entry in json.loads(run("status"))}
+    assert [len(status[name]["unused_folders"]) for name in ("basic_stats", "monthly_sales")] == [0, 1]
     run("report")
     (report,) = Path(outputs.folder("reports")).glob("*.txt")
     assert outputs.table("retail_sales").folder in report.read_text(encoding="utf-8")
@@ -74,7 +76,9 @@ def test_a_named_query_takes_the_reporting_date_and_can_be_saved(data_dirs, outp
     assert set(rows(outputs.table("segments").read(), "avg_recency_score")) == {(1,)}
 
 
-@pytest.mark.parametrize("command", ["run", "load", "salvage", "load-json", "watch", "analyse", "report", "charts", "weekly"])
+@pytest.mark.parametrize(
+    "command", ["run", "load", "salvage", "load-json", "watch", "analyse", "report", "charts", "weekly"]
+)
 def test_missing_input_ends_with_a_failure_status(outputs, tmp_path, caplog, command):
     absent = str(tmp_path / "absent")
     assert main([command, "--raw-dir", absent, "--data-dir", absent, "--output-dir", outputs.root]) == 1

@@ -98,6 +98,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.materialize(spark.range(5)).inputFiles())
 
 
+def test_only_the_scratch_tables_of_a_block_go_at_its_end(spark):
+    (lasting,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with workspace.short_lived_scratch():
+        (passing,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -27,7 +27,8 @@ DELIVERIES = 3
 def deliver(shop: dict[str, list[dict]], data_dir: Path, number: int) -> None:
     """Add a random third of each streamed table as a new file. The lines of a CSV file stay together."""
     for name, records in shop.items():
-        turns = [random.Random(record.get("file_name", place)).randrange(DELIVERIES) for place, record in enumerate(records)]
+        seeds = [record.get("file_name", place) for place, record in enumerate(records)]
+        turns = [random.Random(seed).randrange(DELIVERIES) for seed in seeds]
         due = [record for record, turn in zip(records, turns) if (turn if name in STREAMED_TABLES else 0) == number]
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +68,7 @@ class Commands:
         results = analyses.analyse(sales, CHART_INPUTS, self.settings)
         return reports.write_chart_data(results, self.outputs, self.settings.as_of)
 
-    def weekly(self, week: list | None) -> DataFrame:
+    def weekly(self, week: list[date] | None) -> DataFrame:
         """Store the weekly figures."""
         _, sales = self._sales()
         return reports.store_weekly_report(sales, self.outputs, week or ())
@@ -88,6 +90,10 @@ class Commands:
         sales = synthetic.generate_sales(self.spark, records, seed=seed)
         return publishing.publish_dataset(sales, self.outputs, "generated_sales")
 
+    def status(self) -> None:
+        """Print each stored table's version, and the folders that it no longer uses, as JSON."""
+        print(json.dumps(self.outputs.status(), indent=1))
+
     def _raw_lines(self) -> DataFrame:
         return csv_files.read_csv_lines(self.spark, self.settings.raw_dir)
 
@@ -120,16 +126,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    for method in (Commands.run, Commands.load, Commands.salvage, Commands.load_json, Commands.report, Commands.charts):
+    for method in (Commands.run, Commands.load, Commands.salvage, Commands.load_json):
         add(method)
     add(Commands.watch).add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     add(Commands.analyse).add_argument("--family", action="append", choices=analyses.FAMILIES, help="only this one")
+    add(Commands.report)
+    add(Commands.charts)
     add(Commands.weekly).add_argument("--week", action="append", type=parse_day, help="only the week of this day")
     add(Commands.sql).add_argument("statement")
     add(Commands.query).add_argument("name", choices=available_queries(), metavar="NAME")
     generate = add(Commands.generate)
     generate.add_argument("--records", type=int, default=10_000)
     generate.add_argument("--seed", type=int, default=42)
+    add(Commands.status)
     return parser
 
 
@@ -146,6 +155,8 @@ def _execute(arguments: argparse.Namespace) -> None:
     commands = Commands(build_session(options=settings.spark), settings)
     _, *own_options = inspect.signature(arguments.method).parameters
     result = arguments.method(commands, **{name: getattr(arguments, name) for name in own_options})
+    if result is None:
+        return
     if arguments.save_as:
         result = commands.outputs.store(arguments.save_as, result)
     result.show(arguments.show, truncate=60)

@@ -80,7 +80,8 @@ def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
         .select("product_id", "buyers", F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS))).alias("shelf"))
     )
     buyers = F.col("buyers")
-    placed = with_running_totals(stocked, [buyers.desc(), F.asc("product_id")], {"place": F.lit(1), "bought": buyers}, ["shelf"])
+    best_first = [buyers.desc(), F.asc("product_id")]
+    placed = with_running_totals(stocked, best_first, {"place": F.lit(1), "bought": buyers}, ["shelf"])
     return placed.select(
         "shelf",
         "place",

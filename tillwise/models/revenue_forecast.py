@@ -34,7 +34,8 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
     first_day, last_day = cutoff + timedelta(days=1), cutoff + timedelta(days=horizon)
     usable = where_present(sales, "category", "total_sale").where(F.col("sale_date") <= last_day)
     days = materialize(totals_by(usable, "category", "sale_date").select("category", "sale_date", "revenue_cents"))
-    history = days.where(F.col("sale_date") <= cutoff).withColumn("revenue_cents", F.greatest("revenue_cents", F.lit(0)))
+    never_negative = F.greatest("revenue_cents", F.lit(0))
+    history = days.where(F.col("sale_date") <= cutoff).withColumn("revenue_cents", never_negative)
     return (
         _seasonal_shares(history, around=cutoff + timedelta(days=horizon // 2))
         .withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
@@ -88,7 +89,8 @@ def _seasonal_shares(history: DataFrame, around: date) -> DataFrame:
     days_apart = (years_apart - F.rint(years_apart)) * _DAYS_PER_YEAR
     nearness = F.exp(-((days_apart / _SEASON_WIDTH_DAYS) ** 2) / 2)
     weighted = history.groupBy("category").agg(repeatable_sum(nearness * F.col("revenue_cents")).alias("weighted"))
-    return weighted.select("category", F.try_divide("weighted", weighted.agg(F.sum("weighted")).scalar()).alias("share"))
+    of_all_categories = weighted.agg(repeatable_sum(F.col("weighted"))).scalar()
+    return weighted.select("category", F.try_divide("weighted", of_all_categories).alias("share"))
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:

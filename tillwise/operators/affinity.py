@@ -84,4 +84,4 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
         ranks = received.groupBy("product_id").agg(centrality)
         if not small or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-    return products.join(ranks, "product_id").select("product_id", F.col("partners").alias("linked_products"), "centrality")
+    return products.select("product_id", F.col("partners").alias("linked_products")).join(ranks, "product_id")

@@ -23,7 +23,7 @@ def sales_quality_audit(
 ) -> DataFrame:
     """For each of nine expectations, how many rows break it and the lowest id among them.
 
-    Only ``missing_value`` objects to nulls. References are checked once per distinct key, not once per sale.
+    Only ``missing_value`` objects to nulls. Other tables are consulted once per distinct key, not once per sale.
     """
     row_rules = {
         "missing_value": F.greatest(*map(F.isnull, SALE_COLUMNS)),
@@ -32,7 +32,7 @@ def sales_quality_audit(
         "unknown_gender": ~F.col("gender").isin(*EXPECTED_GENDERS),
         "total_mismatch": cents("total_sale") != F.col("quantity") * cents("price_per_unit"),
     }
-    references = {
+    key_rules = {
         "unlisted_category": ("category", margins),
         "unknown_customer": ("customer_id", register),
         "unknown_product": ("product_id", products),
@@ -47,7 +47,7 @@ def sales_quality_audit(
         _count_failures(per_value("id"), {"repeated_id": F.col("rows") > 1}),
         *(
             _count_failures(per_value(key).join(known, key, "anti"), {rule: F.lit(True)})
-            for rule, (key, known) in references.items()
+            for rule, (key, known) in key_rules.items()
         ),
     ]
     failed_pct = percent("failed_rows", sales.agg(F.count("*")).scalar())

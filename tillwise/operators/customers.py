@@ -46,7 +46,7 @@ def with_rfm(customers: DataFrame, as_of: date | Column | None, rules: SegmentRu
     """Add recency, the three scores, their total and the segment to totals per customer."""
     recency, frequency, monetary = (F.col(f"{name}_score") for name in ("recency", "frequency", "monetary"))
     return (
-        customers.withColumn("recency_days", days_between("last_date", _reference_day(as_of)))
+        customers.withColumn("recency_days", days_between("last_date", _day_or_today(as_of)))
         .withColumns(
             {
                 "recency_score": rules.recency_score(F.col("recency_days")),
@@ -59,7 +59,7 @@ def with_rfm(customers: DataFrame, as_of: date | Column | None, rules: SegmentRu
     )
 
 
-def _reference_day(as_of: date | Column | None) -> Column:
+def _day_or_today(as_of: date | Column | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of)
 
 
@@ -172,7 +172,7 @@ def rfm_quintile_scores(sales: DataFrame, as_of: date | None = None) -> DataFram
     customers = materialize(
         totals_by(where_present(sales, "customer_id", "sale_date", "total_sale"), "customer_id").select(
             "customer_id",
-            days_between("last_date", _reference_day(as_of)).alias("recency_days"),
+            days_between("last_date", _day_or_today(as_of)).alias("recency_days"),
             row_count().alias("frequency"),
             "revenue_cents",
         )

@@ -8,7 +8,7 @@ from tillwise.functions.refunds import is_flagged_refund
 from tillwise.functions.times import period_start
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import join_matching_nulls, lookup
-from tillwise.operators.ranking import exact_percentiles, top_per_group
+from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
 from tillwise.operators.totals import revenue, row_count, totals_by
 from tillwise.sources.workspace import materialize
 
@@ -35,6 +35,28 @@ def product_popularity(sales: DataFrame, products: DataFrame, k: int = 20) -> Da
     )
 
 
+def product_abc_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Rank all products with positive revenue, and class them for stock planning.
+
+    Class A has the fewest products that together bring ``a_pct`` of the revenue, class B takes that to
+    ``b_pct``, and the long tail is class C.
+    """
+    sold = totals_by(where_present(sales, "product_id"), "product_id").where(F.col("revenue_cents") > 0)
+    ranked = with_running_totals(
+        sold.select("product_id", "revenue_cents"),
+        [F.desc("revenue_cents"), F.asc("product_id")],
+        {"revenue_rank": F.lit(1), "earned": F.col("revenue_cents")},
+    )
+    share_before = percent(F.col("earned") - F.col("revenue_cents"), "earned_overall")
+    return ranked.select(
+        "product_id",
+        revenue().alias("revenue"),
+        "revenue_rank",
+        percent("earned", "earned_overall").alias("cumulative_share_pct"),
+        F.when(share_before < a_pct, "A").when(share_before < b_pct, "B").otherwise("C").alias("abc_class"),
+    )
+
+
 def geographic_sales(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Transactions, revenue and customers per city of the buyer; buyers of unknown city form the null city.
 

@@ -6,11 +6,14 @@ Windows here run over daily or monthly totals, so their size depends on the cale
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, percent
+from tillwise.functions.money import amount, mean_amount, percent
+from tillwise.functions.refunds import is_refund
 from tillwise.functions.times import PERIODS, each_period, hour_of_day, month_label, month_number, period_start
 from tillwise.operators.filters import where_present
+from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.series import fill_gaps
 from tillwise.operators.totals import mean_sale, profit, revenue, row_count, sales_figures, totals_by
+from tillwise.sources.workspace import materialize
 
 # The Polish names of the weekdays, from Sunday to Saturday.
 WEEKDAY_NAMES = ("Niedziela", "Poniedziałek", "Wtorek", "Środa", "Czwartek", "Piątek", "Sobota")
@@ -31,6 +34,32 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_order_values(sales: DataFrame) -> DataFrame:
+    """The number, size and mean, median and 90th percentile value of each month's orders.
+
+    An order is all that a known customer bought at one date and time, without refunds. Elsewhere, means are
+    over single sales, of which an order may have several.
+    """
+    visit = ("customer_id", "sale_date", "sale_time")
+    counts = (
+        totals_by(where_present(sales, *visit, "total_sale").where(~is_refund(sales)), *visit)
+        .groupBy(period_start("sale_date", "monthly").alias("month_start"), F.col("revenue_cents").alias("value"))
+        .agg(F.count("*").alias("weight"), F.sum("sale_rows").alias("lines"), F.sum("revenue_cents").alias("cents"))
+    )
+    shares = {"median_order_value": 0.5, "p90_order_value": 0.9}
+    return (
+        exact_percentiles(materialize(counts), ["month_start"], shares)
+        .select(
+            month_label("month_start").alias("month"),
+            F.col("weight").alias("orders"),
+            (F.col("lines") / F.col("weight")).alias("avg_lines"),
+            mean_amount("cents", "weight").alias("avg_order_value"),
+            *(amount(name).alias(name) for name in shares),
+        )
+        .orderBy("month")
+    )
+
+
 def weekday_sales(sales: DataFrame, names: tuple[str, ...] = WEEKDAY_NAMES) -> DataFrame:
     """Sales per day of the week, numbered from '0' for Sunday."""
     return (

@@ -74,7 +74,7 @@ def merge_sale_corrections(sales: DataFrame, corrections: DataFrame, outputs: Ou
     current.merge(versions.correction_versions(corrections))
     unknown = corrections.where(~versions.is_known_change()).distinct()
     outputs.table("unknown_corrections").upsert(unknown, ["correction_id"])
-    log_rows(_log, "set aside", unknown.groupBy("change_kind").count())
+    log_rows("set aside", unknown.groupBy("change_kind").count())
     return current.read()
 
 

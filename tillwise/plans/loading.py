@@ -16,7 +16,7 @@ def register_sales_table(sales: DataFrame, outputs: Outputs, name: str) -> DataF
     """Create or replace the stored table ``name``, make it known to SQL, and log its size and columns."""
     stored = outputs.store(name, sales)
     stored.createOrReplaceTempView(name)
-    log_rows(_log, f"loaded {name}", stored.agg(F.count("*").alias("rows")))
+    _log.info("loaded %s: rows=%d", name, stored.count())
     for column in stored.schema:
         _log.info("column %s: %s, nullable=%s", column.name, column.dataType.simpleString(), column.nullable)
     return stored
@@ -35,7 +35,7 @@ def load_sales_csv(lines: DataFrame, outputs: Outputs, name: str) -> DataFrame:
 
 
 def log_refused_files(verdicts: DataFrame) -> None:
-    log_rows(_log, "refused", verdicts.where(~F.col("accepted")).drop("accepted"), logging.WARNING)
+    log_rows("refused", verdicts.where(~F.col("accepted")).drop("accepted"), logging.WARNING)
 
 
 def quarantine_csv_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
@@ -47,8 +47,10 @@ def quarantine_csv_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
     checked = csv_files.CheckedLines.of(lines)
     outputs.store("salvaged_sales", checked.good_records())
     bad = outputs.store("csv_quarantine", checked.bad_records())
-    counts = checked.verdicts().selectExpr("file_name", "record_count - bad_records AS loaded", "bad_records AS rejected")
-    log_rows(_log, "salvaged", outputs.store("csv_salvage_log", counts).orderBy(F.desc("rejected"), "file_name"))
+    counts = checked.verdicts().selectExpr(
+        "file_name", "record_count - bad_records AS loaded", "bad_records AS rejected"
+    )
+    log_rows("salvaged", outputs.store("csv_salvage_log", counts).orderBy(F.desc("rejected"), "file_name"))
     return bad
 
 
@@ -59,5 +61,5 @@ def load_sales_json(bodies: DataFrame, outputs: Outputs) -> DataFrame:
     bad = outputs.store(
         "json_quarantine", records.where(F.isnotnull("reason")).select(*origin, "reason", "column_name", "content")
     )
-    log_rows(_log, "quarantined", bad.groupBy("reason").count())
+    log_rows("quarantined", bad.groupBy("reason").count())
     return outputs.store("json_sales", records.where(F.isnull("reason")).select(*origin, *SALE_COLUMNS))

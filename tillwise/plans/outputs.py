@@ -1,5 +1,6 @@
 """Where jobs put what they produce, and how they tell about it."""
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from tillwise.sources import files
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import new_output_folder
 
+MAX_LOGGED_ROWS = 100
+
 _log = logging.getLogger(__name__)
 
 
@@ -38,13 +41,28 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    def report(self, name: str, findings: DataFrame) -> None:
+        """Log a few rows of ``findings``, and keep them as JSON in a dated file in ``reports``."""
+        text = json.dumps(log_rows(name, findings), default=str, ensure_ascii=False, indent=1)
+        files.create_text(self.spark, self.folder("reports", f"{files.unique_name(name)}.json"), text)
+
+    def status(self) -> list[dict[str, object]]:
+        """The version of every stored table, and its folders that a retention job may remove."""
+        parents = [self.folder("tables"), self.folder("results")]
+        parents += [self.folder("streams", name) for name in files.list_names(self.spark, self.folder("streams"))]
+        folders = [files.join(parent, name) for parent in parents for name in files.list_names(self.spark, parent)]
+        return [
+            {"table": table.folder, "version": table.commit().version, "unused_folders": table.unused_folders()}
+            for table in (StoredTable(self.spark, folder) for folder in folders)
+            if table.exists()
+        ]
+
 
-def log_rows(log: logging.Logger, title: str, rows: DataFrame, level: int = logging.INFO, most: int = 100) -> None:
-    """Log one line for each of the first rows of ``rows``, and say so if there are more."""
-    if not log.isEnabledFor(level):
-        return
-    first = rows.limit(most + 1).collect()
-    for row in first[:most]:
-        log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(first) > most:
-        log.log(level, "%s: only the first %d rows are logged", title, most)
+def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> list[dict[str, object]]:
+    """Log and return the first rows of ``rows``, and say so if there are more than a reader would want."""
+    first = [row.asDict() for row in rows.take(MAX_LOGGED_ROWS + 1)]
+    if len(first) > MAX_LOGGED_ROWS:
+        first[-1] = {"note": f"only the first {MAX_LOGGED_ROWS} rows are shown"}
+    for row in first:
+        _log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.items()))
+    return first

@@ -1,28 +1,24 @@
 """Preparing and publishing data sets for other tools."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tillwise.operators import profiling
 from tillwise.operators.costing import DEFAULT_MARGIN, complete_till_sales
 from tillwise.operators.sampling import stratified_sample
 from tillwise.operators.totals import revenue, row_count, totals_by
-from tillwise.plans.outputs import Outputs, log_rows
+from tillwise.plans.outputs import Outputs
 from tillwise.sources import exports
 
-_log = logging.getLogger(__name__)
-
 
 def publish_dataset(sales: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    """Store the sales as the table ``name``, log a profile of them, and publish them as CSV and as JSON.
+    """Store the sales as the table ``name``, report a profile of them, and publish them as CSV and as JSON.
 
     Both copies are made from the stored table, so they hold the same rows.
     """
     stored = outputs.store(name, sales)
-    log_rows(_log, "profile", profiling.dataset_profile(stored))
-    log_rows(_log, "count", profiling.value_counts(stored))
-    log_rows(_log, "first record", profiling.preview(stored))
+    outputs.report(f"{name}_profile", profiling.dataset_profile(stored))
+    outputs.report(f"{name}_value_counts", profiling.value_counts(stored))
+    outputs.report(f"{name}_first_records", profiling.preview(stored))
     for kind, write in (("csv", exports.write_csv), ("json", exports.write_json)):
         write(stored, outputs.folder("exports", f"{name}_{kind}"))
     return stored

@@ -1,71 +1,69 @@
-"""The learned models. Each one stores its predictions and logs how good they are.
+"""The learned models. Segments, forecasts and offers are stored, with a report on their quality.
 
 Forecasts are made from a cutoff that lies one horizon before the end of the reporting period, so that the
 sales since then can show their quality. To forecast from today, call :mod:`tillwise.models` directly.
 """
 
-import logging
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models import anomalies, clusters, customer_outlook, recommendations, revenue_forecast
 from tillwise.operators.filters import filter_transactions
-from tillwise.plans.outputs import Outputs, log_rows
+from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_sales
 
-_log = logging.getLogger(__name__)
-
 
 def _cutoff(settings: Settings, horizon: int) -> date:
     """The cutoff that leaves ``horizon`` whole days before the reporting date."""
     return settings.as_of - timedelta(days=horizon + 1)
 
 
+def _store_and_judge(
+    name: str, predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], settings: Settings
+) -> DataFrame:
+    outputs = Outputs(predictions.sparkSession, settings.output_dir)
+    stored = outputs.store(name, predictions)
+    outputs.report(name, quality(stored))
+    return stored
+
+
 def customer_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn five customer segments from recency, frequency and spend."""
     clustered = clusters.cluster_customers(read_sales(spark, data_dir), settings.as_of)
-    stored = Outputs(spark, settings.output_dir).store("customer_clusters", clustered)
-    log_rows(_log, "cluster", clusters.describe_clusters(stored))
-    return stored
+    return _store_and_judge("customer_clusters", clustered, clusters.describe_clusters, settings)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn which customers are at risk of buying nothing for 90 days."""
     cutoff = _cutoff(settings, customer_outlook.HORIZON_DAYS)
     predictions = customer_outlook.predict_churn(read_sales(spark, data_dir), cutoff)
-    stored = Outputs(spark, settings.output_dir).store("churn_prediction", predictions)
-    log_rows(_log, "churn on the held-out days", customer_outlook.churn_quality(stored))
-    return stored
+    return _store_and_judge("churn_prediction", predictions, customer_outlook.churn_quality, settings)
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn what each customer will spend in 90 days."""
     cutoff = _cutoff(settings, customer_outlook.HORIZON_DAYS)
     predictions = customer_outlook.predict_spend(read_sales(spark, data_dir), cutoff)
-    stored = Outputs(spark, settings.output_dir).store("customer_spend_forecast", predictions)
-    log_rows(_log, "spend on the held-out days", customer_outlook.spend_quality(stored))
-    return stored
+    return _store_and_judge("customer_spend_forecast", predictions, customer_outlook.spend_quality, settings)
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Forecast each category's daily revenue from regular trade four weeks ahead."""
     regular = filter_transactions(read_sales(spark, data_dir), settings.filters)
-    cutoff = _cutoff(settings, revenue_forecast.HORIZON_DAYS)
-    forecasts = revenue_forecast.forecast_category_revenue(regular, cutoff)
-    stored = Outputs(spark, settings.output_dir).store("category_revenue_forecast", forecasts)
-    log_rows(_log, "revenue on the held-out days", revenue_forecast.forecast_quality(stored))
-    return stored
+    forecasts = revenue_forecast.forecast_category_revenue(regular, _cutoff(settings, revenue_forecast.HORIZON_DAYS))
+    return _store_and_judge("category_revenue_forecast", forecasts, revenue_forecast.forecast_quality, settings)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn which five new products to offer each customer."""
     sales, cutoff = read_sales(spark, data_dir), _cutoff(settings, customer_outlook.HORIZON_DAYS)
     offers = recommendations.recommend_products(sales, cutoff)
-    stored = Outputs(spark, settings.output_dir).store("product_recommendations", offers)
-    log_rows(_log, "offers on the held-out days", recommendations.recommendation_quality(stored, sales, cutoff))
-    return stored
+    count_hits = partial(recommendations.recommendation_quality, sales=sales, cutoff=cutoff)
+    return _store_and_judge("product_recommendations", offers, count_hits, settings)
 
 
 def unusual_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_popularity(read_sales(spark, data_dir), catalogue)
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products bring the first 80% of the revenue, the next 15%, and the rest."""
+    return products.product_abc_classes(read_sales(spark, data_dir))
+
+
 def geographic_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, revenue and customers per city."""
     register = read_table(spark, data_dir, "retail_customers")

@@ -47,6 +47,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_sales(read_sales(spark, data_dir))
 
 
+def monthly_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a whole visit is worth, per month: mean, median and 90th percentile."""
+    return trends.monthly_order_values(read_sales(spark, data_dir))
+
+
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sales spread over the days of the week."""
     return trends.weekday_sales(read_sales(spark, data_dir))

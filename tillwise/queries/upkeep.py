@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import audit
+from tillwise.operators import audit, cleaning
 from tillwise.plans import current_sales
 from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
@@ -20,6 +20,11 @@ def sales_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store each sale once, with uniform spellings and without impossible values."""
+    return Outputs(spark, settings.output_dir).store("clean_sales", cleaning.clean_sales(read_sales(spark, data_dir)))
+
+
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer days on which the sales and the payment ledger disagree."""
     ledger = read_table(spark, data_dir, "transaction_ledger")

@@ -80,10 +80,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, stem: str) -> str:
-    """Make a new folder in ``parent``. That folder, and nothing else, goes when the application ends."""
-    folder = join(parent, unique_name(stem))
-    filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder with a new, unique name in ``parent``. It goes when the application ends, or when discarded.
+
+    This is the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, unique_name("scratch"))
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -68,16 +68,15 @@ class StoredTable:
         self.spark = spark
         self.folder = str(folder)
         self._partition = partition
+        self._seen_version = 0
 
     def commit(self, version: int | None = None) -> Commit:
         """The current state, or that of an earlier ``version``. Version 0 is the table before any write."""
-        if version is None:
-            records = files.list_names(self.spark, files.join(self.folder, "_commits"))
-            version = max((int(name.removesuffix(".json")) for name in records if name[0].isdigit()), default=0)
+        version = self._current_version() if version is None else version
         return Commit(**json.loads(files.read_text(self.spark, self._record(version)))) if version else Commit()
 
     def exists(self) -> bool:
-        return self.commit().version > 0
+        return self._current_version() > 0
 
     def has_applied(self, source_version: int) -> bool:
         """Whether the input up to ``source_version`` is in the table already."""
@@ -117,7 +116,8 @@ class StoredTable:
     ) -> None:
         """Drop the named ``partitions``, or all of them, and add ``rows``, in one step."""
         base = self.commit()
-        kept = {name: folders for name, folders in base.partitions.items() if partitions is not None and name not in partitions}
+        dropped = base.partitions if partitions is None else partitions
+        kept = {name: folders for name, folders in base.partitions.items() if name not in dropped}
         if kept and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"the rows do not have the columns of the table in {self.folder}")
         for name, folder in self._write_files(rows).items():
@@ -153,6 +153,17 @@ class StoredTable:
         names = files.list_names(self.spark, self.folder)
         return [files.join(self.folder, name) for name in names if name.startswith("data_") and name not in used]
 
+    def _current_version(self) -> int:
+        """Probe for the highest record in growing steps. A stream adds too many of them to list each time."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._record(self._seen_version + step)):
+                self._seen_version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._seen_version
+
     def _record(self, version: int) -> str:
         return files.join(self.folder, "_commits", f"{version:010d}.json")
 

@@ -3,14 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
+from contextvars import ContextVar
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
 
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +40,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     size of the data and lets each of them read only the columns it needs.
     """
     spark = frame.sparkSession
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        parent = files.join(shared_folder(spark), "tillwise")
-        _scratch_folders[context] = files.create_temporary_folder(spark, parent, "scratch")
-    path = files.join(_scratch_folders[context], files.unique_name("step"))
+    folder = files.TemporaryFolder(spark, files.join(shared_folder(spark), "tillwise"))
+    _made_in_block.get([]).append(folder)
+    path = files.join(folder.path, "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard the scratch tables that are made in the block at its end, and not only when the application ends."""
+    made: list[files.TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize_in_order(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which keeps the order of its rows."""
     folder = shared_folder(frame.sparkSession)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.sources import files
 from tillwise.sources.stored import StoredTable
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import materialize, short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._apply_and_tidy)
             .outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
@@ -57,6 +57,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            self.apply(batch, batch_id)
+
     def _table(self, name: str, partition: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, files.join(self.folder, name), partition)
 
