@@ -1,83 +1,109 @@
 """The models beat simple baselines on held-out sales, never see those sales, and cope with odd input."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice, product
+from itertools import islice, permutations, product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, connect, frame, rows
+from tests.support import assert_same_rows, frame, rows
 from tillwise.models import anomalies, clusters, customer_outlook, recommendations, revenue_forecast
 from tillwise.queries import predictions
 from tillwise.sources.tables import read_sales
 
 CUTOFF = date(2024, 10, 1)
+FORECAST_CUTOFF = date(2024, 12, 2)
 
-_KNOWN_CUSTOMERS = "FROM retail_sales WHERE customer_id NOTNULL GROUP BY 1 HAVING min(sale_date) <= '2024-10-01'"
 
+def read_records(data_dir, *required) -> list[dict]:
+    sales = pq.read_table(f"{data_dir}/retail_sales.parquet").drop_columns("received_at").to_pylist()
+    return [sale for sale in sales if all(sale[name] is not None for name in required)]
 
-def _spend(condition: str) -> str:
-    return f"coalesce(sum(total_sale::DECIMAL(18, 2)) FILTER (sale_date {condition}), 0)::DOUBLE"
 
+def timelines(sales, key, cutoff) -> dict[object, list[tuple[int, int]]]:
+    """Per value of ``key``, each sale as its days after the cutoff and its cents."""
+    grouped = defaultdict(list)
+    for sale in sales:
+        grouped[sale[key]].append(((sale["sale_date"] - cutoff).days, round((sale["total_sale"] or 0) * 100)))
+    return grouped
 
-# For each query, the range of its last column and the SQL for the columns before it, which are facts.
-FACTS = {
-    "churn_prediction": (
-        (0, 1),
-        f"""SELECT customer_id, DATE '2024-10-01' - max(sale_date) FILTER (sale_date <= '2024-10-01'),
-                   NOT bool_or(sale_date BETWEEN '2024-10-02' AND '2024-12-30') {_KNOWN_CUSTOMERS}""",
-    ),
-    "customer_spend_forecast": (
-        (0, 1e12),
-        f"""SELECT customer_id, {_spend("<= '2024-10-01'")}, {_spend("BETWEEN '2024-07-04' AND '2024-10-01'")},
-                   {_spend("BETWEEN '2024-10-02' AND '2024-12-30'")} {_KNOWN_CUSTOMERS}""",
-    ),
-    "customer_clusters": (
-        (0, 4),
-        f"""SELECT customer_id, DATE '2024-12-31' - max(sale_date), count(*), {_spend("NOTNULL")}
-            FROM retail_sales WHERE customer_id NOTNULL AND sale_date NOTNULL GROUP BY 1""",
-    ),
-    "category_revenue_forecast": (
-        (0, 1e12),
-        f"""SELECT category, day::DATE, {_spend("= day")}
-            FROM (SELECT *, unnest(range(DATE '2024-12-03', DATE '2024-12-31', INTERVAL 1 DAY)) AS day
-                  FROM retail_sales)
-            WHERE category NOTNULL AND total_sale BETWEEN 1 AND 10000 AND is_refund IS NOT TRUE
-            GROUP BY 1, 2 HAVING min(sale_date) <= '2024-12-02'""",
-    ),
-}
+
+def spend(timeline, first_day=-math.inf, last_day=math.inf) -> float:
+    return sum(cents for day, cents in timeline if first_day <= day <= last_day) / 100
+
+
+def known_customers(data_dir):
+    everyone = timelines(read_records(data_dir, "customer_id", "sale_date"), "customer_id", CUTOFF)
+    return [(customer, own) for customer, own in everyone.items() if min(own)[0] <= 0]
+
+
+def regular_trade(data_dir):
+    sales = read_records(data_dir, "category", "sale_date", "total_sale")
+    regular = [sale for sale in sales if 1 <= sale["total_sale"] <= 10000 and not sale["is_refund"]]
+    return [(name, own) for name, own in timelines(regular, "category", FORECAST_CUTOFF).items() if min(own)[0] <= 0]
+
+
+def churn_facts(data_dir):
+    return [
+        (customer, min(-day for day, _ in own if day <= 0), not any(1 <= day <= 90 for day, _ in own))
+        for customer, own in known_customers(data_dir)
+    ]
+
+
+def spend_facts(data_dir):
+    return [
+        (customer, spend(own, last_day=0), spend(own, -89, 0), spend(own, 1, 90))
+        for customer, own in known_customers(data_dir)
+    ]
+
+
+def cluster_facts(data_dir):
+    everyone = timelines(read_records(data_dir, "customer_id", "sale_date"), "customer_id", date(2024, 12, 31))
+    return [(customer, -max(own)[0], len(own), spend(own)) for customer, own in everyone.items()]
 
 
-def fetch(data_dir, statement):
-    with connect(data_dir) as connection:
-        return connection.sql(statement).fetchall()
+def forecast_facts(data_dir):
+    return [
+        (name, FORECAST_CUTOFF + timedelta(day), spend(own, day, day))
+        for name, own in regular_trade(data_dir)
+        for day in range(1, 29)
+    ]
+
+
+# For each query, the highest value of its last column, and what the columns before that must hold.
+FACTS = {
+    "churn_prediction": (1, churn_facts),
+    "customer_spend_forecast": (1e12, spend_facts),
+    "customer_clusters": (4, cluster_facts),
+    "category_revenue_forecast": (1e12, forecast_facts),
+}
 
 
 def checked_predictions(spark, name, data_dir) -> pd.DataFrame:
     """The result of a query, after checking its facts and the range of its predictions."""
-    (lowest, highest), statement = FACTS[name]
+    highest, facts = FACTS[name]
     result = getattr(predictions, name)(spark, str(data_dir))
     found = rows(result)
-    assert_same_rows([row[:-1] for row in found], fetch(data_dir, statement))
-    assert all(lowest <= row[-1] <= highest for row in found)
+    assert_same_rows([row[:-1] for row in found], facts(data_dir))
+    assert all(0 <= row[-1] <= highest for row in found)
     return pd.DataFrame(found, columns=result.columns)
 
 
-def products_by_customer(data_dir, condition):
-    statement = f"""SELECT customer_id, product_id FROM retail_sales
-                    WHERE customer_id NOTNULL AND product_id NOTNULL AND {condition}"""
-    products = defaultdict(set)
-    for customer, product_id in fetch(data_dir, statement):
-        products[customer].add(product_id)
-    return products
+def products_by_customer(data_dir):
+    """What each customer bought up to the cutoff, and after it."""
+    before, after = defaultdict(set), defaultdict(set)
+    for sale in read_records(data_dir, "customer_id", "product_id", "sale_date"):
+        (before if sale["sale_date"] <= CUTOFF else after)[sale["customer_id"]].add(sale["product_id"])
+    return before, after
 
 
-def checked_offers(spark, data_dir):
-    """The products that each customer has and is offered, after checking the form of the offers."""
-    owned = products_by_customer(data_dir, "sale_date <= '2024-10-01'")
+def checked_offers(spark, data_dir, owned):
+    """The products that each customer is offered, after checking the form of the offers."""
     on_sale = set().union(*owned.values())
     offers = {customer: [] for customer in owned}
     for customer, *offer in sorted(rows(predictions.product_recommendations(spark, str(data_dir)))):
@@ -89,7 +115,7 @@ def checked_offers(spark, data_dir):
         assert [rank for rank, _, _ in own] == list(range(1, due + 1))
         assert len(offered[customer] - owned[customer]) == due and offered[customer] <= on_sale
         assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
-    return owned, offered
+    return offered
 
 
 @pytest.mark.parametrize("shop", ["awkward", "empty"])
@@ -100,7 +126,8 @@ def test_odd_shops_get_complete_predictions(spark, data_dirs, name, shop):
 
 @pytest.mark.parametrize("shop", ["awkward", "empty"])
 def test_odd_shops_get_complete_offers(spark, data_dirs, shop):
-    checked_offers(spark, data_dirs[shop])
+    owned, _ = products_by_customer(data_dirs[shop])
+    checked_offers(spark, data_dirs[shop], owned)
 
 
 @pytest.mark.parametrize(
@@ -153,16 +180,75 @@ def test_spend_forecast_beats_past_and_recent_spend(spark, data_dirs):
 
 def test_revenue_forecast_beats_the_recent_mean(spark, data_root):
     result = checked_predictions(spark, "category_revenue_forecast", data_root / "sf0.1")
-    recent_mean = f"""SELECT category, {_spend("BETWEEN '2024-11-05' AND '2024-12-02'")} / 28 FROM retail_sales
-                      WHERE total_sale BETWEEN 1 AND 10000 AND is_refund IS NOT TRUE GROUP BY 1"""
-    baseline = result.category.map(dict(fetch(data_root / "sf0.1", recent_mean)))
+    baseline = result.category.map({name: spend(own, -27, 0) / 28 for name, own in regular_trade(data_root / "sf0.1")})
     actual = result.actual_revenue
     assert (result.predicted_revenue - actual).abs().sum() < 0.85 * (baseline - actual).abs().sum()
 
 
+def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_a_freak_day(spark):
+    def takings(day):
+        weekend, advent = 1.5 if day.weekday() == 5 else 1, 1.4 if day.month == 12 else 1
+        growth = 1.1 ** ((day - CUTOFF).days / 365)
+        return 0 if (day.month, day.day) == (12, 25) else round(100 * weekend * advent * growth, 2)
+
+    days = [day for day in pd.date_range("2023-01-01", "2024-12-30").date if takings(day)]
+    sales = [{"category": name, "sale_date": day, "total_sale": takings(day)} for day in days for name in "AAB"]
+    sales.append({"category": "B", "sale_date": date(2024, 6, 4), "total_sale": 1e6})
+    result = revenue_forecast.forecast_category_revenue(frame(spark, sales), FORECAST_CUTOFF).toPandas()
+    assert list(result.predicted_revenue) == pytest.approx(list(result.actual_revenue), rel=0.04)
+
+
+def test_regulars_are_told_from_those_who_left_and_from_one_freak_order(spark):
+    # Everyone spends 10 a week. The first thirty never stop, and each of the others stops in another week.
+    weeks_ago = {customer: range(max(0, customer - 29), 100) for customer in range(90)}
+    sales = [
+        {"customer_id": customer, "sale_date": CUTOFF - timedelta(weeks=week), "total_sale": 10.0}
+        for customer, weeks in weeks_ago.items()
+        for week in weeks
+    ]
+    sales += [{"customer_id": 1, "sale_date": CUTOFF - timedelta(weeks=5), "total_sale": 1e7}, {"customer_id": 2}, {}]
+    risk = dict(rows(customer_outlook.predict_churn(frame(spark, sales), CUTOFF), "customer_id", "churn_probability"))
+    assert risk[0] < 0.1 and risk[50] > 0.9
+    ahead = dict(rows(customer_outlook.predict_spend(frame(spark, sales), CUTOFF), "customer_id", "predicted_spend"))
+    assert ahead[0] == pytest.approx(130, rel=1) and ahead[50] < 5 and ahead[1] < 10 * ahead[0]
+
+
+def test_offers_are_the_best_of_all_products_under_the_score(spark):
+    draw = np.random.default_rng(9)
+    aisles = dict(enumerate(draw.choice(np.array(["Tea", "Ink", "all", None]), 60)))
+    # Each customer comes once. Products 40 to 59 tend to go with the one that is 40 lower.
+    picks = [{int(60 * x**3) for x in draw.random(draw.integers(1, 7))} for _ in range(150)]
+    baskets = [own | {p + 40 for p in own if p < 20 and draw.random() < 0.5} for own in picks]
+    visit = {"sale_date": CUTOFF, "sale_time": "10:00:00"}
+    sales = [
+        {"customer_id": customer, "product_id": p, "category": aisles[p], **visit}
+        for customer, own in enumerate(baskets)
+        for p in own
+    ]
+    buyers, in_aisle = Counter(s["product_id"] for s in sales), Counter(s["category"] for s in sales)
+    together = Counter(pair for own in baskets for pair in permutations(own, 2))
+    frequent = {pair: shared for pair, shared in together.items() if shared >= 3}
+
+    def strength(a, b):
+        scale = max(buyers[a], sum(shared for pair, shared in frequent.items() if pair[0] == a)) + 10
+        return share if (share := round(frequent.get((a, b), 0) / scale, 6)) >= 0.02 else 0
+
+    def score(own, p):
+        taste = sum(aisles[other] == aisles[p] for other in own) * buyers[p] / in_aisle[aisles[p]]
+        return 15 * buyers[p] / len(sales) + max(taste, sum(strength(other, p) for other in own))
+
+    expected = [
+        (customer, rank, best)
+        for customer, own in enumerate(baskets)
+        for rank, best in enumerate(sorted((score(own, p) for p in set(buyers) - own), reverse=True)[:5], start=1)
+    ]
+    found = recommendations.recommend_products(frame(spark, sales), CUTOFF)
+    assert_same_rows(rows(found, "customer_id", "offer_rank", "score"), expected)
+
+
 def test_offers_beat_the_bestsellers(spark, data_root):
-    owned, offered = checked_offers(spark, data_root / "sf0.1")
-    later = products_by_customer(data_root / "sf0.1", "sale_date > '2024-10-01'")
+    owned, later = products_by_customer(data_root / "sf0.1")
+    offered = checked_offers(spark, data_root / "sf0.1", owned)
     buyers = Counter(product_id for products in owned.values() for product_id in products)
     ranking = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
     bestsellers = {c: set(islice((p for p in ranking if p not in products), 5)) for c, products in owned.items()}
@@ -238,5 +324,5 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
 @pytest.mark.parametrize("shop", ["awkward", "blank", "empty"])
 def test_every_sale_gets_a_finite_score(spark, data_dirs, shop):
     scored = rows(predictions.unusual_sale_scores(spark, data_dirs[shop]), "id", "unusual_score")
-    assert_same_rows([row[:1] for row in scored], fetch(data_dirs[shop], "SELECT id FROM retail_sales"))
+    assert Counter(number for number, _ in scored) == Counter(sale["id"] for sale in read_records(data_dirs[shop]))
     assert all(0 <= score < float("inf") for _, score in scored)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from tillwise.schema import MissingColumnsError
+from tillwise.session import session_options
 from tillwise.sources import files, tables, workspace
 from tillwise.sources.stored import UNDATED, StoredTable, by_month
 
@@ -69,6 +70,14 @@ def test_compacting_keeps_the_rows_and_frees_the_appended_folder(spark, table):
     assert Path(unused).is_dir()
 
 
+def test_a_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, by_month("sale_date"))
+    sales = spark.range(0, 100_000, numPartitions=8).withColumn("sale_date", F.when(F.col("id") > 9, MAY))
+    with session_options(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.replace(sales)
+    assert len(table.read({"2024-05"}).inputFiles()) >= 4 and table.read().count() == 100_000
+
+
 def test_a_table_that_was_never_written(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "new")
     assert not table.exists() and not table.has_applied(0)

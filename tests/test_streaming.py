@@ -16,7 +16,9 @@ from tillwise.queries import live
 from tillwise.schema import SALE_COLUMNS
 from tillwise.settings import Settings
 from tillwise.sources import files
+from tillwise.sources.tables import stream_table
 from tillwise.streaming.csv_folder import CsvFolderWatch
+from tillwise.streaming.sales import CustomerRfm
 from tillwise.streaming.till import ShoppingSessions
 
 STREAMS = [name for name in vars(live) if name.startswith("stream_") and name != "stream_table"]
@@ -72,6 +74,16 @@ def test_stops_and_batching_change_nothing(interrupted_runs, data_dirs, name):
     assert_same_rows(result, expected_rows(name, data_dirs["awkward"]))
 
 
+def test_rewriting_the_customer_table_drops_only_hidden_rows(spark, tmp_path):
+    shop = {"retail_sales": [{"id": n, "customer_id": [1, 2, None][n % 3], "total_sale": 1.0} for n in range(60)]}
+    for number in range(DELIVERIES):
+        deliver(shop, tmp_path, number)
+    job = CustomerRfm(spark, tmp_path / "job", rewrite_every=2)
+    result = job.catch_up(stream_table(spark, str(tmp_path), "retail_sales", files_per_batch=1))
+    assert_same_rows(rows(result, "customer_id", "monetary_value"), [(1, 20.0), (2, 20.0), (None, 20.0)])
+    assert job.totals.read().count() == 3 and job.totals.commit().version == DELIVERIES
+
+
 def test_a_late_sale_unites_two_trips_across_the_end_of_a_month(spark, tmp_path):
     job = ShoppingSessions(spark, tmp_path)
     may_31, june_1 = date(2024, 5, 31), date(2024, 6, 1)

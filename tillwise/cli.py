@@ -46,11 +46,11 @@ class Commands:
         """Store the valid records of the raw JSON files, and quarantine the rest."""
         return loading.load_sales_json(json_files.read_json_bodies(self.spark, self.settings.raw_dir), self.outputs)
 
-    def watch(self, every: str | None) -> DataFrame:
+    def watch(self, every: str | None) -> DataFrame | None:
         """Append the CSV files that are new in the raw folder to a sales table."""
         job = CsvFolderWatch(self.spark, self.outputs.folder("streams", "csv_folder"))
         job.start(job.arrivals(self.settings.raw_dir), every).awaitTermination()
-        return job.read()
+        return job.read() if job.load_log.exists() else None
 
     def analyse(self, family: list[str] | None) -> DataFrame:
         """Store the standard analyses of the sales table."""

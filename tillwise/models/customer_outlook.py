@@ -21,6 +21,14 @@ HORIZON_DAYS = 90
 
 # Money spent this many days ago says half as much about a customer as money spent today.
 _HALF_LIFE_DAYS = 180
+# Spend beyond these multiples, of a customer's typical visit and of their usual rate, is put down to freak orders.
+_FREAK_VISIT_FACTOR = 4
+_FREAK_RATE_FACTOR = 30
+
+
+def _sum_of_thousandths(value: Column) -> Column:
+    """A sum to three decimals. It is taken in integers, so that it does not depend on the order of the rows."""
+    return F.zeroifnull(F.sum(F.ceil(value * 1000))) / 1000
 
 
 def _standings(sales: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
@@ -32,14 +40,18 @@ def _standings(sales: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame,
     def standing(days_earlier: int) -> Column:
         age, spent = F.col("age") - days_earlier, F.col("spent")
         is_past, is_next = age >= 0, age.between(-horizon, -1)
-        faded = F.floor(F.greatest(spent, F.lit(0)) * F.pow(0.5, age / _HALF_LIFE_DAYS))
+        fading = F.when(is_past, F.pow(0.5, age / _HALF_LIFE_DAYS))
+        log_value = F.when(is_past, F.log(spent))
         return F.struct(
             F.min(F.when(is_past, age)).cast("long").alias("recency_days"),
             F.max(age).alias("tenure_days"),
             F.count_if(is_past).alias("visits"),
             F.count_if(age.between(0, 2 * horizon - 1)).alias("recent_visits"),
             F.sum(F.when(is_past, spent)).alias("past_cents"),
-            F.sum(F.when(is_past, faded)).alias("faded_cents"),
+            F.sum(F.floor(fading * F.greatest(spent, F.lit(0)))).alias("faded_cents"),
+            _sum_of_thousandths(fading).alias("faded_visits"),
+            _sum_of_thousandths(log_value).alias("log_values"),
+            F.count(log_value).alias("paid_visits"),
             F.sum(F.when(age.between(0, horizon - 1), spent).otherwise(0)).alias("recent_cents"),
             F.sum(F.when(is_next, spent).otherwise(0)).alias("next_cents"),
             (F.count_if(is_next) == 0).alias("churned"),
@@ -106,14 +118,10 @@ def predict_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     an account that is far larger than any other.
     """
     then, now = _standings(sales, cutoff, horizon)
-    typical = now.agg(F.sum(F.greatest("past_cents", F.lit(0))) / F.sum("visits")).first()[0]
-    fading = math.log(2) / _HALF_LIFE_DAYS
-    active_days = (F.exp(-fading * F.col("recency_days")) - F.exp(-fading * (F.col("tenure_days") + 1))) / fading
-    # One typical visit, and days that dwindle as visits add up, steady the rate of little-known customers.
-    usual_cents = horizon * (F.col("faded_cents") + (typical or 1.0)) / (active_days + horizon / F.sqrt("visits"))
-    kept_up = F.greatest("next_cents", F.lit(0)) / usual_cents
-    log_part = fit_linear_predictor(then, "poisson", kept_up, _absence_features(), weight=usual_cents)
-    predicted = usual_cents if log_part is None else usual_cents * F.exp(F.least(log_part, F.lit(math.log(10))))
+    usual_cents = horizon * _daily_spend_while_active(now)
+    kept_up = F.least(F.greatest("next_cents", F.lit(0)) / usual_cents, F.lit(_FREAK_RATE_FACTOR))
+    log_part = fit_linear_predictor(then, "poisson", kept_up, _absence_features(), usual_cents, extrapolate=False)
+    predicted = usual_cents if log_part is None else usual_cents * F.least(F.exp(log_part), F.lit(_FREAK_RATE_FACTOR))
     return now.select(
         "customer_id",
         amount("past_cents").alias("past_spend"),
@@ -123,6 +131,21 @@ def predict_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     )
 
 
+def _daily_spend_while_active(customers: DataFrame) -> Column:
+    """Cents per day between a customer's first and last visit, with recent days counting more. Never zero.
+
+    Typical visits are geometric means. Little-known customers are steadied by one visit that is typical of
+    all ``customers``, and by further days that dwindle as their own visits add up.
+    """
+    (log_typical,) = customers.agg(F.try_divide(_sum_of_thousandths(F.col("log_values")), F.sum("paid_visits"))).first()
+    log_typical = log_typical or 0.0
+    own_typical = F.exp((F.col("log_values") + log_typical) / (F.col("paid_visits") + 1))
+    spent = F.least("faded_cents", _FREAK_VISIT_FACTOR * own_typical * F.col("faded_visits"))
+    decay = math.log(2) / _HALF_LIFE_DAYS
+    days = (F.exp(-decay * F.col("recency_days")) - F.exp(-decay * (F.col("tenure_days") + 1))) / decay
+    return (spent + math.exp(log_typical)) / (days + HORIZON_DAYS / F.sqrt("visits"))
+
+
 def spend_quality(predictions: DataFrame) -> DataFrame:
     """The mean absolute error, beside that of expecting everyone to repeat their recent spend."""
     actual = F.col("actual_spend")

@@ -14,26 +14,34 @@ _RIDGE = 1e-3
 
 
 def fit_linear_predictor(
-    examples: DataFrame, family: str, label: Column, features: Sequence[Column], weight: Column | None = None
+    examples: DataFrame,
+    family: str,
+    label: Column,
+    features: Sequence[Column],
+    weight: Column | float = 1.0,
+    extrapolate: bool = True,
 ) -> Column | None:
     """Fit a model of the ``family`` and return its linear predictor as an expression over ``features``.
 
+    Without ``extrapolate``, the predictor keeps each feature within the range that the examples have.
+
     Returns ``None`` if there is nothing to learn: no examples, or labels that do not vary. Features that do
     not vary are left out. Coefficients are rounded, so that the order of summing cannot show in predictions.
     """
-    features = [feature.cast("double") for feature in features]
-    vectors = examples.select(
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-        F.array(*features).alias("features"),
-    )
-    with cached(vectors):
-        values = [F.col("label"), *(F.col("features")[i] for i in range(len(features)))]
-        label_varies, *varies = vectors.agg(*(F.max(value) - F.min(value) > 1e-9 for value in values)).first()
-        used = [i for i, is_varying in enumerate(varies) if is_varying]
-        if not label_varies or not used:
+    named = {f"feature_{place}": feature.cast("double") for place, feature in enumerate(features)}
+    columns = {"label": label.cast("double"), **named}
+    with cached(examples.withColumns(columns).select(*columns, F.lit(weight).alias("weight"))) as table:
+        spans = table.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns)).first().asDict()
+        varying = [name for name, (low, high) in spans.items() if low is not None and high - low > 1e-9]
+        used = [name for name in varying if name in named]
+        if "label" not in varying or not used:
             return None
-        training = vectors.withColumn("features", array_to_vector(F.array(*(values[i + 1] for i in used))))
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(training)
-    terms = (features[i] * round(float(slope), 6) for i, slope in zip(used, model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, 6)))
+        estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
+        model = estimator.fit(table.withColumn("features", array_to_vector(F.array(*used))))
+
+    predictor = F.lit(round(model.intercept, 6))
+    for name, slope in zip(used, model.coefficients):
+        low, high = map(F.lit, spans[name])
+        value = named[name] if extrapolate else F.least(F.greatest(named[name], low), high)
+        predictor += value * round(float(slope), 6)
+    return predictor

@@ -25,9 +25,11 @@ from tillwise.sources.workspace import materialize
 
 # Popularity counts as much as this many purchases of the customer's own.
 _POPULARITY_WEIGHT = 15
-# A product accompanies another if they share this many baskets, which make up this part of all its company.
+# One product accompanies another from this many shared baskets and this strength on.
 _MIN_SHARED_BASKETS = 3
-_MIN_COMPANY_SHARE = 0.02
+_MIN_STRENGTH = 0.02
+# Imagined baskets without any companion, which keep the strengths of rarely sold products modest.
+_PRIOR_BASKETS = 10
 
 _ALL_PRODUCTS = "all"
 
@@ -92,12 +94,20 @@ def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def _company(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, the products that accompany it. Their strengths add up to less than 1, so the list is short."""
+    """Per product, the products that accompany it, each with its ``strength``: the share of baskets it is in.
+
+    Strengths are scaled down where they would add up to more than 1, so only a few can be strong.
+    """
     baskets = Baskets.of(history)
     pairs = both_ways(materialize(baskets.frequent_pairs(_MIN_SHARED_BASKETS)))
-    # Ten imagined companions keep rare products modest. As a decimal, strength adds up alike in any order.
-    strength = (F.col("shared") / (F.col("companions") + 10)).cast("decimal(7,6)")
-    strong = lookup(pairs, baskets.per_product(), "product_id").where(strength >= _MIN_COMPANY_SHARE)
+    scales = materialize(
+        union_all([pairs, baskets.per_product()])
+        .groupBy("product_id")
+        .agg((F.greatest(F.sum("baskets"), F.sum("shared")) + _PRIOR_BASKETS).alias("scale"))
+    )
+    # As a decimal, strength adds up alike in any order.
+    strength = (F.col("shared") / F.col("scale")).cast("decimal(7,6)")
+    strong = lookup(pairs, scales, "product_id").where(strength >= _MIN_STRENGTH)
     companion = F.struct(F.col("partner_id").alias("product_id"), "popularity", strength.alias("strength"))
     return materialize(
         lookup(strong, products.selectExpr("product_id AS partner_id", "popularity"), "partner_id")

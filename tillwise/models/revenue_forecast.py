@@ -34,8 +34,7 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
     first_day, last_day = cutoff + timedelta(days=1), cutoff + timedelta(days=horizon)
     usable = where_present(sales, "category", "total_sale").where(F.col("sale_date") <= last_day)
     days = materialize(totals_by(usable, "category", "sale_date").select("category", "sale_date", "revenue_cents"))
-    never_negative = F.greatest("revenue_cents", F.lit(0))
-    history = days.where(F.col("sale_date") <= cutoff).withColumn("revenue_cents", never_negative)
+    history = materialize(_without_freak_days(days.where(F.col("sale_date") <= cutoff)))
     return (
         _seasonal_shares(history, around=cutoff + timedelta(days=horizon // 2))
         .withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
@@ -50,6 +49,13 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
     )
 
 
+def _without_freak_days(days: DataFrame) -> DataFrame:
+    """Cut each day down to twice a very good day of its category, so that one bulk order makes no season."""
+    very_good_day = F.percentile("revenue_cents", 0.98).over(Window.partitionBy("category"))
+    usual = F.least("revenue_cents", F.ceil(2 * very_good_day))
+    return days.withColumn("revenue_cents", F.greatest(usual, F.lit(0)))
+
+
 def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> DataFrame:
     """The expected revenue of all categories together, ``chain_cents``, on every day up to ``last_day``."""
     day, actual = F.col("sale_date"), F.col("revenue_cents")

@@ -187,7 +187,7 @@ def rfm_quintile_scores(sales: DataFrame, as_of: date | None = None) -> DataFram
         .groupBy("score", "value")
         .agg(F.count("*").alias("weight"))
     )
-    fifths = {f"fifth_{k}": lambda n, k=k: F.ceil(n * k / 5) - 1 for k in range(1, 5)}
+    fifths = {f"fifth_{k}": F.ceil(F.col("weight") * k / 5) - 1 for k in range(1, 5)}
     found = order_statistics(counts, ["score"], fifths).collect()
 
     def score(name: str) -> Column:

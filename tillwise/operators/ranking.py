@@ -1,9 +1,7 @@
 """Exact percentiles, ranks and running totals that never sort a whole group in one task."""
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,44 +13,36 @@ from tillwise.sources.workspace import materialize
 _BAND_RESOLUTION = 256
 
 
-def order_statistics(
-    counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
+def order_statistics(counts: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
     """Find the values at given places in each group's sorted values.
 
     ``counts`` says how often (``weight``) each integer ``value`` occurs per ``keys``; a null value must have
-    weight 0. ``positions`` maps an output column to a function from the group's size to a place, counted from
-    0. The result has one row per group, with those columns and with the sums of ``weight`` and of any further
-    columns of ``counts``.
+    weight 0. The result has one row per group, with the sums of ``weight`` and of any further columns of
+    ``counts``, and one column for each of the ``places``. A place is counted from 0 and is an expression of
+    the group's summed ``weight``.
 
     The values are first counted in logarithmic bands. Only the few bands that hold a wanted place are then
     sorted, each on its own.
     """
-    value, before = F.col("value"), F.col("before")
     summed = [name for name in counts.columns if name != "value" and name not in keys]
-    banded = counts.withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION))
+    banded = counts.withColumn("band", F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BAND_RESOLUTION))
     group = Window.partitionBy(*keys)
-    through = F.sum("weight").over(group.orderBy("band"))
-    places = {name: position(F.col("sums.weight")) for name, position in positions.items()}
-    holds_a_place = (place.between(before, F.col("through") - 1) for place in places.values())
     bands = (
         banded.groupBy(*keys, "band")
         .agg(*(F.sum(name).alias(name) for name in summed))
-        .select(
-            *keys,
-            "band",
-            (through - F.col("weight")).alias("before"),
-            through.alias("through"),
-            F.struct(*(F.sum(name).over(group).alias(name) for name in summed)).alias("sums"),
-        )
-        .where(reduce(operator.or_, holds_a_place, F.col("sums.weight") == 0))
+        .withColumn("through", F.sum("weight").over(group.orderBy("band")))
+        .withColumn("before", F.col("through") - F.col("weight"))
+        .withColumns({name: F.sum(name).over(group) for name in summed})
+        .withColumn("places", F.array(*places.values()))
+        .where("weight = 0 OR exists(places, place -> before <= place AND place < through)")
     )
+    values = banded.select(*keys, "band", "value", F.col("weight").alias("copies"))
     within_band = Window.partitionBy(*keys, "band").orderBy("value")
-    found = [F.min(F.when(F.col("through") > place, value)).alias(name) for name, place in places.items()]
+    found = [F.expr(f"min(value) FILTER (WHERE through > places[{i}]) AS {name}") for i, name in enumerate(places)]
     return (
-        join_matching_nulls(banded, bands, [*keys, "band"], "inner")
-        .withColumn("through", before + F.sum("weight").over(within_band))
-        .groupBy(*keys, *(F.col("sums")[name].alias(name) for name in summed))
+        join_matching_nulls(values, bands, [*keys, "band"], "inner")
+        .withColumn("through", F.col("before") + F.sum("copies").over(within_band))
+        .groupBy(*keys, *summed)
         .agg(*found)
     )
 
@@ -60,22 +50,16 @@ def order_statistics(
 def exact_percentiles(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Like :func:`order_statistics`, but for percentiles with linear interpolation.
 
-    ``shares`` maps each output column to its percentile, between 0 and 1.
+    ``shares`` maps each output column to its percentile, between 0 and 1. Places are worked out in integers.
     """
-    positions, results = {}, {}
-    for name, number in shares.items():
-        share = Fraction(str(number))
-        lower, upper = f"{name}_lower", f"{name}_upper"
-        positions[lower] = partial(_place, share=share, round_up=False)
-        positions[upper] = partial(_place, share=share, round_up=True)
-        beyond_lower = (F.col("weight") - 1) * share.numerator % share.denominator / share.denominator
-        results[name] = F.col(lower) + (F.col(upper) - F.col(lower)) * beyond_lower
-    return order_statistics(counts, keys, positions).withColumns(results).drop(*positions)
-
-
-def _place(size: Column, share: Fraction, round_up: bool) -> Column:
-    scaled = (size - 1) * share.numerator + (share.denominator - 1 if round_up else 0)
-    return F.call_function("div", scaled, F.lit(share.denominator))
+    places, results = {}, {}
+    for name, share in shares.items():
+        parts, whole = Fraction(str(share)).as_integer_ratio()
+        lower, upper, scaled = f"{name}_lower", f"{name}_upper", f"(weight - 1) * {parts}"
+        places[lower] = F.expr(f"{scaled} DIV {whole}")
+        places[upper] = F.expr(f"({scaled} + {whole - 1}) DIV {whole}")
+        results[name] = F.expr(f"{lower} + ({upper} - {lower}) * ({scaled} % {whole} / {whole})")
+    return order_statistics(counts, keys, places).withColumns(results).drop(*places)
 
 
 def with_running_totals(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import top_per_group
 from tillwise.schema import SALE_COLUMNS
+from tillwise.sources.workspace import materialize
 
 # What a delivery or a correction says about a sale.
 SALE_STATE = (*SALE_COLUMNS, "product_id", "is_refund")
@@ -53,9 +54,28 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return _first_per_id(versions, F.desc("updated_at"), F.desc_nulls_last("correction_id"))
 
 
-def precedence() -> Column:
-    """A value that is greater for the version that :func:`winning_versions` prefers."""
-    return F.struct("updated_at", "correction_id")
+def changes_to(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``incoming`` versions that beat all ``stored`` ones of their sale, and the winners that they oust.
+
+    Versions that are stored already, or older than a stored one, are in neither result.
+    """
+    challengers = materialize(winning_versions(incoming))
+    precedence = F.struct("updated_at", "correction_id")
+    holders = winning_versions(with_ids_of(stored, challengers))
+    holders = holders.select("id", precedence.alias("to_beat"), F.struct("*").alias("holder"))
+    wins = F.isnull("holder") | (precedence > F.col("to_beat"))
+    won = materialize(challengers.join(holders, "id", "left").where(wins).drop("to_beat"))
+    return won.drop("holder"), won.where(F.isnotnull("holder")).select("holder.*")
+
+
+def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a large ``stored`` table that have an id of ``batch``.
+
+    Ids tend to rise with time, so their range lets the scan skip older data. Spark then broadcasts the ids
+    themselves if they are few, and the table is not shuffled.
+    """
+    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
+    return stored.where(F.col("id").between(lowest, highest)).join(batch.select("id"), "id", "semi")
 
 
 def live_sales(winners: DataFrame) -> DataFrame:

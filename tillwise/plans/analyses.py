@@ -1,16 +1,15 @@
 """The twenty standard analyses, in five families, and the job that stores them."""
 
 import logging
-import operator
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import repeatable_sum
@@ -134,14 +133,17 @@ def run_all_analyses(
 
 
 def _store(analysis: Analysis, totals: DataFrame, outputs: Outputs) -> dict[str, object]:
-    """Store one result, and describe it by measuring the rows on their way into the files."""
-    result = analysis.compute(totals)
-    doubles = [name for name, kind in result.dtypes if kind == "double"]
-    sums = [repeatable_sum(F.col(name)) for name in doubles] or [F.lit(None).cast("double")]
-    control_total = F.when(F.coalesce(*sums).isNotNull(), reduce(operator.add, map(F.zeroifnull, sums)))
-    written = Observation()
-    outputs.result(analysis.name).replace(
-        result.observe(written, F.count("*").alias("row_count"), control_total.alias("control_total"))
-    )
-    _log.info("stored %s with %d rows", analysis.name, written.get["row_count"])
-    return {"family": analysis.family, "result": analysis.name, **written.get}
+    """Store one result, and return its line of the manifest as measured on the written files."""
+    table = outputs.result(analysis.name)
+    table.replace(analysis.compute(totals))
+    stored = table.read()
+    doubles = [F.col(name) for name, kind in stored.dtypes if kind == "double"]
+    row_count, *sums = stored.agg(F.count("*"), *map(repeatable_sum, doubles)).first()
+    present = [total for total in sums if total is not None]
+    _log.info("stored %s with %d rows", analysis.name, row_count)
+    return {
+        "family": analysis.family,
+        "result": analysis.name,
+        "row_count": row_count,
+        "control_total": sum(present) if present else None,
+    }

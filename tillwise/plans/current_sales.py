@@ -1,28 +1,18 @@
 """Keeping one current row per sale, and a profit summary on top, as deliveries and corrections come in."""
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import versions
 from tillwise.operators.profitability import monthly_category_profit
 from tillwise.plans.outputs import Outputs, log_rows
-from tillwise.sources.stored import UNDATED, StoredTable, by_month
-from tillwise.sources.workspace import materialize
+from tillwise.sources.stored import UNDATED, by_month
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The versions that become current, and the stored ones that they push out."""
-
-    added: DataFrame
-    retired: DataFrame
-
-
 class CurrentSales:
     """The winning version of every sale, stored by month of sale.
 
@@ -30,37 +20,22 @@ class CurrentSales:
     deleted sale back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, by_month("sale_date"))
+    def __init__(self, outputs: Outputs, name: str):
+        self.table = outputs.table(name, by_month("sale_date"))
 
     def read(self, months: set[str] | None = None) -> DataFrame:
         """The sales that are not deleted."""
         return versions.live_sales(self.table.read(months))
 
-    def changes(self, incoming: DataFrame) -> Changes:
-        """What the ``incoming`` versions would change. Those that are stored already change nothing."""
-        winners = versions.winning_versions(incoming)
-        if not self.table.exists():
-            return Changes(winners, winners.limit(0))
-        winners = materialize(winners)
-        # Narrowing the table first lets Spark broadcast the ids of a small batch and shuffle next to nothing.
-        rivals = self.table.read().join(winners.select("id"), "id", "semi")
-        rivals = rivals.select("id", versions.precedence().alias("to_beat"), F.struct("*").alias("rival"))
-        wins = F.isnull("rival") | (versions.precedence() > F.col("to_beat"))
-        won = materialize(winners.join(rivals, "id", "left").where(wins).drop("to_beat"))
-        return Changes(won.drop("rival"), won.where(F.isnotnull("rival")).select("rival.*"))
-
-    def apply(self, changes: Changes, source_version: int | None = None) -> None:
-        """Store the changes in one step. Only months that lose a version are rewritten; others are added to."""
+    def merge(self, incoming: DataFrame) -> None:
+        """Apply the ``incoming`` versions in one step. Only months that lose a version are rewritten."""
         if not self.table.exists():
-            self.table.append(changes.added, source_version)
+            self.table.replace(versions.winning_versions(incoming))
             return
-        months = self.table.partitions_of(changes.retired)
-        kept = self.table.read(months).join(changes.retired.select("id"), "id", "anti")
-        self.table.replace(kept.unionByName(changes.added), months, source_version)
-
-    def merge(self, incoming: DataFrame) -> None:
-        self.apply(self.changes(incoming))
+        added, ousted = versions.changes_to(self.table.read(), incoming)
+        months = self.table.partitions_of(ousted)
+        kept = self.table.read(months).join(ousted.select("id"), "id", "anti")
+        self.table.replace(kept.unionByName(added), months)
 
 
 def merge_sale_corrections(sales: DataFrame, corrections: DataFrame, outputs: Outputs) -> DataFrame:
@@ -69,7 +44,7 @@ def merge_sale_corrections(sales: DataFrame, corrections: DataFrame, outputs: Ou
     Corrections that are neither an upsert nor a delete are kept in ``unknown_corrections``. Either input may
     repeat or predate what was merged before, so a stopped merge is simply run again.
     """
-    current = CurrentSales(outputs.spark, outputs.folder("tables", "current_sales"))
+    current = CurrentSales(outputs, "current_sales")
     current.merge(versions.delivery_versions(sales))
     current.merge(versions.correction_versions(corrections))
     unknown = corrections.where(~versions.is_known_change()).distinct()
@@ -85,7 +60,7 @@ def refresh_monthly_profit(batch: DataFrame, outputs: Outputs) -> DataFrame:
     ``delivered_sales`` and the months that changed there are summed up again. The summary notes which version
     of that table it reflects, so it also catches up on what a stopped run left undone.
     """
-    delivered = CurrentSales(outputs.spark, outputs.folder("tables", "delivered_sales"))
+    delivered = CurrentSales(outputs, "delivered_sales")
     delivered.merge(versions.delivery_versions(batch))
     summary = outputs.table("monthly_category_profit", F.coalesce("month", F.lit(UNDATED)))
     stale = delivered.table.partitions_changed_since(summary.commit().source_version or 0)

@@ -38,11 +38,6 @@ def by_year(day: str) -> Column:
     return F.coalesce(F.year(day).cast("string"), F.lit(UNDATED))
 
 
-def by_hash(key: str, buckets: int) -> Column:
-    """A fixed number of partitions over which the values of ``key`` spread evenly."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-
-
 @dataclass(frozen=True)
 class Commit:
     """One state of a table.

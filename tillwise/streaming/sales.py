@@ -1,5 +1,6 @@
 """Live figures from the stream of sales."""
 
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.operators import versions
 from tillwise.operators.customers import with_rfm
+from tillwise.operators.ranking import top_per_group
 from tillwise.operators.totals import profit, revenue, row_count, totals_by, with_measures
-from tillwise.plans.current_sales import CurrentSales
-from tillwise.sources import files
-from tillwise.sources.stored import by_hash, by_year
-from tillwise.sources.workspace import cached
+from tillwise.sources.stored import by_year
+from tillwise.sources.workspace import materialize
 from tillwise.streaming.job import StreamJob, accumulate
 
 
@@ -24,32 +24,34 @@ class _RunningTotals(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], partition: Column):
+    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None):
         super().__init__(spark, folder)
-        self.keys = keys
         self.totals = self._table("totals", partition)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark saves its state only as the batch is read, so read it even if it is stored already.
+        if self.totals.has_applied(batch_id):
+            # Spark saves its state only as the batch is read, so it must be read even if it is stored already.
             batch.count()
-            if not self.totals.has_applied(batch_id):
-                self.totals.upsert(batch, self.keys, batch_id)
+        else:
+            self.upsert(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.totals.read()
+    @abstractmethod
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the changed totals, reading them exactly once."""
 
 
 class DailyCategorySales(_RunningTotals):
     """Sales and profit per day and category. Late rows revise their own day and are counted as late."""
 
+    KEYS = ("sale_date", "category")
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ["sale_date", "category"], by_year("sale_date"))
+        super().__init__(spark, folder, by_year("sale_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at").cast("date") > F.col("sale_date")
-        return totals_by(stream, *self.keys, late_rows=F.count_if(is_late)).select(
-            *self.keys,
+        return totals_by(stream, *self.KEYS, late_rows=F.count_if(is_late)).select(
+            *self.KEYS,
             row_count().alias("transactions"),
             revenue().alias("revenue"),
             F.col("units").alias("items_sold"),
@@ -57,10 +59,20 @@ class DailyCategorySales(_RunningTotals):
             "late_rows",
         )
 
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        self.totals.upsert(materialize(changed), self.KEYS, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
 
 class CustomerRfm(_RunningTotals):
     """Every customer's last purchase, frequency, spend and RFM segment.
 
+    The customers of a batch are spread all over the table, so rewriting their files would mean rewriting all
+    of it. Their new rows are appended instead and hide the older ones, which are dropped in every
+    ``rewrite_every``-th batch.
+
     Recency changes without any sale, so the table holds the measures and scoring is done on reading. A job
     that is resumed with a later ``as_of`` thus also moves the customers who have stayed away.
     """
@@ -71,17 +83,24 @@ class CustomerRfm(_RunningTotals):
         folder: str,
         as_of: date | None = None,
         rules: SegmentRules = DEFAULT_RULES,
-        buckets: int = 8,
+        rewrite_every: int = 50,
     ):
-        super().__init__(spark, folder, ["customer_id"], by_hash("customer_id", buckets))
+        super().__init__(spark, folder)
         self.as_of = as_of
         self.rules = rules
+        self.rewrite_every = rewrite_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return totals_by(stream, *self.keys).select(*self.keys, "last_date", "sale_rows", "revenue_cents")
+        return totals_by(stream, "customer_id").select("customer_id", "last_date", "sale_rows", "revenue_cents")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % self.rewrite_every == 0:
+            self.totals.replace(self._newest(self.totals.read().unionByName(changed)), source_version=batch_id)
+        else:
+            self.totals.append(changed, batch_id)
 
     def read(self) -> DataFrame:
-        return with_rfm(super().read(), self.as_of, self.rules).select(
+        return with_rfm(self._newest(self.totals.read()), self.as_of, self.rules).select(
             "customer_id",
             F.col("last_date").alias("last_purchase"),
             row_count().alias("transaction_frequency"),
@@ -90,17 +109,25 @@ class CustomerRfm(_RunningTotals):
             "customer_segment",
         )
 
+    @staticmethod
+    def _newest(totals: DataFrame) -> DataFrame:
+        """Each customer's newest row, which is the one that counts the most sales."""
+        return top_per_group(totals, ["customer_id"], [F.desc("sale_rows")], 1, "place").drop("place")
+
 
 class CorrectedRevenue(StreamJob):
     """Daily revenue and profit of the current version of every sale.
 
-    Whenever a version wins, the figures of the one it replaces are taken off that version's day, and its own
-    are added to its own day. The versions are kept in a stored table, so executors hold no state.
+    Whenever a version wins, the figures of the one it ousts are taken off that version's day, and its own are
+    added to its own day. Winning versions are appended to a stored log, so executors hold no state and nothing
+    large is rewritten.
     """
 
+    MEASURES = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "profit_rows", "corrected_sales")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.current = CurrentSales(spark, files.join(folder, "current_sales"))
+        self.winners = self._table("winners")
         self.days = self._table("days", by_year("sale_date"))
 
     @staticmethod
@@ -108,14 +135,20 @@ class CorrectedRevenue(StreamJob):
         """The job's input: the streams of sales and of corrections as one stream of versions."""
         return versions.delivery_versions(sales).unionByName(versions.correction_versions(corrections))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        measured = with_measures(stream).withColumn("corrected_sales", F.isnotnull("correction_id").cast("long"))
+        return measured.select("id", "updated_at", "correction_id", "is_deleted", "sale_date", *self.MEASURES)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.current.table.has_applied(batch_id):
+        if self.winners.has_applied(batch_id):
             return
-        # The versions are stored last, so that a repeated batch finds the same changes again.
-        changes = self.current.changes(batch)
-        differences = _contributions(changes.added, 1).unionByName(_contributions(changes.retired, -1))
-        accumulate(self.days, differences, ["sale_date"], batch_id)
-        self.current.apply(changes, batch_id)
+        if self.winners.exists():
+            added, ousted = versions.changes_to(self.winners.read(), batch)
+        else:
+            added, ousted = materialize(versions.winning_versions(batch)), batch.limit(0)
+        accumulate(self.days, self._figures(added, 1).unionByName(self._figures(ousted, -1)), ["sale_date"], batch_id)
+        # The log is written last, so that a repeated batch finds the same changes again.
+        self.winners.append(added, batch_id)
 
     def read(self) -> DataFrame:
         return (
@@ -130,10 +163,7 @@ class CorrectedRevenue(StreamJob):
             )
         )
 
-
-def _contributions(winners: DataFrame, sign: int) -> DataFrame:
-    """What each version adds to its day, times ``sign``."""
-    counted = with_measures(winners.where(~F.col("is_deleted")))
-    counted = counted.withColumn("corrected_sales", F.isnotnull("correction_id").cast("long"))
-    measures = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "profit_rows", "corrected_sales")
-    return counted.select("sale_date", *((F.col(name) * sign).alias(name) for name in measures))
+    def _figures(self, winners: DataFrame, sign: int) -> DataFrame:
+        """What each version adds to its day, times ``sign``."""
+        signed = ((F.col(name) * sign).alias(name) for name in self.MEASURES)
+        return winners.where(~F.col("is_deleted")).select("sale_date", *signed)

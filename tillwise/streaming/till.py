@@ -16,6 +16,7 @@ from tillwise.functions.times import clock_time, epoch_second
 from tillwise.operators.costing import DEFAULT_MARGIN, complete_till_sales
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup
+from tillwise.operators.versions import with_ids_of
 from tillwise.schema import TILL_COLUMNS
 from tillwise.sources.stored import StoredTable, by_month
 from tillwise.sources.workspace import materialize
@@ -27,9 +28,8 @@ def first_deliveries(batch: DataFrame, seen: StoredTable) -> DataFrame:
     if not seen.exists():
         return batch.distinct()
     sales = materialize(batch.distinct())
-    # Narrowing the table first lets Spark broadcast the ids of a small batch and shuffle next to nothing.
-    repeated = seen.read(seen.partitions_of(sales)).select("id").join(sales.select("id"), "id", "semi")
-    return sales.join(repeated, "id", "anti")
+    repeated = with_ids_of(seen.read(seen.partitions_of(sales)), sales)
+    return sales.join(repeated.select("id"), "id", "anti")
 
 
 class TillIngest(StreamJob):
