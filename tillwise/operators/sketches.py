@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import each_period, period_start
 from tillwise.operators.categories import QUARTILES
 from tillwise.operators.filters import where_present
+from tillwise.operators.series import repeat_rows
+from tillwise.sources.workspace import materialize
 
 
 def monthly_customer_sketches(sales: DataFrame, precision: int = 14) -> DataFrame:
@@ -64,20 +66,18 @@ def approx_category_overlap(sales: DataFrame, precision: int = 14) -> DataFrame:
     The sales are reduced to one theta sketch per category, of ``2 ** precision`` entries; the default has a
     standard error of 0.8% of the union. Only sketches are paired, once for each row of the result.
     """
-    sketches = (
+    sketches = materialize(
         where_present(sales, "customer_id", "category")
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", precision).alias("customers"))
-        .withColumn("place", F.row_number().over(Window.orderBy("category")))
     )
-    later = sketches.where(F.col("place") > 1).selectExpr(
-        "category AS category_b", "customers AS of_b", "explode(sequence(1, place - 1)) AS place"
-    )
-    either = F.theta_sketch_estimate(F.theta_union("customers", "of_b", precision))
-    both = F.theta_sketch_estimate(F.theta_intersection("customers", "of_b"))
-    return sketches.join(later, "place").select(
-        F.col("category").alias("category_a"),
-        "category_b",
-        either.alias("approx_either"),
-        F.least(both, either).alias("approx_both"),
+    names = sketches.select("category", F.row_number().over(Window.orderBy("category")))
+    with_earlier_ones = repeat_rows(names.toDF("category_b", "place_b"), F.col("place_b") - 1, "place_a")
+    either = F.theta_sketch_estimate(F.theta_union("of_a", "of_b", precision))
+    both = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b"))
+    return (
+        with_earlier_ones.join(names.toDF("category_a", "place_a"), "place_a")
+        .join(sketches.toDF("category_a", "of_a"), "category_a")
+        .join(sketches.toDF("category_b", "of_b"), "category_b")
+        .select("category_a", "category_b", either.alias("approx_either"), F.least(both, either).alias("approx_both"))
     )

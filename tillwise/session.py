@@ -33,7 +33,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options to the actions in the block, and put the earlier values back afterwards."""
+    """Set SQL options for the block, which other threads of the session see too, and put them back afterwards."""
     earlier = {name: spark.conf.get(name) for name in options}
     try:
         for name, value in options.items():

@@ -1,7 +1,8 @@
 """Delivered JSON exports: a table of ``file_name`` and ``body``, in which each body is one array of sales.
 
 Bodies are parsed as variants, which keep the JSON type of every value. A reader with a fixed schema would
-accept ``"12"`` as a number and lose a whole array over one bad element.
+accept ``"12"`` as a number and lose a whole array over one bad element. A variant holds at most 128 MB, or
+about a million sales; a larger file counts as unreadable.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,10 +55,21 @@ def check_json_records(bodies: DataFrame) -> DataFrame:
     Missing keys are null, other keys are ignored, and of a repeated key the last one counts.
     """
     with session_options(bodies.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(_check(spread_if_small(bodies, "file_name")))
+        return materialize(_check(spread_if_small(_split(bodies), "file_name", "index")))
 
 
-def _check(bodies: DataFrame) -> DataFrame:
+def _split(bodies: DataFrame) -> DataFrame:
+    """One row per ``element`` of a readable body, and one row with the ``unreadable_body`` for each other."""
+    return (
+        bodies.withColumn("elements", _elements(F.col("body")))
+        .withColumn("is_readable", F.isnotnull("elements"))
+        .withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
+        .select("file_name", "is_readable", "unreadable_body", F.posexplode_outer("elements").alias("index", "element"))
+        .where(F.isnotnull("index") | ~F.col("is_readable"))
+    )
+
+
+def _check(elements: DataFrame) -> DataFrame:
     element = F.col("element")
     members = {f"{name}_json": F.try_variant_get(element, f"$.{name}", "variant") for name in SALE_COLUMNS}
     unfit = [F.when((F.col(f"{name}_kind") != "VOID") & F.isnull(name), name) for name in SALE_COLUMNS]
@@ -69,12 +81,7 @@ def _check(bodies: DataFrame) -> DataFrame:
     )
     content = F.when(F.isnotnull("reason"), F.coalesce(F.to_json(element), "unreadable_body"))
     return (
-        bodies.withColumn("elements", _elements(F.col("body")))
-        .withColumn("is_readable", F.isnotnull("elements"))
-        .withColumn("unreadable_body", F.when(~F.col("is_readable"), F.col("body")))
-        .select("file_name", "is_readable", "unreadable_body", F.posexplode_outer("elements").alias("index", "element"))
-        .where(F.isnotnull("index") | ~F.col("is_readable"))
-        .withColumns(members)
+        elements.withColumns(members)
         .withColumns({f"{name}_kind": F.schema_of_variant(f"{name}_json") for name in SALE_COLUMNS})
         .withColumns({name: _typed(name) for name in SALE_COLUMNS})
         .withColumn("column_name", F.coalesce(*unfit))

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import session_options
 from tillwise.sources import files
 
 _made_in_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_block")
@@ -78,7 +79,9 @@ def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions in the block. Lost blocks are recomputed from its lineage."""
-    frame.persist()
+    # Without this option, even a tiny result is cached in as many parts as there are shuffle partitions.
+    with session_options(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:
