@@ -12,6 +12,9 @@ from tillwise.session import build_session
 def spark(tmp_path_factory):
     options = {
         "spark.driver.memory": "4g",
+        # Thousands of plans each run once on a few rows, so quick compiling and small pages pay more than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows
-from tillwise.operators.graphs import connected_components
+from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast
 from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
 from tillwise.operators.series import fill_gaps, repeat_rows
-from tillwise.session import session_options
+from tillwise.session import option_in_bytes, session_options
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -50,6 +50,12 @@ def test_broadcasting_goes_by_bytes_and_not_by_rows(spark):
         assert not fits_broadcast(table(spark, name=["long" * 2000]))
 
 
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("77", 77), ("77b", 77), ("10MB", 10 << 20), ("2g", 2 << 30)])
+def test_sizes_are_read_in_any_unit(spark, text, size):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert option_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold") == size
+
+
 def test_percentiles_equal_those_of_numpy(spark):
     draw = random.Random(3)
     groups = {
@@ -103,6 +109,20 @@ def test_rows_are_repeated_across_blocks(spark):
     assert sorted(rows(repeated)) == [(n, copy) for n in times for copy in range(1, n + 1)]
 
 
+@pytest.mark.parametrize("few_sources", [True, False])
+def test_values_flow_along_edges_that_stay_in_place(spark, few_sources):
+    edges = [(0 if number % 3 == 0 else number, number % 7, number % 5) for number in range(3000)]
+    sources, targets, weights = zip(*edges)
+    expected = Counter()
+    for source, target, weight in edges:
+        expected[target] += (source + 1) * weight
+    with flow_along(table(spark, source=sources, target=targets, weight=weights), few_sources) as pass_on:
+        received = pass_on(spark.range(3000).selectExpr("id AS node", "id + 1 AS value"))
+        from_join_to_cache = physical_plan(received).partition("InMemoryTableScan")[0].rpartition("Join")[2]
+        assert "Exchange" not in from_join_to_cache
+        assert dict(rows(received)) == expected
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
     draw = random.Random(5)
     edges = [(node, node + 1) for node in range(150)] + [(400, leaf) for leaf in range(200, 300)] + [(-1, -1)]

@@ -198,6 +198,24 @@ def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_a_freak_day
     assert list(result.predicted_revenue) == pytest.approx(list(result.actual_revenue), rel=0.04)
 
 
+def test_a_category_that_sold_on_one_freak_day_does_not_upset_the_others(spark):
+    days = pd.date_range("2024-01-01", "2024-12-30").date
+    sales = [{"category": "Tea", "sale_date": day, "total_sale": 100.0} for day in days]
+    sales.append({"category": "Yachts", "sale_date": date(2024, 11, 5), "total_sale": 1e6})
+    result = revenue_forecast.forecast_category_revenue(frame(spark, sales), FORECAST_CUTOFF)
+    means = dict(rows(result.groupBy("category").avg("predicted_revenue")))
+    assert means == pytest.approx({"Tea": 100, "Yachts": 0}, abs=5)
+
+
+def test_the_spend_forecast_expects_the_season_of_last_year(spark):
+    # Everyone spends 10 once a week, and twice a week in the last quarter of each year.
+    days = pd.date_range("2023-01-01", "2024-12-30")
+    open_days = days[(days.weekday == 0) | ((days.weekday == 3) & (days.quarter == 4))].date
+    sales = [{"customer_id": number, "sale_date": day, "total_sale": 10.0} for number in range(60) for day in open_days]
+    quality = customer_outlook.spend_quality(customer_outlook.predict_spend(frame(spark, sales), CUTOFF))
+    assert quality.first().predicted_to_actual == pytest.approx(1, abs=0.15)
+
+
 def test_regulars_are_told_from_those_who_left_and_from_one_freak_order(spark):
     # Everyone spends 10 a week. The first thirty never stop, and each of the others stops in another week.
     weeks_ago = {customer: range(max(0, customer - 29), 100) for customer in range(90)}

@@ -70,6 +70,28 @@ def test_compacting_keeps_the_rows_and_frees_the_appended_folder(spark, table):
     assert Path(unused).is_dir()
 
 
+def test_compacting_again_copies_only_what_was_appended_since(spark, table):
+    table.append(amounts(spark, (MAY, "Ink", 5)))
+    table.compact()
+    (merged,) = table.read({"2024-05"}).inputFiles()
+    for quantity in (6, 7, 8):
+        table.append(amounts(spark, (MAY, "Ink", quantity)))
+        assert quantities(table.read_last_write()) == [quantity]
+        table.compact(from_folders=3)
+    may = table.read({"2024-05"})
+    assert quantities(may) == [1, 2, 5, 6, 7, 8]
+    assert len(may.inputFiles()) == 2 and merged in may.inputFiles()
+
+
+def test_revising_keeps_some_rows_of_a_partition_and_adds_to_any(spark, table):
+    kept = table.read({"2024-05", UNDATED}).where("quantity = 2")
+    table.revise({"2024-05", UNDATED}, kept, amounts(spark, (MAY, "Ink", 5), (JUNE, "Ink", 6)))
+    assert {name: quantities(table.read({name})) for name in table.commit().partitions} == {
+        "2024-05": [2, 5],
+        "2024-06": [3, 6],
+    }
+
+
 def test_a_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
     table = StoredTable(spark, tmp_path, by_month("sale_date"))
     sales = spark.range(0, 100_000, numPartitions=8).withColumn("sale_date", F.when(F.col("id") > 9, MAY))

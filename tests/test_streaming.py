@@ -19,7 +19,7 @@ from tillwise.sources import files
 from tillwise.sources.tables import stream_table
 from tillwise.streaming.csv_folder import CsvFolderWatch
 from tillwise.streaming.sales import CustomerRfm
-from tillwise.streaming.till import ShoppingSessions
+from tillwise.streaming.till import ShoppingSessions, TillIngest
 
 STREAMS = [name for name in vars(live) if name.startswith("stream_") and name != "stream_table"]
 STREAMED_TABLES = ("retail_sales", "till_sales", "sale_corrections", "sales_csv_lines")
@@ -84,6 +84,17 @@ def test_rewriting_the_customer_table_drops_only_hidden_rows(spark, tmp_path):
     assert job.totals.read().count() == 3 and job.totals.commit().version == DELIVERIES
 
 
+def test_a_long_stream_merges_its_small_folders_and_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.streaming.job.MERGE_FROM_FOLDERS", 2)
+    shop = {"till_sales": [{"id": number % 40, "sale_date": date(2024, 5, 6)} for number in range(120)]}
+    for number in range(DELIVERIES):
+        deliver(shop, tmp_path, number)
+    job = TillIngest(spark, tmp_path / "job", frame(spark, [], "category_margins"))
+    result = job.catch_up(stream_table(spark, str(tmp_path), "till_sales", files_per_batch=1))
+    assert sorted(rows(result, "id")) == [(number,) for number in range(40)]
+    assert len(job.sales.commit().folders()) < DELIVERIES
+
+
 def test_a_late_sale_unites_two_trips_across_the_end_of_a_month(spark, tmp_path):
     job = ShoppingSessions(spark, tmp_path)
     may_31, june_1 = date(2024, 5, 31), date(2024, 6, 1)

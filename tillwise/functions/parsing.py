@@ -31,3 +31,8 @@ def parse_value(text: Column, column: str) -> Column:
         return time_of_day(text)
     kind = SALE_TYPES[column]
     return F.when(text.rlike(_PATTERNS[kind]), text.try_cast(kind))
+
+
+def convert_value(fit_text: Column, column: str) -> Column:
+    """Like :func:`parse_value`, but faster, for text that is known to be fit for the column."""
+    return F.lpad(fit_text, 8, "0") if column == "sale_time" else fit_text.cast(SALE_TYPES[column])

@@ -24,6 +24,10 @@ _HALF_LIFE_DAYS = 180
 # Spend beyond these multiples, of a customer's typical visit and of their usual rate, is put down to freak orders.
 _FREAK_VISIT_FACTOR = 4
 _FREAK_RATE_FACTOR = 30
+# Fifty-two weeks, so that a period and the same one a year earlier have the same weekdays.
+_YEAR_DAYS = 364
+# Imagined visits in every period, which keep the season of a small shop close to 1.
+_PRIOR_VISITS = 50
 
 
 def _sum_of_thousandths(value: Column) -> Column:
@@ -55,6 +59,9 @@ def _standings(sales: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame,
             F.sum(F.when(age.between(0, horizon - 1), spent).otherwise(0)).alias("recent_cents"),
             F.sum(F.when(is_next, spent).otherwise(0)).alias("next_cents"),
             (F.count_if(is_next) == 0).alias("churned"),
+            F.count_if(age.between(0, horizon - 1)).alias("visits_lately"),
+            F.count_if((age - _YEAR_DAYS).between(0, horizon - 1)).alias("visits_lately_last_year"),
+            F.count_if(is_past & (age - _YEAR_DAYS).between(-horizon, -1)).alias("visits_next_last_year"),
         )
 
     both = materialize(days.groupBy("customer_id").agg(standing(horizon).alias("then"), standing(0).alias("now")))
@@ -115,7 +122,7 @@ def predict_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
 
     The starting point is the rate at which they spent while active. A Poisson regression learns what part of
     it is left after a given absence. Predictions are thus in proportion to a customer's own spending, also for
-    an account that is far larger than any other.
+    an account that is far larger than any other. Last, they are scaled by the season that lies ahead.
     """
     then, now = _standings(sales, cutoff, horizon)
     usual_cents = horizon * _daily_spend_while_active(now)
@@ -127,7 +134,7 @@ def predict_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
         amount("past_cents").alias("past_spend"),
         amount("recent_cents").alias("recent_spend"),
         amount("next_cents").alias("actual_spend"),
-        amount(predicted).alias("predicted_spend"),
+        amount(predicted * _season_ahead(now, horizon)).alias("predicted_spend"),
     )
 
 
@@ -146,6 +153,20 @@ def _daily_spend_while_active(customers: DataFrame) -> Column:
     return (spent + math.exp(log_typical)) / (days + HORIZON_DAYS / F.sqrt("visits"))
 
 
+def _season_ahead(customers: DataFrame, horizon: int) -> float:
+    """How much busier the coming days were last year than the days before them, apart from the shop's growth.
+
+    It counts visits, which a freak order cannot distort. Without a history that long it is 1.
+    """
+    periods = ("visits_lately", "visits_lately_last_year", "visits_next_last_year")
+    history_days, *visits = customers.agg(F.max("tenure_days"), *map(F.sum, periods)).first()
+    if history_days is None or history_days < _YEAR_DAYS + horizon - 1:
+        return 1.0
+    lately, lately_last_year, next_last_year = (count + _PRIOR_VISITS for count in visits)
+    growth = (lately / lately_last_year) ** (horizon / _YEAR_DAYS)
+    return next_last_year / lately_last_year / growth
+
+
 def spend_quality(predictions: DataFrame) -> DataFrame:
     """The mean absolute error, beside that of expecting everyone to repeat their recent spend."""
     actual = F.col("actual_spend")

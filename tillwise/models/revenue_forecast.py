@@ -50,10 +50,14 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
 
 
 def _without_freak_days(days: DataFrame) -> DataFrame:
-    """Cut each day down to twice a very good day of its category, so that one bulk order makes no season."""
-    very_good_day = F.percentile("revenue_cents", 0.98).over(Window.partitionBy("category"))
-    usual = F.least("revenue_cents", F.ceil(2 * very_good_day))
-    return days.withColumn("revenue_cents", F.greatest(usual, F.lit(0)))
+    """Cut each day down to twice a very good day of its category, so that one bulk order makes no season.
+
+    A category that hardly ever sells has no such yardstick, so a very good day of the whole chain sets a second one.
+    """
+    very_good_day = F.percentile("revenue_cents", 0.98)
+    chain = days.groupBy("sale_date").agg(F.sum("revenue_cents").alias("revenue_cents"))
+    ceiling = F.least(2 * very_good_day.over(Window.partitionBy("category")), chain.agg(1.5 * very_good_day).scalar())
+    return days.withColumn("revenue_cents", F.greatest(F.least("revenue_cents", F.ceil(ceiling)), F.lit(0)))
 
 
 def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> DataFrame:

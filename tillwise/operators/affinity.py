@@ -1,14 +1,16 @@
 """Products that are bought together: pairs, groups, and the anchors of joint purchases."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.graphs import connected_components
+from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.sources.workspace import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def _pairs_with_counts(baskets: Baskets, products: DataFrame, min_shared: int) -> DataFrame:
@@ -59,29 +61,28 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     small = fits_broadcast(products)
     even_share = 1 / max(products.count(), 1)
 
-    def outgoing(weighted: DataFrame) -> Lookup:
-        """Prepare links from ``product_id`` for all iterations, with their ``weight`` as a share of the total."""
-        shares = Lookup(weighted, ["product_id"], small).join(products, "inner")
-        shares = shares.withColumn("weight", F.col("weight") / F.col("companions")).select(*weighted.columns)
-        return Lookup(materialize(shares), ["product_id"], small)
-
-    links = baskets.ordinary_links.withColumnRenamed("shared", "weight")
-    if baskets.bulk is not None:
-        payments = baskets.bulk.groupBy("product_id").count()
-        links = links.union(payments.selectExpr("product_id", "product_id AS partner_id", "-count AS weight"))
-        to_pools = outgoing(baskets.bulk.selectExpr("product_id", "basket", "1 AS weight"))
-        from_pools = Lookup(baskets.bulk, ["basket"], fits_broadcast(baskets.bulk.groupBy("basket").count()))
-    to_partners = outgoing(links)
-
-    passed = (F.col("centrality") * F.col("weight")).alias("passed")
-    centrality = ((1 - damping) * even_share + damping * F.sum("passed")).alias("centrality")
-    ranks = products.select("product_id", F.lit(even_share).alias("centrality"))
-    for iteration in range(1, iterations + 1):
-        received = to_partners.join(ranks, "inner").select(F.col("partner_id").alias("product_id"), passed)
-        if baskets.bulk is not None:
-            pools = to_pools.join(ranks, "inner").groupBy("basket").agg(F.sum(passed).alias("passed"))
-            received = received.union(from_pools.join(pools, "inner").select("product_id", "passed"))
-        ranks = received.groupBy("product_id").agg(centrality)
-        if not small or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-    return products.select("product_id", F.col("partners").alias("linked_products")).join(ranks, "product_id")
+    def as_shares(weighted: DataFrame) -> DataFrame:
+        """Edges from products, each with its weight as a share of its product's total."""
+        own = Lookup(weighted.toDF("product_id", "target", "weight"), ["product_id"], small).join(products, "inner")
+        return own.selectExpr("product_id AS source", "target", "weight / companions AS weight")
+
+    with ExitStack() as flows:
+        links, bulk = baskets.ordinary_links, baskets.bulk
+        if bulk is not None:
+            links = links.union(bulk.groupBy("product_id").count().selectExpr("product_id", "product_id", "-count"))
+            to_pools = flows.enter_context(flow_along(as_shares(bulk.selectExpr("product_id", "basket", "1")), small))
+            payouts = bulk.selectExpr("basket AS source", "product_id AS target", "1 AS weight")
+            from_pools = flows.enter_context(flow_along(payouts, fits_broadcast(bulk.groupBy("basket").count())))
+        to_partners = flows.enter_context(flow_along(as_shares(links), small))
+
+        ranks = products.select(F.col("product_id").alias("node"), F.lit(even_share).alias("value"))
+        for remaining in reversed(range(iterations)):
+            received = to_partners(ranks)
+            if bulk is not None:
+                received = received.union(from_pools(to_pools(ranks)))
+                received = received.groupBy("node").agg(F.sum("value").alias("value"))
+            ranks = received.withColumn("value", (1 - damping) * even_share + damping * F.col("value"))
+            if not small or bulk is not None or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                ranks = materialize(ranks)
+    linked = products.select("product_id", F.col("partners").alias("linked_products"))
+    return linked.join(ranks.toDF("product_id", "centrality"), "product_id")

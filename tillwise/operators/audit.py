@@ -113,8 +113,9 @@ def reconcile_ledger(sales: DataFrame, ledger: DataFrame) -> DataFrame:
 def refund_matching(sales: DataFrame) -> DataFrame:
     """Trace each refund to the customer's last purchase of that product on or before its day.
 
-    Sales are reduced to one row per customer, product and day, and the last purchase is carried forward
-    along those days. No refund is compared with all earlier purchases, however many there are.
+    Only the products that a customer has returned at all matter. Their sales are reduced to one row per day, and
+    the last purchase is carried forward along those days. So no refund is compared with all earlier purchases,
+    however many there are.
     """
     day = ["customer_id", "product_id", "sale_date"]
     current = materialize(
@@ -125,8 +126,10 @@ def refund_matching(sales: DataFrame) -> DataFrame:
     purchase = F.struct("purchase_id", "purchase_amount", F.col("sale_date").alias("purchase_date"))
     so_far = Window.partitionBy("customer_id", "product_id").orderBy("sale_date")
     last_purchase = F.last(F.when(F.col("purchase_id").isNotNull(), purchase), ignorenulls=True).over(so_far)
+    dated = where_present(current, *day)
+    returned = dated.where(refunded).select("customer_id", "product_id").distinct()
     matches = materialize(
-        where_present(current, *day)
+        lookup(dated, returned, "customer_id", "product_id", how="semi")
         .groupBy(*day)
         .agg(
             F.max(purchase_id).alias("purchase_id"),

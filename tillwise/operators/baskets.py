@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup, union_all
 from tillwise.operators.ranking import top_per_group
+from tillwise.session import shuffle_tasks
 from tillwise.sources.workspace import materialize
 
 MAX_ORDINARY_ROWS = 100
@@ -154,7 +155,7 @@ def _bulk_meetings(items: DataFrame, partners: DataFrame) -> DataFrame:
     )
     # The join yields far more than it reads, so its partitions must not be merged for being small.
     block = ["basket", "row", "column"]
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(items.sparkSession)
     return (
         down.repartition(tasks, *block)
         .join(across.repartition(tasks, *block).hint("merge"), block)

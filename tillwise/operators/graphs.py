@@ -1,10 +1,37 @@
-"""Connected components of a graph that is given as a table of edges."""
+"""Iterating over a graph that is given as a table of edges."""
+
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import Lookup, fits_broadcast
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import cached_by, materialize
+
+
+@contextmanager
+def flow_along(edges: DataFrame, few_sources: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare ``edges`` of ``source``, ``target`` and ``weight`` for a loop that passes values along them.
+
+    The block gets a function from the ``value`` of each source ``node`` to the weighted sum that each target
+    ``node`` receives. The edges are shuffled once, not in every iteration. If there are so ``few_sources`` that
+    their values can be broadcast, no target has many edges, and the edges are kept by target. Otherwise they are
+    kept by source, except for those of the hot sources.
+    """
+    with ExitStack() as caches:
+        if few_sources:
+            edges = caches.enter_context(cached_by(edges, "target"))
+        else:
+            edges = materialize(edges)
+        by_source = caches.enter_context(Lookup(edges, ["source"], few_sources).shuffled_once())
+
+        def pass_on(values: DataFrame) -> DataFrame:
+            sent = by_source.join(values.withColumnRenamed("node", "source"), "inner")
+            received = sent.groupBy("target").agg(F.sum(F.col("value") * F.col("weight")))
+            return received.toDF("node", "value")
+
+        yield pass_on
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

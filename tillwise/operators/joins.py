@@ -1,13 +1,18 @@
 """Joins that hold up when one key, such as a walk-in account or a bestseller, has most of the rows."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillwise.session import option_in_bytes
+from tillwise.sources.workspace import cached_by
+
 # A key is hot from this share of the rows on, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 
@@ -33,7 +38,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The limit follows ``spark.sql.autoBroadcastJoinThreshold`` and is 40 MB by default. Spark's own estimate
     is not used: it is the size of the compressed files, which can be any amount below the size in memory.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = option_in_bytes(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if threshold <= 0:
         return False
     variable_parts = [
@@ -58,13 +63,24 @@ class Lookup:
         self._keys = list(keys)
         self._match_nulls = match_nulls
         self._is_hot = None if small else _has_hot_key(rows, self._keys)
+        self._to_shuffle = None if small else rows.where(~self._is_hot)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to ``table``; ``how`` is inner, left, semi or anti."""
-        if self._is_hot is None:
+        if self._to_shuffle is None:
             return self._join(self._rows, F.broadcast(table), how)
         hot = self._join(self._rows.where(self._is_hot), F.broadcast(table.where(self._is_hot)), how)
-        return hot.unionByName(self._join(self._rows.where(~self._is_hot), table.hint("merge"), how))
+        return hot.unionByName(self._join(self._to_shuffle, table.hint("merge"), how))
+
+    @contextmanager
+    def shuffled_once(self) -> Iterator["Lookup"]:
+        """The same lookup for a loop: its rows stay arranged by key, and each join shuffles only the table."""
+        if self._to_shuffle is None:
+            yield self
+            return
+        arranged = copy(self)
+        with cached_by(self._to_shuffle, *self._keys) as arranged._to_shuffle:
+            yield arranged
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if self._match_nulls:

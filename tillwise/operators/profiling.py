@@ -1,7 +1,9 @@
 """First checks on a data set that was just made or loaded."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,20 +46,28 @@ def preview(sales: DataFrame, k: int = 5) -> DataFrame:
 def describe_table(table: DataFrame) -> DataFrame:
     """One row per column with its place, type, nullability, nulls and exact number of distinct values.
 
-    Every column is counted on its own. On columnar files that reads no more than one scan does, and it
-    avoids copying each row once per column, as several distinct counts in one aggregate would.
+    Columns of one type are stacked and counted together. On columnar files that reads no more than one scan
+    does, and each value travels alone, while several distinct counts in one aggregate would pad it to a whole row.
     """
-    descriptions = []
+    by_type, descriptions = defaultdict(list), []
     for position, field in enumerate(table.schema, start=1):
-        values = table.select(F.col(f"`{field.name.replace('`', '``')}`").alias("value"))
-        descriptions.append(
-            values.agg(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).cast("long").alias("column_position"),
-                F.lit(field.dataType.simpleString()).alias("column_type"),
-                F.lit(field.nullable).alias("nullable"),
-                F.count_if(F.isnull("value")).alias("null_count"),
-                F.countDistinct("value").alias("distinct_count"),
-            )
-        )
-    return union_all(descriptions).orderBy("column_position")
+        by_type[field.dataType].append(F.expr(f"struct({position}L AS column_position, _{position} AS value)"))
+        descriptions.append((field.name, position, field.dataType.simpleString(), field.nullable))
+    numbered = table.toDF(*(f"_{position}" for _, position, _, _ in descriptions))
+    frequencies = union_all(
+        numbered.select(F.inline(F.array(*columns)))
+        .groupBy("column_position", "value")
+        .count()
+        .selectExpr("column_position", "if(value IS NULL, count, 0) AS nulls")
+        for columns in by_type.values()
+    )
+    counted = frequencies.groupBy("column_position").agg(
+        F.sum("nulls").alias("null_count"), F.count_if(F.col("nulls") == 0).alias("distinct_count")
+    )
+    names = ["column_name", "column_position", "column_type", "nullable"]
+    return (
+        table.sparkSession.createDataFrame(pa.table(list(zip(*descriptions)), names))
+        .join(counted, "column_position", "left")
+        .select(*names, *(F.zeroifnull(name).alias(name) for name in ("null_count", "distinct_count")))
+        .orderBy("column_position")
+    )

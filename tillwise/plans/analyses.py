@@ -15,18 +15,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import repeatable_sum
 from tillwise.functions.times import hour_of_day
 from tillwise.operators import categories, customers, overview, profitability, trends
+from tillwise.operators.joins import union_all
 from tillwise.operators.totals import totals_by
 from tillwise.plans.outputs import Outputs
 from tillwise.schema import SALE_COLUMNS, require_columns
 from tillwise.settings import DEFAULT_SETTINGS, Settings
-from tillwise.sources.workspace import cached
+from tillwise.sources.workspace import cached, materialize
 
 FAMILIES = ("overview", "time_analysis", "categories", "customer_analysis", "profitability")
 
 _CONCURRENT_ANALYSES = 8
-_MANIFEST_SCHEMA = pa.schema(
-    [("family", pa.string()), ("result", pa.string()), ("row_count", pa.int64()), ("control_total", pa.float64())]
-)
 
 _log = logging.getLogger(__name__)
 
@@ -94,6 +92,8 @@ def _chosen(settings: Settings, wanted: Collection[str]) -> list[Analysis]:
     analyses = standard_analyses(settings)
     if unknown := sorted(set(wanted) - {*FAMILIES, *(analysis.name for analysis in analyses)}):
         raise ValueError(f"unknown families or analyses: {', '.join(unknown)}")
+    if not wanted:
+        raise ValueError("name at least one family or analysis")
     return [analysis for analysis in analyses if analysis.family in wanted or analysis.name in wanted]
 
 
@@ -122,28 +122,35 @@ def run_all_analyses(
         runs = {a.name: pool.submit(in_this_job(_store), a, rollups[a.rollup], outputs) for a in analyses}
 
     failures = {name: run.exception() for name, run in runs.items() if run.exception()}
-    stored = [run.result() for name, run in runs.items() if name not in failures]
-    manifest = outputs.spark.createDataFrame(pa.Table.from_pylist(stored, _MANIFEST_SCHEMA))
-    outputs.result("manifest").upsert(manifest.coalesce(1), ["family", "result"])
     for name, error in failures.items():
         _log.error("analysis %s failed: %s", name, error)
+    if stored := [analysis for analysis in analyses if analysis.name not in failures]:
+        manifest = materialize(_manifest(stored, outputs))
+        outputs.result("manifest").upsert(manifest, ["family", "result"])
     if failures:
         raise AnalysisFailedError(f"failed analyses: {', '.join(failures)}") from next(iter(failures.values()))
     return manifest
 
 
-def _store(analysis: Analysis, totals: DataFrame, outputs: Outputs) -> dict[str, object]:
-    """Store one result, and return its line of the manifest as measured on the written files."""
-    table = outputs.result(analysis.name)
-    table.replace(analysis.compute(totals))
-    stored = table.read()
-    doubles = [F.col(name) for name, kind in stored.dtypes if kind == "double"]
-    row_count, *sums = stored.agg(F.count("*"), *map(repeatable_sum, doubles)).first()
-    present = [total for total in sums if total is not None]
-    _log.info("stored %s with %d rows", analysis.name, row_count)
-    return {
-        "family": analysis.family,
-        "result": analysis.name,
-        "row_count": row_count,
-        "control_total": sum(present) if present else None,
-    }
+def _store(analysis: Analysis, totals: DataFrame, outputs: Outputs) -> None:
+    outputs.result(analysis.name).replace(analysis.compute(totals))
+    _log.info("stored %s", analysis.name)
+
+
+def _manifest(analyses: Collection[Analysis], outputs: Outputs) -> DataFrame:
+    """One line for each stored result, also an empty one, as measured on the written files."""
+
+    def values_of(analysis: Analysis) -> DataFrame:
+        """The doubles of the result in one column, and a null in ``place`` 0 to count each row by."""
+        stored = outputs.result(analysis.name).read()
+        values = F.array(F.lit(None).cast("double"), *(name for name, kind in stored.dtypes if kind == "double"))
+        return stored.select(F.lit(analysis.name).alias("result"), F.posexplode(values).alias("place", "value"))
+
+    measured = (
+        union_all(map(values_of, analyses))
+        .groupBy("result")
+        .agg(F.count_if(F.col("place") == 0).alias("row_count"), repeatable_sum(F.col("value")).alias("control_total"))
+    )
+    names = pa.table({"family": [a.family for a in analyses], "result": [a.name for a in analyses]})
+    listed = outputs.spark.createDataFrame(names).join(measured, "result", "left")
+    return listed.select("family", "result", F.zeroifnull("row_count").alias("row_count"), "control_total")

@@ -35,7 +35,7 @@ class CurrentSales:
         added, ousted = versions.changes_to(self.table.read(), incoming)
         months = self.table.partitions_of(ousted)
         kept = self.table.read(months).join(ousted.select("id"), "id", "anti")
-        self.table.replace(kept.unionByName(added), months)
+        self.table.revise(months, kept, added)
 
 
 def merge_sale_corrections(sales: DataFrame, corrections: DataFrame, outputs: Outputs) -> DataFrame:

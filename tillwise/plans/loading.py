@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.plans.outputs import Outputs, log_rows
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources import csv_files, json_files
+from tillwise.sources.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -28,10 +29,10 @@ def load_sales_csv(lines: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     A file with any fault is refused as a whole. The table ``<name>_load_log`` gives the verdict on every
     file, and refusals are also logged as warnings.
     """
-    checked = csv_files.CheckedLines.of(lines)
-    verdicts = outputs.store(f"{name}_load_log", checked.verdicts())
+    delivered = csv_files.DeliveredLines(lines)
+    verdicts = outputs.store(f"{name}_load_log", csv_files.file_verdicts(delivered.checked()))
     log_refused_files(verdicts)
-    return register_sales_table(csv_files.with_extra_columns(checked.accepted_sales(verdicts)), outputs, name)
+    return register_sales_table(delivered.accepted_sales(verdicts), outputs, name)
 
 
 def log_refused_files(verdicts: DataFrame) -> None:
@@ -44,10 +45,14 @@ def quarantine_csv_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
     Good records go into the table ``salvaged_sales`` and bad ones into ``csv_quarantine``. The table
     ``csv_salvage_log`` counts both for every file.
     """
-    checked = csv_files.CheckedLines.of(lines)
-    outputs.store("salvaged_sales", checked.good_records())
-    bad = outputs.store("csv_quarantine", checked.bad_records())
-    counts = checked.verdicts().selectExpr(
+    checked = materialize(csv_files.DeliveredLines(lines).checked())
+    origin = ["file_name", "line_no"]
+    outputs.store("salvaged_sales", checked.where("is_record AND reason IS NULL").select(*SALE_COLUMNS, *origin))
+    bad = outputs.store(
+        "csv_quarantine",
+        checked.where("is_record AND reason IS NOT NULL").select(*origin, "reason", "column_name", "line_text"),
+    )
+    counts = csv_files.file_verdicts(checked).selectExpr(
         "file_name", "record_count - bad_records AS loaded", "bad_records AS rejected"
     )
     log_rows("salvaged", outputs.store("csv_salvage_log", counts).orderBy(F.desc("rejected"), "file_name"))

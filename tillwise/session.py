@@ -1,5 +1,6 @@
 """Spark sessions set up for the library's jobs."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,6 +32,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of parts into which the session's shuffles split their rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def option_in_bytes(spark: SparkSession, name: str) -> int:
+    """The value of an option that is a size, such as ``10MB``, ``1g`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)i?b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the block, which other threads of the session see too, and put them back afterwards."""

@@ -6,20 +6,21 @@ own column order and must be judged strictly, so they are handled as *lines*: a
 Each line is joined to its file's header and checked on its own, so one huge file spreads over many tasks.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.parsing import is_free_text, parse_value
-from tillwise.operators.joins import lookup
+from tillwise.functions.parsing import convert_value, is_free_text, parse_value
+from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.schema import SALE_COLUMNS
-from tillwise.session import session_options
 from tillwise.sources import files
 from tillwise.sources.workspace import materialize, spread_if_small
 
 MAX_EXTRA_COLUMNS = 1000
 
+_REASONS = ("bad_header", "malformed", "bad_value")
+
 # A field is quoted, with its inner quotes doubled, or else has no quotes. Both patterns expect a comma after
 # every field. Nothing in them backtracks, so lines may have any length.
 _INTACT_LINE = r'\A(?:(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+),)*+\z'
@@ -56,113 +57,103 @@ def number_lines(text: DataFrame) -> DataFrame:
     return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
 
 
-@dataclass(frozen=True)
-class CheckedLines:
-    """Lines that were parsed and judged once, and the views of them that loaders need.
+class DeliveredLines:
+    """The lines of delivered files, together with the files' headers.
 
-    A line's ``reason`` is ``bad_header``, ``malformed`` (broken quoting or a wrong number of fields) or
-    ``bad_value``, whichever applies first, and null for a good line.
+    A file is accepted only if all its lines are good. So a load reads the lines twice, once to judge the files and
+    once to convert the accepted ones, and needs no scratch copy of the records in between.
     """
 
-    lines: DataFrame
-
-    @classmethod
-    def of(cls, lines: DataFrame) -> "CheckedLines":
-        checked = _check(lookup(spread_if_small(lines, "file_name", "line_no"), _valid_headers(lines), "file_name"))
-        # Fused into one method, the checks are too long for the JVM to compile, and run four times slower.
-        with session_options(lines.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}):
-            return cls(materialize(checked))
-
-    def good_records(self) -> DataFrame:
-        """The good records of all files as typed sales, with the file and line that they came from."""
-        return self.lines.where("is_record AND reason IS NULL").select(*SALE_COLUMNS, "file_name", "line_no")
-
-    def bad_records(self) -> DataFrame:
-        """The bad records with their text. For a ``bad_value``, ``column_name`` is the leftmost unfit column."""
-        bad = self.lines.where("is_record AND reason IS NOT NULL")
-        return bad.select("file_name", "line_no", "reason", "column_name", "line_text")
+    def __init__(self, lines: DataFrame):
+        self._headers = _valid_headers(lines)
+        spread = spread_if_small(lines, "file_name", "line_no")
+        self._by_file = Lookup(spread, ["file_name"], fits_broadcast(self._headers))
 
-    def verdicts(self) -> DataFrame:
-        """One row per file, with its numbers of records and of bad ones, and whether it is ``accepted``.
+    def checked(self) -> DataFrame:
+        """Every line with its typed values and the ``reason`` why it is bad, which is null for a good line.
 
-        Any fault refuses the whole file. ``reason`` and ``first_bad_line`` then tell of the first one.
+        The reason is ``bad_header``, ``malformed`` (broken quoting or a wrong number of fields) or ``bad_value``,
+        whichever applies first. For the last, ``column_name`` is the leftmost unfit column. Only bad lines keep
+        their text.
         """
-        is_bad = F.isnotnull("reason")
-        bad_line = F.when(is_bad, F.col("line_no"))
+        typed = [name for name in SALE_COLUMNS if not is_free_text(name)]
+        unfit = [F.when(F.isnull(name) & (F.col(f"{name}_field") != ""), F.col(f"{name}_at")) for name in typed]
+        is_record = F.col("is_record")
+        reason = (
+            F.when(F.isnull("names"), "bad_header")
+            .when(is_record & (~F.col("is_intact") | (F.size("fields") != F.size("names"))), "malformed")
+            .when(is_record & F.isnotnull("first_unfit"), "bad_value")
+        )
         return (
-            self.lines.groupBy("file_name", "reason")
-            .agg(F.count_if("is_record").alias("records"), F.min("line_no").alias("line_no"))
-            .groupBy("file_name")
-            .agg(
-                (~F.bool_or(is_bad)).alias("accepted"),
-                F.sum("records").alias("record_count"),
-                F.sum(F.when(is_bad, F.col("records")).otherwise(0)).alias("bad_records"),
-                F.min_by("reason", bad_line).alias("reason"),
-                F.min(bad_line).alias("first_bad_line"),
+            _with_values(self._by_file.join(self._headers), parse_value)
+            .withColumns({"is_record": _is_record(), "first_unfit": F.least(*unfit)})
+            .withColumn("reason", reason)
+            .select(
+                "file_name",
+                "line_no",
+                "is_record",
+                "reason",
+                F.when(F.col("reason") == "bad_value", F.get("names", "first_unfit")).alias("column_name"),
+                F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+                *SALE_COLUMNS,
             )
         )
 
-    def accepted_sales(self, verdicts: DataFrame) -> DataFrame:
+    def accepted_records(self, verdicts: DataFrame) -> DataFrame:
         """The records of the accepted files as typed sales, with ``file_name`` and a map of the ``extras``."""
-        refused = verdicts.where(~F.col("accepted")).select("file_name")
-        accepted = lookup(self.lines.where("is_record"), refused, "file_name", how="anti")
-        return accepted.select(*SALE_COLUMNS, "file_name", "extras")
-
-
-def with_extra_columns(accepted: DataFrame) -> DataFrame:
-    """Accepted sales with a text column for every further name in their headers, and without ``file_name``."""
-    found = accepted.select(F.explode(F.map_keys("extras"))).distinct().limit(MAX_EXTRA_COLUMNS + 1).collect()
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
-    taken, extras = set(SALE_COLUMNS), []
-    for (name,) in sorted(found):
-        label = name
-        # Header names differ by letter case, but column names do not.
-        while label.lower() in taken:
-            label += "_"
-        taken.add(label.lower())
-        extras.append(F.col("extras")[name].alias(label))
-    return accepted.select(*SALE_COLUMNS, *extras)
+        records = self._by_file.join(self._accepted_headers(verdicts), "inner").where(_is_record())
+        extras = F.transform_values("extras_at", lambda _, place: _unescaped(_unless_empty(F.get("fields", place))))
+        converted = _with_values(records, lambda field, name: convert_value(_unless_empty(field), name))
+        return converted.select(*SALE_COLUMNS, "file_name", extras.alias("extras"))
+
+    def accepted_sales(self, verdicts: DataFrame) -> DataFrame:
+        """The records of the accepted files as typed sales, with a text column for every further header name."""
+        names = self._accepted_headers(verdicts).select(F.explode(F.map_keys("extras_at"))).distinct()
+        found = names.take(MAX_EXTRA_COLUMNS + 1)
+        if len(found) > MAX_EXTRA_COLUMNS:
+            raise ValueError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
+        taken, extras = set(SALE_COLUMNS), []
+        for (name,) in sorted(found):
+            label = name
+            # Header names differ by letter case, but column names do not.
+            while label.lower() in taken:
+                label += "_"
+            taken.add(label.lower())
+            extras.append(F.col("extras")[name].alias(label))
+        return self.accepted_records(verdicts).select(*SALE_COLUMNS, *extras)
+
+    def _accepted_headers(self, verdicts: DataFrame) -> DataFrame:
+        return self._headers.join(verdicts.where("accepted"), "file_name", "semi")
+
+
+def file_verdicts(checked: DataFrame) -> DataFrame:
+    """One row per file of the ``checked`` lines, with its records and bad records, and whether it is ``accepted``.
+
+    Any fault refuses the whole file. ``reason`` and ``first_bad_line`` then tell of the first one.
+    """
+    is_bad = F.isnotnull("reason")
+    bad_line = F.when(is_bad, F.col("line_no"))
+    first_reason = (F.when(F.min(F.when(F.col("reason") == r, bad_line)) == F.min(bad_line), r) for r in _REASONS)
+    return checked.groupBy("file_name").agg(
+        (~F.bool_or(is_bad)).alias("accepted"),
+        F.count_if("is_record").alias("record_count"),
+        F.count_if(F.col("is_record") & is_bad).alias("bad_records"),
+        F.coalesce(*first_reason).alias("reason"),
+        F.min(bad_line).alias("first_bad_line"),
+    )
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV files at ``path`` as typed sales, extra columns included. Any faulty file is an error."""
-    checked = CheckedLines.of(read_csv_lines(spark, path))
-    verdicts = materialize(checked.verdicts())
+    delivered = DeliveredLines(read_csv_lines(spark, path))
+    verdicts = materialize(file_verdicts(delivered.checked()))
     if fault := verdicts.where(~F.col("accepted")).first():
         raise ValueError(f"{fault.file_name}, line {fault.first_bad_line}: {fault.reason}")
-    return with_extra_columns(checked.accepted_sales(verdicts))
-
-
-def _check(lines: DataFrame) -> DataFrame:
-    """Parse and judge lines that are joined to their file's header. Only bad lines keep their text."""
-    typed = [name for name in SALE_COLUMNS if not is_free_text(name)]
-    unfit = [F.when(F.isnotnull(f"{name}_field") & F.isnull(name), _position_of(name)) for name in typed]
-    is_record = F.col("is_record")
-    reason = (
-        F.when(F.isnull("names"), "bad_header")
-        .when(is_record & (~F.col("is_intact") | (F.size("fields") != F.size("names"))), "malformed")
-        .when(is_record & F.isnotnull("first_unfit"), "bad_value")
-    )
-    extras = F.transform_values("extra_positions", lambda _, position: _unescaped(_field_at(position)))
-    return (
-        _with_fields(lines)
-        .withColumn("is_record", (F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .withColumns({f"{name}_field": _field_at(_position_of(name)) for name in SALE_COLUMNS})
-        .withColumns({name: _value(name) for name in SALE_COLUMNS})
-        .withColumn("first_unfit", F.least(*unfit))
-        .withColumn("reason", reason)
-        .select(
-            "file_name",
-            "line_no",
-            "is_record",
-            "reason",
-            F.when(F.col("reason") == "bad_value", F.get("names", "first_unfit")).alias("column_name"),
-            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-            extras.alias("extras"),
-            *SALE_COLUMNS,
-        )
-    )
+    return delivered.accepted_sales(verdicts)
+
+
+def _is_record() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -173,30 +164,33 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"fields": fields, "is_intact": ~has_quotes | closed.rlike(_INTACT_LINE)})
 
 
-def _field_at(position: Column) -> Column:
-    """The field at ``position``, counted from 0; null if it is empty or absent."""
-    field = F.get("fields", position)
-    return F.when(field != "", field)
+def _with_values(lines: DataFrame, read: Callable[[Column, str], Column]) -> DataFrame:
+    """Add the sale columns to lines that are joined to their header. ``read`` turns a field into a typed value."""
 
+    def value(name: str) -> Column:
+        field = F.col(f"{name}_field")
+        return _unescaped(_unless_empty(field)) if is_free_text(name) else read(field, name)
 
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    return (
+        _with_fields(lines)
+        .withColumns({f"{name}_field": F.get("fields", f"{name}_at") for name in SALE_COLUMNS})
+        .withColumns({name: value(name) for name in SALE_COLUMNS})
+    )
 
 
-def _value(column: str) -> Column:
-    field = F.col(f"{column}_field")
-    return _unescaped(field) if is_free_text(column) else parse_value(field, column)
+def _unless_empty(field: Column) -> Column:
+    return F.when(field != "", field)
 
 
-def _position_of(column: str) -> Column:
-    return F.col("positions")[SALE_COLUMNS.index(column)]
+def _unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _valid_headers(lines: DataFrame) -> DataFrame:
     """The files whose header names each sale column once, and where the sale and the extra columns are."""
     wanted, names = F.lit(list(SALE_COLUMNS)), F.col("names")
     once_each = F.sort_array(F.filter(names, lambda name: F.array_contains(wanted, name))) == F.sort_array(wanted)
-    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    positions = [F.expr(f"int(array_position(names, '{name}')) - 1 AS {name}_at") for name in SALE_COLUMNS]
 
     def labelled(name: Column, position: Column) -> Column:
         """An empty or repeated name, or one that looks like the outcome, gets its place appended."""
@@ -209,5 +203,5 @@ def _valid_headers(lines: DataFrame) -> DataFrame:
         _with_fields(lines.where(F.col("line_no") == 1))
         .withColumn("names", F.transform("fields", _unescaped))
         .where(F.col("is_intact") & once_each)
-        .select("file_name", "names", positions.alias("positions"), F.map_from_entries(extras).alias("extra_positions"))
+        .select("file_name", "names", *positions, F.map_from_entries(extras).alias("extras_at"))
     )

@@ -1,8 +1,7 @@
 """Delivered JSON exports: a table of ``file_name`` and ``body``, in which each body is one array of sales.
 
-Bodies are parsed as variants, which keep the JSON type of every value. A reader with a fixed schema would
-accept ``"12"`` as a number and lose a whole array over one bad element. A variant holds at most 128 MB, or
-about a million sales; a larger file counts as unreadable.
+Elements are parsed as variants, which keep the JSON type of every value. A reader with a fixed schema would
+accept ``12`` as text and lose a whole array over one bad element.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,8 @@ from tillwise.session import session_options
 from tillwise.sources import files
 from tillwise.sources.workspace import materialize, spread_if_small
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_json_bodies(spark: SparkSession, path: str) -> DataFrame:
     """The JSON files at ``path``, which is a file, a folder or a glob pattern, one row each."""
@@ -28,13 +29,13 @@ def _elements(body: Column) -> Column:
     its own hash, which comes out second only if nothing else followed.
     """
     seal = F.xxhash64(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    wrapped = F.concat(F.lit("["), body, F.lit(",["), seal.cast("string"), F.lit("]]"))
 
     def unwrap(outer: Column) -> Column:
-        is_sealed = F.try_variant_get(outer, "$[1]", "bigint") == seal
-        return F.when(is_sealed, F.try_variant_get(outer, "$[0]", "array<variant>"))
+        return F.when(F.get(F.get(outer, 1), 0).try_cast("bigint") == seal, F.get(outer, 0))
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+    # Passing the outer array to a function keeps Spark from parsing the body once for each use.
+    return F.transform(F.array(F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON)), unwrap)[0]
 
 
 def _typed(column: str) -> Column:

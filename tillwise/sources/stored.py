@@ -26,6 +26,7 @@ UNDATED = "undated"
 
 _PARTITION = "_part"
 _WHOLE_TABLE = "all"
+_WRITTEN, _MERGED = "data", "data_merged"
 
 
 def by_month(day: str) -> Column:
@@ -51,6 +52,11 @@ class Commit:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     source_version: int | None = None
 
+    def folders(self, partitions: Collection[str] | None = None) -> set[str]:
+        """The folders of all ``partitions``, or of the named ones."""
+        names = self.partitions if partitions is None else partitions
+        return {folder for name in names for folder in self.partitions.get(name, ())}
+
 
 class StoredTable:
     """A table in ``folder``, for one writer at a time.
@@ -84,17 +90,16 @@ class StoredTable:
         A table that was never written reads as empty with the columns of ``like``, or else is an error.
         """
         commit = self.commit()
-        if commit.schema is None and like is None:
+        if commit.schema is not None:
+            return self._read_folders(commit, commit.folders(partitions))
+        if like is None:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
-        schema = like.schema if commit.schema is None else StructType.fromJson(commit.schema)
-        paths = [
-            files.join(self.folder, folder)
-            for name, folders in commit.partitions.items()
-            if partitions is None or name in partitions
-            for folder in folders
-        ]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return like.limit(0)
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest write put into the table."""
+        commit = self.commit()
+        return self._read_folders(commit, commit.folders() - self.commit(commit.version - 1).folders())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong in."""
@@ -110,20 +115,21 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[str] | None = None, source_version: int | None = None
     ) -> None:
         """Drop the named ``partitions``, or all of them, and add ``rows``, in one step."""
-        base = self.commit()
-        dropped = base.partitions if partitions is None else partitions
-        kept = {name: folders for name, folders in base.partitions.items() if name not in dropped}
-        if kept and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
-            raise ValueError(f"the rows do not have the columns of the table in {self.folder}")
-        for name, folder in self._write_files(rows).items():
-            kept[name] = [*kept.get(name, []), folder]
-        applied = base.source_version if source_version is None else source_version
-        commit = Commit(base.version + 1, rows.schema.jsonValue(), kept, applied)
-        files.create_text(self.spark, self._record(commit.version), json.dumps(asdict(commit)))
+        self._exchange(self.commit().folders(partitions), self._gathered(rows), source_version)
 
     def append(self, rows: DataFrame, source_version: int | None = None) -> None:
         self.replace(rows, (), source_version)
 
+    def revise(
+        self, partitions: Collection[str], kept: DataFrame, added: DataFrame, source_version: int | None = None
+    ) -> None:
+        """Reduce the named ``partitions`` to those of their rows that are ``kept``, and store the ``added`` ones.
+
+        The kept rows come from files that are split by partition already, so they are not shuffled again.
+        """
+        rows = self._labelled(kept).unionByName(self._gathered(added))
+        self._exchange(self.commit().folders(partitions), rows, source_version)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], source_version: int | None = None) -> None:
         """Put ``changes`` in place of the rows with the same ``keys``, rewriting only their partitions.
 
@@ -136,17 +142,22 @@ class StoredTable:
         unchanged = join_matching_nulls(self.read(touched), changes.select(*keys), keys, "anti")
         self.replace(unchanged.unionByName(changes), touched, source_version)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = {name for name, folders in self.commit().partitions.items() if len(folders) > 1}
+    def compact(self, from_folders: int = 2) -> None:
+        """Merge the folders of each partition that has gained ``from_folders`` of them since it was last merged.
+
+        What was merged once is left alone, so compacting a growing table often copies no row twice.
+        """
+        commit = self.commit()
+        unmerged = [[name for name in own if not name.startswith(_MERGED)] for own in commit.partitions.values()]
+        scattered = {name for own in unmerged if len(own) >= from_folders for name in own}
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            self._exchange(scattered, self._gathered(self._read_folders(commit, scattered)), stem=_MERGED)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current state no longer refers to, or that a stopped job left."""
-        used = {folder.split("/")[0] for folders in self.commit().partitions.values() for folder in folders}
+        used = {folder.split("/")[0] for folder in self.commit().folders()}
         names = files.list_names(self.spark, self.folder)
-        return [files.join(self.folder, name) for name in names if name.startswith("data_") and name not in used]
+        return [files.join(self.folder, name) for name in names if name.startswith(_WRITTEN) and name not in used]
 
     def _current_version(self) -> int:
         """Probe for the highest record in growing steps. A stream adds too many of them to list each time."""
@@ -162,16 +173,40 @@ class StoredTable:
     def _record(self, version: int) -> str:
         return files.join(self.folder, "_commits", f"{version:010d}.json")
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` into a new folder and say where each of their partitions is."""
-        name = files.unique_name("data")
-        path = files.join(self.folder, name)
+    def _read_folders(self, commit: Commit, folders: Collection[str]) -> DataFrame:
+        paths = [files.join(self.folder, folder) for folder in sorted(folders)]
+        rows = self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows if self._partition is None else rows.withColumn(_PARTITION, self._partition)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few files, but split one that is too large for a task."""
+        return rows if self._partition is None else self._labelled(rows).hint("rebalance", _PARTITION)
+
+    def _exchange(
+        self, dropped: set[str], labelled: DataFrame, source_version: int | None = None, stem: str = _WRITTEN
+    ) -> None:
+        """Write the ``labelled`` rows, and then record a state that has them in place of the ``dropped`` folders."""
+        base, schema = self.commit(), labelled.drop(_PARTITION).schema
+        kept = [(name, folder) for name, own in base.partitions.items() for folder in own if folder not in dropped]
+        if kept and schema.simpleString() != StructType.fromJson(base.schema).simpleString():
+            raise ValueError(f"the rows do not have the columns of the table in {self.folder}")
+        partitions: dict[str, list[str]] = {}
+        for name, folder in [*kept, *self._write_files(labelled, files.unique_name(stem)).items()]:
+            partitions.setdefault(name, []).append(folder)
+        applied = base.source_version if source_version is None else source_version
+        commit = Commit(base.version + 1, schema.jsonValue(), partitions, applied)
+        files.create_text(self.spark, self._record(commit.version), json.dumps(asdict(commit)))
+
+    def _write_files(self, labelled: DataFrame, folder: str) -> dict[str, str]:
+        """Write the rows into a new ``folder``, and say where each of their partitions is."""
+        path = files.join(self.folder, folder)
         if self._partition is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: name}
-        # Rebalancing gathers each partition into few files, but splits one that is too large for a task.
-        gathered = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        gathered.write.partitionBy(_PARTITION).parquet(path)
+            labelled.write.parquet(path)
+            return {_WHOLE_TABLE: folder}
+        labelled.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         written = [entry for entry in files.list_names(self.spark, path) if entry.startswith(prefix)]
-        return {entry.removeprefix(prefix): files.join(name, entry) for entry in written}
+        return {entry.removeprefix(prefix): files.join(folder, entry) for entry in written}

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import session_options
+from tillwise.session import session_options, shuffle_tasks
 from tillwise.sources import files
 
 _made_in_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_block")
@@ -86,3 +86,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def cached_by(frame: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache ``frame`` split and sorted by ``keys``, so that joins and totals by them need not shuffle it again."""
+    with cached(frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys)) as arranged:
+        # Spark plans with the arrangement only once the cache is filled.
+        arranged.count()
+        yield arranged

@@ -29,13 +29,13 @@ class CsvDeliveries(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.load_log.has_applied(batch_id):
             return
-        checked = csv_files.CheckedLines.of(self.lines_of(batch))
-        verdicts = materialize(checked.verdicts())
+        delivered = csv_files.DeliveredLines(self.lines_of(batch))
+        verdicts = materialize(csv_files.file_verdicts(delivered.checked()))
         log_refused_files(verdicts)
-        loaded = checked.accepted_sales(verdicts)
         if not self.sales.has_applied(batch_id):
-            self.sales.append(loaded, batch_id)
-        entries = verdicts.join(totals_by(loaded, "file_name"), "file_name", "left").select(
+            self.sales.append(delivered.accepted_records(verdicts), batch_id)
+        loaded = totals_by(self.sales.read_last_write(), "file_name")
+        entries = verdicts.join(loaded, "file_name", "left").select(
             "file_name",
             F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status"),
             "record_count",

@@ -18,6 +18,9 @@ from tillwise.sources import files
 from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import materialize, short_lived_scratch
 
+# Every batch adds a folder to the partitions that it appends to. From this many on, they are merged.
+MERGE_FROM_FOLDERS = 64
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder``. Its checkpoint lies there too, as the two belong together."""
@@ -27,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._tables: list[StoredTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output reaches :meth:`apply`."""
@@ -60,9 +64,13 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch():
             self.apply(batch, batch_id)
+        for table in self._tables:
+            table.compact(MERGE_FROM_FOLDERS)
 
     def _table(self, name: str, partition: Column | None = None) -> StoredTable:
-        return StoredTable(self.spark, files.join(self.folder, name), partition)
+        table = StoredTable(self.spark, files.join(self.folder, name), partition)
+        self._tables.append(table)
+        return table
 
 
 def accumulate(table: StoredTable, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> None:

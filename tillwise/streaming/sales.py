@@ -118,16 +118,16 @@ class CustomerRfm(_RunningTotals):
 class CorrectedRevenue(StreamJob):
     """Daily revenue and profit of the current version of every sale.
 
-    Whenever a version wins, the figures of the one it ousts are taken off that version's day, and its own are
-    added to its own day. Winning versions are appended to a stored log, so executors hold no state and nothing
-    large is rewritten.
+    The job keeps a journal, as a bookkeeper would. A version that wins is entered with the ``sign`` 1, and the one
+    that it ousts is reversed with the sign -1. Each batch's entries are then added to their days. So executors
+    hold no state, and nothing large is rewritten.
     """
 
     MEASURES = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "profit_rows", "corrected_sales")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.winners = self._table("winners")
+        self.journal = self._table("journal")
         self.days = self._table("days", by_year("sale_date"))
 
     @staticmethod
@@ -140,15 +140,11 @@ class CorrectedRevenue(StreamJob):
         return measured.select("id", "updated_at", "correction_id", "is_deleted", "sale_date", *self.MEASURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.winners.has_applied(batch_id):
-            return
-        if self.winners.exists():
-            added, ousted = versions.changes_to(self.winners.read(), batch)
-        else:
-            added, ousted = materialize(versions.winning_versions(batch)), batch.limit(0)
-        accumulate(self.days, self._figures(added, 1).unionByName(self._figures(ousted, -1)), ["sale_date"], batch_id)
-        # The log is written last, so that a repeated batch finds the same changes again.
-        self.winners.append(added, batch_id)
+        if not self.journal.has_applied(batch_id):
+            self.journal.append(self._entries_for(batch), batch_id)
+        signed = ((F.col(name) * F.col("sign")).alias(name) for name in self.MEASURES)
+        changes = self.journal.read_last_write().where(~F.col("is_deleted")).select("sale_date", *signed)
+        accumulate(self.days, changes, ["sale_date"], batch_id)
 
     def read(self) -> DataFrame:
         return (
@@ -163,7 +159,8 @@ class CorrectedRevenue(StreamJob):
             )
         )
 
-    def _figures(self, winners: DataFrame, sign: int) -> DataFrame:
-        """What each version adds to its day, times ``sign``."""
-        signed = ((F.col(name) * sign).alias(name) for name in self.MEASURES)
-        return winners.where(~F.col("is_deleted")).select("sale_date", *signed)
+    def _entries_for(self, batch: DataFrame) -> DataFrame:
+        if not self.journal.exists():
+            return versions.winning_versions(batch).withColumn("sign", F.lit(1))
+        added, ousted = versions.changes_to(self.journal.read().where(F.col("sign") == 1), batch)
+        return added.withColumn("sign", F.lit(1)).unionByName(ousted.withColumn("sign", F.lit(-1)))

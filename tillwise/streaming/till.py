@@ -134,7 +134,7 @@ class ShoppingSessions(_TimedSales):
 
     A batch is first reduced to one piece per customer and span of length ``gap``, which cannot contain a
     break. So even the busiest account has a number of pieces that depends on the calendar only. The pieces
-    are then united with the stored trips, which lets a late sale extend a trip or bridge two.
+    are then united with their customers' stored trips, which lets a late sale extend a trip or bridge two.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
@@ -155,16 +155,19 @@ class ShoppingSessions(_TimedSales):
             F.sum("quantity").alias("items"),
             F.sum("value_cents").alias("value_cents"),
         )
-        pieces = pieces.drop("slot")
+        if not self.sessions.exists():
+            self.sessions.append(self._unite(pieces), batch_id)
+            return
         months = self._months_in_reach(sales)
-        self.sessions.replace(self._unite(pieces.unionByName(self.sessions.read(months, pieces))), months, batch_id)
+        trips, shoppers = self.sessions.read(months), sales.select("customer_id").distinct()
+        united = self._unite(pieces.drop("slot").unionByName(trips.join(shoppers, "customer_id", "semi")))
+        self.sessions.revise(months, trips.join(shoppers, "customer_id", "anti"), united, batch_id)
 
     def _months_in_reach(self, sales: DataFrame) -> set[str]:
         """The stored months in which a trip may end that one of ``sales`` continues or precedes."""
-        stored = self.sessions.commit().partitions
         earliest = sales.agg((clock_time(F.min("second")) - F.lit(self.gap)).alias("session_end"))
-        first = self.sessions.partitions_of(earliest.dropna()) if stored else set()
-        return {month for month in stored if first and month >= min(first)}
+        first = self.sessions.partitions_of(earliest.dropna())
+        return {month for month in self.sessions.commit().partitions if first and month >= min(first)}
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("session_start")
