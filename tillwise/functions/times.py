@@ -33,6 +33,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def numbered_month(number: Column) -> Column:
+    """The first day of the month that has this :func:`month_number`."""
+    return F.add_months(F.make_date(F.lit(1970), F.lit(1), F.lit(1)), number - (1970 * 12 + 1))
+
+
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """The days from ``earlier`` to ``later``."""
     return F.datediff(later, earlier).cast("long")

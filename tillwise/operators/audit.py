@@ -1,15 +1,16 @@
-"""Checks on the sales: broken expectations, disagreements with the ledger, and the origin of refunds."""
+"""Checks on the sales: broken expectations, late deliveries, and the origin of refunds."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, cents, percent
+from tillwise.functions.money import cents, percent
 from tillwise.functions.refunds import is_refund
-from tillwise.functions.times import days_between, is_time_of_day
+from tillwise.functions.times import clock_time, days_between, epoch_second, is_time_of_day, month_label, period_start
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
+from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.versions import latest_deliveries
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources.workspace import materialize
@@ -67,46 +68,27 @@ def _count_failures(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame
     return groups.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def reconcile_ledger(sales: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The customer days on which the sales and the payment ledger disagree.
+def delivery_delays(sales: DataFrame) -> DataFrame:
+    """How many seconds each month's sales took to arrive, which tells how long a report should wait for them.
 
-    Both sides are stacked and added up together. That takes one shuffle and no join, and null customers and
-    dates meet their like on the other side.
+    Every delivery with a real date and time counts. It is late if it arrives on a later day than the sale's.
     """
-    sold = sales.select(
-        "customer_id",
-        F.col("sale_date").alias("business_date"),
-        F.lit(1).alias("sales_rows"),
-        cents("total_sale").alias("sales_cents"),
-    )
-    booked = ledger.select(
-        "customer_id",
-        F.col("transaction_date").alias("business_date"),
-        F.lit(1).alias("ledger_rows"),
-        cents("total_amount").alias("ledger_cents"),
-    )
-    sums = ("sales_rows", "ledger_rows", "sales_cents", "ledger_cents")
-    difference = F.col("sales_cents") - F.col("ledger_cents")
-    status = (
-        F.when(F.col("ledger_rows") == 0, "sales_only")
-        .when(F.col("sales_rows") == 0, "ledger_only")
-        .when(difference != 0, "amount_differs")
-    )
+    sold_at = clock_time(epoch_second("sale_date", F.col("sale_time")))
+    is_late = F.col("received_at").cast("date") > F.col("sale_date")
+    counts = sales.groupBy(
+        period_start("sale_date", "monthly").alias("month_start"),
+        (F.col("received_at") - sold_at).cast("long").alias("value"),
+    ).agg(F.count("*").alias("weight"), F.count_if(is_late).alias("late"))
+    shares = {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99, "max_seconds": 1}
     return (
-        union_all([sold, booked])
-        .groupBy("customer_id", "business_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
+        exact_percentiles(where_present(materialize(counts), "value"), ["month_start"], shares)
         .select(
-            "customer_id",
-            "business_date",
-            "sales_rows",
-            "ledger_rows",
-            amount("sales_cents").alias("sales_amount"),
-            amount("ledger_cents").alias("ledger_amount"),
-            amount(difference).alias("difference"),
-            status.alias("status"),
+            month_label("month_start").alias("month"),
+            F.col("weight").alias("deliveries"),
+            percent("late", "weight").alias("late_pct"),
+            *shares,
         )
-        .where(F.col("status").isNotNull())
+        .orderBy("month")
     )
 
 

@@ -129,7 +129,7 @@ class Baskets:
 
     def _largest_bulk_baskets(self, count: int) -> DataFrame:
         largest_first = [F.desc("basket_size"), "basket"]
-        return materialize(top_per_group(self.bulk, ["product_id"], largest_first, count, "place").drop("place"))
+        return materialize(top_per_group(self.bulk, ["product_id"], largest_first, count))
 
     def _bulk_partners(self) -> DataFrame:
         return self.bulk.select("basket", F.col("product_id").alias("partner_id"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount, cents, mean_amount
 from tillwise.operators.filters import where_present
-from tillwise.operators.joins import join_matching_nulls
 from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.totals import margin_pct, mean_sale, profit, revenue, row_count, totals_by
 from tillwise.sources.workspace import cached, materialize

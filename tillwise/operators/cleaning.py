@@ -23,7 +23,7 @@ def usual_spellings(table: DataFrame, column: str) -> DataFrame:
         {"usual": spelling, "folded": F.collate(spelling, "UNICODE_CI")}
     )
     uses = variants.groupBy("folded", "usual").agg(F.sum("count").alias("uses"))
-    most_used = top_per_group(uses, ["folded"], [F.desc("uses"), "usual"], 1, "place")
+    most_used = top_per_group(uses, ["folded"], [F.desc("uses"), "usual"])
     return variants.select(column, "folded").join(most_used, "folded").select(column, "usual")
 
 

@@ -1,14 +1,13 @@
-"""Which products sell, where, and at what price."""
+"""Which products sell, and where."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, cents, percent
-from tillwise.functions.refunds import is_flagged_refund
+from tillwise.functions.money import percent
 from tillwise.functions.times import period_start
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import join_matching_nulls, lookup
-from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
+from tillwise.operators.ranking import top_per_group, with_running_totals
 from tillwise.operators.totals import revenue, row_count, totals_by
 from tillwise.sources.workspace import materialize
 
@@ -94,54 +93,3 @@ def top_products_by_city(sales: DataFrame, register: DataFrame, products: DataFr
             percent("revenue_cents", "market_cents").alias("revenue_share_pct"),
         )
     )
-
-
-def price_outliers(sales: DataFrame, factor: float = 2, min_sales: int = 5) -> DataFrame:
-    """The sales priced more than ``factor`` times above or below their product's exact median price.
-
-    Products with fewer than ``min_sales`` prices, or with a median that is not positive, are not judged.
-    """
-    priced = where_present(sales, "product_id", "price_per_unit").withColumn("value", cents("price_per_unit"))
-    counts = priced.groupBy("product_id", "value").agg(F.count("*").alias("weight"))
-    price, median = F.col("value"), F.col("median")
-    medians = exact_percentiles(counts, ["product_id"], {"median": 0.5})
-    judged = materialize(medians.where((F.col("weight") >= min_sales) & (median > 0)).drop("weight"))
-    return (
-        lookup(priced, judged, "product_id", how="inner")
-        .where((price * factor < median) | (price > median * factor))
-        .select(
-            "id",
-            "sale_date",
-            "product_id",
-            "price_per_unit",
-            amount(median).alias("median_price"),
-            F.when(price < median, "low").otherwise("high").alias("direction"),
-        )
-    )
-
-
-def price_elasticity(sales: DataFrame) -> DataFrame:
-    """Per category, by what percentage the quantity of a sale changes when the price rises by one percent.
-
-    This is the slope of log quantity on log price within products, so that cheap goods being bought in
-    larger numbers does not count. Pooling each product's moments gives it in one pass.
-    """
-    sold = where_present(sales, "category", "product_id").where(
-        (F.col("quantity") > 0) & (F.col("price_per_unit") > 0) & ~is_flagged_refund(sales)
-    )
-    log_price, log_quantity = F.log("price_per_unit"), F.log("quantity")
-    price_varies = F.min("price_per_unit") < F.max("price_per_unit")
-    return (
-        sold.groupBy("category", "product_id")
-        .agg(
-            F.count("*").alias("sales"),
-            F.when(price_varies, F.regr_sxy(log_quantity, log_price)).alias("co_moment"),
-            F.when(price_varies, F.regr_sxx(log_quantity, log_price)).alias("price_moment"),
-        )
-        .groupBy("category")
-        .agg(
-            F.sum("sales").alias("observations"),
-            F.count("*").alias("products"),
-            F.try_divide(F.sum("co_moment"), F.sum("price_moment")).alias("elasticity"),
-        )
-    )

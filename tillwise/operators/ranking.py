@@ -96,12 +96,13 @@ def with_running_totals(
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int = 1, rank: str | None = None
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+    """Keep the first ``k`` rows of each group and, if it is named, number them from 1 in the column ``rank``.
 
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, each task passes on only its own best
     ``k`` rows of a group, so large groups are harmless.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("long"))
+    numbered = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
+    best = numbered.where(F.col("_rank") <= k)
+    return (best.withColumn(rank, F.col("_rank").cast("long")) if rank else best).drop("_rank")

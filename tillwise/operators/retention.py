@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import amount, mean_amount, percent
 from tillwise.functions.refunds import is_refund
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
-from tillwise.functions.times import days_between, month_label, month_number, period_start
+from tillwise.functions.times import days_between, month_label, month_number, numbered_month, period_start
 from tillwise.operators.customers import with_rfm
 from tillwise.operators.filters import where_present
-from tillwise.operators.ranking import exact_percentiles
+from tillwise.operators.ranking import exact_percentiles, top_per_group
 from tillwise.operators.series import fill_gaps
 from tillwise.operators.totals import revenue, totals_by
 from tillwise.sources.workspace import materialize
@@ -57,6 +57,73 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_growth_accounting(sales: DataFrame) -> DataFrame:
+    """Explain each month's change in customers and revenue by who is new, who stayed, came back or stayed away.
+
+    Retained and lapsed customers bought in the month before; reactivated ones did not, but earlier. The four
+    revenue effects add up to ``revenue_change``. Months without sales are included.
+    """
+    identified = _identified(sales)
+    last_month = identified.agg(month_number(F.max("sale_date"))).scalar()
+    own_months, spent = Window.partitionBy("customer_id").orderBy("number"), F.zeroifnull("revenue_cents")
+    pause = F.col("pause")
+    kinds = {"new": pause.isNull(), "retained": pause == 1, "reactivated": pause > 1}
+    months = (
+        totals_by(identified, "customer_id", month_number("sale_date").alias("number"))
+        .withColumn("pause", F.col("number") - F.lag("number").over(own_months))
+        .withColumn("spent_before", F.when(kinds["retained"], F.lag(spent).over(own_months)).otherwise(0))
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.sum(spent).alias("cents"),
+            F.sum("spent_before").alias("retained_cents_before"),
+            *(F.count_if(is_kind).alias(f"{kind}_customers") for kind, is_kind in kinds.items()),
+            *(F.sum(F.when(is_kind, spent).otherwise(0)).alias(f"{kind}_cents") for kind, is_kind in kinds.items()),
+        )
+    )
+
+    def month_before(name: str) -> Column:
+        return F.lag(name, 1, 0).over(Window.orderBy("number"))
+
+    return fill_gaps(months, [], "number", F.col("number"), last_month).select(
+        month_label(numbered_month(F.col("number"))).alias("month"),
+        "active_customers",
+        *(f"{kind}_customers" for kind in kinds),
+        (month_before("active_customers") - F.col("retained_customers")).alias("lapsed_customers"),
+        amount(F.col("cents") - month_before("cents")).alias("revenue_change"),
+        amount("new_cents").alias("new_effect"),
+        amount(F.col("retained_cents") - F.col("retained_cents_before")).alias("retained_effect"),
+        amount("reactivated_cents").alias("reactivated_effect"),
+        amount(F.col("retained_cents_before") - month_before("cents")).alias("lapsed_effect"),
+    )
+
+
+def second_purchase_curve(sales: DataFrame) -> DataFrame:
+    """The share of new customers who have come back within each number of ``days`` after their first purchase.
+
+    Leaving out those who have not come back yet would flatter the shop, and counting them as lost would wrong it.
+    So they count as ``waiting`` only for as long as they have been observed (Kaplan and Meier, 1958,
+    "Nonparametric Estimation from Incomplete Observations"). Refunds are no purchases.
+    """
+    purchases = _identified(sales).where(~is_refund(sales))
+    last_day = purchases.agg(F.max("sale_date")).scalar()
+    visits = top_per_group(purchases.select("customer_id", "sale_date").distinct(), ["customer_id"], ["sale_date"], 2)
+    came_back = F.col("latest") > F.col("first")
+    returned, ending = F.col("returned"), F.col("returned") + F.col("not_observed_longer")
+    by_days = Window.orderBy("days")
+    still_away = F.product(1 - returned / F.col("waiting")).over(by_days)
+    return (
+        visits.groupBy("customer_id")
+        .agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("latest"))
+        .withColumn("days", days_between("first", F.when(came_back, F.col("latest")).otherwise(last_day)))
+        .groupBy("days")
+        .agg(F.count_if(came_back).alias("returned"), F.count_if(~came_back).alias("not_observed_longer"))
+        .withColumn("waiting", F.sum(ending).over(Window.orderBy(F.desc("days"))))
+        .select("days", "waiting", "returned", "not_observed_longer", (100 * (1 - still_away)).alias("returned_pct"))
+        .orderBy("days")
+    )
+
+
 def rolling_active_customers(sales: DataFrame, spans: tuple[int, ...] = (1, 30, 90)) -> DataFrame:
     """For every calendar day, the exact number of customers who bought within each of the last ``spans`` days.
 

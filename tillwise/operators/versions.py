@@ -11,13 +11,9 @@ from tillwise.sources.workspace import materialize
 SALE_STATE = (*SALE_COLUMNS, "product_id", "is_refund")
 
 
-def _first_per_id(rows: DataFrame, *order_by: Column) -> DataFrame:
-    return top_per_group(rows, ["id"], order_by, 1, "_place").drop("_place")
-
-
 def latest_deliveries(sales: DataFrame) -> DataFrame:
     """Each sale once, as it was last received."""
-    return _first_per_id(sales, F.desc("received_at"))
+    return top_per_group(sales, ["id"], [F.desc("received_at")])
 
 
 def is_known_change() -> Column:
@@ -45,13 +41,19 @@ def correction_versions(corrections: DataFrame) -> DataFrame:
     )
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """The latest version of each sale, deletes included.
+def all_versions(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Deliveries and corrections, as tables or as streams, in one history."""
+    return delivery_versions(sales).unionByName(correction_versions(corrections))
+
+
+def winning_versions(versions: DataFrame, per: str | None = None) -> DataFrame:
+    """The latest version of each sale, deletes included: overall, or ``per`` value of a further column.
 
     At equal times a correction beats a delivery and the higher correction id beats the lower. The winner
     thus does not depend on the order in which versions arrive, nor on how often.
     """
-    return _first_per_id(versions, F.desc("updated_at"), F.desc_nulls_last("correction_id"))
+    latest_first = [F.desc("updated_at"), F.desc_nulls_last("correction_id")]
+    return top_per_group(versions, ["id", per] if per else ["id"], latest_first)
 
 
 def changes_to(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -70,6 +70,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(read_sales(spark, data_dir))
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in customers and revenue, by new, retained, reactivated and lapsed customers."""
+    return retention.customer_growth_accounting(read_sales(spark, data_dir))
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of new customers who have come back within each number of days."""
+    return retention.second_purchase_curve(read_sales(spark, data_dir))
+
+
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the customers who bought within 1, 30 and 90 days."""
     return retention.rolling_active_customers(read_sales(spark, data_dir))

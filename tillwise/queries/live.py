@@ -5,6 +5,7 @@ With an output folder in the settings, a later call resumes there and reads only
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.versions import all_versions
 from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_table, stream_table
@@ -59,4 +60,4 @@ def stream_corrected_revenue(spark: SparkSession, data_dir: str, settings: Setti
     """Keep daily revenue and profit right while both sales and their corrections arrive."""
     job = CorrectedRevenue(spark, _folder(spark, settings, "corrected_revenue"))
     sales, corrections = (stream_table(spark, data_dir, name) for name in ("retail_sales", "sale_corrections"))
-    return job.catch_up(job.combine(sales, corrections))
+    return job.catch_up(all_versions(sales, corrections))

@@ -1,4 +1,4 @@
-"""Products, their prices, their markets, and which of them are bought together."""
+"""Products, their markets, and which of them are bought together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +33,6 @@ def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales priced below half or above twice their product's median."""
-    return products.price_outliers(read_sales(spark, data_dir))
-
-
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the quantity of a sale responds to the price, per category."""
-    return products.price_elasticity(read_sales(spark, data_dir))
-
-
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are bought in one visit, with support and lift."""
     return affinity.product_pair_affinity(Baskets.of(read_sales(spark, data_dir)))

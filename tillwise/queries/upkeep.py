@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import audit, cleaning
+from tillwise.operators import audit, bookkeeping, cleaning
 from tillwise.plans import current_sales
 from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
@@ -28,7 +28,24 @@ def clean_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer days on which the sales and the payment ledger disagree."""
     ledger = read_table(spark, data_dir, "transaction_ledger")
-    return audit.reconcile_ledger(read_sales(spark, data_dir), ledger)
+    return bookkeeping.reconcile_ledger(read_sales(spark, data_dir), ledger)
+
+
+def ledger_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each disagreement between the sales and the payment ledger."""
+    ledger = read_table(spark, data_dir, "transaction_ledger")
+    return bookkeeping.ledger_difference_causes(read_sales(spark, data_dir), ledger)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sales and corrections have changed each month's revenue since its books were closed."""
+    corrections = read_table(spark, data_dir, "sale_corrections")
+    return bookkeeping.revenue_restatements(read_sales(spark, data_dir), corrections)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's sales took to arrive."""
+    return audit.delivery_delays(read_sales(spark, data_dir))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,11 +112,11 @@ class CustomerRfm(_RunningTotals):
     @staticmethod
     def _newest(totals: DataFrame) -> DataFrame:
         """Each customer's newest row, which is the one that counts the most sales."""
-        return top_per_group(totals, ["customer_id"], [F.desc("sale_rows")], 1, "place").drop("place")
+        return top_per_group(totals, ["customer_id"], [F.desc("sale_rows")])
 
 
 class CorrectedRevenue(StreamJob):
-    """Daily revenue and profit of the current version of every sale.
+    """Daily revenue and profit of the current version of every sale, from a stream of ``all_versions``.
 
     The job keeps a journal, as a bookkeeper would. A version that wins is entered with the ``sign`` 1, and the one
     that it ousts is reversed with the sign -1. Each batch's entries are then added to their days. So executors
@@ -130,11 +130,6 @@ class CorrectedRevenue(StreamJob):
         self.journal = self._table("journal")
         self.days = self._table("days", by_year("sale_date"))
 
-    @staticmethod
-    def combine(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-        """The job's input: the streams of sales and of corrections as one stream of versions."""
-        return versions.delivery_versions(sales).unionByName(versions.correction_versions(corrections))
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         measured = with_measures(stream).withColumn("corrected_sales", F.isnotnull("correction_id").cast("long"))
         return measured.select("id", "updated_at", "correction_id", "is_deleted", "sale_date", *self.MEASURES)
