@@ -87,6 +87,13 @@ def test_sketches_hold_their_errors_when_they_are_full(spark):
     assert dict(rows(years, "category", "approx_customers")) == pytest.approx({"A": 300_000, "B": 200_000}, rel=0.05)
 
 
+def test_quartiles_weigh_the_tasks_by_their_rows(spark):
+    # Eight tasks have a hundred low prices each, and one task has all the others.
+    prices = spark.range(0, 800, numPartitions=8).union(spark.range(800, 100_000, numPartitions=1))
+    found = rows(sketches.approx_price_quartiles(prices.selectExpr("'Tea' AS category", "1D * id AS price_per_unit")))
+    assert found == [("Tea", 100_000, *(pytest.approx(price, abs=400) for price in (25_000, 50_000, 75_000)))]
+
+
 def test_the_sample_has_exact_quotas_of_real_rows(spark, shop):
     folder, sales = shop
     sizes = Counter(sale["category"] for sale in sales)

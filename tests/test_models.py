@@ -185,7 +185,7 @@ def test_revenue_forecast_beats_the_recent_mean(spark, data_root):
     assert (result.predicted_revenue - actual).abs().sum() < 0.85 * (baseline - actual).abs().sum()
 
 
-def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_a_freak_day(spark):
+def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_freak_and_misdated_sales(spark):
     def takings(day):
         weekend, advent = 1.5 if day.weekday() == 5 else 1, 1.4 if day.month == 12 else 1
         growth = 1.1 ** ((day - CUTOFF).days / 365)
@@ -194,6 +194,7 @@ def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_a_freak_day
     days = [day for day in pd.date_range("2023-01-01", "2024-12-30").date if takings(day)]
     sales = [{"category": name, "sale_date": day, "total_sale": takings(day)} for day in days for name in "AAB"]
     sales.append({"category": "B", "sale_date": date(2024, 6, 4), "total_sale": 1e6})
+    sales.append({"category": "A", "sale_date": date(1970, 1, 1), "total_sale": 100.0})
     result = revenue_forecast.forecast_category_revenue(frame(spark, sales), FORECAST_CUTOFF).toPandas()
     assert list(result.predicted_revenue) == pytest.approx(list(result.actual_revenue), rel=0.04)
 

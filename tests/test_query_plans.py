@@ -26,6 +26,7 @@ def plan_of(spark, data_dirs):
         ("category_cross_sell", {"customer_id", "category"}),
         ("rfm_segments", {"customer_id", "sale_date", "total_sale"}),
         ("overall_profit", {"quantity", "cogs", "total_sale"}),
+        ("approx_price_quartiles", {"category", "price_per_unit"}),
         ("geographic_sales", {"customer_id", "total_sale", "city"}),
     ],
 )

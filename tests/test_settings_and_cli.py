@@ -1,4 +1,5 @@
 import json
+import logging
 from datetime import date
 from pathlib import Path
 
@@ -29,7 +30,7 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path, kind):
 
 def test_the_example_settings_spell_out_the_defaults():
     example = load_settings(Path(__file__).parents[1] / "settings.example.toml")
-    for name in ("as_of", "sales_table", "default_margin", "filters", "segments"):
+    for name in ("as_of", "sales_table", "default_margin", "files_per_batch", "filters", "segments"):
         assert getattr(example, name) == getattr(DEFAULT_SETTINGS, name)
 
 
@@ -41,6 +42,7 @@ def test_the_example_settings_spell_out_the_defaults():
         ({"filters": {"min_transaction_value": 20000}}, "must not exceed"),
         ({"filters": 3}, "expected names with values"),
         ({"default_margin": 35}, "between 0 and 1"),
+        ({"files_per_batch": 0}, "at least 1"),
         ({"sales_table": "../sales"}, "letters"),
         ({"as_of": "31.12.2024"}, "31.12.2024"),
     ],
@@ -59,12 +61,13 @@ def test_from_invented_sales_to_a_report(outputs, tmp_path, capsys):
         assert main([*words, "--settings", str(tmp_path / "settings.json")]) == 0
         return capsys.readouterr().out
 
-    run("generate", "--records", "345")
+    run("generate", "--records", "345", "--start", "2024-05-01", "--end", "2024-06-01")
     assert "segment_profit" in run("run", "--show", "30")
     assert "345" in run("sql", "SELECT count(*) FROM retail_sales")
     assert "basic_stats" not in run("analyse", "--family", "time_analysis")
     status = {Path(entry["table"]).name: entry for entry in json.loads(run("status"))}
     assert [len(status[name]["unused_folders"]) for name in ("basic_stats", "monthly_sales")] == [0, 1]
+    assert "|2024-05|345|2024-05-01|2024-05-31|" in run("export", "parquet").replace(" ", "")
     run("report")
     (report,) = Path(outputs.folder("reports")).glob("*.txt")
     assert outputs.table("retail_sales").folder in report.read_text(encoding="utf-8")
@@ -85,6 +88,14 @@ def test_missing_input_ends_with_a_failure_status(outputs, tmp_path, caplog, com
     assert f"not found: {absent}" in caplog.text
 
 
+def test_a_failure_also_reaches_the_log_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logging.getLogger("tillwise"), "handlers", [])
+    log_file = tmp_path / "logs" / "nightly.log"
+    (tmp_path / "settings.json").write_text(json.dumps({"log_file": str(log_file), "raw_dir": str(tmp_path / "raw")}))
+    assert main(["load", "--settings", str(tmp_path / "settings.json")]) == 1
+    assert "ERROR tillwise: load failed" in log_file.read_text(encoding="utf-8")
+
+
 def test_queries_are_listed_with_their_purposes(capsys):
     assert main(["list"]) == 0
     assert "Which categories earn the most." in capsys.readouterr().out

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,13 @@ from tillwise.settings import DEFAULT_SETTINGS, Settings, load_settings, parse_d
 from tillwise.sources import csv_files, json_files, synthetic, tables
 from tillwise.streaming.csv_folder import CsvFolderWatch
 
+_EXPORTS = {
+    "csv": publishing.export_sales_csv,
+    "json": publishing.export_sales_json,
+    "parquet": publishing.export_sales_parquet,
+}
+_LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
+
 _log = logging.getLogger("tillwise")
 
 
@@ -49,7 +57,7 @@ class Commands:
     def watch(self, every: str | None) -> DataFrame | None:
         """Append the CSV files that are new in the raw folder to a sales table."""
         job = CsvFolderWatch(self.spark, self.outputs.folder("streams", "csv_folder"))
-        job.start(job.arrivals(self.settings.raw_dir), every).awaitTermination()
+        job.start(job.arrivals(self.settings.raw_dir, self.settings.files_per_batch), every).awaitTermination()
         return job.read() if job.load_log.exists() else None
 
     def analyse(self, family: list[str] | None) -> DataFrame:
@@ -85,9 +93,14 @@ class Commands:
         options = {"settings": self.settings} if "settings" in inspect.signature(function).parameters else {}
         return function(self.spark, self.settings.data_dir, **options)
 
-    def generate(self, records: int, seed: int) -> DataFrame:
+    def export(self, file_format: str) -> DataFrame:
+        """Export the sales table for other tools, in place of the earlier export."""
+        _, sales = self._sales()
+        return _EXPORTS[file_format](sales, self.outputs)
+
+    def generate(self, records: int, start: date, end: date, seed: int) -> DataFrame:
         """Invent sales, profile them, and publish them as CSV and JSON."""
-        sales = synthetic.generate_sales(self.spark, records, seed=seed)
+        sales = synthetic.generate_sales(self.spark, records, start, end, seed)
         return publishing.publish_dataset(sales, self.outputs, "generated_sales")
 
     def status(self) -> None:
@@ -135,8 +148,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.weekly).add_argument("--week", action="append", type=parse_day, help="only the week of this day")
     add(Commands.sql).add_argument("statement")
     add(Commands.query).add_argument("name", choices=available_queries(), metavar="NAME")
+    add(Commands.export).add_argument("file_format", choices=_EXPORTS)
     generate = add(Commands.generate)
     generate.add_argument("--records", type=int, default=10_000)
+    generate.add_argument("--start", type=parse_day, default=synthetic.START, help="the first day")
+    generate.add_argument("--end", type=parse_day, default=synthetic.END, help="the day after the last")
     generate.add_argument("--seed", type=int, default=42)
     add(Commands.status)
     return parser
@@ -149,9 +165,18 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return replace(settings, **{name: value for name, value in given.items() if value is not None})
 
 
+def _set_up_log(settings: Settings) -> None:
+    _log.setLevel(settings.log_level)
+    if settings.log_file:
+        Path(settings.log_file).parent.mkdir(parents=True, exist_ok=True)
+        to_file = logging.FileHandler(settings.log_file, encoding="utf-8")
+        to_file.setFormatter(logging.Formatter(_LOG_FORMAT))
+        _log.addHandler(to_file)
+
+
 def _execute(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
-    _log.setLevel(settings.log_level)
+    _set_up_log(settings)
     commands = Commands(build_session(options=settings.spark), settings)
     _, *own_options = inspect.signature(arguments.method).parameters
     result = arguments.method(commands, **{name: getattr(arguments, name) for name in own_options})
@@ -168,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in sorted(available_queries().items()):
             print(f"{name:<32}{function.__doc__}")
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format=_LOG_FORMAT)
     try:
         _execute(arguments)
     except Exception as error:

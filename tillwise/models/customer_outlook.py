@@ -28,6 +28,8 @@ _FREAK_RATE_FACTOR = 30
 _YEAR_DAYS = 364
 # Imagined visits in every period, which keep the season of a small shop close to 1.
 _PRIOR_VISITS = 50
+# If visits have multiplied by more than this within a year, last year says nothing about the seasons.
+_STARTUP_GROWTH = 3
 
 
 def _sum_of_thousandths(value: Column) -> Column:
@@ -156,15 +158,15 @@ def _daily_spend_while_active(customers: DataFrame) -> Column:
 def _season_ahead(customers: DataFrame, horizon: int) -> float:
     """How much busier the coming days were last year than the days before them, apart from the shop's growth.
 
-    It counts visits, which a freak order cannot distort. Without a history that long it is 1.
+    It counts visits, which a freak order cannot distort. It is 1 if the shop had hardly opened a year ago.
     """
     periods = ("visits_lately", "visits_lately_last_year", "visits_next_last_year")
     history_days, *visits = customers.agg(F.max("tenure_days"), *map(F.sum, periods)).first()
     if history_days is None or history_days < _YEAR_DAYS + horizon - 1:
         return 1.0
     lately, lately_last_year, next_last_year = (count + _PRIOR_VISITS for count in visits)
-    growth = (lately / lately_last_year) ** (horizon / _YEAR_DAYS)
-    return next_last_year / lately_last_year / growth
+    growth = lately / lately_last_year
+    return 1.0 if growth > _STARTUP_GROWTH else next_last_year / lately_last_year / growth ** (horizon / _YEAR_DAYS)
 
 
 def spend_quality(predictions: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ _DAYS_PER_YEAR = 365.25
 _ANCHOR_DAYS = 84
 # How far from the forecast's time of the year a day may be and still say much about the categories' shares.
 _SEASON_WIDTH_DAYS = 30
+# Trade is taken to start after this share of the revenue, so that a misdated sale adds no years of empty days.
+_STRAY_SHARE = 0.01
 
 
 def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -38,7 +40,7 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
     return (
         _seasonal_shares(history, around=cutoff + timedelta(days=horizon // 2))
         .withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(_chain_forecast(history, cutoff, last_day), "sale_date")
+        .join(_chain_forecast(history, cutoff, last_day), "sale_date", "left")
         .join(days, ["category", "sale_date"], "left")
         .select(
             "category",
@@ -64,7 +66,8 @@ def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> DataFra
     """The expected revenue of all categories together, ``chain_cents``, on every day up to ``last_day``."""
     day, actual = F.col("sale_date"), F.col("revenue_cents")
     is_past = day <= cutoff
-    totals = history.groupBy("sale_date").agg(F.sum(actual).alias("revenue_cents"))
+    start = history.agg(F.floor(F.percentile(F.unix_date(day), _STRAY_SHARE, actual))).scalar()
+    totals = history.where(F.unix_date(day) >= start).groupBy(day).agg(F.sum(actual).alias("revenue_cents"))
     # A date on which nothing was sold in any year is taken for a holiday.
     on_this_date = F.max(F.when(is_past, actual)).over(Window.partitionBy(F.month(day), F.dayofmonth(day)))
     all_days = Window.partitionBy()

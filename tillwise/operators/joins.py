@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillwise.operators.lanes import frequent_values
 from tillwise.session import option_in_bytes
 from tillwise.sources.workspace import cached_by
 
-# A key is hot from this share of the rows on, so there are at most a thousand hot keys.
+# A key with this share of the rows is hot. The sketch that finds them reports at most two thousand keys.
 HOT_SHARE = 0.001
 
 # Spark's broadcast threshold is chosen with compressed files in mind, which unpack to about this multiple.
@@ -100,9 +101,7 @@ def lookup(
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for the hot keys of ``rows``. It only routes rows, so it need not be exact."""
-    key_hash = F.xxhash64(*keys)
-    most = round(1 / HOT_SHARE)
-    sketch = F.expr(f"approx_top_k(key_hash, {most}, {10 * most})")
-    total, frequent = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), sketch).first()
-    hot = [str(key["item"]) for key in frequent if key["count"] >= total * HOT_SHARE]
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(hot)})") if hot else F.lit(False)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    frequent = frequent_values(rows.selectExpr(f"{key_hash} AS key_hash"), "key_hash", HOT_SHARE)
+    hot = [str(found.item) for found in frequent.collect()]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else F.lit(False)

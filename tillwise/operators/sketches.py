@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import each_period, period_start
 from tillwise.operators.categories import QUARTILES
 from tillwise.operators.filters import where_present
+from tillwise.operators.lanes import by_lane, frequent_values
 from tillwise.operators.series import repeat_rows
 from tillwise.sources.workspace import materialize
 
@@ -17,10 +18,12 @@ def monthly_customer_sketches(sales: DataFrame, precision: int = 14) -> DataFram
 
     With ``2 ** precision`` registers, the default has a standard error of 0.8% and takes at most 16 KB.
     """
+    month = period_start("sale_date", "monthly").alias("month_start")
     return (
-        where_present(sales, "customer_id", "sale_date")
-        .groupBy(period_start("sale_date", "monthly").alias("month_start"), "category")
+        by_lane(where_present(sales, "customer_id", "sale_date"), month, "category")
         .agg(F.hll_sketch_agg("customer_id", precision).alias("customers"))
+        .groupBy("month_start", "category")
+        .agg(F.hll_union_agg("customers").alias("customers"))
     )
 
 
@@ -33,31 +36,31 @@ def approx_unique_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quartiles(sales: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Each category's price quartiles, off by at most ``rank_error`` of its prices in rank."""
-    estimates = F.percentile_approx("price_per_unit", list(QUARTILES.values()), math.ceil(1 / rank_error))
+def approx_price_quartiles(sales: DataFrame, rank_error: float = 0.004) -> DataFrame:
+    """Each category's price quartiles, off by at most ``rank_error`` of its prices in rank.
+
+    A lane is reduced to a fixed number of evenly spaced percentiles, which stand in for all its prices.
+    """
+    count = math.ceil(2 / rank_error)
+    shares = ", ".join(f"{(place + 0.5) / count}D" for place in range(count))
+    stand_ins = F.expr(f"percentile_approx(price_per_unit, array({shares}), {count})")
+    estimates = F.percentile("price", list(QUARTILES.values()), F.col("prices"))
     return (
-        where_present(sales, "price_per_unit")
+        by_lane(where_present(sales, "price_per_unit"), "category")
+        .agg(F.count("*").alias("prices"), stand_ins.alias("stand_ins"))
+        .select("category", "prices", F.posexplode("stand_ins").alias("place", "price"))
         .groupBy("category")
-        .agg(F.count("*").alias("price_count"), *(estimates[i].alias(name) for i, name in enumerate(QUARTILES)))
+        .agg(
+            F.sum(F.when(F.col("place") == 0, F.col("prices"))).alias("price_count"),
+            *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
+        )
     )
 
 
 def approx_frequent_products(sales: DataFrame, share: float = 0.002) -> DataFrame:
-    """All products that make up at least ``share`` of the sales, and none with less than half of that.
-
-    A frequent-items sketch with ``20 / share`` counters errs by less than a fifth of ``share``. Cutting at
-    three quarters of ``share`` is therefore safe in both directions.
-    """
-    reported, counters = math.ceil(2 / share), math.ceil(20 / share)
-    frequent = F.expr(f"approx_top_k(product_id, {reported}, {counters})")
-    return (
-        where_present(sales, "product_id")
-        .agg(F.count("*").alias("all_sales"), frequent.alias("frequent"))
-        .select("all_sales", F.inline("frequent"))
-        .where(F.col("count") >= 0.75 * share * F.col("all_sales"))
-        .select(F.col("item").alias("product_id"), F.col("count").alias("approx_transactions"))
-    )
+    """All products that make up at least ``share`` of the sales, and none with less than half of that."""
+    frequent = frequent_values(where_present(sales, "product_id"), "product_id", share)
+    return frequent.toDF("product_id", "approx_transactions")
 
 
 def approx_category_overlap(sales: DataFrame, precision: int = 14) -> DataFrame:
@@ -67,9 +70,10 @@ def approx_category_overlap(sales: DataFrame, precision: int = 14) -> DataFrame:
     standard error of 0.8% of the union. Only sketches are paired, once for each row of the result.
     """
     sketches = materialize(
-        where_present(sales, "customer_id", "category")
-        .groupBy("category")
+        by_lane(where_present(sales, "customer_id", "category"), "category")
         .agg(F.theta_sketch_agg("customer_id", precision).alias("customers"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("customers", precision).alias("customers"))
     )
     names = sketches.select("category", F.row_number().over(Window.orderBy("category")))
     with_earlier_ones = repeat_rows(names.toDF("category_b", "place_b"), F.col("place_b") - 1, "place_a")

@@ -21,6 +21,7 @@ def _folder(spark: SparkSession, settings: Settings, name: str) -> str:
 def stream_csv_folder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Append each arriving CSV delivery to a sales table once, and list the load log."""
     job = CsvDeliveries(spark, _folder(spark, settings, "csv_deliveries"))
+    # The lines of one delivery may lie in several files of the table, so all new files make one batch.
     return job.catch_up(stream_table(spark, data_dir, "sales_csv_lines"))
 
 
@@ -28,36 +29,37 @@ def stream_till_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     """Append each sale of the till feed to a sales table once, with its cost and total."""
     margins = read_table(spark, data_dir, "category_margins")
     job = TillIngest(spark, _folder(spark, settings, "till_ingest"), margins, settings.default_margin)
-    return job.catch_up(stream_table(spark, data_dir, "till_sales"))
+    return job.catch_up(stream_table(spark, data_dir, "till_sales", settings.files_per_batch))
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep each city's takings of the last hour, moving on every quarter of an hour."""
     register = read_table(spark, data_dir, "retail_customers")
     job = SlidingRevenue(spark, _folder(spark, settings, "sliding_revenue"), register)
-    return job.catch_up(stream_table(spark, data_dir, "till_sales"))
+    return job.catch_up(stream_table(spark, data_dir, "till_sales", settings.files_per_batch))
 
 
 def stream_shopping_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep the till feed grouped into shopping trips, with the order value of each."""
     job = ShoppingSessions(spark, _folder(spark, settings, "shopping_sessions"))
-    return job.catch_up(stream_table(spark, data_dir, "till_sales"))
+    return job.catch_up(stream_table(spark, data_dir, "till_sales", settings.files_per_batch))
 
 
 def stream_daily_category_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep daily sales and profit per category, revising past days when late rows arrive."""
     job = DailyCategorySales(spark, _folder(spark, settings, "daily_category_sales"))
-    return job.catch_up(stream_table(spark, data_dir, "retail_sales"))
+    return job.catch_up(stream_table(spark, data_dir, "retail_sales", settings.files_per_batch))
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep every customer's recency, frequency, spend and segment current."""
     job = CustomerRfm(spark, _folder(spark, settings, "customer_rfm"), settings.as_of, settings.segments)
-    return job.catch_up(stream_table(spark, data_dir, "retail_sales"))
+    return job.catch_up(stream_table(spark, data_dir, "retail_sales", settings.files_per_batch))
 
 
 def stream_corrected_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep daily revenue and profit right while both sales and their corrections arrive."""
     job = CorrectedRevenue(spark, _folder(spark, settings, "corrected_revenue"))
-    sales, corrections = (stream_table(spark, data_dir, name) for name in ("retail_sales", "sale_corrections"))
+    sales = stream_table(spark, data_dir, "retail_sales", settings.files_per_batch)
+    corrections = stream_table(spark, data_dir, "sale_corrections", settings.files_per_batch)
     return job.catch_up(all_versions(sales, corrections))

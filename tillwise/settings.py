@@ -49,15 +49,21 @@ class Settings:
     default_margin: float = DEFAULT_MARGIN
     filters: TransactionFilter = DEFAULT_FILTER
     segments: SegmentRules = DEFAULT_RULES
+    # The most files that a stream reads in one micro-batch, so that a long backlog is saved step by step.
+    files_per_batch: int = 10_000
     # Spark SQL statements by name. Those in a settings file are added to these.
     saved_queries: Mapping[str, str] = field(default_factory=_SAVED_QUERIES.copy)
     # Options for the session that the command line starts.
     spark: Mapping[str, str] = field(default_factory=dict)
     log_level: str = "INFO"
+    # A file on the machine that runs the command, to which the log is appended as well.
+    log_file: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.default_margin <= 1:
             raise ValueError("default_margin must be between 0 and 1")
+        if self.files_per_batch < 1:
+            raise ValueError("files_per_batch must be at least 1")
         if not self.sales_table.isidentifier():
             raise ValueError("sales_table must consist of letters, digits and underscores")
 

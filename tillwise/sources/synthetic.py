@@ -26,6 +26,7 @@ ASSORTMENT = (
 # Lowest and highest age of a band, and the percentage of the sales that fall into it.
 AGE_BANDS = ((18, 24, 15), (25, 34, 25), (35, 44, 25), (45, 54, 20), (55, 65, 10), (66, 80, 5))
 
+START, END = date(2023, 1, 1), date(2024, 12, 31)
 CUSTOMER_IDS = (1001, 9999)
 OPENING_HOURS = (8, 22)
 
@@ -33,8 +34,8 @@ OPENING_HOURS = (8, 22)
 def generate_sales(
     spark: SparkSession,
     count: int,
-    start: date = date(2023, 1, 1),
-    end: date = date(2024, 12, 31),
+    start: date = START,
+    end: date = END,
     seed: int = 42,
     customer_ids: tuple[int, int] = CUSTOMER_IDS,
 ) -> DataFrame:
