@@ -10,7 +10,7 @@ from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.sources.workspace import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def _pairs_with_counts(baskets: Baskets, products: DataFrame, min_shared: int) -> DataFrame:
@@ -82,7 +82,7 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
                 received = received.union(from_pools(to_pools(ranks)))
                 received = received.groupBy("node").agg(F.sum("value").alias("value"))
             ranks = received.withColumn("value", (1 - damping) * even_share + damping * F.col("value"))
-            if not small or bulk is not None or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+            if not small or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 ranks = materialize(ranks)
     linked = products.select("product_id", F.col("partners").alias("linked_products"))
     return linked.join(ranks.toDF("product_id", "centrality"), "product_id")
