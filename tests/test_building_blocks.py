@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, frame, physical_plan, rows
 from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast
 from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
 from tillwise.operators.series import fill_gaps, repeat_rows
+from tillwise.operators.totals import totals_with_customers
 from tillwise.session import option_in_bytes, session_options
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -56,6 +57,13 @@ def test_sizes_are_read_in_any_unit(spark, text, size):
         assert option_in_bytes(spark, "spark.sql.autoBroadcastJoinThreshold") == size
 
 
+def test_customers_are_counted_exactly_across_blocks(spark):
+    ids = [None, -(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 127, 2**63 - 1]
+    sales = [{"category": "Tea", "customer_id": number} for number in ids * 2] + [{"category": "Ink"}]
+    found = totals_with_customers(frame(spark, sales), "category")
+    assert sorted(rows(found, "category", "sale_rows", "unique_customers")) == [("Ink", 1, 0), ("Tea", 24, 11)]
+
+
 def test_percentiles_equal_those_of_numpy(spark):
     draw = random.Random(3)
     groups = {

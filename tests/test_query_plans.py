@@ -51,6 +51,9 @@ def test_filters_reach_the_files(plan_of, name, condition):
 @pytest.mark.parametrize(
     "name",
     [
+        "category_detail",
+        "dataset_profile",
+        "demographic_segments",
         "sales_by_period",
         "sales_cube",
         "value_counts",

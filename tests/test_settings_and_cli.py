@@ -73,6 +73,15 @@ def test_from_invented_sales_to_a_report(outputs, tmp_path, capsys):
     assert outputs.table("retail_sales").folder in report.read_text(encoding="utf-8")
 
 
+def test_any_csv_file_can_be_loaded_for_sql(outputs, tmp_path):
+    path = tmp_path / "branches.csv"
+    path.write_text('branch,name,opened,opens_at,area\n1,"The ""Old"" Mill",2020-02-29,08:00:00,85.5\n2,,,,90\n')
+    assert main(["load-table", "branches", "--raw-dir", str(path), "--output-dir", outputs.root]) == 0
+    branches = outputs.table("branches").read()
+    assert [kind for _, kind in branches.dtypes] == ["bigint", "string", "date", "string", "double"]
+    assert rows(branches) == [(1, 'The "Old" Mill', date(2020, 2, 29), "08:00:00", 85.5), (2, None, None, None, 90)]
+
+
 def test_a_named_query_takes_the_reporting_date_and_can_be_saved(data_dirs, outputs):
     options = ["--data-dir", data_dirs["sample"], "--output-dir", outputs.root, "--as-of", "2030-01-01"]
     assert main(["query", "rfm_segments", *options, "--save-as", "segments"]) == 0

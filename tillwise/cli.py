@@ -54,6 +54,11 @@ class Commands:
         """Store the valid records of the raw JSON files, and quarantine the rest."""
         return loading.load_sales_json(json_files.read_json_bodies(self.spark, self.settings.raw_dir), self.outputs)
 
+    def load_table(self, name: str) -> DataFrame:
+        """Store raw CSV files with any columns as a table for SQL, with inferred types."""
+        rows = csv_files.read_any_csv(self.spark, self.settings.raw_dir)
+        return loading.register_sales_table(rows, self.outputs, name)
+
     def watch(self, every: str | None) -> DataFrame | None:
         """Append the CSV files that are new in the raw folder to a sales table."""
         job = CsvFolderWatch(self.spark, self.outputs.folder("streams", "csv_folder"))
@@ -119,6 +124,12 @@ class Commands:
         return tables.table_path(data_dir, "retail_sales"), tables.read_sales(self.spark, data_dir)
 
 
+def _table_name(text: str) -> str:
+    if not text.isidentifier():
+        raise argparse.ArgumentTypeError("a table name must consist of letters, digits and underscores")
+    return text
+
+
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", metavar="FILE", help="a settings file in JSON, TOML or YAML")
@@ -127,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--output-dir", help="where tables, results, reports and exports go")
     common.add_argument("--as-of", type=parse_day, help="the reporting date: yyyy-MM-dd or 'today'")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    common.add_argument("--save-as", metavar="TABLE", help="also store the whole result under this name")
+    common.add_argument("--save-as", type=_table_name, metavar="TABLE", help="also store the whole result as this")
 
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail sales analytics as Spark jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -141,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for method in (Commands.run, Commands.load, Commands.salvage, Commands.load_json):
         add(method)
+    add(Commands.load_table).add_argument("name", type=_table_name)
     add(Commands.watch).add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     add(Commands.analyse).add_argument("--family", action="append", choices=analyses.FAMILIES, help="only this one")
     add(Commands.report)

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import amount, cents, mean_amount
 from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import exact_percentiles
-from tillwise.operators.totals import margin_pct, mean_sale, profit, revenue, row_count, totals_by
+from tillwise.operators.totals import (
+    category_set,
+    margin_pct,
+    mean_sale,
+    profit,
+    revenue,
+    row_count,
+    totals_by,
+    totals_with_customers,
+)
 from tillwise.sources.workspace import cached, materialize
 
 QUARTILES = {"price_p25": 0.25, "price_median": 0.5, "price_p75": 0.75}
@@ -19,7 +28,7 @@ QUARTILES = {"price_p25": 0.25, "price_median": 0.5, "price_p75": 0.75}
 def category_detail(sales: DataFrame) -> DataFrame:
     """Volume, price, reach and profit per category. The mean price is not weighted by quantity."""
     return (
-        totals_by(sales, "category", unique_customers=F.countDistinct("customer_id"))
+        totals_with_customers(sales, "category")
         .select(
             "category",
             row_count().alias("transaction_count"),
@@ -55,13 +64,9 @@ def category_price_distribution(sales: DataFrame) -> DataFrame:
 
 
 def _category_sets(sales: DataFrame) -> DataFrame:
-    """Each customer's sorted ``categories``. However much someone buys, no set exceeds the range on sale."""
-    return (
-        where_present(sales, "category")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set("category")).alias("categories"))
-        .select("categories")
-    )
+    """The sorted ``categories`` of each customer who has bought from any."""
+    sets = sales.groupBy("customer_id").agg(category_set(sales).alias("categories"))
+    return sets.select("categories").where(F.size("categories") > 0)
 
 
 def category_cross_sell(sales: DataFrame, k: int = 20) -> DataFrame:

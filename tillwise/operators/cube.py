@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount
 from tillwise.functions.times import month_label, period_start
-from tillwise.operators.totals import totals_by
+from tillwise.operators.totals import totals_by, totals_by_block
 
 _DIMENSIONS = ("month", "category", "gender")
 
@@ -15,19 +15,11 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     ``total_level`` adds 4 if the month is left out, 2 for the category and 1 for the gender.
 
-    Distinct counts do not roll up, but sets do. Customer ids are kept as bits in blocks of 64 neighbours, so
-    the subtotals are built from the finest totals, and the work of even the grand total spreads over blocks.
+    The subtotals are built from the finest totals, and the work of even the grand total spreads over the blocks
+    of customers.
     """
-    customer = F.col("customer_id")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), customer.bitwiseAND(63).cast("int"))
-    finest = totals_by(
-        sales,
-        period_start("sale_date", "monthly").alias("month"),
-        "category",
-        "gender",
-        F.shiftright(customer, 6).alias("block"),
-        members=F.bit_or(own_bit),
-    ).repartition("block")
+    month = period_start("sale_date", "monthly").alias("month")
+    finest = totals_by_block(sales, month, "category", "gender").repartition("block")
     level = F.col("total_level")
     kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(_DIMENSIONS, (4, 2, 1))}
     every_level = finest.withColumn("total_level", F.explode(F.expr("sequence(0L, 7L)"))).withColumns(kept)

@@ -80,7 +80,7 @@ class Lookup:
             yield self
             return
         arranged = copy(self)
-        with cached_by(self._to_shuffle, *self._keys) as arranged._to_shuffle:
+        with cached_by(self._to_shuffle, *self._keys, for_joins=True) as arranged._to_shuffle:
             yield arranged
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:

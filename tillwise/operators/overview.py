@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount, rounded_quotient
 from tillwise.operators.joins import join_matching_nulls
-from tillwise.operators.totals import mean_sale, revenue, row_count, sales_figures, totals_by
+from tillwise.operators.totals import (
+    category_set,
+    mean_sale,
+    revenue,
+    row_count,
+    sales_figures,
+    totals_by,
+    totals_with_customers,
+)
 
 
 def basic_stats(sales: DataFrame) -> DataFrame:
     """One row of headline figures, also for an empty table. The mean sale is rounded to cents."""
-    # Counted apart, each distinct count shuffles its own column only, not a copy of every measure.
-    customers, categories = (sales.agg(F.countDistinct(name)).scalar() for name in ("customer_id", "category"))
+    category = F.explode("categories") if "categories" in sales.columns else F.col("category")
+    categories = sales.select(category.alias("category")).agg(F.countDistinct("category")).scalar()
     date_range = F.concat(F.col("first_date").cast("string"), F.lit(" - "), F.col("last_date").cast("string"))
     mean_cents = rounded_quotient(F.col("revenue_cents"), F.nullifzero("revenue_rows"))
-    return totals_by(sales).select(
+    return totals_with_customers(sales).select(
         row_count().alias("total_records"),
-        customers.alias("unique_customers"),
+        "unique_customers",
         categories.alias("unique_categories"),
         date_range.alias("date_range"),
         revenue().alias("total_revenue"),
@@ -52,9 +60,9 @@ def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
     best_first = [F.desc("revenue_cents"), F.asc_nulls_last("customer_id")]
     winners = totals_by(sales, "customer_id").orderBy(*best_first).limit(k).select("customer_id")
     their_sales = join_matching_nulls(sales, F.broadcast(winners), ["customer_id"], "semi")
-    listed = F.when(F.size("categories") > 0, F.array_join(F.sort_array("categories"), ", "))
+    listed = F.when(F.size("categories") > 0, F.array_join("categories", ", "))
     return (
-        totals_by(their_sales, "customer_id", categories=F.collect_set("category"))
+        totals_by(their_sales, "customer_id", categories=category_set(sales))
         .orderBy(*best_first)
         .limit(k)
         .select(

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import union_all
-from tillwise.operators.totals import mean_sale, revenue, row_count, totals_by
+from tillwise.operators.totals import mean_sale, revenue, row_count, totals_with_customers
 from tillwise.schema import SALE_COLUMNS
 
 
 def dataset_profile(sales: DataFrame) -> DataFrame:
     """One row with the size, date range, customers, total sales, mean age and mean sale. Nothing is rounded."""
-    return totals_by(sales).select(
+    return totals_with_customers(sales).select(
         row_count().alias("row_count"),
         "first_date",
         "last_date",
-        sales.agg(F.countDistinct("customer_id")).scalar().alias("unique_customers"),
+        "unique_customers",
         revenue().alias("total_sales"),
         F.try_divide("age_years", "age_rows").alias("mean_age"),
         mean_sale().alias("mean_transaction"),

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import amount, cents, mean_amount, percent, repeatable_mean, repeatable_sum
 from tillwise.functions.refunds import is_flagged_refund
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
+from tillwise.functions.times import month_label, period_start
 from tillwise.operators.costing import DEFAULT_MARGIN, with_margin
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup
-from tillwise.operators.totals import margin_pct, profit, profit_figures, revenue, row_count, totals_by
+from tillwise.operators.totals import (
+    margin_pct,
+    profit,
+    profit_figures,
+    revenue,
+    row_count,
+    totals_by,
+    totals_with_customers,
+)
 from tillwise.operators.trends import monthly_totals
 
 
@@ -51,8 +60,13 @@ def monthly_profit(sales: DataFrame) -> DataFrame:
 
 def monthly_category_profit(sales: DataFrame) -> DataFrame:
     """Sales, customers, revenue, cost, profit and margin per calendar month and category."""
-    return monthly_totals(sales, "category", unique_customers=F.countDistinct("customer_id")).select(
-        "month", "category", row_count().alias("transaction_count"), "unique_customers", *profit_figures()
+    by_month = sales.withColumn("month_start", period_start("sale_date", "monthly"))
+    return totals_with_customers(by_month, "month_start", "category").select(
+        month_label("month_start").alias("month"),
+        "category",
+        row_count().alias("transaction_count"),
+        "unique_customers",
+        *profit_figures(),
     )
 
 

@@ -40,8 +40,8 @@ _MEASURES = {
 
 
 def with_measures(sales: DataFrame) -> DataFrame:
-    """Add the measures of each single sale. Totals, which have them already, pass unchanged."""
-    if set(_MEASURES) <= set(sales.columns):
+    """Add the measures of each single sale. Totals, which have all or some of them already, pass unchanged."""
+    if "sale_rows" in sales.columns:
         return sales
     return sales.withColumns({name: F.expr(value) for name, (_, value) in _MEASURES.items()})
 
@@ -52,9 +52,35 @@ def totals_by(sales: DataFrame, *keys: Column | str, **further: Column) -> DataF
     Each task adds up its own rows before the shuffle, so a key that holds most of the table costs no more
     than any other.
     """
-    measures = [F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _MEASURES.items()]
-    named = [aggregate.alias(name) for name, aggregate in further.items()]
-    return with_measures(sales).groupBy(*keys).agg(*measures, *named)
+    measured = with_measures(sales)
+    measures = [F.expr(f"{_MEASURES[name][0]}({name}) AS {name}") for name in measured.columns if name in _MEASURES]
+    return measured.groupBy(*keys).agg(*measures, *(aggregate.alias(name) for name, aggregate in further.items()))
+
+
+def totals_by_block(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """Totals per ``keys`` and ``block`` of 64 neighbouring customer ids, with a bit in ``members`` for each buyer.
+
+    Distinct counts do not roll up, but these sets do. Where ids are given out in sequence, there are far fewer
+    blocks to shuffle than customers, and there are never more.
+    """
+    customer = F.col("customer_id")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), customer.bitwiseAND(63).cast("int"))
+    return totals_by(sales, *keys, F.shiftright(customer, 6).alias("block"), members=F.bit_or(own_bit))
+
+
+def totals_with_customers(sales: DataFrame, *keys: str) -> DataFrame:
+    """Totals per ``keys`` with the exact number of ``unique_customers``."""
+    return totals_by(totals_by_block(sales, *keys), *keys, unique_customers=F.zeroifnull(F.sum(F.bit_count("members"))))
+
+
+def category_set(sales: DataFrame) -> Column:
+    """The aggregate for the sorted set of categories in some sales, or in totals that have it as ``categories``.
+
+    However much someone buys, no set exceeds the range on sale.
+    """
+    if "categories" in sales.columns:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories"))))
+    return F.sort_array(F.collect_set("category"))
 
 
 def row_count() -> Column:

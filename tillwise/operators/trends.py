@@ -19,9 +19,9 @@ from tillwise.sources.workspace import materialize
 WEEKDAY_NAMES = ("Niedziela", "Poniedziałek", "Wtorek", "Środa", "Czwartek", "Piątek", "Sobota")
 
 
-def monthly_totals(sales: DataFrame, *keys: str, **further: Column) -> DataFrame:
+def monthly_totals(sales: DataFrame, *keys: str) -> DataFrame:
     """Totals per ``keys`` and calendar month, given both as ``month_start`` and as the label ``month``."""
-    totals = totals_by(sales, period_start("sale_date", "monthly").alias("month_start"), *keys, **further)
+    totals = totals_by(sales, period_start("sale_date", "monthly").alias("month_start"), *keys)
     return totals.withColumn("month", month_label("month_start"))
 
 
@@ -75,8 +75,9 @@ def weekday_sales(sales: DataFrame, names: tuple[str, ...] = WEEKDAY_NAMES) -> D
 
 def hourly_sales(sales: DataFrame) -> DataFrame:
     """Sales per hour of the day. Those without a real time form one last row."""
+    # Adding up equal times first means that each is checked once, and not once per sale.
     return (
-        totals_by(sales, hour_of_day(F.col("sale_time")).alias("hour"))
+        totals_by(totals_by(sales, "sale_time"), hour_of_day(F.col("sale_time")).alias("hour"))
         .select("hour", *sales_figures())
         .orderBy(F.asc_nulls_last("hour"))
     )

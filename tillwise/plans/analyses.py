@@ -2,30 +2,26 @@
 
 import logging
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import repeatable_sum
-from tillwise.functions.times import hour_of_day
 from tillwise.operators import categories, customers, overview, profitability, trends
 from tillwise.operators.joins import union_all
-from tillwise.operators.totals import totals_by
+from tillwise.operators.totals import category_set, totals_by
 from tillwise.plans.outputs import Outputs
 from tillwise.schema import SALE_COLUMNS, require_columns
+from tillwise.session import side_by_side
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.workspace import cached, materialize
 
 FAMILIES = ("overview", "time_analysis", "categories", "customer_analysis", "profitability")
 
-_CONCURRENT_ANALYSES = 8
-
 _log = logging.getLogger(__name__)
 
 
@@ -35,55 +31,53 @@ class AnalysisFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Analysis:
-    """An analysis, and the ``rollup`` of the sales that has all it needs."""
+    """An analysis and, if it shares one with others, the ``rollup`` of the sales that has all it needs."""
 
     family: str
     name: str
     compute: Callable[[DataFrame], DataFrame]
-    rollup: Callable[[DataFrame], DataFrame]
+    rollup: Callable[[DataFrame], DataFrame] | None
 
 
-def _by_time(sales: DataFrame) -> DataFrame:
-    full_hour = F.concat(hour_of_day(F.col("sale_time")), F.lit(":00:00")).alias("sale_time")
-    return totals_by(sales, "sale_date", full_hour, "category", "gender")
+def _by_day(sales: DataFrame) -> DataFrame:
+    return totals_by(sales, "sale_date", "category", "gender").drop("price_cents", "price_rows")
 
 
 def _by_customer(sales: DataFrame) -> DataFrame:
+    person = ("customer_id", "gender", "age")
+    needed = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "units", "first_date", "last_date")
+    totals = totals_by(sales, *person, categories=category_set(sales)).select(*person, *needed, "categories")
     # Kept together by customer, these totals need no further large shuffle in the analyses that use them.
-    return totals_by(sales, "customer_id", "gender", "age", "category").repartition("customer_id")
-
-
-def _by_price(sales: DataFrame) -> DataFrame:
-    return totals_by(sales, "category", "price_per_unit", "cogs")
+    return totals.repartition("customer_id")
 
 
 def standard_analyses(settings: Settings = DEFAULT_SETTINGS) -> list[Analysis]:
     """The twenty analyses, set up with the date and the segment rules of ``settings``."""
 
-    def entry(family: str, function: Callable[..., DataFrame], rollup: Callable, **options: object) -> Analysis:
+    def entry(family: str, function: Callable, rollup: Callable | None = None, **options: object) -> Analysis:
         return Analysis(family, function.__name__, partial(function, **options), rollup)
 
     rules = settings.segments
     return [
         entry("overview", overview.basic_stats, _by_customer),
-        entry("overview", overview.category_overview, _by_time),
-        entry("overview", overview.gender_breakdown, _by_time),
+        entry("overview", overview.category_overview, _by_day),
+        entry("overview", overview.gender_breakdown, _by_day),
         entry("overview", overview.top_customers, _by_customer),
-        entry("time_analysis", trends.monthly_sales, _by_time),
-        entry("time_analysis", trends.weekday_sales, _by_time),
-        entry("time_analysis", trends.hourly_sales, _by_time),
-        entry("time_analysis", trends.daily_growth, _by_time),
-        entry("categories", categories.category_detail, _by_customer),
-        entry("categories", categories.category_price_distribution, _by_price),
+        entry("time_analysis", trends.monthly_sales, _by_day),
+        entry("time_analysis", trends.weekday_sales, _by_day),
+        entry("time_analysis", trends.hourly_sales),
+        entry("time_analysis", trends.daily_growth, _by_day),
+        entry("categories", categories.category_detail),
+        entry("categories", categories.category_price_distribution),
         entry("categories", categories.category_cross_sell, _by_customer),
         entry("customer_analysis", customers.demographic_segments, _by_customer, rules=rules),
         entry("customer_analysis", customers.rfm_segments, _by_customer, as_of=settings.as_of, rules=rules),
         entry("customer_analysis", customers.customer_lifetime_value, _by_customer, rules=rules),
         entry("customer_analysis", customers.value_segment_summary, _by_customer, rules=rules),
-        entry("profitability", profitability.overall_profit, _by_time),
-        entry("profitability", profitability.category_profit, _by_time),
-        entry("profitability", profitability.monthly_profit, _by_time),
-        entry("profitability", profitability.top_profitable_products, _by_price),
+        entry("profitability", profitability.overall_profit, _by_day),
+        entry("profitability", profitability.category_profit, _by_day),
+        entry("profitability", profitability.monthly_profit, _by_day),
+        entry("profitability", profitability.top_profitable_products),
         entry("profitability", profitability.segment_profit, _by_customer, rules=rules),
     ]
 
@@ -111,19 +105,20 @@ def run_all_analyses(
     """Store each wanted analysis as its own table, replacing the earlier one, and return the manifest.
 
     The manifest, which is stored too, has each result's ``row_count`` and a ``control_total`` over its double
-    columns. The sales are read three times, not twenty: once for each rollup that the analyses share. A
-    failed analysis is logged and does not stop the others; :class:`AnalysisFailedError` is raised at the end.
+    columns. Sixteen analyses are served by two small rollups, by day and by customer. The other four read their
+    few columns from the sales, which costs less than a rollup that is fine enough for them.
+
+    A failed analysis is logged and does not stop the others; :class:`AnalysisFailedError` is raised at the end.
     """
     require_columns(sales, SALE_COLUMNS, "the sales table")
     analyses = _chosen(settings, wanted)
-    in_this_job = inheritable_thread_target(outputs.spark)
-    with ExitStack() as caches, ThreadPoolExecutor(_CONCURRENT_ANALYSES) as pool:
-        rollups = {rollup: caches.enter_context(cached(rollup(sales))) for rollup in {a.rollup for a in analyses}}
-        runs = {a.name: pool.submit(in_this_job(_store), a, rollups[a.rollup], outputs) for a in analyses}
-
-    failures = {name: run.exception() for name, run in runs.items() if run.exception()}
-    for name, error in failures.items():
-        _log.error("analysis %s failed: %s", name, error)
+    with ExitStack() as caches:
+        rollups = {analysis.rollup for analysis in analyses if analysis.rollup}
+        shared = {rollup: caches.enter_context(cached(rollup(sales))) for rollup in rollups}
+        steps = [partial(_try_to_store, analysis, shared.get(analysis.rollup, sales), outputs) for analysis in analyses]
+        errors = side_by_side(outputs.spark, steps)
+
+    failures = {analysis.name: error for analysis, error in zip(analyses, errors) if error is not None}
     if stored := [analysis for analysis in analyses if analysis.name not in failures]:
         manifest = materialize(_manifest(stored, outputs))
         outputs.result("manifest").upsert(manifest, ["family", "result"])
@@ -132,9 +127,14 @@ def run_all_analyses(
     return manifest
 
 
-def _store(analysis: Analysis, totals: DataFrame, outputs: Outputs) -> None:
-    outputs.result(analysis.name).replace(analysis.compute(totals))
+def _try_to_store(analysis: Analysis, source: DataFrame, outputs: Outputs) -> Exception | None:
+    try:
+        outputs.result(analysis.name).replace(analysis.compute(source))
+    except Exception as error:
+        _log.error("analysis %s failed: %s", analysis.name, error)
+        return error
     _log.info("stored %s", analysis.name)
+    return None
 
 
 def _manifest(analyses: Collection[Analysis], outputs: Outputs) -> DataFrame:

@@ -1,5 +1,7 @@
 """Preparing and publishing data sets for other tools."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillwise.operators import profiling
@@ -7,6 +9,7 @@ from tillwise.operators.costing import DEFAULT_MARGIN, complete_till_sales
 from tillwise.operators.sampling import stratified_sample
 from tillwise.operators.totals import revenue, row_count, totals_by
 from tillwise.plans.outputs import Outputs
+from tillwise.session import side_by_side
 from tillwise.sources import exports
 
 
@@ -16,11 +19,14 @@ def publish_dataset(sales: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     Both copies are made from the stored table, so they hold the same rows.
     """
     stored = outputs.store(name, sales)
-    outputs.report(f"{name}_profile", profiling.dataset_profile(stored))
-    outputs.report(f"{name}_value_counts", profiling.value_counts(stored))
-    outputs.report(f"{name}_first_records", profiling.preview(stored))
-    for kind, write in (("csv", exports.write_csv), ("json", exports.write_json)):
-        write(stored, outputs.folder("exports", f"{name}_{kind}"))
+    steps = [
+        partial(outputs.report, f"{name}_profile", profiling.dataset_profile(stored)),
+        partial(outputs.report, f"{name}_value_counts", profiling.value_counts(stored)),
+        partial(outputs.report, f"{name}_first_records", profiling.preview(stored)),
+        partial(exports.write_csv, stored, outputs.folder("exports", f"{name}_csv")),
+        partial(exports.write_json, stored, outputs.folder("exports", f"{name}_json")),
+    ]
+    side_by_side(outputs.spark, steps)
     return stored
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -12,6 +13,7 @@ from tillwise.operators import reporting
 from tillwise.operators.trends import weekly_figures
 from tillwise.plans.analyses import analyse
 from tillwise.plans.outputs import Outputs
+from tillwise.session import side_by_side
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources import exports, files
 from tillwise.sources.workspace import materialize
@@ -81,9 +83,12 @@ def write_chart_data(results: Mapping[str, DataFrame], outputs: Outputs, as_of:
     The name carries the reporting date, so a rerun for that date replaces the data and others are kept.
     """
     points = materialize(reporting.chart_series(results))
-    for chart in reporting.CHARTS:
+
+    def write(chart: str) -> None:
         folder = outputs.folder("figures", f"{chart}_{as_of:%Y%m%d}")
         exports.write_csv(points.where(F.col("chart") == chart).coalesce(1), folder)
+
+    side_by_side(outputs.spark, [partial(write, chart) for chart in reporting.CHARTS])
     return points
 
 

@@ -1,9 +1,12 @@
 """Spark sessions set up for the library's jobs."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These only affect speed and robustness. Results are the same in any session.
@@ -25,6 +28,10 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_STEPS = 8
+
+_Result = TypeVar("_Result")
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended options. Without ``master``, ``spark-submit`` decides."""
@@ -54,3 +61,13 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], _Result]]) -> list[_Result]:
+    """Run independent ``steps`` at once, so that small ones do not leave the cluster idle, and return their results.
+
+    They keep the caller's job group and tags. If one fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tillwise.functions.parsing import convert_value, is_free_text, parse_value
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
@@ -20,6 +21,7 @@ from tillwise.sources.workspace import materialize, spread_if_small
 MAX_EXTRA_COLUMNS = 1000
 
 _REASONS = ("bad_header", "malformed", "bad_value")
+_INFERRED_TYPES = {"int": LongType(), "bigint": LongType(), "double": DoubleType(), "date": DateType()}
 
 # A field is quoted, with its inner quotes doubled, or else has no quotes. Both patterns expect a comma after
 # every field. Nothing in them backtracks, so lines may have any length.
@@ -152,6 +154,18 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return delivered.accepted_sales(verdicts)
 
 
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files that share any header, such as a list of branches, with types inferred from all their rows.
+
+    Integers get 64 bits. What is no number and no date stays text; Spark would put a time of day on today's date.
+    """
+    files.require_path(spark, path, "CSV input")
+    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    inferred = spark.read.options(**options, inferSchema=True).csv(path).dtypes
+    schema = StructType([StructField(name, _INFERRED_TYPES.get(kind, StringType())) for name, kind in inferred])
+    return spark.read.options(**options).schema(schema).csv(path)
+
+
 def _is_record() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 

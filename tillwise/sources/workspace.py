@@ -89,9 +89,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached_by(frame: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """Cache ``frame`` split and sorted by ``keys``, so that joins and totals by them need not shuffle it again."""
-    with cached(frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys)) as arranged:
+def cached_by(frame: DataFrame, *keys: str, for_joins: bool = False) -> Iterator[DataFrame]:
+    """Cache ``frame`` split by ``keys``, so that totals by them, or also joins, need not shuffle it again."""
+    if for_joins:
+        # The other side of a join can only be shuffled to match if small parts are not merged.
+        frame = frame.repartition(shuffle_tasks(frame.sparkSession), *keys).sortWithinPartitions(*keys)
+    else:
+        frame = frame.repartition(*keys)
+    with cached(frame):
         # Spark plans with the arrangement only once the cache is filled.
-        arranged.count()
-        yield arranged
+        frame.count()
+        yield frame
