@@ -1,4 +1,12 @@
+"""Shared fixtures, and running independent Spark tests side by side.
+
+A test's jobs are too small to keep the machine busy. So tests that ask for ``spark`` and otherwise only for folders
+run in a pool of threads, each with its own session. Those that patch or capture something follow one by one.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +15,9 @@ from tests import shops
 from tillwise.plans.outputs import Outputs
 from tillwise.session import build_session
 
+INDEPENDENT_FIXTURES = {"spark", "data_root", "data_dirs", "tmp_path", "outputs"}
+THREADS = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,3 +53,41 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "output"))
+
+
+def _fixtures_of(test: pytest.Function) -> set[str]:
+    return set(inspect.signature(test.obj).parameters) - set(_parameters_of(test))
+
+
+def _parameters_of(test: pytest.Function) -> dict[str, object]:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _is_independent(test: pytest.Function) -> bool:
+    return {"spark"} <= _fixtures_of(test) <= INDEPENDENT_FIXTURES
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """The runs of all selected independent tests."""
+    pool, runs = ThreadPoolExecutor(THREADS), {}
+    for test in filter(_is_independent, request.session.items):
+        session, folder = request.getfixturevalue("spark").newSession(), tmp_path_factory.mktemp("test")
+        own = {"spark": session, "tmp_path": folder, "outputs": Outputs(session, str(folder / "output"))}
+        fixtures = {name: own.get(name) or request.getfixturevalue(name) for name in _fixtures_of(test)}
+        runs[test] = pool.submit(test.obj, **fixtures, **_parameters_of(test))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: not _is_independent(test))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for the outcome of a test that was started already, instead of calling it."""
+    if run := pyfuncitem.funcargs["started_tests"].get(pyfuncitem):
+        run.result()
+        return True
+    return None

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.shops import SCHEMAS
 from tillwise.queries import sql_definitions
 
+_STANDARD_OUTPUT = threading.Lock()
+
 
 def frame(spark: SparkSession, records: Iterable[dict], table: str = "retail_sales") -> DataFrame:
     """A DataFrame with the columns of an input table. What a record leaves out is null."""
@@ -61,6 +64,6 @@ def _same(found: object, wanted: object) -> bool:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan of ``result`` as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STANDARD_OUTPUT, redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()

@@ -15,11 +15,11 @@ from tillwise.operators.sampling import stratified_sample
 from tillwise.queries import estimates
 from tillwise.schema import SALE_COLUMNS
 
+in_every_shop = pytest.mark.parametrize("shop", ["sample", "awkward", "blank", "empty"])
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "blank", "empty"])
-def shop(request, data_dirs):
+
+def with_sales(folder):
     """A folder of tables and its sales as plain records."""
-    folder = data_dirs[request.param]
     return folder, pq.read_table(f"{folder}/retail_sales.parquet").to_pylist()
 
 
@@ -27,8 +27,9 @@ def having(sales, *columns):
     return [tuple(sale[name] for name in columns) for sale in sales if sale[columns[0]] is not None]
 
 
-def test_unique_customers(spark, shop):
-    folder, sales = shop
+@in_every_shop
+def test_unique_customers(spark, data_dirs, shop):
+    folder, sales = with_sales(data_dirs[shop])
     exact = defaultdict(set)
     for customer, day, category in having(sales, "customer_id", "sale_date", "category"):
         for period, months in (("monthly", 1), ("quarterly", 3), ("yearly", 12)) if day else ():
@@ -37,8 +38,9 @@ def test_unique_customers(spark, shop):
     assert found == pytest.approx({key: len(customers) for key, customers in exact.items()}, rel=0.05, abs=2)
 
 
-def test_price_quartiles(spark, shop):
-    folder, sales = shop
+@in_every_shop
+def test_price_quartiles(spark, data_dirs, shop):
+    folder, sales = with_sales(data_dirs[shop])
     prices = defaultdict(list)
     for price, category in having(sales, "price_per_unit", "category"):
         prices[category].append(price)
@@ -50,8 +52,9 @@ def test_price_quartiles(spark, shop):
             assert sum(price <= estimate for price in prices[category]) >= (share - 0.01) * count - 1
 
 
-def test_frequent_products(spark, shop):
-    folder, sales = shop
+@in_every_shop
+def test_frequent_products(spark, data_dirs, shop):
+    folder, sales = with_sales(data_dirs[shop])
     exact = Counter(product for (product,) in having(sales, "product_id"))
     thousandth = exact.total() / 1000
     found = dict(rows(estimates.approx_frequent_products(spark, folder)))
@@ -59,8 +62,9 @@ def test_frequent_products(spark, shop):
     assert all(abs(count - exact[product]) <= thousandth <= exact[product] for product, count in found.items())
 
 
-def test_category_overlap(spark, shop):
-    folder, sales = shop
+@in_every_shop
+def test_category_overlap(spark, data_dirs, shop):
+    folder, sales = with_sales(data_dirs[shop])
     buyers = defaultdict(set)
     for customer, category in having(sales, "customer_id", "category"):
         buyers[category].add(customer)
@@ -94,8 +98,9 @@ def test_quartiles_weigh_the_tasks_by_their_rows(spark):
     assert found == [("Tea", 100_000, *(pytest.approx(price, abs=400) for price in (25_000, 50_000, 75_000)))]
 
 
-def test_the_sample_has_exact_quotas_of_real_rows(spark, shop):
-    folder, sales = shop
+@in_every_shop
+def test_the_sample_has_exact_quotas_of_real_rows(spark, data_dirs, shop):
+    folder, sales = with_sales(data_dirs[shop])
     sizes = Counter(sale["category"] for sale in sales)
     sample = estimates.stratified_sales_sample(spark, folder).collect()
     assert Counter(row.category for row in sample) == {name: math.ceil(n / 100) for name, n in sizes.items()}

@@ -1,12 +1,12 @@
 """Every query that SQL can state gives the columns, rows and order of its SQL definition."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_rows, connect, rows
 from tillwise.queries import available_queries, sql_definitions
+from tillwise.session import session_options
 
 QUERIES = available_queries()
 DEFINITIONS = sql_definitions()
@@ -18,27 +18,12 @@ SESSION_OPTIONS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dirs):
-    """The selected cases, computed side by side, as each is too small to keep the machine busy."""
-
-    def compute(query, shop):
-        session = spark.newSession()
-        for name, value in SESSION_OPTIONS.get(shop, {}).items():
-            session.conf.set(name, value)
-        result = QUERIES[query](session, data_dirs[shop])
-        return result.dtypes, rows(result)
-
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["query"], case["shop"]): pool.submit(compute, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("query", DEFINITIONS)
 @pytest.mark.parametrize("shop", ["sample", "awkward", "blank", "empty"])
-def test_query_equals_its_definition(results, data_dirs, query, shop):
-    columns, found = results[query, shop].result()
+def test_query_equals_its_definition(spark, data_dirs, query, shop):
+    with session_options(spark, SESSION_OPTIONS.get(shop, {})):
+        result = QUERIES[query](spark, data_dirs[shop])
+        columns, found = result.dtypes, rows(result)
     with connect(data_dirs[shop]) as connection:
         expected = connection.sql(DEFINITIONS[query])
         kinds = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
