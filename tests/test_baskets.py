@@ -1,4 +1,4 @@
-"""Basket counts are exact wherever the line between ordinary and bulk baskets is drawn."""
+"""Basket counts are exact wherever the lines between ordinary, bulk and huge baskets are drawn."""
 
 import random
 from collections import Counter
@@ -15,8 +15,8 @@ from tillwise.operators.baskets import Baskets
 DAY = date(2024, 5, 6)
 
 
-@pytest.mark.parametrize("max_ordinary_rows", [0, 4, 100])
-def test_counts_equal_those_from_listing_all_pairs(spark, max_ordinary_rows):
+@pytest.mark.parametrize(("max_ordinary_rows", "min_huge_size"), [(0, 0), (4, 0), (4, 10), (4, 1000), (100, 1000)])
+def test_counts_equal_those_from_listing_all_pairs(spark, max_ordinary_rows, min_huge_size):
     draw = random.Random(6)
     visits = [draw.choices(range(40), k=draw.choice([1, 2, 3, 4, 6, 6, 20])) for _ in range(60)] + [[99] * 9]
     sales = frame(
@@ -28,7 +28,7 @@ def test_counts_equal_those_from_listing_all_pairs(spark, max_ordinary_rows):
         ],
     )
     shared = Counter(pair for products in visits for pair in combinations(sorted(set(products)), 2))
-    baskets = Baskets.of(sales, max_ordinary_rows)
+    baskets = Baskets.of(sales, max_ordinary_rows, min_huge_size)
     assert baskets.count() == len(visits)
     assert_same_rows(rows(baskets.frequent_pairs(3)), [(*pair, n) for pair, n in shared.items() if n >= 3])
     assert dict(rows(baskets.partner_counts())) == Counter(product for pair in shared for product in pair)

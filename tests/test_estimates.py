@@ -116,3 +116,11 @@ def test_the_sample_is_repeatable_and_fair_to_copies(spark):
     assert drawn != sorted(rows(stratified_sample(sales, one_in=20, seed=1), "id"))
     thirds = Counter("copy" if number < 0 else number // 30_000 for (number,) in drawn)
     assert thirds.total() == 3000 and list(thirds.values()) == pytest.approx([1000] * 3, abs=100)
+
+
+def test_sparing_hopeless_rows_the_shuffle_does_not_change_the_sample(spark, monkeypatch):
+    ids = spark.range(30_000).selectExpr("CASE WHEN id < 20000 THEN id WHEN id < 29000 THEN id % 700 END AS id")
+    sales = frame(spark, []).unionByName(ids.union(spark.range(0, 20_000, 20)), allowMissingColumns=True)
+    drawn = Counter(rows(stratified_sample(sales), "id"))
+    monkeypatch.setattr("tillwise.operators.sampling._USUAL_COPIES", 10**6)
+    assert drawn == Counter(rows(stratified_sample(sales), "id"))

@@ -1,14 +1,14 @@
 """Baskets, and exact counts of the products that share them.
 
 A basket is the set of products that one customer bought at one date and time. Listing the pairs of a basket
-takes time that grows with the square of its size, so baskets are kept in two forms:
+takes time that grows with the square of its size, so baskets are treated by size:
 
 * An ordinary basket has a bounded number of rows. It is one array, and its pairs are simply listed.
-* A bulk basket stays one row per product. Each product's largest bulk baskets are never paired at all; what
-  they add to a count is found by looking up pairs that are known from elsewhere. The others are paired in
-  blocks that spread over the cluster.
+* A bulk basket stays one row per product, and is paired in blocks that spread over the cluster.
+* The largest bulk baskets are huge. Each product's first few of them are never paired at all; what they add to a
+  count is found by looking up pairs that are known from elsewhere.
 
-No basket is dropped or shortened, and the bound changes no result.
+No basket is dropped or shortened, and the bounds change no result.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,8 @@ from tillwise.session import shuffle_tasks
 from tillwise.sources.workspace import materialize
 
 MAX_ORDINARY_ROWS = 100
+# With fewer products than this, pairing a basket costs less than looking its pairs up.
+MIN_HUGE_SIZE = 1000
 
 _VISIT = ("customer_id", "sale_date", "sale_time")
 _PAIR = ["product_id", "partner_id"]
@@ -36,19 +38,22 @@ class Baskets:
     """All baskets of a sales table.
 
     ``ordinary`` has one row per basket with its ``products``. ``bulk`` has the columns ``basket``,
-    ``product_id`` and ``basket_size``, and is ``None`` if there are no bulk baskets.
+    ``product_id`` and ``basket_size``, and ``huge`` is a part of it. Either is ``None`` if it has no rows.
     """
 
     ordinary: DataFrame
     bulk: DataFrame | None
+    huge: DataFrame | None
 
     @classmethod
-    def of(cls, sales: DataFrame, max_ordinary_rows: int = MAX_ORDINARY_ROWS) -> "Baskets":
+    def of(
+        cls, sales: DataFrame, max_ordinary_rows: int = MAX_ORDINARY_ROWS, min_huge_size: int = MIN_HUGE_SIZE
+    ) -> "Baskets":
         items = where_present(sales, *_VISIT, "product_id").select(*_VISIT, "product_id")
         long_visits = materialize(
             items.groupBy(*_VISIT).count().where(F.col("count") > max_ordinary_rows).drop("count")
         )
-        bulk = None
+        bulk = huge = None
         if not long_visits.isEmpty():
             by_visit = Lookup(items, _VISIT, fits_broadcast(long_visits))
             items = by_visit.join(long_visits, "anti")
@@ -56,8 +61,10 @@ class Baskets:
             members = materialize(members.distinct())
             sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
             bulk = materialize(lookup(members, sizes, "basket"))
+            largest = bulk.where(F.col("basket_size") >= min_huge_size)
+            huge = None if largest.isEmpty() else largest
         ordinary = items.groupBy(*_VISIT).agg(F.collect_set("product_id").alias("products"))
-        return cls(materialize(ordinary.select("products")), bulk)
+        return cls(materialize(ordinary.select("products")), bulk, huge)
 
     def count(self) -> int:
         """The number of baskets."""
@@ -75,46 +82,49 @@ class Baskets:
     @cached_property
     def ordinary_links(self) -> DataFrame:
         """How many ordinary baskets each ``product_id`` has ``shared`` with a ``partner_id``, in both directions."""
-        return both_ways(materialize(_count_pairs(self._ordinary_meetings())))
+        return both_ways(materialize(self._count_pairs(bulk=None)))
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """The pairs ``product_id < partner_id`` that have ``min_shared`` baskets or more in common (``shared``).
 
-        Every product sets its ``min_shared - 1`` largest bulk baskets aside. A pair that qualifies still
+        Every product sets its ``min_shared - 1`` largest huge baskets aside. A pair that qualifies still
         meets in its smallest common basket, and the baskets set aside are then checked for that pair alone.
         """
-        if self.bulk is None:
-            return _count_pairs(self._ordinary_meetings()).where(F.col("shared") >= min_shared)
-        aside = self._largest_bulk_baskets(min_shared - 1)
-        paired = self.bulk.join(aside, _ITEM, "anti")
-        met = materialize(_count_pairs(self._ordinary_meetings().unionByName(_bulk_meetings(paired, paired))))
+        if self.huge is None:
+            return self._count_pairs(self.bulk).where(F.col("shared") >= min_shared)
+        aside = self._largest_huge_baskets(min_shared - 1)
+        met = materialize(self._count_pairs(self.bulk.join(aside, _ITEM, "anti")))
         lists = materialize(aside.groupBy("product_id").agg(F.collect_list("basket").alias("aside")))
         to_check = union_all(
             lookup(met, lists.withColumnRenamed("product_id", side), side, how="inner").select(
-                *_PAIR, F.explode("aside").alias("basket")
+                *_PAIR, "shared", F.explode("aside").alias("basket")
             )
             for side in _PAIR
         )
-        missed = (
+        raised = (
             to_check.distinct()
-            .join(self.bulk, _ITEM, "semi")
-            .join(self._bulk_partners(), ["basket", "partner_id"], "semi")
-            .select(*_PAIR, F.lit(1).alias("shared"))
+            .join(self.huge, _ITEM, "semi")
+            .join(self._huge_partners(), ["basket", "partner_id"], "semi")
+            .groupBy(*_PAIR)
+            .agg((F.max("shared") + F.count("*")).alias("shared"))
         )
-        totals = met.unionByName(missed).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-        return totals.where(F.col("shared") >= min_shared)
+        frequent = met.unionByName(raised).where(F.col("shared") >= min_shared)
+        return frequent.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
     def partner_counts(self) -> DataFrame:
         """Each product's number of ``partners``: the other products that it shares at least one basket with.
 
-        A product's largest bulk basket counts by its size, so only partners outside it have to be listed.
+        A product's largest huge basket counts by its size, so only partners outside it have to be listed.
         """
         if self.bulk is None:
             return self.ordinary_links.groupBy("product_id").agg(F.count("*").alias("partners"))
-        largest = self._largest_bulk_baskets(1)
+        if self.huge is None:
+            ends = self._count_pairs(self.bulk).select(F.explode(F.array(*_PAIR)).alias("product_id"))
+            return ends.groupBy("product_id").agg(F.count("*").alias("partners"))
+        largest = self._largest_huge_baskets(1)
         elsewhere = _bulk_meetings(self.bulk.join(largest, _ITEM, "anti"), self.bulk)
         met = materialize(self.ordinary_links.select(*_PAIR).unionByName(elsewhere).distinct())
-        outside = lookup(met, largest, "product_id").join(self._bulk_partners(), ["basket", "partner_id"], "anti")
+        outside = lookup(met, largest, "product_id").join(self._huge_partners(), ["basket", "partner_id"], "anti")
         return (
             outside.select("product_id", F.lit(1).alias("partners"))
             .unionByName(largest.select("product_id", (F.col("basket_size") - 1).alias("partners")))
@@ -123,16 +133,21 @@ class Baskets:
             .where(F.col("partners") > 0)
         )
 
-    def _ordinary_meetings(self) -> DataFrame:
+    def _count_pairs(self, bulk: DataFrame | None) -> DataFrame:
+        """How often each pair ``product_id < partner_id`` meets in ordinary baskets and in these ``bulk`` rows."""
         items = self.ordinary.withColumn("product_id", F.explode("products"))
-        return items.select("product_id", F.explode("products").alias("partner_id"))
+        meetings = items.select("product_id", F.explode("products").alias("partner_id"))
+        if bulk is not None:
+            meetings = meetings.unionByName(_bulk_meetings(bulk, bulk))
+        once_each = meetings.where(F.col("product_id") < F.col("partner_id"))
+        return once_each.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
-    def _largest_bulk_baskets(self, count: int) -> DataFrame:
+    def _largest_huge_baskets(self, count: int) -> DataFrame:
         largest_first = [F.desc("basket_size"), "basket"]
-        return materialize(top_per_group(self.bulk, ["product_id"], largest_first, count))
+        return materialize(top_per_group(self.huge, ["product_id"], largest_first, count))
 
-    def _bulk_partners(self) -> DataFrame:
-        return self.bulk.select("basket", F.col("product_id").alias("partner_id"))
+    def _huge_partners(self) -> DataFrame:
+        return self.huge.select("basket", F.col("product_id").alias("partner_id"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -140,11 +155,6 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.union(pairs.select("partner_id", "product_id", "shared"))
 
 
-def _count_pairs(meetings: DataFrame) -> DataFrame:
-    once_each = meetings.where(F.col("product_id") < F.col("partner_id"))
-    return once_each.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-
-
 def _bulk_meetings(items: DataFrame, partners: DataFrame) -> DataFrame:
     """Pair bulk ``items`` with the ``partners`` in the same basket, a few hundred by a few hundred at a time."""
     blocks = F.ceil(F.col("basket_size") / _BLOCK_PRODUCTS)

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.bit_sets import block_of, members_of
 from tillwise.operators.joins import lookup
 from tillwise.operators.ranking import with_running_totals
 from tillwise.operators.series import repeat_rows
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources.workspace import materialize
 
+# Nearly all rows have no more copies than this. It decides how many rows are shuffled, and changes no result.
+_USUAL_COPIES = 8
+
 
 def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> DataFrame:
     """Draw exactly one in ``one_in`` rows of every category, rounded up, with a ``sample_weight`` for each.
 
     Every row gets a lot between 0 and 1 from a hash of its values, and the lowest lots win, so the sample
     does not depend on how the table is split. Identical rows get evenly spaced lots and so are drawn one by
-    one. Only rows whose lot has a chance of winning are ranked.
+    one. Only rows whose lot has a chance of winning are shuffled and ranked.
     """
     size, quota, copies = F.col("size"), F.col("quota"), F.col("copies")
     # Ten standard deviations to spare: fewer than `quota` lots are this low with a chance below 1e-20.
@@ -26,15 +30,31 @@ def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> Da
         .withColumn("quota", F.ceil(size / one_in))
         .withColumn("highest_lot", highest_lot)
     )
-    distinct_rows = sales.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     shift = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *SALE_COLUMNS), 11) / float(2**53)
+    distinct_rows = (
+        lookup(_with_most_copies(sales), strata, "category", match_nulls=True)
+        .where(shift < F.col("highest_lot") * F.col("most_copies"))
+        .groupBy(*SALE_COLUMNS, size, quota, "highest_lot")
+        .agg(F.count("*").alias("copies"))
+    )
     copies_in_reach = F.ceil(F.col("highest_lot") * copies - shift)
-    contenders = repeat_rows(
-        lookup(distinct_rows, strata, "category", match_nulls=True), copies_in_reach, "copy"
-    ).withColumn("lot", (F.col("copy") - 1 + shift) / copies)
+    lot = (F.col("copy") - 1 + shift) / copies
+    contenders = repeat_rows(distinct_rows, copies_in_reach, "copy").withColumn("lot", lot)
     by_lot = [F.col(name) for name in ("lot", *SALE_COLUMNS)]
     return (
         with_running_totals(contenders, by_lot, {"place": F.lit(1)}, ["category"])
         .where(F.col("place") <= quota)
         .select(*SALE_COLUMNS, (size / quota).alias("sample_weight"))
     )
+
+
+def _with_most_copies(sales: DataFrame) -> DataFrame:
+    """Add ``most_copies``, a bound on how often the row occurs, which is found from the ids alone.
+
+    Copies share their id, so a row can have only as many further copies as its block has more rows than ids.
+    """
+    blocked = sales.withColumn("block", block_of("id"))
+    surplus = F.count("*") - F.zeroifnull(F.bit_count(members_of("id")))
+    bounds = blocked.groupBy("block").agg((surplus + 1).alias("most_copies"))
+    crowded = materialize(bounds.where(F.col("most_copies") > _USUAL_COPIES))
+    return lookup(blocked, crowded, "block", match_nulls=True).fillna({"most_copies": _USUAL_COPIES})

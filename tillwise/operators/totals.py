@@ -9,6 +9,7 @@ Spark drops the measures that a query does not use, together with the columns be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.bit_sets import block_of, members_of
 from tillwise.functions.money import amount, cents_sql, mean_amount, percent
 
 
@@ -58,14 +59,8 @@ def totals_by(sales: DataFrame, *keys: Column | str, **further: Column) -> DataF
 
 
 def totals_by_block(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """Totals per ``keys`` and ``block`` of 64 neighbouring customer ids, with a bit in ``members`` for each buyer.
-
-    Distinct counts do not roll up, but these sets do. Where ids are given out in sequence, there are far fewer
-    blocks to shuffle than customers, and there are never more.
-    """
-    customer = F.col("customer_id")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), customer.bitwiseAND(63).cast("int"))
-    return totals_by(sales, *keys, F.shiftright(customer, 6).alias("block"), members=F.bit_or(own_bit))
+    """Totals per ``keys`` and ``block`` of neighbouring customer ids, with the buyers as the bit set ``members``."""
+    return totals_by(sales, *keys, block_of("customer_id").alias("block"), members=members_of("customer_id"))
 
 
 def totals_with_customers(sales: DataFrame, *keys: str) -> DataFrame:
