@@ -9,6 +9,7 @@ import pytest
 from tests.shops import csv_lines
 from tests.support import frame, rows
 from tillwise.plans import loading
+from tillwise.plans.analyses import analyse
 from tillwise.schema import SALE_COLUMNS
 from tillwise.session import session_options
 from tillwise.sources import csv_files, files, json_files
@@ -61,6 +62,13 @@ def test_a_load_keeps_extra_columns_and_reports_what_it_did(spark, outputs, capl
         assert message in caplog.text
 
 
+def test_extra_columns_may_have_any_name(spark, outputs):
+    delivered = lines(spark, a=[f"{HEADER},_part,categories,sale_rows", f"{RECORD},p,q,r"])
+    loaded = loading.load_sales_csv(delivered, outputs, "delivered")
+    assert rows(loaded) == [(*VALUES, "p", "q", "r")]
+    assert rows(analyse(loaded, ["basic_stats"])["basic_stats"], "total_records", "unique_categories") == [(1, 1)]
+
+
 def test_a_load_replaces_the_table_but_a_stopped_one_does_not(spark, outputs, monkeypatch):
     loading.load_sales_csv(lines(spark, a=[HEADER, RECORD, RECORD]), outputs, "delivered")
     create_text = files.create_text

@@ -12,6 +12,7 @@ than the number of their products on it plus the number of offers. Work thus gro
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group, with_running_totals
 from tillwise.operators.series import repeat_rows
+from tillwise.session import side_by_side
 from tillwise.sources.workspace import materialize
 
 # Popularity counts as much as this many purchases of the customer's own.
@@ -38,7 +40,7 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5) -> DataF
     """For every customer known at ``cutoff``, the best ``offers`` products sold by then that are new to them."""
     history = where_present(sales, "customer_id", "product_id").where(F.col("sale_date") <= cutoff)
     owned = materialize(history.select("customer_id", "product_id").distinct())
-    shelves = materialize(_shelves(history, owned))
+    shelves, pairs = side_by_side(sales.sparkSession, [partial(_shelves, history, owned), partial(_pairs, history)])
     products = shelves.where(F.col("shelf") != _ALL_PRODUCTS)
     tastes = (
         lookup(owned, products.select("product_id", "shelf"), "product_id")
@@ -47,7 +49,7 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5) -> DataF
         .agg(F.count("*").alias("owned"))
     )
     near_the_top = lookup(repeat_rows(tastes, F.col("owned") + offers, "place"), shelves, "shelf", "place", how="inner")
-    accompanying = lookup(owned, _company(history, products), "product_id", how="inner")
+    accompanying = lookup(owned, _company(pairs, products), "product_id", how="inner")
     taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("owned") * F.col("shelf_share"))
     leads = union_all(
         [
@@ -84,17 +86,13 @@ def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
     buyers = F.col("buyers")
     best_first = [buyers.desc(), F.asc("product_id")]
     placed = with_running_totals(stocked, best_first, {"place": F.lit(1), "bought": buyers}, ["shelf"])
-    return placed.select(
-        "shelf",
-        "place",
-        "product_id",
-        F.try_divide(buyers, F.lit(owned.count())).alias("popularity"),
-        (buyers / F.col("bought_overall")).alias("shelf_share"),
-    )
+    popularity = F.try_divide(buyers, F.lit(owned.count())).alias("popularity")
+    shelf_share = (buyers / F.col("bought_overall")).alias("shelf_share")
+    return materialize(placed.select("shelf", "place", "product_id", popularity, shelf_share))
 
 
-def _company(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product, the products that accompany it, each with its ``strength``: the share of baskets it is in.
+def _pairs(history: DataFrame) -> DataFrame:
+    """Each product with each partner that accompanies it, and the ``strength``: the share of baskets it is in.
 
     Strengths are scaled down where they would add up to more than 1, so only a few can be strong.
     """
@@ -107,10 +105,14 @@ def _company(history: DataFrame, products: DataFrame) -> DataFrame:
     )
     # As a decimal, strength adds up alike in any order.
     strength = (F.col("shared") / F.col("scale")).cast("decimal(7,6)")
-    strong = lookup(pairs, scales, "product_id").where(strength >= _MIN_STRENGTH)
-    companion = F.struct(F.col("partner_id").alias("product_id"), "popularity", strength.alias("strength"))
+    return lookup(pairs, scales, "product_id").withColumn("strength", strength).where(strength >= _MIN_STRENGTH)
+
+
+def _company(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product, the few that accompany it, each with its popularity and strength."""
+    companion = F.struct(F.col("partner_id").alias("product_id"), "popularity", "strength")
     return materialize(
-        lookup(strong, products.selectExpr("product_id AS partner_id", "popularity"), "partner_id")
+        lookup(pairs, products.selectExpr("product_id AS partner_id", "popularity"), "partner_id")
         .groupBy("product_id")
         .agg(F.collect_list(companion).alias("company"))
     )

@@ -12,7 +12,7 @@ from tillwise.functions.times import PERIODS, each_period, hour_of_day, month_la
 from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.series import fill_gaps
-from tillwise.operators.totals import mean_sale, profit, revenue, row_count, sales_figures, totals_by
+from tillwise.operators.totals import mean_sale, profit, revenue, row_count, sales_figures, totals_by, totals_by_block
 from tillwise.sources.workspace import materialize
 
 # The Polish names of the weekdays, from Sunday to Saturday.
@@ -181,16 +181,8 @@ def weekly_figures(sales: DataFrame) -> DataFrame:
         F.struct((-F.col("revenue_cents")).alias("shortfall"), "category"),
     )
     weeks = totals_by(totals_by(dated, "week_start", "category"), "week_start", leader=F.min(contender))
-    customers = (
-        where_present(dated, "customer_id")
-        .select("customer_id", "week_start")
-        .distinct()
-        .withColumn("first_week", F.min("week_start").over(Window.partitionBy("customer_id")))
-        .groupBy("week_start")
-        .agg(F.count("*").alias("active"), F.count_if(F.col("week_start") == F.col("first_week")).alias("new"))
-    )
     week_before = F.sum("revenue_cents").over(Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7))
-    return weeks.join(customers, "week_start", "left").select(
+    return weeks.join(_weekly_customers(dated), "week_start", "left").select(
         "week_start",
         row_count().alias("transactions"),
         revenue().alias("total_revenue"),
@@ -201,3 +193,15 @@ def weekly_figures(sales: DataFrame) -> DataFrame:
         F.col("leader.category").alias("top_category"),
         percent(F.col("revenue_cents") - week_before, week_before).alias("revenue_change_pct"),
     )
+
+
+def _weekly_customers(sales: DataFrame) -> DataFrame:
+    """Per ``week_start``, how many customers were ``active``, and how many of them ``new``."""
+    earlier_weeks = Window.partitionBy("block").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.zeroifnull(F.bit_or("members").over(earlier_weeks))
+    return (
+        totals_by_block(sales, "week_start")
+        .withColumn("newcomers", F.col("members").bitwiseAND(F.bitwise_not(known)))
+        .groupBy("week_start")
+        .agg(F.sum(F.bit_count("members")).alias("active"), F.sum(F.bit_count("newcomers")).alias("new"))
+    )

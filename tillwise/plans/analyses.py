@@ -91,11 +91,16 @@ def _chosen(settings: Settings, wanted: Collection[str]) -> list[Analysis]:
     return [analysis for analysis in analyses if analysis.family in wanted or analysis.name in wanted]
 
 
+def _sale_columns(sales: DataFrame) -> DataFrame:
+    """Check the columns, and leave out extra ones, whose names might be taken for those of totals."""
+    return require_columns(sales, SALE_COLUMNS, "the sales table").select(*SALE_COLUMNS)
+
+
 def analyse(
     sales: DataFrame, wanted: Collection[str] = FAMILIES, settings: Settings = DEFAULT_SETTINGS
 ) -> dict[str, DataFrame]:
     """The results of the ``wanted`` families and analyses by name, without storing them."""
-    require_columns(sales, SALE_COLUMNS, "the sales table")
+    sales = _sale_columns(sales)
     return {analysis.name: analysis.compute(sales) for analysis in _chosen(settings, wanted)}
 
 
@@ -110,7 +115,7 @@ def run_all_analyses(
 
     A failed analysis is logged and does not stop the others; :class:`AnalysisFailedError` is raised at the end.
     """
-    require_columns(sales, SALE_COLUMNS, "the sales table")
+    sales = _sale_columns(sales)
     analyses = _chosen(settings, wanted)
     with ExitStack() as caches:
         rollups = {analysis.rollup for analysis in analyses if analysis.rollup}

@@ -189,7 +189,8 @@ class StoredTable:
         self, dropped: set[str], labelled: DataFrame, source_version: int | None = None, stem: str = _WRITTEN
     ) -> None:
         """Write the ``labelled`` rows, and then record a state that has them in place of the ``dropped`` folders."""
-        base, schema = self.commit(), labelled.drop(_PARTITION).schema
+        base = self.commit()
+        schema = (labelled if self._partition is None else labelled.drop(_PARTITION)).schema
         kept = [(name, folder) for name, own in base.partitions.items() for folder in own if folder not in dropped]
         if kept and schema.simpleString() != StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"the rows do not have the columns of the table in {self.folder}")

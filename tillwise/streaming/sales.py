@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.operators import versions
 from tillwise.operators.customers import with_rfm
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.totals import profit, revenue, row_count, totals_by, with_measures
+from tillwise.session import session_options, shuffle_tasks
 from tillwise.sources.stored import by_year
 from tillwise.sources.workspace import materialize
 from tillwise.streaming.job import StreamJob, accumulate
@@ -44,10 +46,17 @@ class DailyCategorySales(_RunningTotals):
     """Sales and profit per day and category. Late rows revise their own day and are counted as late."""
 
     KEYS = ("sale_date", "category")
+    # Every batch saves every part of the state. Days times categories are few, so a few parts are enough.
+    MAX_STATE_PARTS = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, by_year("sale_date"))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        parts = min(shuffle_tasks(stream.sparkSession), self.MAX_STATE_PARTS)
+        with session_options(stream.sparkSession, {"spark.sql.shuffle.partitions": str(parts)}):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("received_at").cast("date") > F.col("sale_date")
         return totals_by(stream, *self.KEYS, late_rows=F.count_if(is_late)).select(
