@@ -107,6 +107,8 @@ def test_a_late_sale_unites_two_trips_across_the_end_of_a_month(spark, tmp_path)
 
     assert len(arrive(0, (1, may_31, "23:40:00"), (2, june_1, "0:40:00"), (3, june_1, "1:10:01"))) == 3
     assert arrive(1, (4, june_1, "0:10:00")) == [("01 01:10:01", "01 01:10:01", 1), ("31 23:40:00", "01 00:40:00", 3)]
+    assert len(arrive(2, (5, date(2024, 1, 5), "12:00:00"))) == 3
+    assert job.sessions.partitions_changed_since(2) == {"2024-01"}
 
 
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):

@@ -125,7 +125,7 @@ class StoredTable:
     ) -> None:
         """Reduce the named ``partitions`` to those of their rows that are ``kept``, and store the ``added`` ones.
 
-        The kept rows come from files that are split by partition already, so they are not shuffled again.
+        The kept rows come from files that are split by partition already, so only the added ones are gathered.
         """
         rows = self._labelled(kept).unionByName(self._gathered(added))
         self._exchange(self.commit().folders(partitions), rows, source_version)
@@ -145,7 +145,7 @@ class StoredTable:
     def compact(self, from_folders: int = 2) -> None:
         """Merge the folders of each partition that has gained ``from_folders`` of them since it was last merged.
 
-        What was merged once is left alone, so compacting a growing table often copies no row twice.
+        What was merged once is left alone, so however often this runs, it copies no row twice.
         """
         commit = self.commit()
         unmerged = [[name for name in own if not name.startswith(_MERGED)] for own in commit.partitions.values()]

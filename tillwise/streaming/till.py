@@ -15,7 +15,7 @@ from tillwise.functions.money import amount, cents
 from tillwise.functions.times import clock_time, epoch_second
 from tillwise.operators.costing import DEFAULT_MARGIN, complete_till_sales
 from tillwise.operators.filters import where_present
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.versions import with_ids_of
 from tillwise.schema import TILL_COLUMNS
 from tillwise.sources.stored import StoredTable, by_month
@@ -134,7 +134,8 @@ class ShoppingSessions(_TimedSales):
 
     A batch is first reduced to one piece per customer and span of length ``gap``, which cannot contain a
     break. So even the busiest account has a number of pieces that depends on the calendar only. The pieces
-    are then united with their customers' stored trips, which lets a late sale extend a trip or bridge two.
+    are then united with their customers' stored trips, which lets a late sale extend a trip or bridge two. Only
+    the months that lose a trip in this way are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
@@ -156,12 +157,19 @@ class ShoppingSessions(_TimedSales):
             F.sum("value_cents").alias("value_cents"),
         )
         if not self.sessions.exists():
-            self.sessions.append(self._unite(pieces), batch_id)
+            self.sessions.append(self._united(self._with_trip(pieces)), batch_id)
             return
-        months = self._months_in_reach(sales)
-        trips, shoppers = self.sessions.read(months), sales.select("customer_id").distinct()
-        united = self._unite(pieces.drop("slot").unionByName(trips.join(shoppers, "customer_id", "semi")))
-        self.sessions.revise(months, trips.join(shoppers, "customer_id", "anti"), united, batch_id)
+        touched = materialize(self._with_adjoining_trips(pieces, self._months_in_reach(sales)))
+        superseded = touched.where(F.isnull("slot"))
+        months = self.sessions.partitions_of(superseded)
+        kept = self.sessions.read(months).join(superseded, ["customer_id", "session_start"], "anti")
+        self.sessions.revise(months, kept, self._united(touched), batch_id)
+
+    def _with_adjoining_trips(self, pieces: DataFrame, months: set[str]) -> DataFrame:
+        """The ``pieces``, and the stored trips that they continue, which have no ``slot``, each with its ``trip``."""
+        stored = self.sessions.read(months).join(pieces.select("customer_id").distinct(), "customer_id", "semi")
+        has_new_piece = F.count("slot").over(Window.partitionBy("customer_id", "trip")) > 0
+        return self._with_trip(union_all([pieces, stored])).withColumn("touched", has_new_piece).where("touched")
 
     def _months_in_reach(self, sales: DataFrame) -> set[str]:
         """The stored months in which a trip may end that one of ``sales`` continues or precedes."""
@@ -169,20 +177,21 @@ class ShoppingSessions(_TimedSales):
         first = self.sessions.partitions_of(earliest.dropna())
         return {month for month in self.sessions.commit().partitions if first and month >= min(first)}
 
-    def _unite(self, pieces: DataFrame) -> DataFrame:
+    def _with_trip(self, pieces: DataFrame) -> DataFrame:
+        """Add the number of the ``trip``, among those of its customer, that each piece belongs to."""
         in_order = Window.partitionBy("customer_id").orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("follows_break", F.col("session_start") > reached + F.lit(self.gap))
-            .withColumn("trip", F.count_if("follows_break").over(in_order))
-            .groupBy("customer_id", "trip")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                *(F.sum(name).alias(name) for name in ("transactions", "items", "value_cents")),
-            )
-            .drop("trip")
+        marked = pieces.withColumn("follows_break", F.col("session_start") > reached + F.lit(self.gap))
+        return marked.withColumn("trip", F.count_if("follows_break").over(in_order))
+
+    @staticmethod
+    def _united(pieces: DataFrame) -> DataFrame:
+        trips = pieces.groupBy("customer_id", "trip").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *(F.sum(name).alias(name) for name in ("transactions", "items", "value_cents")),
         )
+        return trips.drop("trip")
 
     def read(self) -> DataFrame:
         return self.sessions.read().withColumn("order_value", amount("value_cents")).drop("value_cents")
