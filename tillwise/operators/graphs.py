@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import Lookup, fits_broadcast
-from tillwise.sources.workspace import cached_by, materialize
+from tillwise.sources.workspace import cached_by, discard, materialize, materialize_outcome
 
 
 @contextmanager
@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     small = fits_broadcast(links)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links, small), small))
+        earlier, links = links, materialize_outcome(_small_star, _large_star(links, small), small)
+        discard(earlier)
     return links.withColumnRenamed("lower", "component")
 
 

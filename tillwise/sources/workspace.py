@@ -1,9 +1,10 @@
 """Working space on storage that every executor sees and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillwise.session import session_options, shuffle_tasks
 from tillwise.sources import files
 
 _made_in_block: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_block")
+_folder_of: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,33 +36,59 @@ def new_output_folder(spark: SparkSession) -> str:
     return files.join(shared_folder(spark), "tillwise", files.unique_name("output"))
 
 
+def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new folder in the shared one, which goes with the surrounding :func:`short_lived_scratch` or the application."""
+    folder = files.TemporaryFolder(spark, files.join(shared_folder(spark), "tillwise"))
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table and read on from there, in no particular order.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives later plans the true
-    size of the data and lets each of them read only the columns it needs.
+    size of the data and lets each of them read only the columns it needs. The shuffle files that led to the
+    table are never read again, so Spark is told to free them at once.
     """
     spark = frame.sparkSession
-    folder = files.TemporaryFolder(spark, files.join(shared_folder(spark), "tillwise"))
-    _made_in_block.get([]).append(folder)
+    folder = scratch_folder(spark)
     path = files.join(folder.path, "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with session_options(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.discard()
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
+def short_lived_scratch() -> Iterator[list[files.TemporaryFolder]]:
     """Discard the scratch tables that are made in the block at its end, and not only when the application ends."""
     made: list[files.TemporaryFolder] = []
     token = _made_in_block.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_block.reset(token)
         for folder in made:
             folder.discard()
 
 
+def materialize_outcome(steps: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``steps(*arguments)``, and discard the scratch tables that were made on the way to it."""
+    with short_lived_scratch() as made:
+        outcome = materialize(steps(*arguments))
+        made.remove(_folder_of[outcome])
+    _made_in_block.get([]).append(_folder_of[outcome])
+    return outcome
+
+
 def materialize_in_order(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which keeps the order of its rows."""
     folder = shared_folder(frame.sparkSession)
