@@ -47,6 +47,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` unless it exists, and return its full URI, which means the same on every machine."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)
