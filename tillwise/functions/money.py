@@ -3,19 +3,26 @@
 Amounts are stored as doubles with two decimals. Adding doubles makes a total depend on how the rows are
 split, so amounts are turned into whole cents, added as 64-bit integers and turned back last. That is
 several times faster than decimals and holds totals up to 9 * 10**16; beyond that Spark's ANSI mode raises.
+
+Amounts with more decimals become decimal numbers of cents, so thresholds and the way back are the same for all.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENT_DECIMALS = 2
+MAX_DECIMALS = 6
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def cents_sql(column: str) -> str:
-    """The SQL text of :func:`cents`."""
-    return f"CAST(rint({column} * 100) AS BIGINT)"
+def cents_sql(column: str, decimals: int = CENT_DECIMALS) -> str:
+    """The SQL text for the amount in ``column`` as cents, exact to ``decimals`` of the amount."""
+    if decimals == CENT_DECIMALS:
+        return f"CAST(rint({column} * 100) AS BIGINT)"
+    return f"CAST(CAST({column} AS DECIMAL(28, {decimals})) * 100 AS DECIMAL(28, {decimals - CENT_DECIMALS}))"
 
 
 def cents(column: str) -> Column:
@@ -23,14 +30,20 @@ def cents(column: str) -> Column:
     return F.expr(cents_sql(column))
 
 
+def is_finer_than(column: str, decimals: int) -> Column:
+    """Whether the amount in the named column has more than ``decimals``."""
+    scaled = F.col(column) * 10**decimals
+    return (F.abs(scaled) < 2**53) & (F.rint(scaled) / 10**decimals != F.col(column))
+
+
 def amount(in_cents: Column | str) -> Column:
     """Cents as an amount of money."""
-    return _column(in_cents) / 100
+    return _column(in_cents) / 100.0
 
 
 def mean_amount(total_cents: Column | str, count: Column | str) -> Column:
     """The mean of ``count`` amounts that add up to ``total_cents``; null if there are none."""
-    return F.try_divide(total_cents, _column(count) * 100)
+    return F.try_divide(total_cents, _column(count) * 100.0)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -45,8 +58,13 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def repeatable_sum(value: Column) -> Column:
-    """Add fractions that are not whole cents, to twelve decimals, with the same result in any order."""
-    return F.sum(value.cast("decimal(38,12)")).cast("double")
+    """Add fractions that are not whole cents, to twelve decimals, with the same result in any order.
+
+    Values that are too large to have any decimals are added as they are, since they could overflow a decimal.
+    """
+    is_huge = F.abs(value) >= 2.0**53
+    usual = F.sum(F.when(is_huge, 0).otherwise(value).cast("decimal(38,12)")).cast("double")
+    return usual + F.sum(F.when(is_huge, value.cast("double")).otherwise(0.0))
 
 
 def repeatable_mean(value: Column) -> Column:

@@ -7,11 +7,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, cents, mean_amount
+from tillwise.functions.money import amount, mean_amount
 from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.totals import (
     category_set,
+    cents_as_in,
     margin_pct,
     mean_sale,
     profit,
@@ -19,6 +20,7 @@ from tillwise.operators.totals import (
     row_count,
     totals_by,
     totals_with_customers,
+    units_sold,
 )
 from tillwise.sources.workspace import cached, materialize
 
@@ -34,7 +36,7 @@ def category_detail(sales: DataFrame) -> DataFrame:
             row_count().alias("transaction_count"),
             revenue().alias("total_revenue"),
             mean_sale().alias("avg_transaction_value"),
-            F.col("units").alias("total_quantity"),
+            units_sold().alias("total_quantity"),
             F.try_divide("units", "unit_rows").alias("avg_quantity_per_transaction"),
             mean_amount("price_cents", "price_rows").alias("avg_price_per_unit"),
             "unique_customers",
@@ -47,7 +49,7 @@ def category_detail(sales: DataFrame) -> DataFrame:
 
 def category_price_distribution(sales: DataFrame) -> DataFrame:
     """The exact range, mean and quartiles of the unit prices in each category, dearest first."""
-    counts = totals_by(sales, "category", cents("price_per_unit").alias("value")).selectExpr(
+    counts = totals_by(sales, "category", cents_as_in(sales, "price_per_unit").alias("value")).selectExpr(
         "category", "value", "price_rows AS weight", "price_rows * value AS price_cents"
     )
     return (

@@ -7,29 +7,33 @@ from tillwise.functions.money import amount, rounded_quotient
 from tillwise.operators.joins import join_matching_nulls
 from tillwise.operators.totals import (
     category_set,
+    has_category_sets,
     mean_sale,
     revenue,
     row_count,
     sales_figures,
     totals_by,
     totals_with_customers,
+    units_sold,
 )
 
 
 def basic_stats(sales: DataFrame) -> DataFrame:
     """One row of headline figures, also for an empty table. The mean sale is rounded to cents."""
-    category = F.explode("categories") if "categories" in sales.columns else F.col("category")
+    category = F.explode("categories") if has_category_sets(sales) else F.col("category")
     categories = sales.select(category.alias("category")).agg(F.countDistinct("category")).scalar()
     date_range = F.concat(F.col("first_date").cast("string"), F.lit(" - "), F.col("last_date").cast("string"))
-    mean_cents = rounded_quotient(F.col("revenue_cents"), F.nullifzero("revenue_rows"))
+    # Doubling both keeps the half of an odd count whole, which matters where the cents have fractions.
+    doubled = (F.col("revenue_cents").try_cast("decimal(30,4)") * 2, F.nullifzero("revenue_rows") * 2)
+    has_cents = F.abs(mean_sale()) < 2**53
     return totals_with_customers(sales).select(
         row_count().alias("total_records"),
         "unique_customers",
         categories.alias("unique_categories"),
         date_range.alias("date_range"),
         revenue().alias("total_revenue"),
-        amount(mean_cents).alias("avg_transaction"),
-        F.col("units").alias("total_items_sold"),
+        F.when(has_cents, amount(rounded_quotient(*doubled))).otherwise(mean_sale()).alias("avg_transaction"),
+        units_sold().alias("total_items_sold"),
     )
 
 
@@ -37,7 +41,7 @@ def category_overview(sales: DataFrame) -> DataFrame:
     """Transactions, revenue and units per category, highest revenue first."""
     return (
         totals_by(sales, "category")
-        .select("category", *sales_figures(), F.col("units").alias("items_sold"))
+        .select("category", *sales_figures(), units_sold().alias("items_sold"))
         .orderBy(F.desc("revenue"), F.asc_nulls_last("category"))
     )
 

@@ -27,7 +27,7 @@ def product_popularity(sales: DataFrame, products: DataFrame, k: int = 20) -> Da
         .limit(k)
     )
     return (
-        winners.join(products, "product_id", "left")
+        winners.join(products.select("product_id", "product_name", "category"), "product_id", "left")
         .select("product_id", "product_name", "category", "units_sold", "revenue", "transactions")
         .orderBy(*best_first)
         .limit(k)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, cents, mean_amount, percent, repeatable_mean, repeatable_sum
+from tillwise.functions.money import amount, mean_amount, percent, repeatable_mean, repeatable_sum
 from tillwise.functions.refunds import is_flagged_refund
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.functions.times import month_label, period_start
@@ -13,6 +13,7 @@ from tillwise.operators.costing import DEFAULT_MARGIN, with_margin
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup
 from tillwise.operators.totals import (
+    cents_as_in,
     margin_pct,
     profit,
     profit_figures,
@@ -20,6 +21,7 @@ from tillwise.operators.totals import (
     row_count,
     totals_by,
     totals_with_customers,
+    units_sold,
 )
 from tillwise.operators.trends import monthly_totals
 
@@ -76,7 +78,8 @@ def top_profitable_products(sales: DataFrame, k: int = 20, min_sales: int = 5) -
     A product is a combination of category, price and cost here, so the sales need no product id.
     """
     product = ("category", "price_per_unit", "cogs")
-    unit_profit = cents("price_per_unit") - cents("cogs")
+    price = cents_as_in(sales, "price_per_unit")
+    unit_profit = price - cents_as_in(sales, "cogs")
     return (
         totals_by(sales, *product)
         .where(F.col("sale_rows") >= min_sales)
@@ -86,8 +89,8 @@ def top_profitable_products(sales: DataFrame, k: int = 20, min_sales: int = 5) -
             "category",
             "price_per_unit",
             amount(unit_profit).alias("unit_profit"),
-            percent(unit_profit, cents("price_per_unit")).alias("unit_margin_pct"),
-            F.col("units").alias("total_quantity_sold"),
+            percent(unit_profit, price).alias("unit_margin_pct"),
+            units_sold().alias("total_quantity_sold"),
             profit().alias("total_profit_contribution"),
             row_count().alias("transaction_count"),
         )
@@ -132,7 +135,7 @@ def margin_against_target(
         revenue().alias("revenue"),
         profit().alias("profit"),
         margin_pct().alias("margin_pct"),
-        amount(F.col("profit_cents") - planned_cents).cast("double").alias("profit_gap"),
+        amount(F.col("profit_cents") - planned_cents).alias("profit_gap"),
         "below_list_rows",
         "below_cost_rows",
     )

@@ -4,47 +4,96 @@ Every figure is kept as a sum, a count, a minimum or a maximum, and means are ta
 therefore roll up to the same numbers as the sales themselves, so an analysis accepts either of the two, as
 long as the keys include the columns it groups by. Jobs use this to serve many analyses from one scan.
 Spark drops the measures that a query does not use, together with the columns behind them.
+
+Totals are told from sales by a mark in their schema, so sales may have extra columns of any name.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.bit_sets import block_of, members_of
-from tillwise.functions.money import amount, cents_sql, mean_amount, percent
-
-
-def _rows_with(value: str) -> str:
-    return f"CAST(({value}) IS NOT NULL AS BIGINT)"
-
-
-_COST = f"{cents_sql('cogs')} * quantity"
-_PROFIT = f"{cents_sql('total_sale')} - {_COST}"
-
-# Each measure with the aggregate that combines it and its value for a single sale. A sale without a cost has
-# no profit but still has revenue, so total profit need not equal total revenue minus total cost.
-_MEASURES = {
-    "sale_rows": ("sum", "1L"),
-    "revenue_cents": ("sum", cents_sql("total_sale")),
-    "revenue_rows": ("sum", _rows_with("total_sale")),
-    "cost_cents": ("sum", _COST),
-    "profit_cents": ("sum", _PROFIT),
-    "profit_rows": ("sum", _rows_with(_PROFIT)),
-    "units": ("sum", "quantity"),
-    "unit_rows": ("sum", _rows_with("quantity")),
-    "price_cents": ("sum", cents_sql("price_per_unit")),
-    "price_rows": ("sum", _rows_with("price_per_unit")),
-    "age_years": ("sum", "CAST(age AS DOUBLE)"),
-    "age_rows": ("sum", _rows_with("age")),
-    "first_date": ("min", "sale_date"),
-    "last_date": ("max", "sale_date"),
-}
-
-
-def with_measures(sales: DataFrame) -> DataFrame:
-    """Add the measures of each single sale. Totals, which have all or some of them already, pass unchanged."""
-    if "sale_rows" in sales.columns:
+from tillwise.functions.money import CENT_DECIMALS, amount, cents_sql, is_finer_than, mean_amount, percent
+from tillwise.schema import MONEY_COLUMNS
+
+# The metadata of ``sale_rows`` that marks totals. Its value is the SQL that turned an amount ``{}`` into cents.
+_MARK = "tillwise.totals"
+_WHOLE_CENTS = cents_sql("{}")
+
+# While all amounts and units together stay below this, no total of cents can overflow.
+_LARGEST_EXACT_TOTAL = 9e16
+
+_log = logging.getLogger(__name__)
+
+
+def _measures(in_cents: str = _WHOLE_CENTS, units: str = "quantity") -> dict[str, tuple[str, str]]:
+    """Each measure with the aggregate that combines it and its value for a single sale.
+
+    A sale without a cost has no profit but still has revenue, so total profit need not equal revenue minus cost.
+    """
+
+    def rows_with(*columns: str) -> str:
+        return f"CAST({' AND '.join(f'{name} IS NOT NULL' for name in columns)} AS BIGINT)"
+
+    paid, cost = in_cents.format("total_sale"), f"{in_cents.format('cogs')} * quantity"
+    return {
+        "sale_rows": ("sum", "1L"),
+        "revenue_cents": ("sum", paid),
+        "revenue_rows": ("sum", rows_with("total_sale")),
+        "cost_cents": ("sum", cost),
+        "profit_cents": ("sum", f"{paid} - {cost}"),
+        "profit_rows": ("sum", rows_with("total_sale", "cogs", "quantity")),
+        "units": ("sum", units),
+        "unit_rows": ("sum", rows_with("quantity")),
+        "price_cents": ("sum", in_cents.format("price_per_unit")),
+        "price_rows": ("sum", rows_with("price_per_unit")),
+        "age_years": ("sum", "CAST(age AS DOUBLE)"),
+        "age_rows": ("sum", rows_with("age")),
+        "first_date": ("min", "sale_date"),
+        "last_date": ("max", "sale_date"),
+    }
+
+
+def _mark_of(rows: DataFrame) -> str | None:
+    return next((field.metadata.get(_MARK) for field in rows.schema if field.name == "sale_rows"), None)
+
+
+def _add_measures(sales: DataFrame, in_cents: str, units: str = "quantity") -> DataFrame:
+    return sales.withColumns({name: F.expr(value) for name, (_, value) in _measures(in_cents, units).items()})
+
+
+def with_measures(sales: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
+    """Add the measures of each single sale, with amounts kept to ``decimals``. Totals pass unchanged."""
+    if _mark_of(sales):
         return sales
-    return sales.withColumns({name: F.expr(value) for name, (_, value) in _MEASURES.items()})
+    in_cents = cents_sql("{}", decimals)
+    return _add_measures(sales, in_cents).withMetadata("sale_rows", {_MARK: in_cents})
+
+
+def with_checked_measures(sales: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
+    """Like :func:`with_measures`, for sales that may hold anything. It scans their amounts and logs what it finds.
+
+    Amounts with more than ``decimals`` are rounded. If some values are so large that a total might overflow, cents
+    are added as doubles: whole cents then stay exact in all totals below 9 * 10**13, and larger ones are rounded.
+    """
+    units = F.greatest(F.abs(F.col("quantity").cast("double")), F.lit(1.0))
+    price, cost, paid = (F.zeroifnull(F.abs(name)) for name in MONEY_COLUMNS)
+    is_finer = F.greatest(*(is_finer_than(name, decimals) for name in MONEY_COLUMNS))
+    finer, reach = sales.agg(F.count_if(is_finer), F.sum(price + paid + (cost + 1) * units)).first()
+    if finer:
+        _log.warning("%d sales have amounts that are rounded to %d decimals; see money_decimals", finer, decimals)
+    if (reach or 0) < _LARGEST_EXACT_TOTAL:
+        return with_measures(sales, decimals)
+    _log.warning("some amounts or quantities are too large for exact totals")
+    in_cents = f"(rint({{}} * {10**decimals}) / {10 ** (decimals - CENT_DECIMALS)})"
+    measured = _add_measures(sales, in_cents, "CAST(quantity AS DECIMAL(38, 0))")
+    return measured.withMetadata("sale_rows", {_MARK: in_cents})
+
+
+def cents_as_in(sales: DataFrame, column: str) -> Column:
+    """The amount in the named column as cents of the same kind as the measures of ``sales``."""
+    return F.expr((_mark_of(sales) or _WHOLE_CENTS).format(column))
 
 
 def totals_by(sales: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
@@ -53,9 +102,16 @@ def totals_by(sales: DataFrame, *keys: Column | str, **further: Column) -> DataF
     Each task adds up its own rows before the shuffle, so a key that holds most of the table costs no more
     than any other.
     """
-    measured = with_measures(sales)
-    measures = [F.expr(f"{_MEASURES[name][0]}({name}) AS {name}") for name in measured.columns if name in _MEASURES]
-    return measured.groupBy(*keys).agg(*measures, *(aggregate.alias(name) for name, aggregate in further.items()))
+    mark = _mark_of(sales)
+    measured = sales if mark else _add_measures(sales, _WHOLE_CENTS)
+    counted = F.sum("sale_rows").alias("sale_rows", metadata={_MARK: mark or _WHOLE_CENTS})
+    measures = [
+        F.expr(f"{combine}({name}) AS {name}")
+        for name, (combine, _) in _measures().items()
+        if name != "sale_rows" and name in measured.columns
+    ]
+    named = (aggregate.alias(name) for name, aggregate in further.items())
+    return measured.groupBy(*keys).agg(counted, *measures, *named)
 
 
 def totals_by_block(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -68,12 +124,17 @@ def totals_with_customers(sales: DataFrame, *keys: str) -> DataFrame:
     return totals_by(totals_by_block(sales, *keys), *keys, unique_customers=F.zeroifnull(F.sum(F.bit_count("members"))))
 
 
+def has_category_sets(rows: DataFrame) -> bool:
+    """Whether ``rows`` are totals that list their ``categories``."""
+    return _mark_of(rows) is not None and "categories" in rows.columns
+
+
 def category_set(sales: DataFrame) -> Column:
     """The aggregate for the sorted set of categories in some sales, or in totals that have it as ``categories``.
 
     However much someone buys, no set exceeds the range on sale.
     """
-    if "categories" in sales.columns:
+    if has_category_sets(sales):
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories"))))
     return F.sort_array(F.collect_set("category"))
 
@@ -83,6 +144,11 @@ def row_count() -> Column:
     return F.coalesce("sale_rows", F.lit(0))
 
 
+def units_sold() -> Column:
+    """The units behind a row of totals; null if they exceed 64 bits."""
+    return F.col("units").try_cast("long")
+
+
 def revenue() -> Column:
     return amount("revenue_cents")
 

@@ -12,7 +12,16 @@ from tillwise.functions.times import PERIODS, each_period, hour_of_day, month_la
 from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.series import fill_gaps
-from tillwise.operators.totals import mean_sale, profit, revenue, row_count, sales_figures, totals_by, totals_by_block
+from tillwise.operators.totals import (
+    mean_sale,
+    profit,
+    revenue,
+    row_count,
+    sales_figures,
+    totals_by,
+    totals_by_block,
+    units_sold,
+)
 from tillwise.sources.workspace import materialize
 
 # The Polish names of the weekdays, from Sunday to Saturday.
@@ -29,7 +38,7 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     """Transactions, revenue and units per calendar month; undated sales come last."""
     return (
         monthly_totals(sales)
-        .select("month", *sales_figures(), F.col("units").alias("items_sold"))
+        .select("month", *sales_figures(), units_sold().alias("items_sold"))
         .orderBy(F.asc_nulls_last("month"))
     )
 
@@ -107,7 +116,7 @@ def sales_by_period(sales: DataFrame, periods: tuple[str, ...] = PERIODS) -> Dat
     """The sales figures per day, week, month, quarter and year, all rolled up from one pass by day."""
     days = totals_by(sales, "sale_date").select("*", each_period("sale_date", periods))
     return totals_by(days, "period", "period_start").select(
-        "period", "period_start", *sales_figures(), F.col("units").alias("items_sold")
+        "period", "period_start", *sales_figures(), units_sold().alias("items_sold")
     )
 
 

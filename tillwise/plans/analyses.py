@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import repeatable_sum
 from tillwise.operators import categories, customers, overview, profitability, trends
 from tillwise.operators.joins import union_all
-from tillwise.operators.totals import category_set, totals_by
+from tillwise.operators.totals import category_set, totals_by, with_checked_measures
 from tillwise.plans.outputs import Outputs
 from tillwise.schema import SALE_COLUMNS, require_columns
 from tillwise.session import side_by_side
@@ -91,17 +91,17 @@ def _chosen(settings: Settings, wanted: Collection[str]) -> list[Analysis]:
     return [analysis for analysis in analyses if analysis.family in wanted or analysis.name in wanted]
 
 
-def _sale_columns(sales: DataFrame) -> DataFrame:
-    """Check the columns, and leave out extra ones, whose names might be taken for those of totals."""
-    return require_columns(sales, SALE_COLUMNS, "the sales table").select(*SALE_COLUMNS)
+def _measured(sales: DataFrame, settings: Settings) -> DataFrame:
+    checked = require_columns(sales, SALE_COLUMNS, "the sales table").select(*SALE_COLUMNS)
+    return with_checked_measures(checked, settings.money_decimals)
 
 
 def analyse(
     sales: DataFrame, wanted: Collection[str] = FAMILIES, settings: Settings = DEFAULT_SETTINGS
 ) -> dict[str, DataFrame]:
     """The results of the ``wanted`` families and analyses by name, without storing them."""
-    sales = _sale_columns(sales)
-    return {analysis.name: analysis.compute(sales) for analysis in _chosen(settings, wanted)}
+    analyses, sales = _chosen(settings, wanted), _measured(sales, settings)
+    return {analysis.name: analysis.compute(sales) for analysis in analyses}
 
 
 def run_all_analyses(
@@ -110,13 +110,12 @@ def run_all_analyses(
     """Store each wanted analysis as its own table, replacing the earlier one, and return the manifest.
 
     The manifest, which is stored too, has each result's ``row_count`` and a ``control_total`` over its double
-    columns. Sixteen analyses are served by two small rollups, by day and by customer. The other four read their
+    columns. Sixteen analyses are served by two rollups, by day and by customer. The other four read their
     few columns from the sales, which costs less than a rollup that is fine enough for them.
 
     A failed analysis is logged and does not stop the others; :class:`AnalysisFailedError` is raised at the end.
     """
-    sales = _sale_columns(sales)
-    analyses = _chosen(settings, wanted)
+    analyses, sales = [_for_storing(analysis) for analysis in _chosen(settings, wanted)], _measured(sales, settings)
     with ExitStack() as caches:
         rollups = {analysis.rollup for analysis in analyses if analysis.rollup}
         shared = {rollup: caches.enter_context(cached(rollup(sales))) for rollup in rollups}
@@ -132,6 +131,13 @@ def run_all_analyses(
     return manifest
 
 
+def _for_storing(analysis: Analysis) -> Analysis:
+    """A stored table has no order, so the one result with a row per customer need not be sorted."""
+    if analysis.name == customers.customer_lifetime_value.__name__:
+        return replace(analysis, compute=partial(analysis.compute, ordered=False))
+    return analysis
+
+
 def _try_to_store(analysis: Analysis, source: DataFrame, outputs: Outputs) -> Exception | None:
     try:
         outputs.result(analysis.name).replace(analysis.compute(source))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import categories, overview, trends
+from tillwise.operators.totals import with_measures
+from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_sales
 
 
@@ -11,9 +13,9 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.category_overview(read_sales(spark, data_dir))
 
 
-def category_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Categories compared by volume, price, reach and profit."""
-    return categories.category_detail(read_sales(spark, data_dir))
+    return categories.category_detail(with_measures(read_sales(spark, data_dir), settings.money_decimals))
 
 
 def category_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

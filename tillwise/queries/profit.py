@@ -3,39 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import profitability
+from tillwise.operators.totals import with_measures
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_sales, read_table
 
 
-def overall_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return with_measures(read_sales(spark, data_dir), settings.money_decimals)
+
+
+def overall_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Total revenue, cost, gross profit and margin."""
-    return profitability.overall_profit(read_sales(spark, data_dir))
+    return profitability.overall_profit(_sales(spark, data_dir, settings))
 
 
-def category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Which categories earn the most."""
-    return profitability.category_profit(read_sales(spark, data_dir))
+    return profitability.category_profit(_sales(spark, data_dir, settings))
 
 
-def monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Revenue, cost, profit and margin per calendar month."""
-    return profitability.monthly_profit(read_sales(spark, data_dir))
+    return profitability.monthly_profit(_sales(spark, data_dir, settings))
 
 
-def top_profitable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_profitable_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The twenty combinations of category, price and cost that earn the most."""
-    return profitability.top_profitable_products(read_sales(spark, data_dir))
+    return profitability.top_profitable_products(_sales(spark, data_dir, settings))
 
 
 def segment_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The profit that each age group and gender brings."""
-    return profitability.segment_profit(read_sales(spark, data_dir), settings.segments)
+    return profitability.segment_profit(_sales(spark, data_dir, settings), settings.segments)
 
 
 def margin_against_target(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each product's profit against the margin planned for its category."""
     return profitability.margin_against_target(
-        read_sales(spark, data_dir),
+        _sales(spark, data_dir, settings),
         read_table(spark, data_dir, "retail_products"),
         read_table(spark, data_dir, "category_margins"),
         settings.default_margin,
@@ -44,4 +49,4 @@ def margin_against_target(spark: SparkSession, data_dir: str, settings: Settings
 
 def profit_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each category's change in profit since the year before, by volume, price, cost and range."""
-    return profitability.profit_bridge(read_sales(spark, data_dir), base_year=settings.as_of.year - 1)
+    return profitability.profit_bridge(_sales(spark, data_dir, settings), base_year=settings.as_of.year - 1)

@@ -19,6 +19,7 @@ SALE_TYPES = {
     "total_sale": "double",
 }
 SALE_COLUMNS = tuple(SALE_TYPES)
+MONEY_COLUMNS = ("price_per_unit", "cogs", "total_sale")
 
 # What a till sends: a sale that has no cost and no total yet.
 TILL_COLUMNS = SALE_COLUMNS[:9]

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
+from tillwise.functions.money import CENT_DECIMALS, MAX_DECIMALS
 from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.operators.costing import DEFAULT_MARGIN
 from tillwise.operators.filters import DEFAULT_FILTER, TransactionFilter
@@ -47,6 +48,8 @@ class Settings:
     # just before it.
     as_of: date = date(2024, 12, 31)
     default_margin: float = DEFAULT_MARGIN
+    # The decimals to which the standard analyses, the reports and the profit queries keep amounts.
+    money_decimals: int = CENT_DECIMALS
     filters: TransactionFilter = DEFAULT_FILTER
     segments: SegmentRules = DEFAULT_RULES
     # The most files that a stream reads in one micro-batch, so that a long backlog is saved step by step.
@@ -62,6 +65,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not 0 <= self.default_margin <= 1:
             raise ValueError("default_margin must be between 0 and 1")
+        if self.money_decimals not in range(CENT_DECIMALS, MAX_DECIMALS + 1):
+            raise ValueError(f"money_decimals must be between {CENT_DECIMALS} and {MAX_DECIMALS}")
         if self.files_per_batch < 1:
             raise ValueError("files_per_batch must be at least 1")
         if not self.sales_table.isidentifier():
