@@ -1,6 +1,5 @@
 """Where jobs put what they produce, and how they tell about it."""
 
-import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,27 +41,41 @@ class Outputs:
         return table.read()
 
     def report(self, name: str, findings: DataFrame) -> None:
-        """Log a few rows of ``findings``, and keep them as JSON in a dated file in ``reports``."""
-        text = json.dumps(log_rows(name, findings), default=str, ensure_ascii=False, indent=1)
-        files.create_text(self.spark, self.folder("reports", f"{files.unique_name(name)}.json"), text)
+        """Keep all ``findings`` as JSON Lines in a dated folder in ``reports``, and log the first of them."""
+        path = self.folder("reports", files.unique_name(name))
+        findings.write.json(path, ignoreNullFields=False)
+        log_rows(name, self.spark.read.schema(findings.schema).json(path))
+
+    def stored(self) -> dict[str, StoredTable]:
+        """Every place for a table, by the name that SQL knows it by. A stream's are called ``STREAM_TABLE``.
+
+        If names are equal, a table hides a result, and that hides a stream's table.
+        """
+        return dict(self._places())
 
     def status(self) -> list[dict[str, object]]:
         """The version of every stored table, and its folders that a retention job may remove."""
-        parents = [self.folder("tables"), self.folder("results")]
-        parents += [self.folder("streams", name) for name in files.list_names(self.spark, self.folder("streams"))]
-        folders = [files.join(parent, name) for parent in parents for name in files.list_names(self.spark, parent)]
         return [
             {"table": table.folder, "version": table.commit().version, "unused_folders": table.unused_folders()}
-            for table in (StoredTable(self.spark, folder) for folder in folders)
+            for _, table in self._places()
             if table.exists()
         ]
 
+    def _places(self) -> list[tuple[str, StoredTable]]:
+        streams = files.list_names(self.spark, self.folder("streams"))
+        parents = [(f"{stream}_", self.folder("streams", stream)) for stream in streams]
+        parents += [("", self.folder("results")), ("", self.folder("tables"))]
+        return [
+            (prefix + name, StoredTable(self.spark, files.join(parent, name)))
+            for prefix, parent in parents
+            for name in files.list_names(self.spark, parent)
+        ]
+
 
-def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> list[dict[str, object]]:
-    """Log and return the first rows of ``rows``, and say so if there are more than a reader would want."""
+def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
+    """Log the first rows of ``rows``, and say so if there are more than a reader would want."""
     first = [row.asDict() for row in rows.take(MAX_LOGGED_ROWS + 1)]
     if len(first) > MAX_LOGGED_ROWS:
-        first[-1] = {"note": f"only the first {MAX_LOGGED_ROWS} rows are shown"}
+        first[-1] = {"note": f"only the first {MAX_LOGGED_ROWS} rows are logged"}
     for row in first:
         _log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.items()))
-    return first

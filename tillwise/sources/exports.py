@@ -2,10 +2,12 @@
 
 An export to ``folder`` is always found in ``folder/current``. It is written beside that and renamed into place
 when complete, so a failed export leaves the earlier one untouched. The earlier one is then kept under
-``folder/_replaced``, which Spark and Hive readers skip.
+``folder/_replaced``, which Spark and Hive readers skip. After a stop between those two renames, the readers
+here take the export that was replaced last.
 """
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +36,19 @@ _CSV_OPTIONS = {
 _log = logging.getLogger(__name__)
 
 
-def current_export(folder: str) -> str:
-    return files.join(folder, "current")
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the files of the latest complete export to ``folder``."""
+    current, replaced = files.join(folder, "current"), files.join(folder, "_replaced")
+    if files.exists(spark, current) or not (names := files.list_names(spark, replaced)):
+        return current
+    return files.join(replaced, names[-1])
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    name = files.unique_name("export")
-    draft, current = files.join(folder, "_drafts", name), current_export(folder)
+    draft, current = files.join(folder, "_drafts", files.unique_name("export")), files.join(folder, "current")
     writer.save(draft)
     if files.exists(spark, current):
-        files.rename(spark, current, files.join(folder, "_replaced", name))
+        files.rename(spark, current, files.join(folder, "_replaced", f"until_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"))
     files.rename(spark, draft, current)
     _log.info("published %s", current)
     return current
@@ -70,7 +75,7 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` exported to ``folder``."""
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(current_export(folder))
+    return reader.csv(current_export(spark, folder))
 
 
 def write_json(rows: DataFrame, folder: str) -> str:
@@ -81,7 +86,7 @@ def write_json(rows: DataFrame, folder: str) -> str:
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_json` exported to ``folder``."""
-    return spark.read.schema(schema).options(mode="FAILFAST").json(current_export(folder))
+    return spark.read.schema(schema).options(mode="FAILFAST").json(current_export(spark, folder))
 
 
 def write_parquet(sales: DataFrame, folder: str, compression: str = "zstd", by_months: bool = True) -> str:
@@ -96,5 +101,5 @@ def write_parquet(sales: DataFrame, folder: str, compression: str = "zstd", by_m
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_parquet` exported by months. A filter on ``month`` skips folders."""
     with_month = StructType(list(schema.fields)).add("month", "string")
-    exported = spark.read.schema(with_month).parquet(current_export(folder))
+    exported = spark.read.schema(with_month).parquet(current_export(spark, folder))
     return exported.withColumn("month", F.nullif("month", F.lit(UNDATED)))

@@ -4,6 +4,8 @@ Elements are parsed as variants, which keep the JSON type of every value. A read
 accept ``12`` as text and lose a whole array over one bad element.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from tillwise.sources.workspace import materialize, spread_if_small
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser gives up on a whole body over one number of a thousand digits. Digits beyond the 400th decide nothing:
+# before the point they make a number too large either way, and after it they are too fine for a double.
+_LONG_DIGITS = "(?<![0-9])([0-9]{400})[0-9]++"
+_STRING = r'("(?:[^"\\]++|\\.)*+")'
+
 
 def read_json_bodies(spark: SparkSession, path: str) -> DataFrame:
     """The JSON files at ``path``, which is a file, a folder or a glob pattern, one row each."""
@@ -29,7 +36,8 @@ def _elements(body: Column) -> Column:
     its own hash, which comes out second only if nothing else followed.
     """
     seal = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    shortened = F.when(body.rlike(_LONG_DIGITS), F.regexp_replace(body, f"{_STRING}|{_LONG_DIGITS}", "$1$2"))
+    wrapped = F.concat(F.lit("["), shortened.otherwise(body), F.lit(",["), seal.cast("string"), F.lit("]]"))
 
     def unwrap(outer: Column) -> Column:
         return F.when(F.get(F.get(outer, 1), 0).try_cast("bigint") == seal, F.get(outer, 0))
@@ -39,12 +47,13 @@ def _elements(body: Column) -> Column:
 
 
 def _typed(column: str) -> Column:
-    """The value for a sale column, or null if it has the wrong JSON type or is no real date or time."""
+    """The value for a sale column, or null if it has the wrong JSON type, is not finite, or is no real date or time."""
     value, kind = F.col(f"{column}_json"), F.col(f"{column}_kind")
     if SALE_TYPES[column] == "bigint":
         return F.when(kind == "BIGINT", value.try_cast("bigint"))
     if SALE_TYPES[column] == "double":
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast("double"))
+        number = F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), value.try_cast("double"))
+        return F.when(F.abs(number) < math.inf, number)
     return F.when(kind == "STRING", parse_value(value.try_cast("string"), column))
 
 
