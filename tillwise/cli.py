@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -37,6 +38,7 @@ class Commands:
         self.spark = spark
         self.settings = settings
         self.outputs = Outputs(spark, settings.output_dir)
+        self.store = loading.SalesStore(self.outputs, settings.sales_table)
 
     def run(self) -> DataFrame:
         """Load the raw CSV files, filter them, and store all analyses and the chart data."""
@@ -44,7 +46,16 @@ class Commands:
 
     def load(self) -> DataFrame:
         """Replace the stored sales table with the flawless raw CSV files."""
-        return loading.load_sales_csv(self._raw_lines(), self.outputs, self.settings.sales_table)
+        table, decimals = self.settings.sales_table, self.settings.money_decimals
+        return loading.load_sales_csv(self._raw_lines(), self.outputs, table, decimals)
+
+    def types(self) -> DataFrame:
+        """Find the type of every column of the raw CSV files."""
+        return loading.infer_csv_types(self._raw_lines(), self.outputs).orderBy("file_name", "column_position")
+
+    def extras(self, names: list[str]) -> DataFrame:
+        """Show the loaded sales with some of their files' further columns, typed."""
+        return csv_files.with_typed_extras(self.store.read(), names).drop("extras")
 
     def salvage(self) -> DataFrame:
         """Store the good records of the raw CSV files, and quarantine the bad lines."""
@@ -60,10 +71,10 @@ class Commands:
         return loading.register_sales_table(rows, self.outputs, name)
 
     def watch(self, every: str | None) -> DataFrame | None:
-        """Append the CSV files that are new in the raw folder to a sales table."""
-        job = CsvFolderWatch(self.spark, self.outputs.folder("streams", "csv_folder"))
-        job.start(job.arrivals(self.settings.raw_dir, self.settings.files_per_batch), every).awaitTermination()
-        return job.read() if job.load_log.exists() else None
+        """Append the CSV files that are new in the raw folder to the stored sales table."""
+        job = CsvFolderWatch(self.outputs, self.settings.sales_table, self.settings.raw_dir)
+        job.start(job.arrivals(self.settings.files_per_batch), every).awaitTermination()
+        return job.read() if job.store.load_log.exists() else None
 
     def analyse(self, family: list[str] | None) -> DataFrame:
         """Store the standard analyses of the sales table."""
@@ -87,16 +98,17 @@ class Commands:
         return reports.store_weekly_report(sales, self.outputs, week or ())
 
     def sql(self, statement: str) -> DataFrame:
-        """Run a Spark SQL statement, or the saved one of that name, on the input and stored tables."""
+        """Run a Spark SQL statement, or the saved one of that name, on the input tables and all that is stored."""
         text = self.settings.saved_queries.get(statement, statement)
-        adhoc_sql.register_tables(self.spark, text, self.settings.data_dir, self.settings.output_dir)
+        adhoc_sql.register_tables(self.spark, text, self.settings.data_dir, self.settings)
         return adhoc_sql.custom_query(self.spark, text)
 
     def query(self, name: str) -> DataFrame:
-        """Run one of the named queries on the input tables."""
+        """Run one of the named queries on the input tables, and on the stored sales table if there is one."""
         function = available_queries()[name]
         options = {"settings": self.settings} if "settings" in inspect.signature(function).parameters else {}
-        return function(self.spark, self.settings.data_dir, **options)
+        with tables.standing_in(self.store.sales, "retail_sales") if self.store.sales.exists() else nullcontext():
+            return function(self.spark, self.settings.data_dir, **options)
 
     def export(self, file_format: str) -> DataFrame:
         """Export the sales table for other tools, in place of the earlier export."""
@@ -117,11 +129,11 @@ class Commands:
 
     def _sales(self) -> tuple[str, DataFrame]:
         """The location and the rows of the loaded sales table or, if none was loaded, of the input table."""
-        loaded = self.outputs.table(self.settings.sales_table)
-        if loaded.exists():
-            return loaded.folder, loaded.read()
-        data_dir = self.settings.data_dir
-        return tables.table_path(data_dir, "retail_sales"), tables.read_sales(self.spark, data_dir)
+        path = tables.table_path(self.settings.data_dir, "retail_sales")
+        if self.store.sales.exists():
+            return self.store.sales.folder, self.store.read()
+        files.require_path(self.spark, path, "no sales have been loaded yet, and the input table was")
+        return path, tables.read_sales(self.spark, self.settings.data_dir)
 
 
 def _table_name(text: str) -> str:
@@ -150,8 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    for method in (Commands.run, Commands.load, Commands.salvage, Commands.load_json):
+    for method in (Commands.run, Commands.load, Commands.salvage, Commands.load_json, Commands.types):
         add(method)
+    add(Commands.extras).add_argument("names", nargs="+", metavar="COLUMN")
     add(Commands.load_table).add_argument("name", type=_table_name)
     add(Commands.watch).add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     add(Commands.analyse).add_argument("--family", action="append", choices=analyses.FAMILIES, help="only this one")

@@ -7,7 +7,7 @@ has to have the exact form of its column first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.times import time_of_day
+from tillwise.functions.times import is_time_of_day, time_of_day
 from tillwise.schema import SALE_TYPES
 
 # Amounts are limited to as many digits as keep a double finite.
@@ -17,6 +17,10 @@ _PATTERNS = {
     "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+# The types that a column of unknown content may have, narrowest first. Text that fits none of them is VARCHAR.
+INFERRED_TYPES = ("BIGINT", "DOUBLE", "DATE", "TIME")
+_ANY_DECIMAL = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)\z"
+
 
 def is_free_text(column: str) -> bool:
     """Whether any text is fit for the sale column."""
@@ -29,10 +33,32 @@ def parse_value(text: Column, column: str) -> Column:
         return text
     if column == "sale_time":
         return time_of_day(text)
-    kind = SALE_TYPES[column]
+    return _parsed(text, SALE_TYPES[column])
+
+
+def _parsed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(_PATTERNS[kind]), text.try_cast(kind))
 
 
 def convert_value(fit_text: Column, column: str) -> Column:
     """Like :func:`parse_value`, but faster, for text that is known to be fit for the column."""
     return F.lpad(fit_text, 8, "0") if column == "sale_time" else fit_text.cast(SALE_TYPES[column])
+
+
+def inferred_type(text: Column) -> Column:
+    """The aggregate for the first of ``INFERRED_TYPES`` that all non-null ``text`` fits; VARCHAR if there is none."""
+    bit = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
+    fitting = (
+        F.when(text.rlike(_ANY_DECIMAL), bit["DOUBLE"] + bit["BIGINT"] * F.isnotnull(_parsed(text, "bigint")).cast("int"))
+        .when(F.isnotnull(_parsed(text, "date")), bit["DATE"])
+        .when(is_time_of_day(text), bit["TIME"])
+        .when(text.isNotNull(), 0)
+    )
+    return F.coalesce(*(F.when(F.bit_and(fitting).bitwiseAND(own) > 0, name) for name, own in bit.items()), F.lit("VARCHAR"))
+
+
+def as_inferred(fit_text: Column, kind: str) -> Column:
+    """Text as a value of the type that was inferred for it. Times stay text, in the form HH:mm:ss."""
+    if kind == "TIME":
+        return F.lpad(fit_text, 8, "0")
+    return fit_text if kind == "VARCHAR" else fit_text.cast(kind)

@@ -71,21 +71,27 @@ def with_measures(sales: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
     return _add_measures(sales, in_cents).withMetadata("sale_rows", {_MARK: in_cents})
 
 
-def with_checked_measures(sales: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
-    """Like :func:`with_measures`, for sales that may hold anything. It scans their amounts and logs what it finds.
-
-    Amounts with more than ``decimals`` are rounded. If some values are so large that a total might overflow, cents
-    are added as doubles: whole cents then stay exact in all totals below 9 * 10**13, and larger ones are rounded.
-    """
+def check_amounts(sales: DataFrame, decimals: int = CENT_DECIMALS) -> bool:
+    """Warn of amounts with more than ``decimals`` and of huge values, and tell whether no total can overflow."""
     units = F.greatest(F.abs(F.col("quantity").cast("double")), F.lit(1.0))
     price, cost, paid = (F.zeroifnull(F.abs(name)) for name in MONEY_COLUMNS)
     is_finer = F.greatest(*(is_finer_than(name, decimals) for name in MONEY_COLUMNS))
     finer, reach = sales.agg(F.count_if(is_finer), F.sum(price + paid + (cost + 1) * units)).first()
     if finer:
-        _log.warning("%d sales have amounts that are rounded to %d decimals; see money_decimals", finer, decimals)
-    if (reach or 0) < _LARGEST_EXACT_TOTAL:
+        _log.warning("%d sales have amounts that analyses round to %d decimals; see money_decimals", finer, decimals)
+    if not (fits := (reach or 0) < _LARGEST_EXACT_TOTAL):
+        _log.warning("some amounts or quantities are too large for exact totals")
+    return fits
+
+
+def with_checked_measures(sales: DataFrame, decimals: int = CENT_DECIMALS) -> DataFrame:
+    """Like :func:`with_measures` after :func:`check_amounts`, for sales that may hold anything.
+
+    If a total might overflow, cents are added as doubles. Whole cents then stay exact in all totals below
+    9 * 10**13, and larger ones are rounded.
+    """
+    if check_amounts(sales, decimals):
         return with_measures(sales, decimals)
-    _log.warning("some amounts or quantities are too large for exact totals")
     in_cents = f"(rint({{}} * {10**decimals}) / {10 ** (decimals - CENT_DECIMALS)})"
     measured = _add_measures(sales, in_cents, "CAST(quantity AS DECIMAL(38, 0))")
     return measured.withMetadata("sale_rows", {_MARK: in_cents})

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans.outputs import Outputs
-from tillwise.settings import Settings
+from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources import files, tables
 from tillwise.sources.workspace import materialize_in_order
 
@@ -18,21 +18,21 @@ _VIEWS = {**{name: name for name in tables.REQUIRED_COLUMNS}, "transactions": "t
 _log = logging.getLogger(__name__)
 
 
-def register_tables(spark: SparkSession, statement: str, data_dir: str, output_dir: str | None = None) -> None:
+def register_tables(spark: SparkSession, statement: str, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Make the tables that ``statement`` mentions available by name.
 
-    These are the input tables in ``data_dir`` and those that jobs stored in ``output_dir``. A stored table
-    hides an input table of the same name.
+    These are the input tables in ``data_dir``, and the tables, results and streams' tables in the output folder,
+    which hide an input table of the same name. Loaded sales are ``retail_sales`` too, whatever their own name.
     """
     text = statement.lower()
-    for view, name in _VIEWS.items():
-        if view in text and files.exists(spark, tables.table_path(data_dir, name)):
-            tables.read_table(spark, data_dir, name).createOrReplaceTempView(view)
-    if output_dir:
-        outputs = Outputs(spark, output_dir)
-        for name in files.list_names(spark, outputs.folder("tables")):
-            if name.lower() in text and outputs.table(name).exists():
-                outputs.table(name).read().createOrReplaceTempView(name)
+    stored = Outputs(spark, settings.output_dir).stored() if settings.output_dir else {}
+    if settings.sales_table in stored:
+        stored["retail_sales"] = stored[settings.sales_table]
+    for view in (name for name in _VIEWS | stored if name.lower() in text):
+        if view in stored and stored[view].exists():
+            stored[view].read().createOrReplaceTempView(view)
+        elif view in _VIEWS and files.exists(spark, tables.table_path(data_dir, _VIEWS[view])):
+            tables.read_table(spark, data_dir, _VIEWS[view]).createOrReplaceTempView(view)
 
 
 def custom_query(spark: SparkSession, statement: str, arguments: Mapping[str, Any] | None = None) -> DataFrame:
@@ -55,5 +55,5 @@ def saved_query(spark: SparkSession, name: str, data_dir: str, settings: Setting
     if name not in settings.saved_queries:
         raise ValueError(f"no query is saved as {name!r}; there are {', '.join(settings.saved_queries)}")
     statement = settings.saved_queries[name]
-    register_tables(spark, statement, data_dir, settings.output_dir)
+    register_tables(spark, statement, data_dir, settings)
     return spark.sql(statement)

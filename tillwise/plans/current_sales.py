@@ -63,7 +63,7 @@ def refresh_monthly_profit(batch: DataFrame, outputs: Outputs) -> DataFrame:
     delivered = CurrentSales(outputs, "delivered_sales")
     delivered.merge(versions.delivery_versions(batch))
     summary = outputs.table("monthly_category_profit", F.coalesce("month", F.lit(UNDATED)))
-    stale = delivered.table.partitions_changed_since(summary.commit().source_version or 0)
+    stale = delivered.table.partitions_changed_since(summary.source_version() or 0)
     summary.replace(monthly_category_profit(delivered.read(stale)), stale, delivered.table.commit().version)
     _log.info("refreshed the months: %s", ", ".join(sorted(stale)) or "none")
     return summary.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.filters import filter_transactions
 from tillwise.operators.joins import union_all
 from tillwise.operators.reporting import CHART_INPUTS
-from tillwise.operators.totals import revenue, row_count, totals_by
+from tillwise.operators.totals import revenue, row_count, totals_by, with_checked_measures
 from tillwise.plans.analyses import run_all_analyses
 from tillwise.plans.loading import load_sales_csv
 from tillwise.plans.outputs import Outputs
@@ -19,22 +19,26 @@ from tillwise.settings import DEFAULT_SETTINGS, Settings
 _log = logging.getLogger(__name__)
 
 
-def full_sales_run(lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def full_sales_run(
+    lines: DataFrame, outputs: Outputs, settings: Settings = DEFAULT_SETTINGS, may_refuse_all: bool = False
+) -> DataFrame:
     """Load CSV lines, filter them into ``processed_sales``, store all analyses and write the chart data.
 
     Returns the manifest of the analyses plus one row each for the loaded and the processed sales. Every stage
-    replaces its output in one step, so after a stop the job is simply run again.
+    replaces its output in one step, so after a stop the job is simply run again. If no file is accepted, the
+    job fails and changes nothing, unless it ``may_refuse_all``.
     """
-    loaded = load_sales_csv(lines, outputs, settings.sales_table).select(*SALE_COLUMNS)
+    decimals = settings.money_decimals
+    loaded = load_sales_csv(lines, outputs, settings.sales_table, decimals, may_refuse_all).select(*SALE_COLUMNS)
     processed = outputs.store("processed_sales", filter_transactions(loaded, settings.filters))
     manifest = run_all_analyses(processed, outputs, settings)
     write_chart_data({name: outputs.result(name).read() for name in CHART_INPUTS}, outputs, settings.as_of)
     _log.info("the run is complete in %s", outputs.root)
-    return union_all([_describe("loaded", loaded), _describe("processed", processed), manifest])
+    return union_all([_describe("loaded", loaded, decimals), _describe("processed", processed, decimals), manifest])
 
 
-def _describe(name: str, sales: DataFrame) -> DataFrame:
-    return totals_by(sales).select(
+def _describe(name: str, sales: DataFrame, decimals: int) -> DataFrame:
+    return totals_by(with_checked_measures(sales, decimals)).select(
         F.lit("data").alias("family"),
         F.lit(name).alias("result"),
         row_count().alias("row_count"),

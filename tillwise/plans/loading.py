@@ -5,17 +5,88 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import CENT_DECIMALS
+from tillwise.operators.joins import lookup
+from tillwise.operators.totals import check_amounts
 from tillwise.plans.outputs import Outputs, log_rows
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources import csv_files, json_files
+from tillwise.sources.stored import StoredTable
 from tillwise.sources.workspace import materialize
 
+_LOAD = "load"
+
 _log = logging.getLogger(__name__)
 
 
-def register_sales_table(sales: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    """Create or replace the stored table ``name``, make it known to SQL, and log its size and columns."""
-    stored = outputs.store(name, sales)
+class NothingToLoadError(ValueError):
+    """No delivered file could be accepted."""
+
+
+class SalesStore:
+    """The one sales table that loading replaces, watching appends to and all commands read, and its load log.
+
+    Besides the sale columns, a row has its ``file_name`` and a map of that file's further columns, ``extras``.
+    The table ``<name>_load_log`` has the verdict on every file. Each stream that appends is a ``source`` of its own.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, source: str = _LOAD):
+        self.name = name
+        self.sales, self.load_log = (
+            StoredTable(outputs.spark, outputs.table(own).folder, source=source) for own in (name, f"{name}_load_log")
+        )
+
+    def read(self) -> DataFrame:
+        if not self.sales.exists():
+            raise FileNotFoundError(f"no sales have been loaded into {self.sales.folder} yet")
+        return self.sales.read()
+
+    def replace(self, lines: DataFrame, may_refuse_all: bool) -> None:
+        """Make the flawless files of ``lines`` the whole table. Unless ``may_refuse_all``, there must be one."""
+        delivered, verdicts = _judged(lines)
+        if not may_refuse_all and verdicts.where("accepted").isEmpty():
+            raise NothingToLoadError(f"no file was accepted, so {self.name} stays as it was")
+        number = self.sales.commit().version
+        self.sales.replace(delivered.accepted_records(verdicts), source_version=number)
+        self.load_log.replace(_log_entries(verdicts), source_version=number)
+
+    def append(self, lines: DataFrame, batch_id: int) -> None:
+        """Add, once for this batch, the flawless files of ``lines`` that the load log does not have yet."""
+        if self.load_log.has_applied(batch_id):
+            return
+        if self.sales.commit().source_versions.get(_LOAD) != self.load_log.commit().source_versions.get(_LOAD):
+            raise RuntimeError(f"the last load of {self.name} was stopped before it wrote its log; run it again")
+        if self.load_log.exists():
+            lines = materialize(lines)
+            known = self.load_log.read().join(lines.select("file_name").distinct(), "file_name", "semi")
+            lines = lookup(lines, materialize(known.select("file_name")), "file_name", how="anti")
+        delivered, verdicts = _judged(lines)
+        if not self.sales.has_applied(batch_id):
+            self.sales.append(delivered.accepted_records(verdicts), batch_id)
+        self.load_log.append(_log_entries(verdicts), batch_id)
+
+
+def _judged(lines: DataFrame) -> tuple[csv_files.DeliveredLines, DataFrame]:
+    delivered = csv_files.DeliveredLines(lines)
+    verdicts = materialize(csv_files.file_verdicts(delivered.checked()))
+    log_rows("refused", verdicts.where(~F.col("accepted")).drop("accepted", "revenue"), logging.WARNING)
+    return delivered, verdicts
+
+
+def _log_entries(verdicts: DataFrame) -> DataFrame:
+    accepted = F.col("accepted")
+    return verdicts.select(
+        "file_name",
+        F.when(accepted, "loaded").otherwise("refused").alias("status"),
+        "record_count",
+        F.when(accepted, F.col("record_count")).otherwise(0).alias("loaded_rows"),
+        F.when(accepted, F.col("revenue")).alias("revenue"),
+        "reason",
+        "first_bad_line",
+    )
+
+
+def _announced(stored: DataFrame, name: str) -> DataFrame:
     stored.createOrReplaceTempView(name)
     _log.info("loaded %s: rows=%d", name, stored.count())
     for column in stored.schema:
@@ -23,20 +94,30 @@ def register_sales_table(sales: DataFrame, outputs: Outputs, name: str) -> DataF
     return stored
 
 
-def load_sales_csv(lines: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    """Replace the sales table ``name`` with the records of all flawless files, extra columns included.
+def register_sales_table(sales: DataFrame, outputs: Outputs, name: str) -> DataFrame:
+    """Create or replace the stored table ``name``, make it known to SQL, and log its size and columns."""
+    return _announced(outputs.store(name, sales), name)
+
 
-    A file with any fault is refused as a whole. The table ``<name>_load_log`` gives the verdict on every
-    file, and refusals are also logged as warnings.
+def load_sales_csv(
+    lines: DataFrame, outputs: Outputs, name: str, decimals: int = CENT_DECIMALS, may_refuse_all: bool = False
+) -> DataFrame:
+    """Replace the :class:`SalesStore` ``name`` with the records of all flawless files, and log its size and columns.
+
+    A file with any fault is refused as a whole, with a warning. So is an empty file. If none is left, the load fails
+    and keeps the earlier table, unless it ``may_refuse_all``. Amounts with more than ``decimals`` get a warning too.
     """
-    delivered = csv_files.DeliveredLines(lines)
-    verdicts = outputs.store(f"{name}_load_log", csv_files.file_verdicts(delivered.checked()))
-    log_refused_files(verdicts)
-    return register_sales_table(delivered.accepted_sales(verdicts), outputs, name)
+    store = SalesStore(outputs, name)
+    store.replace(lines, may_refuse_all)
+    check_amounts(store.read(), decimals)
+    return _announced(store.read(), name)
 
 
-def log_refused_files(verdicts: DataFrame) -> None:
-    log_rows("refused", verdicts.where(~F.col("accepted")).drop("accepted"), logging.WARNING)
+def infer_csv_types(lines: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store and log the type of every column of every delivered file, as the table ``csv_column_types``."""
+    types = outputs.store("csv_column_types", csv_files.infer_column_types(lines))
+    log_rows("column", types.orderBy("file_name", "column_position"))
+    return types
 
 
 def quarantine_csv_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:

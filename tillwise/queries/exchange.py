@@ -12,7 +12,13 @@ from tillwise.sources.tables import read_sales, read_table
 def load_sales_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Replace the stored sales table with the flawless CSV deliveries."""
     lines, outputs = read_table(spark, data_dir, "sales_csv_lines"), Outputs(spark, settings.output_dir)
-    return loading.load_sales_csv(lines, outputs, settings.sales_table).select(*SALE_COLUMNS)
+    loaded = loading.load_sales_csv(lines, outputs, settings.sales_table, settings.money_decimals, may_refuse_all=True)
+    return loaded.select(*SALE_COLUMNS)
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the type of every column of every CSV delivery, as all its values show it."""
+    return loading.infer_csv_types(read_table(spark, data_dir, "sales_csv_lines"), Outputs(spark, settings.output_dir))
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -19,8 +19,8 @@ def _folder(spark: SparkSession, settings: Settings, name: str) -> str:
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Append each arriving CSV delivery to a sales table once, and list the load log."""
-    job = CsvDeliveries(spark, _folder(spark, settings, "csv_deliveries"))
+    """Append each arriving CSV delivery to the sales table once, and list the load log."""
+    job = CsvDeliveries(Outputs(spark, settings.output_dir), settings.sales_table)
     # The lines of one delivery may lie in several files of the table, so all new files make one batch.
     return job.catch_up(stream_table(spark, data_dir, "sales_csv_lines"))
 

@@ -1,12 +1,16 @@
 """Jobs that store many results at once, reports, and SQL."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators.reporting import CHART_INPUTS
-from tillwise.plans import adhoc_sql, analyses, full_run, reports
+from tillwise.plans import adhoc_sql, analyses, full_run, loading, reports
 from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
-from tillwise.sources.tables import read_sales, read_table, table_path
+from tillwise.sources.tables import read_sales, read_table, stream_table, table_location
+from tillwise.streaming.csv_folder import CsvDeliveries
 
 # Per category, the customers who spent more there than its mean customer. Customers with equal spend are
 # counted together, and the comparison is made by multiplying, which is exact.
@@ -40,6 +44,21 @@ FROM compared
 GROUP BY category
 """
 
+# The sales per month and stored value tier. They are added up per customer first, so no account weighs on the join.
+SALES_BY_VALUE_SEGMENT_STATEMENT = """
+WITH customer_months AS (
+    SELECT customer_id, trunc(sale_date, 'month') AS month_start,
+           count(*) AS sales, sum(CAST(rint(total_sale * 100) AS BIGINT)) AS cents
+    FROM retail_sales
+    GROUP BY ALL
+)
+SELECT value_segment, date_format(month_start, 'yyyy-MM') AS month,
+       sum(sales) AS transactions, count(*) AS customers, sum(cents) / 100 AS revenue
+FROM customer_months AS m
+JOIN customer_lifetime_value AS v ON m.customer_id <=> v.customer_id
+GROUP BY value_segment, month_start
+"""
+
 
 def run_all_analyses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Store the twenty standard analyses, and list what was written."""
@@ -49,12 +68,12 @@ def run_all_analyses(spark: SparkSession, data_dir: str, settings: Settings = DE
 def full_sales_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Load and filter the CSV deliveries, then store all analyses and the chart data."""
     lines = read_table(spark, data_dir, "sales_csv_lines")
-    return full_run.full_sales_run(lines, Outputs(spark, settings.output_dir), settings)
+    return full_run.full_sales_run(lines, Outputs(spark, settings.output_dir), settings, may_refuse_all=True)
 
 
 def report_highlights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the sales report, and list its figures."""
-    source, outputs = table_path(data_dir, "retail_sales"), Outputs(spark, settings.output_dir)
+    source, outputs = table_location(spark, data_dir, "retail_sales"), Outputs(spark, settings.output_dir)
     return reports.write_sales_report(read_sales(spark, data_dir), source, outputs, settings)
 
 
@@ -69,12 +88,29 @@ def weekly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return reports.store_weekly_report(read_sales(spark, data_dir), Outputs(spark, settings.output_dir))
 
 
-def custom_query(spark: SparkSession, data_dir: str, statement: str = ABOVE_AVERAGE_CUSTOMERS_STATEMENT) -> DataFrame:
+def custom_query(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = ABOVE_AVERAGE_CUSTOMERS_STATEMENT,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Run any Spark SQL on the tables; by default, count each category's above-average customers."""
-    adhoc_sql.register_tables(spark, statement, data_dir)
+    adhoc_sql.register_tables(spark, statement, data_dir, settings)
     return adhoc_sql.custom_query(spark, statement)
 
 
+def query_sales_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Load some deliveries, watch for the rest, and ask SQL about those sales and their stored value tiers."""
+    outputs, table = Outputs(spark, settings.output_dir), settings.sales_table
+    first = read_table(spark, data_dir, "sales_csv_lines").where(F.xxhash64("file_name") < 0)
+    loading.load_sales_csv(first, outputs, table, settings.money_decimals, may_refuse_all=True)
+    # The load has dropped what earlier runs appended, so this stream must not resume where theirs ended.
+    watch = CsvDeliveries(outputs, table, f"after_load_{outputs.table(table).commit().version}")
+    watch.catch_up(stream_table(spark, data_dir, "sales_csv_lines"))
+    analyses.run_all_analyses(watch.store.read(), outputs, settings, ["customer_lifetime_value"])
+    return custom_query(spark, data_dir, SALES_BY_VALUE_SEGMENT_STATEMENT, replace(settings, output_dir=outputs.root))
+
+
 def saved_top_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The saved query for the ten customers who paid the most according to the ledger."""
     return adhoc_sql.saved_query(spark, "top_customers", data_dir, settings)

@@ -53,14 +53,17 @@ def option_in_bytes(spark: SparkSession, name: str) -> int:
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the block, which other threads of the session see too, and put them back afterwards."""
-    earlier = {name: spark.conf.get(name) for name in options}
+    earlier = {name: spark.conf.get(name, None) for name in options}
     try:
         for name, value in options.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], _Result]]) -> list[_Result]:

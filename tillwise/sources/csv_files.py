@@ -6,20 +6,19 @@ own column order and must be judged strictly, so they are handled as *lines*: a
 Each line is joined to its file's header and checked on its own, so one huge file spreads over many tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from tillwise.functions.parsing import convert_value, is_free_text, parse_value
+from tillwise.functions.parsing import as_inferred, convert_value, inferred_type, is_free_text, parse_value
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources import files
 from tillwise.sources.workspace import materialize, spread_if_small
 
-MAX_EXTRA_COLUMNS = 1000
-
 _REASONS = ("bad_header", "malformed", "bad_value")
 _INFERRED_TYPES = {"int": LongType(), "bigint": LongType(), "double": DoubleType(), "date": DateType()}
 
@@ -39,14 +38,14 @@ TEXT_SOURCE_COLUMNS = (
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at ``path``, which is a file, a folder or a glob pattern."""
     files.require_path(spark, path, "CSV input")
-    return number_lines(spark.read.text(path).selectExpr(*TEXT_SOURCE_COLUMNS))
+    return number_lines(spark.read.text(path).selectExpr(*TEXT_SOURCE_COLUMNS), files.empty_files(spark, path))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, empty_files: Sequence[str] = ()) -> DataFrame:
     """Number the lines of text files that are read in blocks, without sorting or gathering any file.
 
     Within a block, lines are read in order. So a line's number is its place in its block plus the number of
-    lines in the file's earlier blocks.
+    lines in the file's earlier blocks. Each of ``empty_files`` gets an empty header, so that it is judged too.
     """
     lines = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
@@ -55,8 +54,10 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select("file_name", "block", (lines_before + 1 - F.col("first_place")).alias("shift"))
     )
-    numbered = lookup(lines, blocks, "file_name", "block")
-    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text")
+    numbered = lookup(lines, blocks, "file_name", "block").selectExpr("file_name", "place + shift AS line_no", "line_text")
+    if not empty_files:
+        return numbered
+    return numbered.union(text.sparkSession.createDataFrame(pa.table({"name": empty_files})).selectExpr("name", "1L", "''"))
 
 
 class DeliveredLines:
@@ -103,35 +104,18 @@ class DeliveredLines:
 
     def accepted_records(self, verdicts: DataFrame) -> DataFrame:
         """The records of the accepted files as typed sales, with ``file_name`` and a map of the ``extras``."""
-        records = self._by_file.join(self._accepted_headers(verdicts), "inner").where(_is_record())
+        accepted = self._headers.join(verdicts.where("accepted"), "file_name", "semi")
+        records = self._by_file.join(accepted, "inner").where(_is_record())
         extras = F.transform_values("extras_at", lambda _, place: _unescaped(_unless_empty(F.get("fields", place))))
         converted = _with_values(records, lambda field, name: convert_value(_unless_empty(field), name))
         return converted.select(*SALE_COLUMNS, "file_name", extras.alias("extras"))
 
-    def accepted_sales(self, verdicts: DataFrame) -> DataFrame:
-        """The records of the accepted files as typed sales, with a text column for every further header name."""
-        names = self._accepted_headers(verdicts).select(F.explode(F.map_keys("extras_at"))).distinct()
-        found = names.take(MAX_EXTRA_COLUMNS + 1)
-        if len(found) > MAX_EXTRA_COLUMNS:
-            raise ValueError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
-        taken, extras = set(SALE_COLUMNS), []
-        for (name,) in sorted(found):
-            label = name
-            # Header names differ by letter case, but column names do not.
-            while label.lower() in taken:
-                label += "_"
-            taken.add(label.lower())
-            extras.append(F.col("extras")[name].alias(label))
-        return self.accepted_records(verdicts).select(*SALE_COLUMNS, *extras)
-
-    def _accepted_headers(self, verdicts: DataFrame) -> DataFrame:
-        return self._headers.join(verdicts.where("accepted"), "file_name", "semi")
-
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """One row per file of the ``checked`` lines, with its records and bad records, and whether it is ``accepted``.
 
     Any fault refuses the whole file. ``reason`` and ``first_bad_line`` then tell of the first one.
+    ``revenue`` is the sum of the totals that could be read.
     """
     is_bad = F.isnotnull("reason")
     bad_line = F.when(is_bad, F.col("line_no"))
@@ -140,18 +124,67 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
         (~F.bool_or(is_bad)).alias("accepted"),
         F.count_if("is_record").alias("record_count"),
         F.count_if(F.col("is_record") & is_bad).alias("bad_records"),
+        # Doubles hold the cents of any real file exactly, and no amount makes them overflow.
+        (F.sum(F.when(F.col("is_record"), F.rint(F.col("total_sale") * 100))) / 100).alias("revenue"),
         F.coalesce(*first_reason).alias("reason"),
         F.min(bad_line).alias("first_bad_line"),
     )
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files at ``path`` as typed sales, extra columns included. Any faulty file is an error."""
+    """Read the CSV files at ``path`` as typed sales, with a map of their ``extras``. A faulty file is an error."""
     delivered = DeliveredLines(read_csv_lines(spark, path))
     verdicts = materialize(file_verdicts(delivered.checked()))
     if fault := verdicts.where(~F.col("accepted")).first():
         raise ValueError(f"{fault.file_name}, line {fault.first_bad_line}: {fault.reason}")
-    return delivered.accepted_sales(verdicts)
+    return delivered.accepted_records(verdicts).drop("file_name")
+
+
+def with_typed_extras(sales: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add the named ``extras`` of loaded sales as columns, each of the narrowest type that all its values fit.
+
+    Header names differ by letter case, but column names do not, so a name that is taken gets an underscore.
+    """
+    entries = sales.select(F.explode("extras")).where(F.col("key").isin(list(names)))
+    kinds = dict(entries.groupBy("key").agg(inferred_type(F.col("value"))).collect())
+    taken, extras = {name.lower() for name in sales.columns}, []
+    for name in names:
+        label = name
+        while label.lower() in taken:
+            label += "_"
+        taken.add(label.lower())
+        extras.append(as_inferred(F.col("extras")[name], kinds.get(name, "VARCHAR")).alias(label))
+    return sales.select("*", *extras)
+
+
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """For each column of each file with an intact header: its place, name, narrowest type, and nulls and values.
+
+    The header may have any names. Empty fields are null. Records with broken quoting or a wrong number of fields
+    are skipped. Every other record counts, so a type is never guessed from the first few.
+    """
+    headers = materialize(
+        _with_fields(lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")))
+        .where("is_intact")
+        .select("file_name", F.col("fields").alias("names"), F.size("fields").alias("width"))
+    )
+    records = spread_if_small(lines.select("file_name", "line_no", "line_text"), "file_name", "line_no").where(_is_record())
+    value = F.col("value")
+    measured = (
+        _with_fields(lookup(records, headers.drop("names"), "file_name", how="inner"))
+        .select("file_name", F.posexplode(F.when(F.col("is_intact") & (F.size("fields") == F.col("width")), F.col("fields"))))
+        .withColumn("value", _unless_empty(F.col("col")))
+        .groupBy("file_name", "pos")
+        .agg(inferred_type(value).alias("kind"), F.count_if(value.isNull()).alias("nulls"), F.count(value).alias("filled"))
+    )
+    return headers.select("file_name", F.posexplode("names")).join(measured, ["file_name", "pos"], "left").select(
+        "file_name",
+        (F.col("pos").cast("long") + 1).alias("column_position"),
+        _unescaped(_unless_empty(F.col("col"))).alias("column_name"),
+        F.coalesce("kind", F.lit("VARCHAR")).alias("column_type"),
+        F.zeroifnull("nulls").alias("null_count"),
+        F.zeroifnull("filled").alias("value_count"),
+    )
 
 
 def read_any_csv(spark: SparkSession, path: str) -> DataFrame:

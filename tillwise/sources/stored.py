@@ -43,14 +43,14 @@ def by_year(day: str) -> Column:
 class Commit:
     """One state of a table.
 
-    ``partitions`` lists the folders of each partition. ``source_version`` is the writer's note of how far its
-    input has been applied, such as the number of a micro-batch.
+    ``partitions`` lists the folders of each partition. ``source_versions`` has each source's note of how far it
+    has been applied, such as the number of a micro-batch.
     """
 
     version: int = 0
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    source_version: int | None = None
+    source_versions: dict[str, int] = field(default_factory=dict)
 
     def folders(self, partitions: Collection[str] | None = None) -> set[str]:
         """The folders of all ``partitions``, or of the named ones."""
@@ -62,13 +62,14 @@ class StoredTable:
     """A table in ``folder``, for one writer at a time.
 
     ``partition`` gives each row the name of its partition, which must be fit for a folder name. Only
-    writers need it.
+    writers need it. Jobs that take turns in writing a table each name their own ``source``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None, source: str = "input"):
         self.spark = spark
         self.folder = str(folder)
         self._partition = partition
+        self._source = source
         self._seen_version = 0
 
     def commit(self, version: int | None = None) -> Commit:
@@ -79,9 +80,13 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current_version() > 0
 
+    def source_version(self) -> int | None:
+        """How far the source has been applied, if at all."""
+        return self.commit().source_versions.get(self._source)
+
     def has_applied(self, source_version: int) -> bool:
         """Whether the input up to ``source_version`` is in the table already."""
-        applied = self.commit().source_version
+        applied = self.source_version()
         return applied is not None and applied >= source_version
 
     def read(self, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -197,7 +202,7 @@ class StoredTable:
         partitions: dict[str, list[str]] = {}
         for name, folder in [*kept, *self._write_files(labelled, files.unique_name(stem)).items()]:
             partitions.setdefault(name, []).append(folder)
-        applied = base.source_version if source_version is None else source_version
+        applied = base.source_versions | ({} if source_version is None else {self._source: source_version})
         commit = Commit(base.version + 1, schema.jsonValue(), partitions, applied)
         files.create_text(self.spark, self._record(commit.version), json.dumps(asdict(commit)))
 

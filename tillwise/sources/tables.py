@@ -1,10 +1,14 @@
 """The input tables: one Parquet file or folder, ``NAME.parquet``, for each of them in a data folder."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.schema import SALE_COLUMNS, TILL_COLUMNS, require_columns
+from tillwise.session import session_options
 from tillwise.sources import files
+from tillwise.sources.stored import StoredTable
 
 # The columns that each table must have. Further ones are passed through.
 REQUIRED_COLUMNS = {
@@ -19,16 +23,35 @@ REQUIRED_COLUMNS = {
     "category_margins": ("category", "margin"),
 }
 
+# The session option that names the folder of a stored table to read in place of an input table.
+_STAND_IN = "spark.tillwise.standIn.{}"
+
+
+def standing_in(table: StoredTable, name: str) -> AbstractContextManager[None]:
+    """Within the block, batch jobs of the table's session read the stored ``table`` as the input table ``name``."""
+    return session_options(table.spark, {_STAND_IN.format(name): table.folder})
+
 
 def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where :func:`read_table` finds the table."""
+    return spark.conf.get(_STAND_IN.format(name), None) or table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, failing clearly if it or one of its columns is missing.
 
     Spark lists the files now, so everything computed from the result sees the same state of the table.
     """
+    if folder := spark.conf.get(_STAND_IN.format(name), None):
+        return StoredTable(spark, folder).read()
+    return _read_files(spark, data_dir, name)
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     files.require_path(spark, path, f"table {name}")
     return require_columns(spark.read.parquet(path), REQUIRED_COLUMNS.get(name, ()), name)
@@ -48,7 +71,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the Parquet files that it has and that are added to it."""
-    schema = read_table(spark, data_dir, name).schema
+    schema = _read_files(spark, data_dir, name).schema
     # The file source takes a plain path only if it is a folder. A pattern also matches a single file.
     pattern = files.join(data_dir, f"{{{name}.parquet}}")
     return stream_reader(spark, files_per_batch).schema(schema).parquet(pattern)

@@ -1,64 +1,51 @@
 """Loading CSV deliveries as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwise.operators.totals import revenue, row_count, totals_by
-from tillwise.plans.loading import log_refused_files
+from tillwise.plans.loading import SalesStore
+from tillwise.plans.outputs import Outputs
 from tillwise.sources import csv_files, files
 from tillwise.sources.tables import stream_reader
-from tillwise.sources.workspace import materialize
 from tillwise.streaming.job import StreamJob
 
 
 class CsvDeliveries(StreamJob):
-    """Appends each flawless CSV file once to a sales table, and notes every file in a load log.
+    """Appends each flawless CSV file once to the sales table ``table``, and notes every file in its load log.
 
-    The stream is one of numbered lines, as :mod:`tillwise.sources.csv_files` describes them, in which all
-    lines of a file arrive together.
+    A file that a load has put there already is passed over. The stream is one of numbered lines, as
+    :mod:`tillwise.sources.csv_files` describes them, in which all lines of a file arrive together. A job resumes
+    where the last one of its ``name`` ended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.sales = self._table("sales")
-        self.load_log = self._table("load_log")
+    def __init__(self, outputs: Outputs, table: str, name: str = "csv_deliveries"):
+        super().__init__(outputs.spark, outputs.folder("streams", f"{name}_to_{table}"))
+        self.store = SalesStore(outputs, table, name)
+        self._tables += [self.store.sales, self.store.load_log]
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
         return batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.load_log.has_applied(batch_id):
-            return
-        delivered = csv_files.DeliveredLines(self.lines_of(batch))
-        verdicts = materialize(csv_files.file_verdicts(delivered.checked()))
-        log_refused_files(verdicts)
-        if not self.sales.has_applied(batch_id):
-            self.sales.append(delivered.accepted_records(verdicts), batch_id)
-        loaded = totals_by(self.sales.read_last_write(), "file_name")
-        entries = verdicts.join(loaded, "file_name", "left").select(
-            "file_name",
-            F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status"),
-            "record_count",
-            row_count().alias("loaded_rows"),
-            revenue().alias("revenue"),
-            "reason",
-            "first_bad_line",
-        )
-        self.load_log.append(entries, batch_id)
+        self.store.append(self.lines_of(batch), batch_id)
 
     def read(self) -> DataFrame:
         """The load log: every file's status, records, loaded rows and revenue."""
-        return self.load_log.read().drop("reason", "first_bad_line")
+        return self.store.load_log.read().drop("reason", "first_bad_line")
 
 
 class CsvFolderWatch(CsvDeliveries):
-    """:class:`CsvDeliveries` for the files that appear in a folder. Senders must move them in when complete."""
+    """:class:`CsvDeliveries` for the files that appear in ``raw_dir``. Senders must move them in when complete."""
 
-    def arrivals(self, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The job's input: the text of the ``.csv`` files in ``raw_dir``."""
-        files.require_path(self.spark, raw_dir, "CSV input")
-        text = stream_reader(self.spark, files_per_batch).option("pathGlobFilter", "*.csv").text(raw_dir)
+    def __init__(self, outputs: Outputs, table: str, raw_dir: str):
+        super().__init__(outputs, table, "csv_folder")
+        self.raw_dir = raw_dir
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The job's input: the text of the ``.csv`` files in the folder."""
+        files.require_path(self.spark, self.raw_dir, "CSV input")
+        text = stream_reader(self.spark, files_per_batch).option("pathGlobFilter", "*.csv").text(self.raw_dir)
         return text.selectExpr(*csv_files.TEXT_SOURCE_COLUMNS)
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
-        return csv_files.number_lines(batch)
+        empty = [name for name in files.empty_files(self.spark, self.raw_dir) if name.endswith(".csv")]
+        return csv_files.number_lines(batch, empty)
