@@ -14,8 +14,9 @@ from tillwise.operators.lanes import frequent_values
 from tillwise.session import option_in_bytes
 from tillwise.sources.workspace import cached_by
 
-# A key with this share of the rows is hot. The sketch that finds them reports at most two thousand keys.
-HOT_SHARE = 0.001
+# A key with this share of the rows is hot. The sketch that finds them reports at most two hundred keys. Milder skew
+# is left to Spark's adaptive splitting of joins, since the cost of merging sketches grows with their size squared.
+HOT_SHARE = 0.01
 
 # Spark's broadcast threshold is chosen with compressed files in mind, which unpack to about this multiple.
 _USUAL_COMPRESSION = 4

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,8 +70,8 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent ``steps`` at once, so that small ones do not leave the cluster idle, and return their results.
 
-    They keep the caller's job group and tags. If one fails, its error is raised when all have ended.
+    They keep the caller's job group, tags and context. If one fails, its error is raised when all have ended.
     """
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [run.result() for run in runs]
