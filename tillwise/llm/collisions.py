@@ -3,6 +3,8 @@
 Sets that collide are gathered in *homes*, and a home is cut into *blocks* of bounded size. Where two blocks have
 colliding sets, those meet in a *tile*, which one task verifies with a matrix product. Any two sets meet at most
 once, and a tile returns one row per set, however many of its pairs are similar.
+
+Groupings by signature or home add up within each task first. In joins on them, Spark splits a crowded key itself.
 """
 
 from collections.abc import Iterable, Iterator
@@ -86,13 +88,14 @@ def _similar_groups(
 def _homes(collisions: DataFrame) -> DataFrame:
     """Each item's ``home``: the largest bucket that it, or an item that it collides with, is in."""
     own = collisions.groupBy("item").agg(F.max(F.struct("crowd", "signature")).alias("best"))
-    offered = materialize(collisions.join(own, "item").groupBy("signature").agg(F.max("best").alias("best")))
-    return lookup(collisions, offered, "signature").groupBy("item").agg(F.max("best")["signature"].alias("home"))
+    offered = collisions.join(own, "item").groupBy("signature").agg(F.max("best").alias("best"))
+    return collisions.join(offered, "signature").groupBy("item").agg(F.max("best")["signature"].alias("home"))
 
 
 def _in_blocks(homes: DataFrame, block_items: int) -> DataFrame:
-    sizes = materialize(homes.groupBy("home").agg(F.ceil(F.sum("places") / block_items).alias("parts")))
-    members = lookup(homes, sizes, "home").withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")))
+    homes = materialize(homes)
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_items).alias("parts"))
+    members = homes.join(sizes, "home").withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")))
     return materialize(members.withColumn("block", F.xxhash64("home", "part")))
 
 
@@ -101,7 +104,7 @@ def _move_connected(members: DataFrame, links: DataFrame, block_items: int) -> D
     labelled = materialize(members.join(_components(links), "item", "left"))
     filled = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.sum("places").alias("filled"))
     is_large = F.col("filled").isNotNull()
-    return lookup(labelled, materialize(filled.where(F.col("filled") >= block_items)), "component").select(
+    return labelled.join(filled.where(F.col("filled") >= block_items), "component", "left").select(
         "item",
         "places",
         F.when(is_large, F.xxhash64("component")).otherwise(F.col("home")).alias("home"),
@@ -117,15 +120,11 @@ def _meetings_at_home(members: DataFrame, blocks_met: Column) -> DataFrame:
 
 def _meetings_abroad(collisions: DataFrame, members: DataFrame) -> DataFrame:
     """Send each member to those blocks of other homes with which it shares a bucket."""
-    placed = collisions.join(members, "item")
+    placed = materialize(collisions.join(members, "item").select("signature", "item", "home", "block"))
     homes = placed.select("signature", "home").distinct()
     blocks = placed.select("signature", F.col("home").alias("other_home"), F.col("block").alias("other")).distinct()
-    foreign = materialize(
-        homes.join(blocks, "signature")
-        .where(F.col("home") != F.col("other_home"))
-        .select("signature", "home", "other")
-    )
-    return lookup(placed, foreign, "signature", "home", how="inner").select("item", "block", "other").distinct()
+    foreign = homes.join(blocks, "signature").where(F.col("home") != F.col("other_home"))
+    return placed.join(foreign, ["signature", "home"]).select("item", "block", "other").distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:

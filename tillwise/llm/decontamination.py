@@ -33,7 +33,9 @@ _FEATURE_WORDS = 2
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _SLAB = 16_384
 
-_NOT_ALPHANUMERIC = re.compile(r"[^\w\n]+|_+")
+_LOWER_CASE = bytes(range(256)).lower()
+_ASCII_SIGNS = bytes(code for code in range(128) if not (bytes([code]).isalnum() or bytes([code]).isspace()))
+_WIDE_SIGN = re.compile(r"[^\x00-\x7f\w]")
 _MATCH = "item_id long, similarity double, first_word long, n_words long"
 
 
@@ -86,11 +88,14 @@ def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> D
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    def fold(vocabulary: pa.Array) -> pa.Array:
-        joined = "\n".join(vocabulary.to_numpy(zero_copy_only=False)).casefold()
-        return pa.array(_NOT_ALPHANUMERIC.sub("", joined).split("\n"), pa.string())
+    """The words of ``texts`` in one case and without punctuation."""
 
-    return split_words(texts, fold)
+    def plain(text: bytes) -> bytes:
+        if not text.isascii():
+            text = _WIDE_SIGN.sub("", text.decode().casefold()).encode()
+        return text.translate(_LOWER_CASE, _ASCII_SIGNS)
+
+    return split_words(pa.array(map(plain, texts.cast(pa.large_binary()).to_pylist()), pa.large_binary()))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -108,7 +113,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     held = items.select("item", F.explode(F.array_distinct("shingles")).alias("shingle"))
     # Whole numbers add up exactly, so an item that is right on the threshold does not fall below it.
     weight = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
-    weighted = lookup(held, held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
+    weighted = held.join(held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
     per_item = weighted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
     return materialize(items.drop("shingles").join(per_item, "item"))
 

@@ -101,8 +101,8 @@ def _grouped_rows(docs: DataFrame, rules: JoinRules, count_links: bool) -> DataF
     labelled = texts.drop("tokens", "size").join(groups, "item", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "item"))
     rank = F.struct(F.col("first_id").isNull().alias("is_nameless"), "first_id", "digest")
-    leaders = materialize(texts.join(groups, "item").groupBy("component").agg(F.min(rank).alias("leader")))
-    labelled = materialize(lookup(labelled, leaders, "component").withColumn("leader", F.coalesce("leader", rank)))
+    leaders = texts.join(groups, "item").groupBy("component").agg(F.min(rank).alias("leader"))
+    labelled = materialize(labelled.join(leaders, "component", "left").withColumn("leader", F.coalesce("leader", rank)))
     links = (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")
     return lookup(rows.drop("tokens"), labelled, "digest").select(
         "doc_id",
@@ -138,7 +138,7 @@ def _rows_with_sets(docs: DataFrame, rules: JoinRules, threshold: Fraction) -> D
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return split_words(texts, pc.ascii_lower).shingle_sets(width)
+    return split_words(pc.ascii_lower(texts)).shingle_sets(width)
 
 
 def _pack_shingles(batches: Iterable[pa.RecordBatch], width: int, range_count: int) -> Iterator[pa.RecordBatch]:

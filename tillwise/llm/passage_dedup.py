@@ -26,6 +26,7 @@ from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collision
 from tillwise.llm.minhash import Banding, sliding_minimum_places, tune_bands
 from tillwise.llm.words import Words, chunks, list_array, list_bounds, ranges, run_bounds, split_words
 from tillwise.operators.joins import lookup, union_all
+from tillwise.session import side_by_side
 from tillwise.sources.workspace import discard, materialize, materialize_outcome
 
 # Rows without an id take this one, and so come last.
@@ -100,34 +101,45 @@ def _find_cuts(rows: DataFrame, rules: PassageRules) -> DataFrame:
     texts = rows.select("doc", "variant", "text")
     units = materialize(texts.mapInArrow(partial(_cut_units, rules=rules, banding=banding), _UNITS))
     paragraphs = units.where(F.col("anchor").isNull())
-    distinct_paragraphs = materialize(
-        paragraphs.groupBy("fingerprint").agg(
-            F.min(_place()).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-        )
-    )
-    collisions = find_collisions(
-        distinct_paragraphs.select(F.col("fingerprint").alias("item"), F.explode("bands").alias("signature"))
+    (distinct_paragraphs, collisions), (stretches, distinct_stretches) = side_by_side(
+        rows.sparkSession,
+        [
+            partial(_colliding_paragraphs, paragraphs),
+            partial(_colliding_stretches, units.where(F.col("anchor").isNotNull()).drop("bands")),
+        ],
     )
-    stretches = _colliding_stretches(units.where(F.col("anchor").isNotNull()).drop("bands"))
-    distinct_stretches = materialize(stretches.groupBy("fingerprint", "has_rivals").agg(F.min(_place()).alias("first")))
-
     colliding = distinct_paragraphs.join(collisions.select(F.col("item").alias("fingerprint")), "fingerprint", "semi")
     hashed = _with_hashes(texts, colliding, distinct_stretches.where("has_rivals"), rules)
-    paragraph_firsts = _first_of_components(distinct_paragraphs, collisions, hashed.where("is_paragraph"), rules)
     windows = _windows(hashed.where(~F.col("is_paragraph")), rules.min_words)
-    window_firsts = windows.groupBy("fingerprint").agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
-
+    counted = windows.groupBy("fingerprint").agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
+    paragraph_firsts, window_firsts = side_by_side(
+        rows.sparkSession,
+        [
+            partial(_first_of_components, distinct_paragraphs, collisions, hashed.where("is_paragraph"), rules),
+            partial(materialize, counted.where("copies > 1")),
+        ],
+    )
     repeats = [
         _later_ones(paragraphs, paragraph_firsts),
         _later_ones(stretches, distinct_stretches),
-        _later_ones(windows, materialize(window_firsts.where("copies > 1"))),
+        _later_ones(windows, window_firsts),
     ]
     cut = F.struct("start", "end", "first_seen_in")
     return union_all(repeats).groupBy("doc", "variant").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
 
 
-def _colliding_stretches(stretches: DataFrame) -> DataFrame:
-    """The stretches whose anchor occurs again. One ``has_rivals`` if not all with its anchor are equal."""
+def _colliding_paragraphs(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct paragraphs with their ``first`` place and their ``copies``, and the collisions of their bands."""
+    distinct = materialize(
+        paragraphs.groupBy("fingerprint").agg(
+            F.min(_place()).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+        )
+    )
+    return distinct, find_collisions(distinct.selectExpr("fingerprint AS item", "explode(bands) AS signature"))
+
+
+def _colliding_stretches(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches whose anchor occurs again, and the distinct ones. One ``has_rivals`` if another has its anchor."""
     anchors = materialize(
         stretches.groupBy("anchor")
         .agg(F.count("*").alias("crowd"), (F.min("fingerprint") != F.max("fingerprint")).alias("has_rivals"))
@@ -136,7 +148,7 @@ def _colliding_stretches(stretches: DataFrame) -> DataFrame:
     )
     colliding = materialize(lookup(stretches, anchors, "anchor", how="inner").drop("anchor"))
     discard(anchors)
-    return colliding
+    return colliding, materialize(colliding.groupBy("fingerprint", "has_rivals").agg(F.min(_place()).alias("first")))
 
 
 def _with_hashes(texts: DataFrame, paragraphs: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -169,7 +181,7 @@ def _first_of_components(
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return materialize(lookup(labelled.drop("first"), firsts, "component"))
+    return materialize(labelled.drop("first").join(firsts, "component"))
 
 
 def _windows(stretches: DataFrame, width: int) -> DataFrame:
@@ -179,9 +191,9 @@ def _windows(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _later_ones(units: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``units`` that are not at the ``first`` place of their ``fingerprint``."""
+    """The ``units`` that are not at the ``first`` place of their ``fingerprint``. Spark splits a crowded one."""
     return (
-        lookup(units, firsts.select("fingerprint", "first"), "fingerprint", how="inner")
+        units.join(firsts.select("fingerprint", "first"), "fingerprint")
         .where(_place() != F.col("first"))
         .select("doc", "variant", "start", "end", F.col("first.doc").alias("first_seen_in"))
     )
@@ -190,8 +202,8 @@ def _later_ones(units: DataFrame, firsts: DataFrame) -> DataFrame:
 def _cut_units(batches: Iterable[pa.RecordBatch], rules: PassageRules, banding: Banding) -> Iterator[pa.RecordBatch]:
     """The paragraphs of each text with their ``bands``, and its stretches with their ``anchor``."""
     for chunk in chunks(batches):
-        lines = pc.split_pattern(chunk["text"], "\n")
-        words = split_words(lines.flatten(), pc.utf8_lower)
+        lines = pc.split_pattern(pc.utf8_lower(chunk["text"]), "\n")
+        words = split_words(lines.flatten())
         text_bounds = words.bounds[list_bounds(lines)]
 
         is_long = np.diff(words.bounds) >= rules.min_words
@@ -234,7 +246,7 @@ def _unit_rows(
 
 def _hash_units(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words = split_words(chunk["text"], pc.utf8_lower)
+        words = split_words(pc.utf8_lower(chunk["text"]))
         units = chunk["units"].flatten()
         owners = np.repeat(np.arange(len(chunk)), np.diff(list_bounds(chunk["units"])))
         starts, ends = (words.bounds[owners] + units.field(name).to_numpy() for name in ("start", "end"))

@@ -126,12 +126,13 @@ def bootstrap(docs: DataFrame, rules: BootstrapRules = BootstrapRules()) -> Boot
             .where(F.col("confidence") >= rules.min_confidence)
         )
         instances = materialize(
-            lookup(edges.where(~F.col("is_seed")), patterns, "pattern", how="inner")
+            edges.where(~F.col("is_seed"))
+            .join(patterns, "pattern")
             .groupBy("instance")
             .agg((F.max("confidence") * rules.decay).alias("score"))
         )
         discard(*earlier)
-        scored, earlier = lookup(edges, instances, "instance"), (patterns, instances)
+        scored, earlier = edges.join(instances, "instance", "left"), (patterns, instances)
     discard(edges)
     return Bootstrapped(patterns, instances, mentions)
 
@@ -149,7 +150,7 @@ def find_personal_data(docs: DataFrame, rules: BootstrapRules = BootstrapRules()
     """
     learned = bootstrap(docs, rules)
     found = materialize(
-        lookup(learned.mentions, learned.instances, "instance", how="semi")
+        learned.mentions.join(learned.instances, "instance", "semi")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(_span(LEARNED_KIND, F.col("start"), F.col("end")))).alias("learned"))
     )

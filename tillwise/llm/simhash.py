@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillwise.llm.words import bounds_of, ranges
+from tillwise.llm.words import bounds_of
 
 # A window's votes for a bit are counted in one byte.
 MAX_FEATURES = 255
@@ -37,26 +37,34 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+        keys = (_keys(fingerprints)[:, None] ^ flips).ravel()
+        counts = np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)
+        self._is_filled, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
+        entries = np.argsort(keys, kind="stable") // (_BLOCKS * len(flips))
+        self._entries = entries.astype(np.min_scalar_type(len(fingerprints)))
 
     def search(self, queries: np.ndarray) -> np.ndarray:
         """Rows of the place of a query and that of a stored fingerprint near it. A pair may be listed repeatedly."""
-        pairs = []
-        for block, (is_filled, bounds, entries) in zip(_blocks(queries), self._tables):
-            asking = np.flatnonzero(is_filled.take(block))
-            keys = block.take(asking).astype(np.intp)
-            starts = bounds.take(keys)
-            counts = bounds.take(keys + 1) - starts
-            asking, stored = np.repeat(asking, counts), entries.take(ranges(starts, counts))
-            is_near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(stored)) <= self._radius
-            pairs.append(np.column_stack([asking[is_near], stored[is_near]]))
+        keys = _keys(queries)
+        asking = np.flatnonzero(self._is_filled[keys])
+        keys = keys[asking]
+        asking, places, ends = asking // _BLOCKS, self._bounds[keys].astype(np.intp), self._bounds[1:][keys]
+        pairs = [np.empty((0, 2), np.intp)]
+        # All lists are walked in step. Most are short, so few queries are left after the first step.
+        while len(asking):
+            stored = self._entries[places].astype(np.intp)
+            near = np.flatnonzero(np.bitwise_count(queries[asking] ^ self._fingerprints[stored]) <= self._radius)
+            if len(near):
+                pairs.append(np.column_stack([asking[near], stored[near]]))
+            places += 1
+            unfinished = np.flatnonzero(places < ends)
+            asking, places, ends = asking[unfinished], places[unfinished], ends[unfinished]
         return np.concatenate(pairs)
 
 
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+def _keys(fingerprints: np.ndarray) -> np.ndarray:
+    """The blocks of each fingerprint in turn, as places in one table that has a section for each block."""
+    keys = fingerprints.view(np.uint16).astype(np.intp)
+    for block in range(1, _BLOCKS):
+        keys[block::_BLOCKS] += block * _BLOCK_VALUES
+    return keys

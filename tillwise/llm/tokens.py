@@ -5,10 +5,11 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillwise.llm.words import bounds_of, ranges, split_words
+from tillwise.llm.words import Words, bounds_of, ranges, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -38,9 +39,8 @@ class TextEncoder:
         if not self.works_by_word:
             return self._encode_each(texts.to_pylist())
         words = split_words(texts)
-        starts, counts = self._remember(words.vocabulary, words.vocabulary_hashes)
-        counts = counts[words.codes]
-        return self._ids[ranges(starts[words.codes], counts)], bounds_of(counts)[words.bounds]
+        starts, counts = self._remember(words)
+        return self._ids[ranges(starts, counts)], bounds_of(counts)[words.bounds]
 
     @cached_property
     def works_by_word(self) -> bool:
@@ -59,21 +59,22 @@ class TextEncoder:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, ID_TYPE)
         self._starts, self._counts = np.empty(0, np.int32), np.empty(0, np.int32)
 
-    def _remember(self, vocabulary: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _remember(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words that are new, and tell for all where their ids start and how many they are."""
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        order = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[order])
-        is_new = places == np.searchsorted(self._hashes, hashes[order], side="right")
-        ids, bounds = self._encode_words(vocabulary.take(order[is_new]).to_numpy(zero_copy_only=False).tolist())
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[order[is_new]])
+        codes, distinct = pd.factorize(words.hashes, sort=True)
+        examples = np.empty(len(distinct), np.intp)
+        examples[codes] = np.arange(len(codes))
+        places = np.searchsorted(self._hashes, distinct)
+        is_new = self._hashes.take(places, mode="clip") != distinct if len(self._hashes) else places == 0
+        ids, bounds = self._encode_words(words.spellings(examples[is_new]))
+        self._hashes = np.insert(self._hashes, places[is_new], distinct[is_new])
         self._starts = np.insert(self._starts, places[is_new], len(self._ids) + bounds[:-1])
         self._counts = np.insert(self._counts, places[is_new], np.diff(bounds))
         self._ids = np.concatenate([self._ids, ids])
-        entries = np.empty_like(places)
-        entries[order] = places + bounds_of(is_new)[:-1]
-        return self._starts[entries], self._counts[entries]
+        entries = places + bounds_of(is_new)[:-1]
+        return self._starts[entries][codes], self._counts[entries][codes]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         runs = [

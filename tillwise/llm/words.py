@@ -1,6 +1,6 @@
 """Cutting the texts of an Arrow batch into words and hashed runs of words, inside a task."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -13,6 +13,10 @@ import xxhash
 # A task works on this much text at a time, plus one text. That bounds its memory whatever the size of a batch.
 CHUNK_BYTES = 2 << 20
 
+# Words up to this length are hashed all at once, eight bytes at a time. The few longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 64
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -67,23 +71,27 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of several texts, end to end. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """The words of several texts, end to end. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
+
+    A word is its 64-bit hash, and lies between its start and its end in the UTF-8 ``content``.
+    """
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    hashes: np.ndarray
     bounds: np.ndarray
+    content: bytes
+    starts: np.ndarray
+    ends: np.ndarray
 
-    @cached_property
-    def vocabulary_hashes(self) -> np.ndarray:
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    def spellings(self, places: np.ndarray) -> list[str]:
+        spans = zip(self.starts[places].tolist(), self.ends[places].tolist())
+        return [self.content[start:end].decode() for start, end in spans]
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of the word hashes times rising powers, and the factors that undo each position's power."""
-        count = len(self.codes)
+        count = len(self.hashes)
         sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(self.vocabulary_hashes[self.codes] * np.full(count, _BASE, np.uint64).cumprod(), out=sums[1:])
+        np.cumsum(self.hashes * np.full(count, _BASE, np.uint64).cumprod(), out=sums[1:])
         return sums, np.full(count, _INVERSE_BASE, np.uint64).cumprod()
 
     def span_hashes(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
@@ -93,7 +101,7 @@ class Words:
 
     def window_hashes(self, width: int) -> np.ndarray:
         """The hash of the ``width`` words from every position on, also where they run on into the next text."""
-        count = max(len(self.codes) - width + 1, 0)
+        count = max(len(self.hashes) - width + 1, 0)
         return self.span_hashes(slice(0, count), slice(width, width + count))
 
     def shingles(self, starts: np.ndarray, ends: np.ndarray, width: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +125,26 @@ class Words:
         return hashes[is_new[:-1]], bounds_of(is_new[:-1])[bounds]
 
 
-def split_words(texts: pa.Array, normalise: Callable[[pa.Array], pa.Array] | None = None) -> Words:
-    """Split ``texts`` at ASCII white space; null has no words.
-
-    ``normalise`` rewrites each distinct word once. Words that it leaves empty do not count.
-    """
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pieces.flatten().dictionary_encode()
-    vocabulary = normalise(encoded.dictionary) if normalise else encoded.dictionary
-    codes = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
-    return Words(vocabulary, codes[is_word], bounds_of(is_word)[list_bounds(pieces)])
+def split_words(texts: pa.Array) -> Words:
+    """Split ``texts`` at ASCII white space; null has no words."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"")
+    # Blanks keep the texts apart, and those at the end let eight bytes be read from within any word.
+    content = b" ".join([b"", *encoded.to_numpy(zero_copy_only=False), b" " * 8])
+    data = np.frombuffer(content, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()
+    bounds = np.searchsorted(starts, bounds_of(pc.binary_length(encoded).to_numpy() + 1))
+    return Words(_hash_words(content, starts, ends - starts), bounds, content, starts, ends)
+
+
+def _hash_words(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    hashes = scramble(lengths.view(np.uint64) * np.uint64(_BASE) ^ eight_from[starts] & _FIRST_BYTES[lengths.clip(max=8)])
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = scramble(hashes[longer] ^ eight_from[starts[longer] + done] & _FIRST_BYTES[left.clip(max=8)])
+        longer = longer[left > 8]
+    for word in longer.tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+    return hashes
