@@ -54,7 +54,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of all ``docs``, and as the target those of the documents whose ``doc_id`` is ``trusted``.
 
-    The target is smoothed towards the corpus. A fifth of the trusted texts is left out of it and scored instead.
+    A fifth of the trusted texts is left out of the target and scored instead, each once however often it is copied.
     The threshold lies ``spreads`` times the distance between their median and their lowest decile below that
     median. Without such texts there is no threshold. Null and repeated trusted ids are harmless.
     """
@@ -64,12 +64,13 @@ def fit_quality_model(
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     raw, target = _bucket_counts(rows, buckets), _bucket_counts(trusted_rows.where(~is_held_out), buckets)
 
-    raw_total, target_total = sum(raw) + buckets, sum(target) + buckets
-    raw_shares = [(count + 1) / raw_total for count in raw]
-    ratios = [(count + buckets * share) / target_total / share for count, share in zip(target, raw_shares)]
+    # The corpus is scaled down to the size of the target, so that adding one smooths both alike.
+    scale = sum(target) / max(sum(raw), 1)
+    ratios = [(in_target + 1) / (scale * in_corpus + 1) for in_target, in_corpus in zip(target, raw)]
     model = QualityModel(tuple(round(_UNIT * math.log(ratio)) for ratio in ratios), -math.inf)
 
-    held_out = assess_quality(trusted_rows.where(is_held_out), model).where(~F.col("base_failed"))
+    assessed = assess_quality(trusted_rows.where(is_held_out).withColumn("doc_id", F.xxhash64("text")), model)
+    held_out = assessed.where(~F.col("base_failed")).select("doc_id", "score").distinct()
     # Rounded scores have few distinct values, so their exact percentiles take little memory at any size.
     low, median = held_out.agg(F.percentile(F.round("score", 4), [0.1, 0.5])).first()[0] or (None, None)
     return model if median is None else replace(model, threshold=median - spreads * (median - low))
