@@ -6,13 +6,13 @@ document frequency. Each language's texts are clustered, so that its scripts and
 
 import unicodedata
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import unpacked, whole_text
@@ -33,6 +33,10 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BLANK = ord(" ")
 _CLUSTERING_ROUNDS = 25
 
+# A cluster is suspect below this share of its language, and lies beside another one from this cosine on.
+_SUSPECT_SHARE = 0.15
+_NEIGHBOURING_COSINE = 0.5
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -80,7 +84,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 1000, cluster
 
     Document frequencies are counted over all of them. Up to ``clusters`` centroids per language are fitted on its
     ``sample_per_language`` distinct texts with the lowest hashes, so copies have no extra weight and the fit is
-    repeatable. A centroid that mostly attracts another language's texts comes from wrong labels and is dropped.
+    repeatable. A small cluster that lies right beside another language's comes from wrong labels and is dropped.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -90,13 +94,14 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 1000, cluster
         fitted = (
             sample.mapInArrow(partial(_vectors, idf=idf), "lang string, buckets array<int>, weights array<float>")
             .groupBy("lang")
-            .applyInArrow(lambda vectors: _cluster(vectors, clusters), "lang string, rank long, centroid binary")
+            .applyInArrow(lambda vectors: _cluster(vectors, clusters), "lang string, share double, centroid binary")
             .collect()
         )
-        fitted.sort(key=lambda row: (row.lang, row.rank))
-        centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, _BUCKETS).T.copy()
-        draft = LanguageModel(idf, centroids, tuple(row.lang for row in fitted), np.zeros(len(fitted)))
-        return _calibrated(draft, sample)
+        fitted.sort(key=lambda row: (row.lang, -row.share))
+        centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, _BUCKETS)
+        kept = _credible(fitted, centroids)
+        languages = tuple(fitted[place].lang for place in kept)
+        return _calibrated(LanguageModel(idf, centroids[kept].T.copy(), languages, np.zeros(len(kept))), sample)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
@@ -193,7 +198,7 @@ def _vectors(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.
 
 
 def _cluster(vectors: pa.Table, clusters: int) -> pa.Table:
-    """Spherical k-means on the sample of one language. The centroids are ranked from the largest cluster down."""
+    """Spherical k-means on the sample of one language. Each centroid comes with its ``share`` of the sample."""
     buckets, weights = vectors["buckets"].combine_chunks(), vectors["weights"].combine_chunks()
     used, columns = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
     points = np.zeros((len(vectors), len(used)), np.float32)
@@ -209,7 +214,7 @@ def _cluster(vectors: pa.Table, clusters: int) -> pa.Table:
     for _ in range(_CLUSTERING_ROUNDS):
         nearest = (points @ centres.T).argmax(axis=1)
         filled, sizes = np.unique(nearest, return_counts=True)
-        sums = (nearest == filled[np.argsort(-sizes, kind="stable"), None]).astype(np.float32) @ points
+        sums = (nearest == filled[:, None]).astype(np.float32) @ points
         earlier, centres = centres, sums / np.linalg.norm(sums, axis=1, keepdims=True)
         if np.array_equal(earlier, centres):
             break
@@ -219,29 +224,33 @@ def _cluster(vectors: pa.Table, clusters: int) -> pa.Table:
     return pa.table(
         {
             "lang": pa.repeat(vectors["lang"][0], len(centroids)),
-            "rank": np.arange(len(centroids)),
+            "share": sizes / len(points),
             "centroid": [centroid.tobytes() for centroid in centroids],
         }
     )
 
 
+def _credible(clusters: list[Row], centroids: np.ndarray) -> list[int]:
+    """The places of the clusters that stay. From the smallest up, a suspect one goes if its neighbour is foreign."""
+    cosines, kept = centroids @ centroids.T, list(range(len(clusters)))
+    for place in sorted(kept, key=lambda place: clusters[place].share):
+        own, others = clusters[place], [other for other in kept if other != place]
+        if own.share < _SUSPECT_SHARE and any(clusters[other].lang == own.lang for other in others):
+            nearest = others[cosines[place, others].argmax()]
+            if clusters[nearest].lang != own.lang and cosines[place, nearest] >= _NEIGHBOURING_COSINE:
+                kept = others
+    return kept
+
+
 def _calibrated(draft: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Try the centroids on the sample, drop those that mislead, and measure each language's ``noise``."""
+    """Try the centroids on the sample, to measure each language's ``noise``."""
     shared = broadcast_model(sample.sparkSession, draft)
 
-    def attract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest, cosines, lengths = shared.value.nearest(batch["text"])
-            noise = lengths * (1 / np.maximum(cosines, 1e-6) ** 2 - 1)
-            yield pa.record_batch({"lang": batch["lang"], "centroid": nearest, "noise": noise})
+            _, cosines, lengths = shared.value.nearest(batch["text"])
+            yield pa.record_batch({"lang": batch["lang"], "noise": lengths * (1 / np.maximum(cosines, 1e-6) ** 2 - 1)})
 
-    tried = sample.mapInArrow(attract, "lang string, centroid long, noise double").toArrow().to_pandas()
+    noise = dict(sample.mapInArrow(measure, "lang string, noise double").groupBy("lang").agg(F.median("noise")).collect())
     shared.unpersist()
-    noise = tried.groupby("lang")["noise"].median()
-    kept = [
-        place
-        for place, language in enumerate(draft.languages)
-        if place == draft.languages.index(language) or (tried.lang[tried.centroid == place] == language).mean() > 0.5
-    ]
-    languages = tuple(draft.languages[place] for place in kept)
-    return LanguageModel(draft.idf, draft.centroids[:, kept].copy(), languages, noise[list(languages)].to_numpy())
+    return replace(draft, noise=np.array([noise[language] for language in draft.languages]))
