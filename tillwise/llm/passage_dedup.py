@@ -8,6 +8,7 @@ least length also gets a MinHash, its anchor. Successive windows mostly share th
 *stretch*. Only where different stretches collide on an anchor are their windows compared one by one.
 
 Fingerprints and positions are shuffled in place of words, and equal paragraphs and stretches are handled once.
+All groupings add up within each task first, and Spark splits a crowded key in the joins back.
 """
 
 import re
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collisions, similar_groups
 from tillwise.llm.minhash import Banding, sliding_minimum_places, tune_bands
 from tillwise.llm.words import Words, chunks, list_array, list_bounds, ranges, run_bounds, split_words
-from tillwise.operators.joins import lookup, union_all
+from tillwise.operators.joins import union_all
+from tillwise.operators.ranking import top_per_group
 from tillwise.session import side_by_side
 from tillwise.sources.workspace import discard, materialize, materialize_outcome
 
@@ -80,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     )
     cuts = materialize_outcome(_find_cuts, rows, rules)
     return (
-        lookup(rows, cuts, "doc", "variant")
+        rows.join(cuts.hint("merge"), ["doc", "variant"], "left")
         .select("doc_id", "text", "cuts")
         .mapInArrow(
             _apply_cuts,
@@ -146,7 +148,7 @@ def _colliding_stretches(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("crowd > 1")
         .drop("crowd")
     )
-    colliding = materialize(lookup(stretches, anchors, "anchor", how="inner").drop("anchor"))
+    colliding = materialize(stretches.join(anchors, "anchor").drop("anchor"))
     discard(anchors)
     return colliding, materialize(colliding.groupBy("fingerprint", "has_rivals").agg(F.min(_place()).alias("first")))
 
@@ -158,9 +160,9 @@ def _with_hashes(texts: DataFrame, paragraphs: DataFrame, stretches: DataFrame,
         for units, is_paragraph in ((paragraphs, True), (stretches, False))
     )
     unit = F.struct("start", "end", "fingerprint", "is_paragraph")
-    per_text = materialize(wanted.groupBy("doc", "variant").agg(F.collect_list(unit).alias("units")))
+    per_text = wanted.groupBy("doc", "variant").agg(F.collect_list(unit).alias("units"))
     return materialize(
-        lookup(texts, per_text, "doc", "variant", how="inner").mapInArrow(
+        top_per_group(texts, ["doc", "variant"], ["doc"]).join(per_text.hint("merge"), ["doc", "variant"]).mapInArrow(
             partial(_hash_units, rules=rules),
             "doc long, variant long, start long, fingerprint long, is_paragraph boolean, hashes array<long>",
         )
@@ -191,7 +193,7 @@ def _windows(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _later_ones(units: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``units`` that are not at the ``first`` place of their ``fingerprint``. Spark splits a crowded one."""
+    """The ``units`` that are not at the ``first`` place of their ``fingerprint``."""
     return (
         units.join(firsts.select("fingerprint", "first"), "fingerprint")
         .where(_place() != F.col("first"))
