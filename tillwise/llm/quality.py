@@ -50,13 +50,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, spreads: float = 3.0
+    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, margin: float = 0.25
 ) -> QualityModel:
     """Count the n-grams of all ``docs``, and as the target those of the documents whose ``doc_id`` is ``trusted``.
 
     A fifth of the trusted texts is left out of the target and scored instead, each once however often it is copied.
-    The threshold lies ``spreads`` times the distance between their median and their lowest decile below that
-    median. Without such texts there is no threshold. Null and repeated trusted ids are harmless.
+    The threshold lies below their lowest percentile by ``margin`` times its distance from their median. Without
+    such texts there is no threshold. Null and repeated trusted ids are harmless.
     """
     known = trusted.select("doc_id").distinct()
     rows = docs.select("doc_id", whole_text().alias("text"))
@@ -72,8 +72,8 @@ def fit_quality_model(
     assessed = assess_quality(trusted_rows.where(is_held_out).withColumn("doc_id", F.xxhash64("text")), model)
     held_out = assessed.where(~F.col("base_failed")).select("doc_id", "score").distinct()
     # Rounded scores have few distinct values, so their exact percentiles take little memory at any size.
-    low, median = held_out.agg(F.percentile(F.round("score", 4), [0.1, 0.5])).first()[0] or (None, None)
-    return model if median is None else replace(model, threshold=median - spreads * (median - low))
+    low, median = held_out.agg(F.percentile(F.round("score", 4), [0.01, 0.5])).first()[0] or (None, None)
+    return model if median is None else replace(model, threshold=low - margin * (median - low))
 
 
 def assess_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
