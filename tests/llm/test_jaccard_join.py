@@ -42,11 +42,10 @@ def tangled_texts() -> list[str]:
 @pytest.mark.parametrize(
     ("rules", "count_links", "options"),
     [
-        (JoinRules(), True, {}),
         (JoinRules(threshold=0.5, class_limits=(2, 20), block_items=8), True, NO_BROADCASTS),
         (JoinRules(block_items=8), False, {}),
     ],
-    ids=["usual", "small blocks and combinations", "components only"],
+    ids=["small blocks and combinations", "components only"],
 )
 def test_groups_equal_those_from_comparing_all_pairs(spark, rules, count_links, options):
     texts = tangled_texts()
@@ -88,7 +87,7 @@ def odd_rows() -> list[tuple]:
 
 
 def test_odd_rows(spark):
-    found = rows(near_duplicate_groups(with_clashes(documents(spark, odd_rows()))))
+    found = rows(near_duplicate_groups(with_clashes(documents(spark, odd_rows())), count_links=True))
     blank = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (None, 0, None, 0)]
     repeated = [(5, 1, 5, 2), (5, 1, 5, 2), (None, 1, 5, 2)]
     tie, long = [(10, 3, 10, 1), (11, 4, 10, 1), (12, 5, 12, 0)], [(20, 99_996, 20, 1), (21, 99_996, 20, 1)]

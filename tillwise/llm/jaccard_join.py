@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collisions, similar_groups
 from tillwise.llm.expressions import WORD, text_bytes, text_digest, whole_text
 from tillwise.llm.words import bounds_of, chunks, list_array, list_bounds, run_bounds, split_words
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import Lookup, lookup
 from tillwise.operators.ranking import top_per_group
 from tillwise.session import shuffle_tasks
 from tillwise.sources.workspace import discard, materialize, materialize_outcome
@@ -57,11 +57,11 @@ class JoinRules:
     block_items: int = BLOCK_ITEMS
 
 
-def near_duplicate_groups(docs: DataFrame, rules: JoinRules = JoinRules(), count_links: bool = True) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, rules: JoinRules = JoinRules(), count_links: bool = False) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, and as ``component_id`` the lowest id that links lead to.
 
-    ``n_links`` counts the other rows that it links with, copies included. That takes a comparison of all near
-    copies with each other, in blocks. Without ``count_links``, the cost of a group of close copies is linear.
+    ``count_links`` adds ``n_links``, the other rows that it links with, copies included. That takes a comparison of
+    all near copies with each other, in blocks. Without it, the cost of a group of close copies is linear.
 
     Words end at ASCII white space, and A to Z count as a to z. Shingles are compared as 64-bit hashes. A text of
     fewer words than a shingle is one shingle, and a text of any length is taken whole. A null or blank text links
@@ -123,13 +123,14 @@ def _rows_with_sets(docs: DataFrame, rules: JoinRules, threshold: Fraction) -> D
         owned.select("owner", "text")
         .mapInArrow(pack, "hash_range long, shingles binary, owners binary")
         .groupBy("hash_range")
-        .applyInArrow(_count_shared, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda packs: _count_shared(packs, range_count), "hash_range long, owners binary, counts binary")
+        .groupBy("hash_range")
+        .applyInArrow(_add_counts, "owner long, shared long")
     )
     keep = partial(_promising_sets, width=rules.shingle_words, threshold=threshold)
     rows = materialize(
-        lookup(owned, shared, "owner")
+        Lookup(owned, ["owner"], small=False)
+        .join(shared)
         .select("doc_id", text_digest(F.col("text")).alias("digest"), "text", F.zeroifnull("shared").alias("shared"))
         .mapInArrow(keep, "doc_id long, digest binary, size long, tokens array<long>")
     )
@@ -157,24 +158,26 @@ def _pack_shingles(batches: Iterable[pa.RecordBatch], width: int, range_count: i
         sent, settled = np.concatenate([hashes[~is_repeated], repeated]), owners[is_repeated]
         shingles = np.concatenate([sent, np.full_like(settled, _SHARED)]).astype(np.uint32)
         owners = np.concatenate([owners[~is_repeated], np.full_like(repeated, _SHARED), settled])
-        targets = (np.concatenate([sent, settled]) >> np.uint64(32)) % np.uint64(range_count)
-        order = np.argsort(targets.astype(np.min_scalar_type(range_count)), kind="stable")
-        targets, shingles, owners = targets[order], shingles[order], owners[order]
-        edges = run_bounds(targets)
-        parts = [slice(start, end) for start, end in pairwise(edges.tolist())]
-        yield pa.record_batch(
-            {
-                "hash_range": targets[edges[:-1]].view(np.int64),
-                "shingles": pa.array([shingles[part].tobytes() for part in parts], pa.binary()),
-                "owners": pa.array([owners[part].tobytes() for part in parts], pa.binary()),
-            }
-        )
+        yield _packed(np.concatenate([sent, settled]), range_count, shingles=shingles, owners=owners)
+
+
+def _packed(hashes: np.ndarray, range_count: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``hash_range`` of ``hashes``, with the bytes of the values of each column that belong to it."""
+    targets = ((hashes >> np.uint64(32)) % np.uint64(range_count)).astype(np.min_scalar_type(range_count))
+    order = np.argsort(targets, kind="stable")
+    edges = run_bounds(targets[order])
+    parts = [order[start:end] for start, end in pairwise(edges.tolist())]
+    packs = {name: pa.array([own[part].tobytes() for part in parts], pa.binary()) for name, own in columns.items()}
+    return pa.record_batch({"hash_range": targets[order[edges[:-1]]].astype(np.int64), **packs})
 
 
-def _count_shared(packs: pa.Table) -> pa.Table:
-    """Count, for each owner in one hash range, the shingles that another owner has too. Copies may count twice."""
-    shingles = np.frombuffer(b"".join(packs["shingles"].to_pylist()), np.uint32)
-    owners = np.frombuffer(b"".join(packs["owners"].to_pylist()), np.int64)
+def _unpacked(packs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist()), kind)
+
+
+def _count_shared(packs: pa.Table, range_count: int) -> pa.Table:
+    """Count each owner's shingles in one range that another has too, packed by owner. Copies may count twice."""
+    shingles, owners = _unpacked(packs["shingles"], np.uint32), _unpacked(packs["owners"], np.uint64)
     # Sorting values with their places attached is several times faster than sorting the places.
     keyed = np.sort(shingles.astype(np.uint64) << np.uint64(32) | np.arange(len(shingles), dtype=np.uint64))
     shingles, owners = keyed >> np.uint64(32), owners[keyed.astype(np.uint32)]
@@ -183,7 +186,14 @@ def _count_shared(packs: pa.Table) -> pa.Table:
     is_shared_run = np.zeros(runs[-1] + 1, bool)
     is_shared_run[runs[1:][continues & (owners[1:] != owners[:-1])]] = True
     sharing = owners[(is_shared_run[runs] | (shingles == _SHARED)) & (owners != _SHARED)]
-    return pa.table(list(np.unique(sharing, return_counts=True)), names=["owner", "shared"])
+    owners, counts = np.unique(sharing, return_counts=True)
+    return pa.table(_packed(owners, range_count, owners=owners, counts=counts.astype(np.uint32)))
+
+
+def _add_counts(packs: pa.Table) -> pa.Table:
+    owners, places = np.unique(_unpacked(packs["owners"], np.int64), return_inverse=True)
+    shared = np.bincount(places, _unpacked(packs["counts"], np.uint32))
+    return pa.table({"owner": owners, "shared": shared.astype(np.int64)})
 
 
 def _promising_sets(batches: Iterable[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,6 @@ WITH RECURSIVE split AS MATERIALIZED (
     UNION
     SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL)
 LEFT JOIN sizes USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY ALL) USING (doc_id)
