@@ -3,14 +3,19 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared folder and read
 again, so a lost executor costs no finished stage. All stages but the last return the columns that they were given,
 whatever their names, and no rows give no rows. Every text is taken whole.
+
+Run it with ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import decontamination, jaccard_join, language_id, packing, secret_scan
 from tillwise.llm.queries import default_tokenizer_file
 from tillwise.llm.secret_examples import made_up_findings
+from tillwise.session import build_session
 from tillwise.sources.tables import read_table
 from tillwise.sources.workspace import discard, materialize_outcome
 
@@ -63,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize_outcome(stage, spark, docs, sf_dir)
         discard(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the padded sequences, as Parquet")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -31,7 +31,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     stored = [draw.getrandbits(64) for _ in range(100)] * 2
     queries = [draw.choice(stored) ^ sum(1 << bit for bit in draw.sample(range(64), n % 15)) for n in range(1500)]
     found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(queries, np.uint64))
-    near = {(q, s) for q, query in enumerate(queries) for s, own in enumerate(stored) if (query ^ own).bit_count() <= radius}
+    distances = {(q, s): (query ^ own).bit_count() for q, query in enumerate(queries) for s, own in enumerate(stored)}
+    near = {pair for pair, distance in distances.items() if distance <= radius}
     assert set(map(tuple, found.tolist())) == near
 
 
@@ -72,7 +73,8 @@ def test_odd_rows(spark):
     disguised, filler = question.upper().replace(" ", " | ").replace(",", ""), "some filler " * 100_000
     items = [(1, question), (1, question), (None, "one two three four five"), (3, None), (4, ""), (5, "some filler")]
     texts = [(1, None), (2, ""), (3, "? !"), (4, disguised), (4, disguised), (None, f"{filler}{question} {question}")]
-    docs = with_clashes(documents(spark, [*texts, (6, "One two three four five."), (7, "one two three"), (8, "four five")]))
+    texts += [(6, "One two three four five."), (7, "one two three"), (8, "four five")]
+    docs = with_clashes(documents(spark, texts))
     found = rows(find_leaks(docs, with_clashes(benchmark(spark, items))))
     leaking = [(4, (1, 1.0, 0, 11)), (4, (1, 1.0, 0, 11)), (None, (1, 1.0, 200_000, 11)), (6, (None, 1.0, 0, 5))]
     clean = [(1,), (2,), (3,), (7,), (8,)]

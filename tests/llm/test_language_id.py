@@ -37,10 +37,10 @@ def test_odd_rows(spark):
     draw = random.Random(7)
     # Only the whole of the long text shows that most of it is in the second language.
     text, long = prose(draw, 50), f"{prose(draw, 20_000)} {prose(draw, 300_000, 'south')}"
-    docs = with_clashes(documents(spark, [(1, None), (2, ""), (3, "4 + ² ́"), (4, text), (4, text), (None, long)]))
+    docs = with_clashes(documents(spark, [(1, None), (2, ""), (3, "4 + ² \u0301"), (4, text), (4, text), (None, long)]))
     model = fit_language_model(training_documents(spark))
     found = identify_languages(docs, model).collect()
-    expected = [(1, "und", True), (2, "und", True), (3, "und", True), (4, "a", False), (4, "a", False), (None, "b", False)]
+    expected = [*((doc_id, "und", True) for doc_id in (1, 2, 3)), (4, "a", False), (4, "a", False), (None, "b", False)]
     assert Counter((row.doc_id, row.lang_pred, row.rejected) for row in found) == Counter(expected)
     assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
     kept = drop_rejected(docs, model)
@@ -54,4 +54,5 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_labels_nothing_is_learned(spark):
     docs = documents(spark, ["words", "1"], lang=[None, None])
-    assert sorted(rows(identify_languages(docs, fit_language_model(docs)))) == [(0, "und", 0, False), (1, "und", 0, True)]
+    found = rows(identify_languages(docs, fit_language_model(docs)))
+    assert sorted(found) == [(0, "und", 0, False), (1, "und", 0, True)]

@@ -35,7 +35,7 @@ def test_the_encoder_gives_the_ids_of_whole_texts(monkeypatch, name, by_word):
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(10)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
     assert encoder.works_by_word == by_word
-    pieces = [*"    \n\t\x0b\x1c\x85\xa0 aAΣİße.,!'12", "'s", "́", "\U0001f375", "<|endoftext|>", "the", "\0"]
+    pieces = [*"    \n\t\x0b\x1c\x85\xa0 aAΣİße.,!'12", "'s", "\u0301", "\U0001f375", "<|endoftext|>", "the", "\0"]
     for number in range(40):
         texts = ["".join(draw.choices(pieces + ["\x07"] * (number % 2), k=draw.randrange(80))) for _ in range(30)]
         ids, bounds = encoder.encode(pa.array(texts))
@@ -66,14 +66,16 @@ def checked_sequences(spark, texts, **options):
 
 def test_groups_are_packed_with_little_padding(spark):
     draw = random.Random(11)
-    filled = checked_sequences(spark, [(n, prose(draw, draw.randint(1, 150))) for n in range(1500)], group_bytes=300_000)
+    texts = [(number, prose(draw, draw.randint(1, 150))) for number in range(1500)]
+    filled = checked_sequences(spark, texts, group_bytes=300_000)
     assert len({sequence_id >> 32 for sequence_id in filled}) > 1
     assert sum(filled.values()) > 0.98 * 256 * len(filled)
 
 
 def test_odd_rows(spark):
     exactly_full = [(3, "a " * 255), (4, "a " * 256)]
-    checked_sequences(spark, [(1, None), (2, ""), *exactly_full, (5, "same"), (5, "same"), (None, "long text " * 50_000)])
+    texts = [(1, None), (2, ""), *exactly_full, (5, "same"), (5, "same"), (None, "long text " * 50_000)]
+    checked_sequences(spark, texts)
 
 
 def test_a_row_that_is_repeated_very_often_spreads_over_the_groups(spark):

@@ -25,7 +25,7 @@ def by_brute_force(texts: list[str], rules: PassageRules) -> list[list[str]]:
                 paragraphs[doc_id, start, start + len(line)] = shingles(line)
             start += len(line)
     partners = {
-        place: [other for other, theirs in paragraphs.items() if len(own & theirs) >= rules.threshold * len(own | theirs)]
+        place: [other for other, its in paragraphs.items() if len(own & its) >= rules.threshold * len(own | its)]
         for place, own in paragraphs.items()
     }
     for (doc_id, start, end), first in lowest_connected(partners).items():

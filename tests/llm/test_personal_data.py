@@ -31,7 +31,8 @@ PLAIN_RULES = {
 
 def test_the_rules_find_what_their_plain_patterns_do(spark):
     draw = random.Random(19)
-    pieces = [*"..@@+-_  (a1\n\U0001f375", "a@b.c", "255.", "256.", "0001.", "1.2.3.4", "+49 30", "4111 1111 1111 1111", "5550"]
+    pieces = [*"..@@+-_  (a1\n\U0001f375", "a@b.c", "255.", "256.", "0001.", "1.2.3.4"]
+    pieces += ["+49 30", "4111 1111 1111 1111", "5550"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(3000)] + ["a@b.c_d@e.f"]
     kinds = Counter()
     for text, spans in rows(documents(spark, texts).select("text", base_spans(F.col("text")))):

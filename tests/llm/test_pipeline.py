@@ -21,7 +21,8 @@ def test_every_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
     careless = [(70, f'{prose(draw, 150)} token = "{secret}"')]
     texts = foreign + clean + copies + leaking + careless
     labels = [None] * len(foreign) + ["north"] * (len(texts) - len(foreign))
-    given = with_clashes(documents(spark, texts, lang=labels, source=[None] * len(texts)).selectExpr("*", "0L AS n_chars"))
+    given = documents(spark, texts, lang=labels, source=[None] * len(texts))
+    given = with_clashes(given.selectExpr("*", "0L AS n_chars"))
     documents(spark, [item]).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
 
     docs, left = given, Counter(doc_id for doc_id, _ in texts)

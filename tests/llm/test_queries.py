@@ -38,7 +38,8 @@ def test_held_out_documents_get_their_language(spark, data_root):
 
 def test_shards_are_even_and_hold_equal_texts_together(spark, data_root):
     result = beside_the_documents(spark, data_root, queries.document_shards)
-    assert list(zip(result["size"], result.text_crc32)) == [(len(t) + 1, zlib.crc32(t)) for t in map(str.encode, result.text)]
+    expected = [(len(content) + 1, zlib.crc32(content)) for content in map(str.encode, result.text)]
+    assert list(zip(result["size"], result.text_crc32)) == expected
     loads = result.groupby("shard")["size"].sum()
     assert list(loads.index) == list(range(16)) and loads.max() < 1.01 * loads.min()
     assert result.groupby("text").shard.nunique().max() == 1
@@ -50,22 +51,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_root):
     assert judged.kept[judged.quality == 1].mean() > 0.98 and judged.kept[judged.quality == 0].mean() < 0.1
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.deduplicated_passages,
-        queries.document_languages,
-        queries.document_secrets,
-        queries.document_shards,
-        queries.benchmark_leaks,
-        queries.archived_pages,
-        queries.near_duplicate_groups,
-        queries.document_quality,
-        queries.packed_documents,
-        queries.document_personal_data,
-    ],
-)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_no_rows_give_no_rows(spark, data_root, tmp_path, query):
     for name in TABLES:
-        pq.write_table(pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert rows(query(spark, str(tmp_path))) == []

@@ -35,12 +35,24 @@ def test_the_starter_model_tells_secrets_from_what_resembles_them(spark):
             ("smtp_password: '{}'", drawn(MIXED, 10) + "#4"),
             ("my key\n{}\n", key),
         ]
-        harmless = [f"fixed in commit {drawn(HEX, 40)}", f'sha256 = "{drawn(HEX, 64)}"', f"card {drawn('0123456789', 16)}"]
-        harmless += ['api_key = "insert_your_api_key_here"', "password: required", "see https://example.com/docs/getting-started"]
-        harmless += ["AbstractConnectionFactoryProvider", "Donaudampfschifffahrtsgesellschaft", "date: 2024-05-06"]
+        harmless = [
+            f"fixed in commit {drawn(HEX, 40)}",
+            f'sha256 = "{drawn(HEX, 64)}"',
+            f"card {drawn(string.digits, 16)}",
+            'api_key = "insert_your_api_key_here"',
+            "password: required",
+            "see https://example.com/docs/getting-started",
+            "AbstractConnectionFactoryProvider",
+            "Donaudampfschifffahrtsgesellschaft",
+            "date: 2024-05-06",
+        ]
         return [(form.format(value), form.format("<SECRET>")) for form, value in secrets] + [(t, t) for t in harmless]
 
-    pairs = [[f"{lead} {text} and so on" for text in pair] for _ in range(30) for pair in cases() for lead in [prose(draw, 9)]]
+    def in_prose(pair):
+        lead = prose(draw, 9)
+        return [f"{lead} {text} and so on" for text in pair]
+
+    pairs = [in_prose(pair) for _ in range(30) for pair in cases()]
     result = scan_secrets(documents(spark, [text for text, _ in pairs]), train_secret_model(made_up_findings(spark)))
     wrong = [text for doc_id, text in rows(result, "doc_id", "text") if text != pairs[doc_id][1]]
     assert len(wrong) <= 0.01 * len(pairs), wrong
@@ -73,5 +85,6 @@ def test_odd_rows(spark):
     assert Counter(rows(masked, "doc_id", "text", "secrets")) == Counter(
         (doc_id, changed.get((doc_id, text), text), "secrets") for doc_id, text in texts
     )
-    scanned = scan_secrets(docs.where("doc_id <= 3"), model).select("doc_id", "n_candidates", "secrets.start", "secrets.end")
-    assert sorted(rows(scanned)) == [(1, 0, [], []), (2, 0, [], []), (3, 2, [4], [14]), (3, 2, [4], [14])]
+    scanned = scan_secrets(docs.where("doc_id <= 3"), model)
+    found = rows(scanned.select("doc_id", "n_candidates", "secrets.start", "secrets.end"))
+    assert sorted(found) == [(1, 0, [], []), (2, 0, [], []), (3, 2, [4], [14]), (3, 2, [4], [14])]

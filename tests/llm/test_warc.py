@@ -67,7 +67,7 @@ def test_odd_rows(spark, tmp_path):
         for records, kind in ((responses, ("response", None)), (revisits, ("revisit", 5)))
         for page_id, html in records
     )
-    assert {"about:blank", "https://example.com/a%20b%0D%0AWARC-Type:%20forged"} < {url for (url,) in rows(index, "url")}
+    assert {("about:blank",), ("https://example.com/a%20b%0D%0AWARC-Type:%20forged",)} < set(rows(index, "url"))
 
 
 def test_a_used_folder_is_refused_and_damage_fails_or_is_listed(spark, tmp_path):

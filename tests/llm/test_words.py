@@ -29,7 +29,7 @@ def test_a_chunk_exceeds_its_size_by_one_text_at_most():
 
 
 def test_matches_have_their_places_in_code_points(spark):
-    texts = ["", "none", "1", "\U0001f375 12 é3﻿4", "\U0001f375a7" * 1000]
+    texts = ["", "none", "1", "\U0001f375 12 é3\ufeff4", "\U0001f375a7" * 1000]
     found = expressions.with_context(F.col("text"), expressions.matches(F.col("text"), "[0-9]+"), 2)
     for text, spans in rows(documents(spark, texts).select("text", found)):
         expected = [(*m.span(), m[0], text[: m.start()][-2:], text[m.end() :][:2]) for m in re.finditer("[0-9]+", text)]
@@ -38,7 +38,7 @@ def test_matches_have_their_places_in_code_points(spark):
 
 def test_overlapping_spans_are_masked_as_one(spark):
     spans = [("b", 6, 8), ("a", 1, 5), ("c", 2, 3), ("d", 4, 6)]
-    column = F.array(*(F.struct(*map(F.lit, span)) for span in spans)).cast("array<struct<kind:string,start:int,end:int>>")
-    assert rows(documents(spark, ["\U0001f375abcdefg﻿h"]).select(expressions.masked(F.col("text"), column))) == [
-        ("\U0001f375<A><B>﻿h",)
+    column = F.array(*(F.struct(*map(F.lit, span)).cast("struct<kind:string,start:int,end:int>") for span in spans))
+    assert rows(documents(spark, ["\U0001f375abcdefg\ufeffh"]).select(expressions.masked(F.col("text"), column))) == [
+        ("\U0001f375<A><B>\ufeffh",)
     ]

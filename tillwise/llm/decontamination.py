@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.expressions import text_digest, whole_text
 from tillwise.llm.shipping import broadcast_model
@@ -36,7 +37,8 @@ _SLAB = 16_384
 _LOWER_CASE = bytes(range(256)).lower()
 _ASCII_SIGNS = bytes(code for code in range(128) if not (bytes([code]).isalnum() or bytes([code]).isspace()))
 _WIDE_SIGN = re.compile(r"[^\x00-\x7f\w]")
-_MATCH = "item_id long, similarity double, first_word long, n_words long"
+_MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
+_SCANNED = pa.schema({"text": pa.string(), "leaks": pa.list_(_MATCH)})
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     # Whole numbers add up exactly, so an item that is right on the threshold does not fall below it.
     weight = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
     weighted = held.join(held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
-    per_item = weighted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
+    per_item = weighted.groupBy("item").agg(F.collect_list(F.struct("shingle", "weight")).alias("shingles"))
     return materialize(items.drop("shingles").join(per_item, "item"))
 
 
@@ -198,14 +200,13 @@ class _ItemIndex:
 def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
     """The ``digest`` and the ``leaks`` of each text that holds any of ``items``."""
     index = broadcast_model(texts.sparkSession, _ItemIndex(items, rules))
-    match = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             if found := index.value.leaks(_plain_words(chunk["text"])):
-                yield chunk.take(list(found)).append_column("leaks", pa.array(found.values(), pa.list_(match)))
+                yield chunk.take(list(found)).append_column("leaks", pa.array(found.values(), pa.list_(_MATCH)))
 
-    scanned = texts.mapInArrow(scan, f"text string, leaks array<struct<{_MATCH}>>")
+    scanned = texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
     leaks = materialize(scanned.select(text_digest(F.col("text")).alias("digest"), "leaks"))
     index.destroy()
     return leaks

@@ -251,6 +251,7 @@ def _calibrated(draft: LanguageModel, sample: DataFrame) -> LanguageModel:
             _, cosines, lengths = shared.value.nearest(batch["text"])
             yield pa.record_batch({"lang": batch["lang"], "noise": lengths * (1 / np.maximum(cosines, 1e-6) ** 2 - 1)})
 
-    noise = dict(sample.mapInArrow(measure, "lang string, noise double").groupBy("lang").agg(F.median("noise")).collect())
+    measured = sample.mapInArrow(measure, "lang string, noise double")
+    noise = dict(measured.groupBy("lang").agg(F.median("noise")).collect())
     shared.unpersist()
     return replace(draft, noise=np.array([noise[language] for language in draft.languages]))

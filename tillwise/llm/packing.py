@@ -85,7 +85,8 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS
     """
     padding = np.array([pad_id], ID_TYPE).tobytes()
     gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return gathered.select(

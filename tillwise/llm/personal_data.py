@@ -181,10 +181,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
         after = [F.concat(F.lit(" "), F.get("right", place)) for place in range(words_after)]
         return F.concat(*before, F.lit("_"), *after)
 
+    in_context = with_context(text, tokens, _CONTEXT_CHARACTERS)
     return (
         docs.select(whole_text().alias("text"))
         .where(text.rlike(_SIGN))
-        .select(unpacked(F.struct(text_digest(text).alias("digest"), with_context(text, tokens, _CONTEXT_CHARACTERS).alias("tokens"))))
+        .select(unpacked(F.struct(text_digest(text).alias("digest"), in_context.alias("tokens"))))
         .select("digest", F.inline("tokens"))
         .withColumns({"left": neighbours("before"), "right": neighbours("after")})
         .select(

@@ -100,7 +100,8 @@ def assess_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             ),
             "n_repeat_words": _repeated_words(words),
         }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), model.score(words).alias("score"))
+        named = (count.cast("long").alias(name) for name, count in counts.items())
+        return F.struct(*named, model.score(words).alias("score"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
@@ -155,8 +156,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, is_repeated)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda so_far, count: so_far + count)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda so_far, step: so_far + F.least(step, F.lit(_WINDOW_WORDS)))
 
     def counted(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))

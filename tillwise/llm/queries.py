@@ -120,7 +120,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies, and the number of documents it is directly similar to."""
+    """Every document's number of shingles and its group of near copies."""
     return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
@@ -149,3 +149,17 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*personal_data.BASE_RULES), "kind", "start", "end"), 256).alias("base_sha256"),
         listed(F.col("spans"), "kind", "start", "end").alias("spans"),
     )
+
+
+QUERIES = (
+    deduplicated_passages,
+    document_languages,
+    document_secrets,
+    document_shards,
+    benchmark_leaks,
+    archived_pages,
+    near_duplicate_groups,
+    document_quality,
+    packed_documents,
+    document_personal_data,
+)

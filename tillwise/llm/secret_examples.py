@@ -40,7 +40,8 @@ _MENTIONS = ("%s |", "the %s is |.", "with %s | ")
 _HEADERS = ("Authorization: Bearer |\n", "Authorization: Basic |\n")
 _ADDRESSES = ("postgres://admin:|@db.example.com/shop", "https://deploy:|@example.org/")
 _PROSE = ("|", "|.", "(|)", "see: |", "\n|\n")
-_PLACEHOLDERS = "changeme your_token_here YOUR_API_KEY xxxxxxxxxxxx ******** REDACTED example-key required $SECRET".split()
+_PLACEHOLDERS = """changeme your_token_here YOUR_API_KEY xxxxxxxxxxxx ******** REDACTED example-key required
+    $SECRET""".split()
 _SYLLABLES = "an ar be ch de ein en er es ge ing la le lich ment on ou que re sch st ta th tion ung ver".split()
 
 _LIVE_PATHS = ("", "web", "crawl/page.html", ".env", "config/prod.yaml", "src/app/settings.py", "deploy.sh")

@@ -140,9 +140,10 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str | None, thres
     probabilities = F.expr(f"transform(candidates.features, features -> {model.sql})")
     secrets = F.filter(F.zip_with("candidates", probabilities, judged), lambda found: found["probability"] >= threshold)
     found = F.struct(F.transform(_candidates(whole_text()), described).alias("candidates"))
+    verdict = F.struct(F.size("candidates").cast("long").alias("n_candidates"), secrets.alias("secrets"))
     return (
         docs.select(F.struct("*").alias("row"), unpacked(found))
-        .select("row", F.size("candidates").cast("long").alias("n_candidates"), unpacked(F.struct(secrets.alias("secrets"))))
+        .select("row", unpacked(verdict))
         .withColumn("row", F.col("row").withField("text", masked(F.make_valid_utf8("row.text"), F.col("secrets"))))
     )
 

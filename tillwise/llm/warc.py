@@ -24,6 +24,7 @@ SUFFIX = ".warc.zst"
 # The WARC standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _NO_URL = "about:blank"
 _BATCH_BYTES = 8 << 20
@@ -148,8 +149,8 @@ def _page_record(page: dict, date: str) -> bytes:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
-    return encode_record(headers, http.encode() + (b"" if is_revisit else page["payload"]))
+    http = _HTTP_HEADER % len(page["payload"])
+    return encode_record(headers, http if is_revisit else http + page["payload"])
 
 
 def _in_runs(items: Iterable[tuple[_Item, int]], limit: int) -> Iterator[list[_Item]]:
@@ -180,7 +181,9 @@ def _write_part(
         yield pa.record_batch({"archive": [name], "records": [len(records)], "bytes": [size]})
 
 
-def _read_part(batches: Iterable[pa.RecordBatch], keep_damaged: bool, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_part(
+    batches: Iterable[pa.RecordBatch], keep_damaged: bool, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple[dict, int]]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):

@@ -139,7 +139,8 @@ def split_words(texts: pa.Array) -> Words:
 
 def _hash_words(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
-    hashes = scramble(lengths.view(np.uint64) * np.uint64(_BASE) ^ eight_from[starts] & _FIRST_BYTES[lengths.clip(max=8)])
+    first_eight = eight_from[starts] & _FIRST_BYTES[lengths.clip(max=8)]
+    hashes = scramble(lengths.view(np.uint64) * np.uint64(_BASE) ^ first_eight)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD_BYTES, 8):
         left = lengths[longer] - done
