@@ -68,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, rules: JoinRules = JoinRules(), count
     with nothing. A pair right on the threshold links. Repeated rows are copies like any other. A row without an id
     links as usual but names no component. Other columns are ignored, and no rows give no rows.
     """
-    return materialize_outcome(_grouped_rows, docs, rules, count_links).drop("digest", "is_leading_text")
+    return materialize_outcome(_grouped_rows, docs, rules, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
@@ -76,8 +76,7 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
 
     Rows without an id come last, and ties are decided by the rows' content. All rows without words stay.
     """
-    grouped = materialize_outcome(_grouped_rows, docs, rules, False)
-    following_texts = grouped.where(~F.col("is_leading_text")).select("digest").distinct()
+    following_texts = materialize_outcome(_following_texts, docs, rules)
     has_words = whole_text().rlike(WORD)
     rows = docs.where(has_words).select(F.struct("*").alias("row"), text_digest(whole_text()).alias("digest"))
     order = [F.col("row.doc_id").asc_nulls_last(), F.col("row").dropFields("text").cast("string")]
@@ -86,8 +85,24 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
 
 
 def _grouped_rows(docs: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
+    rows = _rows_with_sets(docs, rules)
+    links = (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")
+    return lookup(rows.drop("tokens"), materialize(_led_texts(rows, rules, count_links)), "digest").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("leader.first_id", "doc_id").alias("component_id"),
+        *([links] if count_links else []),
+    )
+
+
+def _following_texts(docs: DataFrame, rules: JoinRules) -> DataFrame:
+    texts = _led_texts(_rows_with_sets(docs, rules), rules, count_links=False)
+    return texts.where(F.col("digest") != F.col("leader.digest")).select("digest")
+
+
+def _led_texts(rows: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
+    """Each distinct text that has words, with its ``copies`` and the ``leader`` of its group."""
     threshold = exact_threshold(rules.threshold)
-    rows = _rows_with_sets(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), rules, threshold)
     texts = materialize(
         rows.where(F.col("size") > 0)
         .groupBy("digest", "size")
@@ -102,22 +117,14 @@ def _grouped_rows(docs: DataFrame, rules: JoinRules, count_links: bool) -> DataF
     labelled = labelled.withColumn("component", F.coalesce("component", "item"))
     rank = F.struct(F.col("first_id").isNull().alias("is_nameless"), "first_id", "digest")
     leaders = texts.join(groups, "item").groupBy("component").agg(F.min(rank).alias("leader"))
-    labelled = materialize(labelled.join(leaders, "component", "left").withColumn("leader", F.coalesce("leader", rank)))
-    links = (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")
-    return lookup(rows.drop("tokens"), labelled, "digest").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("leader.first_id", "doc_id").alias("component_id"),
-        *([links] if count_links else []),
-        "digest",
-        (F.col("leader.digest") == F.col("digest")).alias("is_leading_text"),
-    )
+    return labelled.join(leaders, "component", "left").withColumn("leader", F.coalesce("leader", rank))
 
 
-def _rows_with_sets(docs: DataFrame, rules: JoinRules, threshold: Fraction) -> DataFrame:
+def _rows_with_sets(docs: DataFrame, rules: JoinRules) -> DataFrame:
     """Each row's ``digest`` and set ``size``, and the set's ``tokens`` if enough of them occur in other texts."""
+    threshold = exact_threshold(rules.threshold)
     range_count = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_RANGE))
-    owned = docs.withColumn("owner", F.xxhash64("text"))
+    owned = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64("text").alias("owner"))
     pack = partial(_pack_shingles, width=rules.shingle_words, range_count=range_count)
     shared = materialize(
         owned.select("owner", "text")
@@ -127,6 +134,7 @@ def _rows_with_sets(docs: DataFrame, rules: JoinRules, threshold: Fraction) -> D
         .groupBy("hash_range")
         .applyInArrow(_add_counts, "owner long, shared long")
     )
+    # There is a count for nearly every text, so they are never worth measuring for a broadcast.
     keep = partial(_promising_sets, width=rules.shingle_words, threshold=threshold)
     rows = materialize(
         Lookup(owned, ["owner"], small=False)
