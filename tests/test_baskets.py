@@ -19,6 +19,7 @@ DAY = date(2024, 5, 6)
 def test_counts_equal_those_from_listing_all_pairs(spark, max_ordinary_rows, min_huge_size):
     draw = random.Random(6)
     visits = [draw.choices(range(40), k=draw.choice([1, 2, 3, 4, 6, 6, 20])) for _ in range(60)] + [[99] * 9]
+    visits += [list(range(30, 50))] * 2 + [list(range(45, 60))] * 3 + [[30, 49], [70, 71], list(range(80, 95))]
     sales = frame(
         spark,
         [
@@ -30,7 +31,11 @@ def test_counts_equal_those_from_listing_all_pairs(spark, max_ordinary_rows, min
     shared = Counter(pair for products in visits for pair in combinations(sorted(set(products)), 2))
     baskets = Baskets.of(sales, max_ordinary_rows, min_huge_size)
     assert baskets.count() == len(visits)
-    assert_same_rows(rows(baskets.frequent_pairs(3)), [(*pair, n) for pair, n in shared.items() if n >= 3])
+    held = Counter(product for products in visits for product in set(products))
+    frequent = [(a, b, held[a], held[b], n) for (a, b), n in shared.items() if n >= 3]
+    assert_same_rows(rows(baskets.frequent_pairs(3)), frequent)
+    strong = [(a, b, of_a, of_b, n) for a, b, of_a, of_b, n in frequent if 100 * n >= 30 * (of_a + of_b - n)]
+    assert_same_rows(rows(baskets.frequent_pairs(3, min_overlap_pct=30)), strong)
     assert dict(rows(baskets.partner_counts())) == Counter(product for pair in shared for product in pair)
 
 
@@ -40,7 +45,19 @@ def test_a_huge_basket_is_counted_without_listing_its_pairs(spark):
     huge = spark.range(size).selectExpr("0L AS customer_id", "id AS product_id")
     small = spark.range(4).selectExpr("1 + id DIV 2 AS customer_id", "id % 2 AS product_id")
     baskets = Baskets.of(huge.union(small).withColumns({"sale_date": F.lit(DAY), "sale_time": F.lit("10:00:00")}))
-    assert rows(baskets.frequent_pairs(3)) == [(0, 1, 3)]
+    assert rows(baskets.frequent_pairs(3)) == [(0, 1, 3, 3, 3)]
     ranks = product_centrality(baskets, iterations=2)
     summary = ranks.agg(F.count("*"), F.min("linked_products"), F.max("linked_products"), F.sum("centrality"))
     assert rows(summary) == [(size, size - 1, size - 1, pytest.approx(1))]
+
+
+def test_two_overlapping_huge_baskets_are_not_paired_either(spark):
+    size = 100_000
+    visits = spark.range(2).selectExpr("id AS customer_id", f"id * {size // 2} AS first")
+    sales = visits.selectExpr("customer_id", f"explode(sequence(first, first + {size - 1})) AS product_id")
+    baskets = Baskets.of(sales.withColumns({"sale_date": F.lit(DAY), "sale_time": F.lit("10:00:00")}))
+    assert rows(baskets.frequent_pairs(3)) == []
+    links = product_centrality(baskets, iterations=2).groupBy("linked_products").count()
+    assert dict(rows(links)) == {size - 1: size, size * 3 // 2 - 1: size // 2}
+    hands = baskets.dealt_into_hands(10).per_product.agg(F.sum("baskets"), F.max("companions"))
+    assert rows(hands)[0][0] == 2 * size and rows(hands)[0][1] < 60

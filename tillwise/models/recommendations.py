@@ -8,16 +8,18 @@ A product's score is its popularity plus the stronger of two personal reasons:
 The best products under this score are found exactly without scoring every product for every customer. A
 product that accompanies nothing the customer has can only win near the top of a *shelf*: the list of one
 category, or of all products, by popularity. Skipping what they own, nobody needs to look further down a shelf
-than the number of their products on it plus the number of offers. Work thus grows in line with the history.
+than the number of their products on it plus the number of offers. A bulk basket is dealt into small hands, and a
+product accompanies only those in its own. Work thus grows in line with the history, of which every row counts.
 """
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets, both_ways
+from tillwise.operators.baskets import Baskets
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group, with_running_totals
@@ -25,22 +27,36 @@ from tillwise.operators.series import repeat_rows
 from tillwise.session import side_by_side
 from tillwise.sources.workspace import materialize
 
-# Popularity counts as much as this many purchases of the customer's own.
-_POPULARITY_WEIGHT = 15
-# One product accompanies another from this many shared baskets and this strength on.
-_MIN_SHARED_BASKETS = 3
-_MIN_STRENGTH = 0.02
-# Imagined baskets without any companion, which keep the strengths of rarely sold products modest.
-_PRIOR_BASKETS = 10
-
 _ALL_PRODUCTS = "all"
 
 
-def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5) -> DataFrame:
-    """For every customer known at ``cutoff``, the best ``offers`` products sold by then that are new to them."""
+@dataclass(frozen=True)
+class OfferRules:
+    """How a product's score is made up."""
+
+    # Popularity counts as much as this many purchases of the customer's own.
+    popularity_weight: float = 15
+    # One product accompanies another from this many shared baskets and this strength on. The strengths of a
+    # product's companions add up to 1 at most, so it has no more of them than one over the least strength.
+    min_shared_baskets: int = 3
+    min_strength: float = 0.02
+    # Imagined baskets without any companion, which keep the strengths of rarely sold products modest.
+    prior_baskets: int = 10
+    # About how many products of a bulk basket count as bought together.
+    hand_size: int = 10
+
+
+def _history(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The sales up to ``cutoff``, and the distinct products that each customer has from them."""
     history = where_present(sales, "customer_id", "product_id").where(F.col("sale_date") <= cutoff)
-    owned = materialize(history.select("customer_id", "product_id").distinct())
-    shelves, pairs = side_by_side(sales.sparkSession, [partial(_shelves, history, owned), partial(_pairs, history)])
+    return history, materialize(history.select("customer_id", "product_id").distinct())
+
+
+def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5, rules: OfferRules = OfferRules()) -> DataFrame:
+    """For every customer known at ``cutoff``, the best ``offers`` products sold by then that are new to them."""
+    history, owned = _history(sales, cutoff)
+    steps = [partial(_shelves, history, owned), partial(_pairs, history, rules)]
+    shelves, pairs = side_by_side(sales.sparkSession, steps)
     products = shelves.where(F.col("shelf") != _ALL_PRODUCTS)
     tastes = (
         lookup(owned, products.select("product_id", "shelf"), "product_id")
@@ -59,9 +75,10 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5) -> DataF
         ]
     )
     reason = F.greatest(F.max("taste"), F.sum("strength").cast("double"), F.lit(0.0))
+    score = rules.popularity_weight * F.max("popularity") + reason
     scored = (
         leads.groupBy("customer_id", "product_id")
-        .agg((_POPULARITY_WEIGHT * F.max("popularity") + reason).alias("score"), F.max("is_owned").alias("is_owned"))
+        .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
@@ -91,21 +108,21 @@ def _shelves(history: DataFrame, owned: DataFrame) -> DataFrame:
     return materialize(placed.select("shelf", "place", "product_id", popularity, shelf_share))
 
 
-def _pairs(history: DataFrame) -> DataFrame:
+def _pairs(history: DataFrame, rules: OfferRules) -> DataFrame:
     """Each product with each partner that accompanies it, and the ``strength``: the share of baskets it is in.
 
     Strengths are scaled down where they would add up to more than 1, so only a few can be strong.
     """
-    baskets = Baskets.of(history)
-    pairs = both_ways(materialize(baskets.frequent_pairs(_MIN_SHARED_BASKETS)))
+    baskets = Baskets.of(history).dealt_into_hands(rules.hand_size)
+    pairs = baskets.ordinary_links.where(F.col("shared") >= rules.min_shared_baskets)
     scales = materialize(
-        union_all([pairs, baskets.per_product()])
+        union_all([pairs, baskets.per_product])
         .groupBy("product_id")
-        .agg((F.greatest(F.sum("baskets"), F.sum("shared")) + _PRIOR_BASKETS).alias("scale"))
+        .agg((F.greatest(F.sum("baskets"), F.sum("shared")) + rules.prior_baskets).alias("scale"))
     )
     # As a decimal, strength adds up alike in any order.
     strength = (F.col("shared") / F.col("scale")).cast("decimal(7,6)")
-    return lookup(pairs, scales, "product_id").withColumn("strength", strength).where(strength >= _MIN_STRENGTH)
+    return lookup(pairs, scales, "product_id").withColumn("strength", strength).where(strength >= rules.min_strength)
 
 
 def _company(pairs: DataFrame, products: DataFrame) -> DataFrame:
@@ -118,8 +135,23 @@ def _company(pairs: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_quality(recommendations: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
-    """The number of offers, and of ``hits``: offered products that the customer did buy after the cutoff."""
+def recommendation_quality(recommendations: DataFrame, sales: DataFrame, cutoff: date, offers: int = 5) -> DataFrame:
+    """The number of offers, and of ``hits``: offered products that the customer did buy after the cutoff.
+
+    ``hits_of_bestsellers`` is what offering everyone the products with the most buyers that are new to them would hit.
+    """
     pair = ["customer_id", "product_id"]
-    bought = sales.where(F.col("sale_date") > cutoff).select(*pair).distinct().withColumn("hit", F.lit(True))
-    return recommendations.join(bought, pair, "left").agg(F.count("*").alias("offers"), F.count("hit").alias("hits"))
+    bought = where_present(sales, *pair).where(F.col("sale_date") > cutoff).select(*pair).distinct()
+    bought = materialize(bought.withColumn("hit", F.lit(True)))
+    counted = recommendations.join(bought, pair, "left").agg(F.count("*").alias("offers"), F.count("hit").alias("hits"))
+    plain_hits = _bestsellers(_history(sales, cutoff)[1], offers).join(bought, pair).agg(F.count("*")).scalar()
+    return counted.withColumn("hits_of_bestsellers", plain_hits)
+
+
+def _bestsellers(owned: DataFrame, offers: int) -> DataFrame:
+    buyers = owned.groupBy("product_id").count()
+    shelf = with_running_totals(buyers, [F.desc("count"), F.asc("product_id")], {"place": F.lit(1)})
+    in_reach = repeat_rows(owned.groupBy("customer_id").count(), F.col("count") + offers, "place")
+    near_the_top = lookup(in_reach, materialize(shelf.select("place", "product_id")), "place", how="inner")
+    new_to_them = near_the_top.join(owned, ["customer_id", "product_id"], "anti")
+    return top_per_group(new_to_them, ["customer_id"], ["place"], offers)

@@ -8,26 +8,17 @@ from pyspark.sql import functions as F
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import discard, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def _pairs_with_counts(baskets: Baskets, products: DataFrame, min_shared: int) -> DataFrame:
-    pairs = materialize(baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "baskets_both"))
-    for side in "ab":
-        counts = products.select("product_id", "baskets").toDF(f"product_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, f"product_{side}")
-    return pairs.select("product_a", "product_b", "baskets_a", "baskets_b", "baskets_both")
-
-
 def product_pair_affinity(baskets: Baskets, min_shared: int = 3) -> DataFrame:
     """Support and lift of every pair of products that has at least ``min_shared`` baskets in common."""
     total = F.lit(float(baskets.count()))
     both = F.col("baskets_both")
-    return _pairs_with_counts(baskets, materialize(baskets.per_product()), min_shared).withColumns(
-        {"support": both / total, "lift": both * total / F.col("baskets_a") / F.col("baskets_b")}
-    )
+    pairs = baskets.frequent_pairs(min_shared).toDF("product_a", "product_b", "baskets_a", "baskets_b", "baskets_both")
+    return pairs.withColumns({"support": both / total, "lift": both * total / F.col("baskets_a") / F.col("baskets_b")})
 
 
 def product_groups(baskets: Baskets, min_shared: int = 3, min_overlap_pct: int = 5) -> DataFrame:
@@ -36,14 +27,11 @@ def product_groups(baskets: Baskets, min_shared: int = 3, min_overlap_pct: int =
     Two products are linked if they share ``min_shared`` baskets and those are at least ``min_overlap_pct`` of
     the baskets that hold either. A group is named after its lowest product id.
     """
-    products = materialize(baskets.per_product())
-    both = F.col("baskets_both")
-    either = F.col("baskets_a") + F.col("baskets_b") - both
-    links = _pairs_with_counts(baskets, products, min_shared).where(100 * both >= min_overlap_pct * either)
-    followers = connected_components(links.select("product_a", "product_b")).toDF("product_id", "group_id")
+    links = baskets.frequent_pairs(min_shared, min_overlap_pct).select("product_id", "partner_id")
+    followers = connected_components(links).toDF("product_id", "group_id")
     groups = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(followers, groups, "group_id").unionByName(groups.withColumn("product_id", F.col("group_id")))
-    return products.join(members, "product_id", "left").select(
+    return baskets.per_product.join(members, "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -57,7 +45,7 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     baskets need no links for that: all members pay into a pool, each of them receives the whole pool, and a
     negative link to itself takes its own payment out again.
     """
-    products = materialize(baskets.per_product().join(baskets.partner_counts(), "product_id").drop("baskets"))
+    products = materialize(baskets.per_product.join(baskets.partner_counts(), "product_id").drop("baskets"))
     small = fits_broadcast(products)
     even_share = 1 / max(products.count(), 1)
 
@@ -69,13 +57,14 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
     with ExitStack() as flows:
         links, bulk = baskets.ordinary_links, baskets.bulk
         if bulk is not None:
-            links = links.union(bulk.groupBy("product_id").count().selectExpr("product_id", "product_id", "-count"))
-            to_pools = flows.enter_context(flow_along(as_shares(bulk.selectExpr("product_id", "basket", "1")), small))
+            own_payments = bulk.groupBy("product_id").agg(F.sum("copies").alias("copies"))
+            links = links.union(own_payments.selectExpr("product_id", "product_id", "-copies"))
+            to_pools = flows.enter_context(flow_along(as_shares(bulk.select("product_id", "basket", "copies")), small))
             payouts = bulk.selectExpr("basket AS source", "product_id AS target", "1 AS weight")
             from_pools = flows.enter_context(flow_along(payouts, fits_broadcast(bulk.groupBy("basket").count())))
         to_partners = flows.enter_context(flow_along(as_shares(links), small))
 
-        ranks = products.select(F.col("product_id").alias("node"), F.lit(even_share).alias("value"))
+        ranks = stored = products.select(F.col("product_id").alias("node"), F.lit(even_share).alias("value"))
         for remaining in reversed(range(iterations)):
             received = to_partners(ranks)
             if bulk is not None:
@@ -84,5 +73,7 @@ def product_centrality(baskets: Baskets, iterations: int = 20, damping: float =
             ranks = received.withColumn("value", (1 - damping) * even_share + damping * F.col("value"))
             if not small or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 ranks = materialize(ranks)
+                discard(stored)
+                stored = ranks
     linked = products.select("product_id", F.col("partners").alias("linked_products"))
     return linked.join(ranks.toDF("product_id", "centrality"), "product_id")

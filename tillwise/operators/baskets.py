@@ -4,7 +4,8 @@ A basket is the set of products that one customer bought at one date and time. L
 takes time that grows with the square of its size, so baskets are treated by size:
 
 * An ordinary basket has a bounded number of rows. It is one array, and its pairs are simply listed.
-* A bulk basket stays one row per product, and is paired in blocks that spread over the cluster.
+* A bulk basket stays one row per product, and is paired in blocks that spread over the cluster. Equal bulk
+  baskets are kept once, with the number of their copies.
 * The largest bulk baskets are huge. Each product's first few of them are never paired at all; what they add to a
   count is found by looking up pairs that are known from elsewhere.
 
@@ -14,7 +15,7 @@ No basket is dropped or shortened, and the bounds change no result.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.filters import where_present
@@ -30,6 +31,7 @@ MIN_HUGE_SIZE = 1000
 _VISIT = ("customer_id", "sale_date", "sale_time")
 _PAIR = ["product_id", "partner_id"]
 _ITEM = ["basket", "product_id"]
+_PARTNER = ["basket", "partner_id"]
 _BLOCK_PRODUCTS = 500
 
 
@@ -37,13 +39,13 @@ _BLOCK_PRODUCTS = 500
 class Baskets:
     """All baskets of a sales table.
 
-    ``ordinary`` has one row per basket with its ``products``. ``bulk`` has the columns ``basket``,
-    ``product_id`` and ``basket_size``, and ``huge`` is a part of it. Either is ``None`` if it has no rows.
+    ``ordinary`` has one row per ``basket`` with its ``products``. ``bulk`` has the columns ``basket``,
+    ``product_id``, ``basket_size`` and ``copies``, and is ``None`` if it would have no rows.
     """
 
     ordinary: DataFrame
     bulk: DataFrame | None
-    huge: DataFrame | None
+    min_huge_size: int = MIN_HUGE_SIZE
 
     @classmethod
     def of(
@@ -53,101 +55,155 @@ class Baskets:
         long_visits = materialize(
             items.groupBy(*_VISIT).count().where(F.col("count") > max_ordinary_rows).drop("count")
         )
-        bulk = huge = None
+        bulk = None
         if not long_visits.isEmpty():
             by_visit = Lookup(items, _VISIT, fits_broadcast(long_visits))
             items = by_visit.join(long_visits, "anti")
             members = by_visit.join(long_visits, "semi").select(F.struct(*_VISIT).alias("basket"), "product_id")
-            members = materialize(members.distinct())
-            sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-            bulk = materialize(lookup(members, sizes, "basket"))
-            largest = bulk.where(F.col("basket_size") >= min_huge_size)
-            huge = None if largest.isEmpty() else largest
-        ordinary = items.groupBy(*_VISIT).agg(F.collect_set("product_id").alias("products"))
-        return cls(materialize(ordinary.select("products")), bulk, huge)
+            bulk = _distinct_baskets(members.distinct().withColumn("copies", F.lit(1)))
+        return cls(_as_arrays(items, *_VISIT), bulk, min_huge_size)
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.ordinary.count() + (0 if self.bulk is None else self.bulk.select("basket").distinct().count())
+        if self.bulk is None:
+            return self.ordinary.count()
+        return self.ordinary.count() + self.bulk.select("basket", "copies").distinct().agg(F.sum("copies")).first()[0]
 
+    @cached_property
     def per_product(self) -> DataFrame:
         """Each product's number of ``baskets``, and of the ``companions`` that it has in all of them."""
-        items = self.ordinary.select(F.explode("products").alias("product_id"), F.size("products").alias("basket_size"))
+        items = self.ordinary.selectExpr("explode(products) AS product_id", "size(products) AS basket_size")
+        items = items.withColumn("copies", F.lit(1))
         if self.bulk is not None:
             items = items.unionByName(self.bulk.drop("basket"))
-        return items.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("basket_size") - 1).alias("companions")
-        )
+        companions = F.sum((F.col("basket_size") - 1) * F.col("copies")).alias("companions")
+        return materialize(items.groupBy("product_id").agg(F.sum("copies").alias("baskets"), companions))
 
     @cached_property
     def ordinary_links(self) -> DataFrame:
         """How many ordinary baskets each ``product_id`` has ``shared`` with a ``partner_id``, in both directions."""
         return both_ways(materialize(self._count_pairs(bulk=None)))
 
-    def frequent_pairs(self, min_shared: int) -> DataFrame:
+    def dealt_into_hands(self, size: int) -> "Baskets":
+        """The same purchases, with each bulk basket dealt at random into ordinary ones of about ``size`` products.
+
+        Every product of it then meets only so many others, which makes pairing linear in the number of rows.
+        """
+        if self.bulk is None:
+            return self
+        hand = F.pmod(F.xxhash64(*_ITEM), F.ceil(F.col("basket_size") / size)).alias("hand")
+        each_copy = self.bulk.select("*", hand, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        hands = _as_arrays(each_copy, "basket", "hand", "copy")
+        return Baskets(self.ordinary.union(hands.withColumn("basket", F.bitwise_not("basket"))), None)
+
+    def frequent_pairs(self, min_shared: int, min_overlap_pct: int = 0) -> DataFrame:
         """The pairs ``product_id < partner_id`` that have ``min_shared`` baskets or more in common (``shared``).
 
-        Every product sets its ``min_shared - 1`` largest huge baskets aside. A pair that qualifies still
-        meets in its smallest common basket, and the baskets set aside are then checked for that pair alone.
+        Those must also be ``min_overlap_pct`` of the baskets that hold either; ``baskets`` and ``partner_baskets``
+        count each one's. Products with too few baskets are never paired, and pairs whose counts are too unequal
+        are dropped from bulk baskets before they are shuffled.
         """
-        if self.huge is None:
-            return self._count_pairs(self.bulk).where(F.col("shared") >= min_shared)
-        aside = self._largest_huge_baskets(min_shared - 1)
-        met = materialize(self._count_pairs(self.bulk.join(aside, _ITEM, "anti")))
-        lists = materialize(aside.groupBy("product_id").agg(F.collect_list("basket").alias("aside")))
-        to_check = union_all(
-            lookup(met, lists.withColumnRenamed("product_id", side), side, how="inner").select(
-                *_PAIR, "shared", F.explode("aside").alias("basket")
-            )
-            for side in _PAIR
-        )
-        raised = (
-            to_check.distinct()
-            .join(self.huge, _ITEM, "semi")
-            .join(self._huge_partners(), ["basket", "partner_id"], "semi")
-            .groupBy(*_PAIR)
-            .agg((F.max("shared") + F.count("*")).alias("shared"))
-        )
-        frequent = met.unionByName(raised).where(F.col("shared") >= min_shared)
-        return frequent.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+        eligible = self.per_product.where(F.col("baskets") >= min_shared).select("product_id", "baskets")
+        pairs = materialize(self._only(eligible)._frequent_pairs(min_shared, min_overlap_pct))
+        counted = lookup(pairs, eligible, "product_id")
+        counted = lookup(counted, eligible.toDF("partner_id", "partner_baskets"), "partner_id")
+        either = F.col("baskets") + F.col("partner_baskets") - F.col("shared")
+        strong = counted.where(100 * F.col("shared") >= min_overlap_pct * either)
+        return strong.select(*_PAIR, "baskets", "partner_baskets", "shared")
 
     def partner_counts(self) -> DataFrame:
         """Each product's number of ``partners``: the other products that it shares at least one basket with.
 
-        A product's largest huge basket counts by its size, so only partners outside it have to be listed.
+        Products that are in the very same bulk baskets have the same partners there, so one of them stands for all.
+        Its largest bulk basket counts by its size, and only the partners outside that one have to be listed.
         """
         if self.bulk is None:
             return self.ordinary_links.groupBy("product_id").agg(F.count("*").alias("partners"))
-        if self.huge is None:
-            ends = self._count_pairs(self.bulk).select(F.explode(F.array(*_PAIR)).alias("product_id"))
-            return ends.groupBy("product_id").agg(F.count("*").alias("partners"))
-        largest = self._largest_huge_baskets(1)
-        elsewhere = _bulk_meetings(self.bulk.join(largest, _ITEM, "anti"), self.bulk)
-        met = materialize(self.ordinary_links.select(*_PAIR).unionByName(elsewhere).distinct())
-        outside = lookup(met, largest, "product_id").join(self._huge_partners(), ["basket", "partner_id"], "anti")
+        kinds = self.bulk.groupBy("product_id").agg(_fingerprint("basket").alias("kind"))
+        leaders = kinds.groupBy("kind").agg(F.min("product_id").alias("leader"), F.count("*").alias("alike"))
+        led = materialize(lookup(kinds, materialize(leaders), "kind").drop("kind"))
+        items = materialize(lookup(self.bulk, led.where("product_id = leader"), "product_id", how="inner"))
+        sizes = items.groupBy("basket").agg(F.count("*").alias("basket_size"), F.sum("alike").alias("products"))
+        items = materialize(lookup(items.drop("basket_size"), sizes, "basket"))
+
+        largest = materialize(top_per_group(items, ["product_id"], [F.desc("basket_size"), "basket"]))
+        in_largest = largest.select(*_ITEM)
+        partners = items.select("basket", F.col("product_id").alias("partner_id"))
+        met = _bulk_meetings(items.join(largest, _ITEM, "anti"), items, "alike").select(*_PAIR, "partner_alike")
+        met = materialize(met.distinct())
+        outside = lookup(met, in_largest, "product_id").join(partners, _PARTNER, "anti")
+        reach = (
+            outside.selectExpr("product_id AS leader", "partner_alike AS partners")
+            .union(largest.selectExpr("product_id", "products - 1"))
+            .groupBy("leader")
+            .agg(F.sum("partners").alias("partners"))
+        )
+
+        links = self.ordinary_links.withColumn("own_id", F.col("product_id"))
+        for side in _PAIR:
+            links = lookup(links, led.selectExpr(f"product_id AS {side}", "leader"), side)
+            links = links.drop(side).withColumnRenamed("leader", side)
+        only_ordinary = lookup(materialize(links), in_largest, "product_id").join(partners, _PARTNER, "anti")
         return (
-            outside.select("product_id", F.lit(1).alias("partners"))
-            .unionByName(largest.select("product_id", (F.col("basket_size") - 1).alias("partners")))
+            only_ordinary.join(met, _PAIR, "anti")
+            .selectExpr("own_id AS product_id", "1 AS partners")
+            .union(lookup(led, materialize(reach), "leader").select("product_id", "partners"))
             .groupBy("product_id")
             .agg(F.sum("partners").alias("partners"))
             .where(F.col("partners") > 0)
         )
 
-    def _count_pairs(self, bulk: DataFrame | None) -> DataFrame:
+    def _only(self, products: DataFrame) -> "Baskets":
+        """The baskets with nothing but ``products`` in them. Bulk rows gain the further columns of that table."""
+        items = self.ordinary.where(F.size("products") > 1).select("basket", F.explode("products").alias("product_id"))
+        ordinary = _as_arrays(lookup(items, products, "product_id", how="semi"), "basket")
+        if self.bulk is None:
+            return Baskets(ordinary, None)
+        bulk = lookup(self.bulk.drop("basket_size"), products, "product_id", how="inner")
+        return Baskets(ordinary, _distinct_baskets(bulk), self.min_huge_size)
+
+    def _frequent_pairs(self, min_shared: int, min_overlap_pct: int) -> DataFrame:
+        """Every product sets aside its largest huge baskets, as long as they and their copies are under ``min_shared``.
+
+        A pair that qualifies still meets in some common basket, and those set aside are then checked for it alone.
+        """
+        may_go_aside = (F.col("basket_size") >= self.min_huge_size) & (F.col("copies") < min_shared)
+        huge = None if self.bulk is None else self.bulk.where(may_go_aside)
+        if huge is None or huge.isEmpty():
+            return self._count_pairs(self.bulk, min_overlap_pct).where(F.col("shared") >= min_shared)
+        each_copy = huge.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        largest = top_per_group(each_copy, ["product_id"], [F.desc("basket_size"), "basket", "copy"], min_shared - 1)
+        aside = materialize(largest.where("copy = copies"))
+        met = materialize(self._count_pairs(self.bulk.join(aside, _ITEM, "anti"), min_overlap_pct))
+        listed = F.collect_list(F.struct("basket", "copies")).alias("aside")
+        lists = materialize(aside.groupBy("product_id").agg(listed))
+        to_check = union_all(
+            lookup(met, lists.withColumnRenamed("product_id", side), side, how="inner").select(
+                *_PAIR, "shared", F.inline("aside")
+            )
+            for side in _PAIR
+        )
+        raised = (
+            to_check.distinct()
+            .join(huge, _ITEM, "semi")
+            .join(huge.select(*_ITEM).toDF(*_PARTNER), _PARTNER, "semi")
+            .groupBy(*_PAIR)
+            .agg((F.max("shared") + F.sum("copies")).alias("shared"))
+        )
+        frequent = met.unionByName(raised).where(F.col("shared") >= min_shared)
+        return frequent.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+    def _count_pairs(self, bulk: DataFrame | None, min_overlap_pct: int = 0) -> DataFrame:
         """How often each pair ``product_id < partner_id`` meets in ordinary baskets and in these ``bulk`` rows."""
         items = self.ordinary.withColumn("product_id", F.explode("products"))
-        meetings = items.select("product_id", F.explode("products").alias("partner_id"))
+        meetings = items.selectExpr("product_id", "explode(products) AS partner_id", "1L AS copies")
+        meetings = meetings.where(F.col("product_id") < F.col("partner_id"))
         if bulk is not None:
-            meetings = meetings.unionByName(_bulk_meetings(bulk, bulk))
-        once_each = meetings.where(F.col("product_id") < F.col("partner_id"))
-        return once_each.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-
-    def _largest_huge_baskets(self, count: int) -> DataFrame:
-        largest_first = [F.desc("basket_size"), "basket"]
-        return materialize(top_per_group(self.huge, ["product_id"], largest_first, count))
-
-    def _huge_partners(self) -> DataFrame:
-        return self.huge.select("basket", F.col("product_id").alias("partner_id"))
+            counts = ("baskets", "partner_baskets")
+            is_alike = 100 * F.least(*counts) >= min_overlap_pct * F.greatest(*counts)
+            alike = _bulk_meetings(bulk, None, "baskets").where(is_alike)
+            meetings = meetings.union(alike.select(F.least(*_PAIR), F.greatest(*_PAIR), "copies"))
+        return meetings.groupBy(*_PAIR).agg(F.sum("copies").alias("shared"))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -155,20 +211,45 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.union(pairs.select("partner_id", "product_id", "shared"))
 
 
-def _bulk_meetings(items: DataFrame, partners: DataFrame) -> DataFrame:
-    """Pair bulk ``items`` with the ``partners`` in the same basket, a few hundred by a few hundred at a time."""
-    blocks = F.ceil(F.col("basket_size") / _BLOCK_PRODUCTS)
-    own_block, every_block = F.pmod(F.xxhash64("product_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    down = items.select("basket", "product_id", own_block.alias("row"), every_block.alias("column"))
-    across = partners.select(
-        "basket", F.col("product_id").alias("partner_id"), every_block.alias("row"), own_block.alias("column")
+def _as_arrays(items: DataFrame, *keys: str) -> DataFrame:
+    gathered = items.groupBy(*keys).agg(F.collect_set("product_id").alias("products"))
+    return materialize(gathered.select(F.monotonically_increasing_id().alias("basket"), "products"))
+
+
+def _fingerprint(column: str) -> Column:
+    """The aggregate for 128 bits that stand for the set of the distinct values in ``column``."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in ("upper", "lower")))
+
+
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """Keep one of the baskets that have the same products, with all their ``copies``, and add its ``basket_size``."""
+    members = materialize(members)
+    distinct = (
+        members.groupBy("basket", "copies")
+        .agg(F.count("*").alias("basket_size"), _fingerprint("product_id").alias("content"))
+        .groupBy("basket_size", "content")
+        .agg(F.min("basket").alias("basket"), F.sum("copies").alias("copies"))
     )
+    return materialize(lookup(members.drop("copies"), materialize(distinct.drop("content")), "basket", how="inner"))
+
+
+def _bulk_meetings(items: DataFrame, partners: DataFrame | None, carried: str) -> DataFrame:
+    """Pair bulk ``items`` with the ``partners`` in the same basket, a few hundred by a few hundred at a time.
+
+    Without ``partners``, the items are paired with each other, and each pair comes once, in either order. The
+    partner's column ``carried`` is passed on with the prefix ``partner_``.
+    """
+    blocks = F.ceil(F.col("basket_size") / _BLOCK_PRODUCTS)
+    own, first, last = F.pmod(F.xxhash64("product_id"), blocks), F.lit(0), blocks - 1
+    is_wanted = F.col("product_id") != F.col("partner_id")
+    columns = rows = F.sequence(first, last)
+    if partners is None:
+        partners, columns, rows = items, F.sequence(own, last), F.sequence(first, own)
+        is_wanted = (F.col("row") < F.col("column")) | (F.col("product_id") < F.col("partner_id"))
+    down = items.select(*_ITEM, "copies", carried, own.alias("row"), F.explode(columns).alias("column"))
+    across = partners.select(*_ITEM, carried, F.explode(rows), own)
+    across = across.toDF(*_PARTNER, f"partner_{carried}", "row", "column")
     # The join yields far more than it reads, so its partitions must not be merged for being small.
     block = ["basket", "row", "column"]
     tasks = shuffle_tasks(items.sparkSession)
-    return (
-        down.repartition(tasks, *block)
-        .join(across.repartition(tasks, *block).hint("merge"), block)
-        .where(F.col("product_id") != F.col("partner_id"))
-        .select(*_PAIR)
-    )
+    return down.repartition(tasks, *block).join(across.repartition(tasks, *block).hint("merge"), block).where(is_wanted)
