@@ -1,10 +1,12 @@
 """Building small tables, and comparing results."""
 
 import io
+import json
 import math
 import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.shops import SCHEMAS
+from tillwise.plans.outputs import Outputs
 from tillwise.queries import sql_definitions
 
 _STANDARD_OUTPUT = threading.Lock()
@@ -28,6 +31,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
 
 
+def reported(outputs: Outputs, name: str) -> list[dict]:
+    """The findings in the stored reports of that name."""
+    parts = Path(outputs.folder("reports")).glob(f"{name}_20*/*.json")
+    return [json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()

@@ -124,3 +124,8 @@ def test_sparing_hopeless_rows_the_shuffle_does_not_change_the_sample(spark, mon
     drawn = Counter(rows(stratified_sample(sales), "id"))
     monkeypatch.setattr("tillwise.operators.sampling._USUAL_COPIES", 10**6)
     assert drawn == Counter(rows(stratified_sample(sales), "id"))
+
+
+def test_quotas_are_filled_even_if_too_few_lots_were_ranked(spark):
+    sales = frame(spark, [{"id": number, "category": f"c{number % 10}"} for number in range(3000)])
+    assert Counter(rows(stratified_sample(sales, margin=0), "id")) == Counter(rows(stratified_sample(sales), "id"))

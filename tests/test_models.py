@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, reported, rows
 from tillwise.models import anomalies, clusters, customer_outlook, recommendations, revenue_forecast
 from tillwise.queries import predictions
+from tillwise.settings import Settings
 from tillwise.sources.tables import read_sales
 
 CUTOFF = date(2024, 10, 1)
@@ -84,10 +85,10 @@ FACTS = {
 }
 
 
-def checked_predictions(spark, name, data_dir) -> pd.DataFrame:
+def checked_predictions(spark, name, data_dir, output_dir=None) -> pd.DataFrame:
     """The result of a query, after checking its facts and the range of its predictions."""
     highest, facts = FACTS[name]
-    result = getattr(predictions, name)(spark, str(data_dir))
+    result = getattr(predictions, name)(spark, str(data_dir), Settings(output_dir=output_dir))
     found = rows(result)
     assert_same_rows([row[:-1] for row in found], facts(data_dir))
     assert all(0 <= row[-1] <= highest for row in found)
@@ -102,11 +103,12 @@ def products_by_customer(data_dir):
     return before, after
 
 
-def checked_offers(spark, data_dir, owned):
+def checked_offers(spark, data_dir, owned, output_dir=None):
     """The products that each customer is offered, after checking the form of the offers."""
     on_sale = set().union(*owned.values())
     offers = {customer: [] for customer in owned}
-    for customer, *offer in sorted(rows(predictions.product_recommendations(spark, str(data_dir)))):
+    result = predictions.product_recommendations(spark, str(data_dir), Settings(output_dir=output_dir))
+    for customer, *offer in sorted(rows(result)):
         offers[customer].append(offer)
     offered = {customer: {product_id for _, product_id, _ in own} for customer, own in offers.items()}
     for customer, own in offers.items():
@@ -157,8 +159,8 @@ def test_a_tiny_history_gives_finite_predictions(spark, model, visits):
     assert found and all(0 <= row[-1] < 1000 for row in found)
 
 
-def test_churn_beats_recency_and_the_best_constant(spark, data_dirs):
-    result = checked_predictions(spark, "churn_prediction", data_dirs["sample"])
+def test_churn_beats_recency_and_the_best_constant(spark, data_dirs, outputs):
+    result = checked_predictions(spark, "churn_prediction", data_dirs["sample"], outputs.root)
     left = result.churned
 
     def area_under_curve(score):
@@ -166,23 +168,50 @@ def test_churn_beats_recency_and_the_best_constant(spark, data_dirs):
 
     assert area_under_curve(result.churn_probability) > area_under_curve(result.recency_days)
     assert ((result.churn_probability - left) ** 2).mean() < 0.8 * left.var(ddof=0)
-    reported = customer_outlook.churn_quality(spark.createDataFrame(result)).first()
-    assert reported.auc == pytest.approx(area_under_curve(result.churn_probability), abs=1e-3)
+    (report,) = reported(outputs, "churn_prediction")
+    assert report["model"] == "logistic regression"
+    assert report["auc"] == pytest.approx(area_under_curve(result.churn_probability), abs=1e-3)
 
 
-def test_spend_forecast_beats_past_and_recent_spend(spark, data_dirs):
-    result = checked_predictions(spark, "customer_spend_forecast", data_dirs["sample"])
+def test_spend_forecast_beats_past_and_recent_spend(spark, data_dirs, outputs):
+    result = checked_predictions(spark, "customer_spend_forecast", data_dirs["sample"], outputs.root)
     rank_correlation = result.rank().corr().actual_spend
     error = result.sub(result.actual_spend, axis=0).abs().mean()
     assert rank_correlation.predicted_spend > rank_correlation.past_spend + 0.1
     assert error.predicted_spend < error.recent_spend
+    (report,) = reported(outputs, "customer_spend_forecast")
+    assert (report["model"], report["season"]) == ("Poisson regression", "as last year")
+    assert report["rank_correlation"] == pytest.approx(rank_correlation.predicted_spend)
+    assert report["rank_correlation_of_past_spend"] == pytest.approx(rank_correlation.past_spend)
 
 
-def test_revenue_forecast_beats_the_recent_mean(spark, data_root):
-    result = checked_predictions(spark, "category_revenue_forecast", data_root / "sf0.1")
+def test_reports_name_the_simpler_models_of_a_short_history(spark):
+    sales = frame(spark, [{"customer_id": 1, "sale_date": CUTOFF, "category": "Tea", "total_sale": 5.0}])
+    churn = customer_outlook.churn_quality(customer_outlook.predict_churn(sales, CUTOFF)).first()
+    spending = customer_outlook.spend_quality(customer_outlook.predict_spend(sales, CUTOFF)).first()
+    forecasts = revenue_forecast.forecast_category_revenue(sales, CUTOFF)
+    revenue = revenue_forecast.forecast_quality(forecasts, sales, CUTOFF)
+    notes = [churn.model, spending.model, spending.season, revenue.first().model]
+    assert [note.partition(",")[0] for note in notes] == ["recency alone", "usual rate alone", "none", "flat"]
+
+
+def test_revenue_forecast_beats_the_recent_mean(spark, data_root, outputs):
+    result = checked_predictions(spark, "category_revenue_forecast", data_root / "sf0.1", outputs.root)
     baseline = result.category.map({name: spend(own, -27, 0) / 28 for name, own in regular_trade(data_root / "sf0.1")})
     actual = result.actual_revenue
     assert (result.predicted_revenue - actual).abs().sum() < 0.85 * (baseline - actual).abs().sum()
+    (report,) = reported(outputs, "category_revenue_forecast")
+    assert report["absolute_error_of_recent_mean"] == pytest.approx((baseline - actual).abs().sum())
+
+
+def test_the_very_first_trading_day_counts_in_the_forecast(spark):
+    def forecast(first_takings):
+        days = enumerate(pd.date_range("2024-01-01", FORECAST_CUTOFF).date)
+        takings = {day: 100.0 + number % 7 if number else first_takings for number, day in days}
+        sales = [{"category": "Tea", "sale_date": day, "total_sale": total} for day, total in takings.items()]
+        return sorted(rows(revenue_forecast.forecast_category_revenue(frame(spark, sales), FORECAST_CUTOFF)))
+
+    assert forecast(100.0) != forecast(10.0)
 
 
 def test_the_forecast_finds_weekday_season_trend_and_holiday_despite_freak_and_misdated_sales(spark):
@@ -265,9 +294,9 @@ def test_offers_are_the_best_of_all_products_under_the_score(spark):
     assert_same_rows(rows(found, "customer_id", "offer_rank", "score"), expected)
 
 
-def test_offers_beat_the_bestsellers(spark, data_root):
+def test_offers_beat_the_bestsellers(spark, data_root, outputs):
     owned, later = products_by_customer(data_root / "sf0.1")
-    offered = checked_offers(spark, data_root / "sf0.1", owned)
+    offered = checked_offers(spark, data_root / "sf0.1", owned, outputs.root)
     buyers = Counter(product_id for products in owned.values() for product_id in products)
     ranking = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
     bestsellers = {c: set(islice((p for p in ranking if p not in products), 5)) for c, products in owned.items()}
@@ -276,6 +305,8 @@ def test_offers_beat_the_bestsellers(spark, data_root):
         return sum(len(products & later[customer]) for customer, products in offers.items())
 
     assert hits(offered) > 1.05 * hits(bestsellers)
+    (report,) = reported(outputs, "product_recommendations")
+    assert (report["hits"], report["hits_of_bestsellers"]) == (hits(offered), hits(bestsellers))
 
 
 def test_someone_who_has_nearly_everything_is_offered_the_rest(spark):
@@ -303,6 +334,28 @@ def test_clusters_have_settled_and_are_repeatable(spark, data_root):
     assert dict(rows(again, "customer_id", "cluster")) == dict(zip(result.customer_id, result.cluster))
 
 
+def test_clusters_are_nearly_as_tight_as_the_best_of_many_starts(spark, data_dirs, outputs):
+    result = checked_predictions(spark, "customer_clusters", data_dirs["sample"], outputs.root)
+    points, draw = standardised_points(result), np.random.default_rng(3)
+
+    def from_a_random_start():
+        centres = draw.choice(np.unique(points, axis=0), 5, replace=False)
+        for _ in range(40):
+            labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
+        return scatter(points, labels)
+
+    assert scatter(points, result.cluster.to_numpy()) < 1.05 * min(from_a_random_start() for _ in range(30))
+    report = reported(outputs, "customer_clusters")
+    assert {entry["cluster"]: entry["customers"] for entry in report} == Counter(result.cluster)
+    assert all(entry["settled"] for entry in report)
+
+
+def test_clusters_that_are_still_moving_say_so(spark, data_root):
+    clustered = clusters.cluster_customers(read_sales(spark, str(data_root / "sf0.001")), CUTOFF, max_rounds=1)
+    assert set(rows(clusters.describe_clusters(clustered), "rounds", "settled")) == {(1, False)}
+
+
 @pytest.mark.parametrize("spends", [[5], [5, 5, 9, 9], [-3, 1, 2, 2, 2, 700, 701], [1, 3, 9, 20, 70, 200, 900]])
 def test_few_customers_get_the_best_possible_clusters(spark, spends):
     sales = frame(spark, [{"customer_id": c, "sale_date": CUTOFF, "total_sale": x} for c, x in enumerate(spends)])

@@ -1,36 +1,44 @@
 """Customer segments that are learned by k-means from recency, frequency and spend.
 
 MLlib's k-means starts once, from centres that depend on how the data is split, so reruns differ and some end
-in a poor optimum. Here many starts are tried on a small repeatable sample, and only the best one is refined
-on all customers (Bradley and Fayyad, 1998, "Refining Initial Points for K-Means Clustering").
+in a poor optimum. Here many starts are drawn by k-means++ and advanced together, so that one pass over all
+customers serves them all. Every few rounds, the worse half of them is given up.
 """
 
+import logging
 from datetime import date
+from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount
 from tillwise.functions.times import days_between
+from tillwise.models.notes import notes_of, with_notes
 from tillwise.operators.filters import where_present
 from tillwise.operators.totals import row_count, totals_by
-from tillwise.sources.workspace import materialize
+from tillwise.sources.workspace import cached, materialize
 
 _MEASURES = ("recency_days", "frequency", "monetary")
 _AXES = ("x", "y", "z")
 
-_SAMPLE_POINTS = 4000
-_STARTS = 20
-_MAX_ITERATIONS = 50
-# Refining ends when no centre moves further than this, in standard deviations.
-_TOLERANCE = 0.02
+# Coordinates are whole ten-thousandths of a standard deviation, so their sums do not depend on the order of adding.
+_UNIT = 10_000
+# A start has settled when none of its centres moves further than this.
+_TOLERANCE = 0.02 * _UNIT
+_ROUNDS_PER_HALVING = 3
 
+_log = logging.getLogger(__name__)
 
-def cluster_customers(sales: DataFrame, as_of: date, k: int = 5, seed: int = 42) -> DataFrame:
+
+def cluster_customers(
+    sales: DataFrame, as_of: date, k: int = 5, starts: int = 16, max_rounds: int = 100, seed: int = 42
+) -> DataFrame:
     """Give every identified customer a ``cluster`` from 0 to ``k - 1``, numbered by falling spend.
 
-    Distances are taken between standardised recency, log frequency and log spend.
+    Distances are taken between standardised recency, log frequency and log spend. :func:`describe_clusters` tells
+    whether the centres settled within ``max_rounds``.
     """
     customers = materialize(
         totals_by(where_present(sales, "customer_id", "sale_date"), "customer_id").select(
@@ -40,19 +48,21 @@ def cluster_customers(sales: DataFrame, as_of: date, k: int = 5, seed: int = 42)
             amount(F.zeroifnull("revenue_cents")).alias("monetary"),
         )
     )
-    points = _standardised(customers)
-    sample, weights = _weighted_sample(points, seed)
-    if len(sample) == 0:
-        return customers.withColumn("cluster", F.lit(0).cast("long"))
-    centres = _refine(points, _best_start(sample, weights, min(k, len(sample)), np.random.default_rng(seed)))
+    placed = _standardised(customers)
+    with cached(placed.groupBy(*_AXES).agg(F.count("*").alias("weight"))) as points:
+        centres, rounds, settled = _best_centres(points, _first_centres(points, k, starts, seed), max_rounds)
+    if not settled:
+        _log.warning("the clusters were still moving after %d rounds", rounds)
     by_spend = centres[np.argsort(-centres[:, 2], kind="stable")]
-    return points.select(*customers.columns, _nearest(by_spend).alias("cluster"))
+    clustered = _with_nearest(placed, by_spend[None]).select(*customers.columns, "cluster")
+    return with_notes(clustered, rounds=rounds, settled=settled)
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
-    """Each cluster's size and its centre, as the means of the three measures."""
+    """Each cluster's size and its centre, as the means of the three measures, and whether the fit has ``settled``."""
     means = (F.avg(name).alias(f"avg_{name}") for name in _MEASURES)
-    return clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *means).orderBy("cluster")
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *means)
+    return sizes.withColumns(notes_of(clustered)).orderBy("cluster")
 
 
 def _standardised(customers: DataFrame) -> DataFrame:
@@ -60,59 +70,62 @@ def _standardised(customers: DataFrame) -> DataFrame:
     # Rounding removes the last digits, which depend on the order of summing.
     moments = customers.agg(*(F.array(F.round(F.avg(x), 9), F.round(F.stddev_pop(x), 9)) for x in raw)).first()
     scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(raw, moments)]
-    return customers.withColumns(dict(zip(_AXES, scaled)))
-
-
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded priority sample of the distinct points, and how many customers each of them stands for."""
-    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_AXES), 11) + 1) / float(2**53)
-    distinct = points.groupBy(*_AXES).count().withColumn("priority", F.col("count") / lot)
-    rows = np.array(distinct.orderBy(F.desc("priority"), *_AXES).take(_SAMPLE_POINTS + 1)).reshape(-1, 5)
-    threshold = rows[-1, 4] if len(rows) > _SAMPLE_POINTS else 0
-    return rows[:_SAMPLE_POINTS, :3], np.maximum(rows[:_SAMPLE_POINTS, 3], threshold)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best centres that k-means++ finds for the sample in several starts."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((sample[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(_AXES)))
-
-    def one_start() -> np.ndarray:
-        centres, odds = sample[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-            odds = weights * distances(centres).min(axis=1)
-        members = np.eye(k)[distances(centres).argmin(axis=1)].T * weights
-        for _ in range(_MAX_ITERATIONS):
-            moved = members @ sample / members.sum(axis=1, keepdims=True)
-            members = np.eye(k)[distances(moved).argmin(axis=1)].T * weights
-            if not members.any(axis=1).all() or np.allclose(moved, centres, atol=1e-3):
-                break
-            centres = moved
-        return centres
-
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations over all customers. A step that would leave a cluster empty is not taken."""
-    proposed = centres
-    for _ in range(_MAX_ITERATIONS):
-        means = points.groupBy(_nearest(proposed).alias("cluster")).avg(*_AXES).collect()
-        if len(means) < len(centres):
-            break
-        centres, proposed = proposed, np.array(sorted(means))[:, 1:].round(9)
-        if np.linalg.norm(proposed - centres, axis=1).max() <= _TOLERANCE:
+    return customers.withColumns({axis: F.rint(value * _UNIT).cast("long") for axis, value in zip(_AXES, scaled)})
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once per ``start``, with the ``cluster`` of that start's nearest centre and their squared ``gap``.
+
+    ``centres`` has the shape (starts, clusters, axes). They enter as one value, so all rounds share their code.
+    """
+    starts, k, _ = centres.shape
+    listed = F.from_json(F.lit(str(centres.reshape(starts, k * len(_AXES)).tolist())), "array<array<long>>")
+    offsets = [f"({axis} - centres[{place}])" for place, axis in enumerate(_AXES * k)]
+    gaps = [" + ".join(f"{offset} * {offset}" for offset in own) for own in np.reshape(offsets, (k, len(_AXES)))]
+    return (
+        points.select("*", F.posexplode(listed).alias("start", "centres"))
+        .withColumn("gaps", F.expr(f"array({', '.join(gaps) or '1L'})"))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn("cluster", F.array_position("gaps", F.col("gap")) - 1)
+    )
+
+
+def _first_centres(points: DataFrame, k: int, starts: int, seed: int) -> np.ndarray:
+    """Draw each start's next centre from all points, with odds by their weight and squared gap, while any are left."""
+    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "start", F.size("centres"), *_AXES), 12) + 0.5) / float(2**52)
+    waiting_time = -F.log(lot) / F.col("weight") / F.col("gap")
+    centres = np.empty((starts, 0, len(_AXES)), np.int64)
+    for _ in range(k):
+        untaken = _with_nearest(points, centres).where(F.col("gap") > 0)
+        drawn = sorted(untaken.groupBy("start").agg(F.min_by(F.array(*_AXES), waiting_time)).collect())
+        if not drawn:
             break
+        centres = np.concatenate([centres, [[point] for _, point in drawn]], axis=1)
     return centres
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre that is closest to a point."""
-    distances = [
-        " + ".join(f"({axis} - {value!r}D) * ({axis} - {value!r}D)" for axis, value in zip(_AXES, centre))
-        for centre in centres.tolist()
-    ]
-    to_each = F.array(*map(F.expr, distances))
-    return F.array_position(to_each, F.array_min(to_each)) - 1
+def _best_centres(points: DataFrame, centres: np.ndarray, max_rounds: int) -> tuple[np.ndarray, int, bool]:
+    """Lloyd's rounds for all starts at once: the winner's centres, the number of rounds, and whether it settled.
+
+    A step that would leave a cluster empty is not taken.
+    """
+    if not centres.size:
+        return centres[0], 0, True
+    weighted = [F.sum(F.col("weight") * F.expr(value)) for value in ("1", f"gap DIV {_UNIT}", *_AXES)]
+    proposed, scatter = centres, np.zeros(len(centres), np.int64)
+    for rounds in count(1):
+        sums = np.zeros((*proposed.shape[:2], len(weighted)), np.int64)
+        by_cluster = _with_nearest(points, proposed).groupBy("start", "cluster")
+        for start, cluster, *own in by_cluster.agg(*weighted).collect():
+            sums[start, cluster] = own
+        is_taken = sums[:, :, 0].all(axis=1)
+        centres = np.where(is_taken[:, None, None], proposed, centres)
+        scatter = np.where(is_taken, sums[:, :, 1].sum(axis=1), scatter)
+        proposed = np.where(is_taken[:, None, None], sums[:, :, 2:] // sums[:, :, :1].clip(min=1), centres)
+        has_settled = np.linalg.norm(proposed - centres, axis=2).max(axis=1) <= _TOLERANCE
+        ranking = np.argsort(scatter, kind="stable")
+        if has_settled.all() or rounds >= max_rounds:
+            return centres[ranking[0]], rounds, bool(has_settled[ranking[0]])
+        if rounds % _ROUNDS_PER_HALVING == 0:
+            kept = ranking[: (len(ranking) + 1) // 2]
+            centres, proposed, scatter = centres[kept], proposed[kept], scatter[kept]

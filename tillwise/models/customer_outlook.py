@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount
 from tillwise.models.glm import fit_linear_predictor
+from tillwise.models.notes import notes_of, with_notes
 from tillwise.operators.filters import where_present
+from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import with_running_totals
 from tillwise.operators.totals import totals_by
 from tillwise.sources.workspace import materialize
 
@@ -82,14 +85,16 @@ def predict_churn(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     """Each known customer's probability of buying nothing within ``horizon`` days, by logistic regression.
 
     If the history is too short to learn from, the probability simply rises with the time since the last visit.
+    :func:`churn_quality` names the model that was used.
     """
     then, now = _standings(sales, cutoff, horizon)
     features = [*_absence_features(), F.log("visits"), F.log1p("recent_visits")]
-    log_odds = fit_linear_predictor(then, "binomial", F.col("churned"), features)
+    log_odds, model = fit_linear_predictor(then, "binomial", F.col("churned"), features), "logistic regression"
     if log_odds is None:
-        log_odds = F.log1p(F.col("recency_days") / horizon)
+        log_odds, model = F.log1p(F.col("recency_days") / horizon), "recency alone, as there is nothing to learn from"
     probability = 1 / (1 + F.exp(-log_odds))
-    return now.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))
+    predictions = now.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))
+    return with_notes(predictions, model=model)
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
@@ -103,6 +108,7 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
         {
             "auc": _area_under_curve(predictions, F.round("churn_probability", 4)),
             "auc_of_recency": _area_under_curve(predictions, F.col("recency_days")),
+            **notes_of(predictions),
         }
     )
 
@@ -125,19 +131,23 @@ def predict_spend(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -
     The starting point is the rate at which they spent while active. A Poisson regression learns what part of
     it is left after a given absence. Predictions are thus in proportion to a customer's own spending, also for
     an account that is far larger than any other. Last, they are scaled by the season that lies ahead.
+    :func:`spend_quality` tells if the history was too short for the regression or for the season.
     """
     then, now = _standings(sales, cutoff, horizon)
     usual_cents = horizon * _daily_spend_while_active(now)
     kept_up = F.least(F.greatest("next_cents", F.lit(0)) / usual_cents, F.lit(_FREAK_RATE_FACTOR))
     log_part = fit_linear_predictor(then, "poisson", kept_up, _absence_features(), usual_cents, extrapolate=False)
     predicted = usual_cents if log_part is None else usual_cents * F.least(F.exp(log_part), F.lit(_FREAK_RATE_FACTOR))
-    return now.select(
+    season, season_note = _season_ahead(now, horizon)
+    predictions = now.select(
         "customer_id",
         amount("past_cents").alias("past_spend"),
         amount("recent_cents").alias("recent_spend"),
         amount("next_cents").alias("actual_spend"),
-        amount(predicted * _season_ahead(now, horizon)).alias("predicted_spend"),
+        amount(predicted * season).alias("predicted_spend"),
     )
+    model = "usual rate alone, as there is nothing to learn from" if log_part is None else "Poisson regression"
+    return with_notes(predictions, model=model, season=season_note)
 
 
 def _daily_spend_while_active(customers: DataFrame) -> Column:
@@ -155,26 +165,46 @@ def _daily_spend_while_active(customers: DataFrame) -> Column:
     return (spent + math.exp(log_typical)) / (days + HORIZON_DAYS / F.sqrt("visits"))
 
 
-def _season_ahead(customers: DataFrame, horizon: int) -> float:
+def _season_ahead(customers: DataFrame, horizon: int) -> tuple[float, str]:
     """How much busier the coming days were last year than the days before them, apart from the shop's growth.
 
     It counts visits, which a freak order cannot distort. It is 1 if the shop had hardly opened a year ago.
+    A note on which is the case comes with it.
     """
     periods = ("visits_lately", "visits_lately_last_year", "visits_next_last_year")
     history_days, *visits = customers.agg(F.max("tenure_days"), *map(F.sum, periods)).first()
     if history_days is None or history_days < _YEAR_DAYS + horizon - 1:
-        return 1.0
+        return 1.0, "none, as the history is too short"
     lately, lately_last_year, next_last_year = (count + _PRIOR_VISITS for count in visits)
     growth = lately / lately_last_year
-    return 1.0 if growth > _STARTUP_GROWTH else next_last_year / lately_last_year / growth ** (horizon / _YEAR_DAYS)
+    if growth > _STARTUP_GROWTH:
+        return 1.0, "none, as the shop has grown too fast"
+    return next_last_year / lately_last_year / growth ** (horizon / _YEAR_DAYS), "as last year"
 
 
 def spend_quality(predictions: DataFrame) -> DataFrame:
-    """The mean absolute error, beside that of expecting everyone to repeat their recent spend."""
+    """The mean absolute error and the rank correlation, beside those of the recent and of the past spend."""
     actual = F.col("actual_spend")
-    return predictions.agg(
+    ranks = _mean_ranks(predictions, ["actual_spend", "predicted_spend", "past_spend"])
+
+    def rank_correlation(name: str) -> Column:
+        return F.try_divide(F.covar_pop(name, actual), F.stddev_pop(name) * F.stddev_pop(actual))
+
+    correlations = ranks.agg(F.array(rank_correlation("predicted_spend"), rank_correlation("past_spend"))).scalar()
+    errors = predictions.agg(
         F.count("*").alias("customers"),
         F.avg(F.abs(F.col("predicted_spend") - actual)).alias("absolute_error"),
         F.avg(F.abs(F.col("recent_spend") - actual)).alias("absolute_error_of_repeating"),
         F.try_divide(F.sum("predicted_spend"), F.sum(actual)).alias("predicted_to_actual"),
     )
+    named = {"rank_correlation": correlations[0], "rank_correlation_of_past_spend": correlations[1]}
+    return errors.withColumns(named | notes_of(predictions))
+
+
+def _mean_ranks(customers: DataFrame, measures: list[str]) -> DataFrame:
+    """Each customer's rank by each of the ``measures``. Equal values share the mean of their ranks."""
+    values = customers.unpivot("customer_id", measures, "measure", "value")
+    counts = values.groupBy("measure", "value").count()
+    counted = with_running_totals(counts, [F.col("value")], {"last": F.col("count")}, ["measure"])
+    ranks = materialize(counted.selectExpr("measure", "value", "last - (count - 1) / 2 AS rank"))
+    return lookup(values, ranks, "measure", "value").groupBy("customer_id").pivot("measure", measures).max("rank")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import amount, repeatable_sum
 from tillwise.models.glm import fit_linear_predictor
+from tillwise.models.notes import notes_of, with_notes
 from tillwise.operators.filters import where_present
 from tillwise.operators.series import fill_gaps
 from tillwise.operators.totals import totals_by
@@ -24,23 +25,26 @@ _DAYS_PER_YEAR = 365.25
 _ANCHOR_DAYS = 84
 # How far from the forecast's time of the year a day may be and still say much about the categories' shares.
 _SEASON_WIDTH_DAYS = 30
-# Trade is taken to start after this share of the revenue, so that a misdated sale adds no years of empty days.
-_STRAY_SHARE = 0.01
+# A longer stretch without any sale is a closure and says nothing about demand. So a misdated sale is one more
+# trading day, and adds no years of empty ones.
+_LONGEST_LULL_DAYS = 28
 
 
 def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Predicted and actual revenue on the ``horizon`` days after ``cutoff``, for each category sold by then.
 
-    Sales after the cutoff only fill ``actual_revenue``.
+    Every trading day up to the cutoff is fitted, and later sales only fill ``actual_revenue``. If those days do not
+    differ, the forecast is flat, and :func:`forecast_quality` says so.
     """
     first_day, last_day = cutoff + timedelta(days=1), cutoff + timedelta(days=horizon)
     usable = where_present(sales, "category", "total_sale").where(F.col("sale_date") <= last_day)
     days = materialize(totals_by(usable, "category", "sale_date").select("category", "sale_date", "revenue_cents"))
     history = materialize(_without_freak_days(days.where(F.col("sale_date") <= cutoff)))
-    return (
+    chain, model = _chain_forecast(history, cutoff, last_day)
+    forecasts = (
         _seasonal_shares(history, around=cutoff + timedelta(days=horizon // 2))
         .withColumn("sale_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(_chain_forecast(history, cutoff, last_day), "sale_date", "left")
+        .join(chain, "sale_date", "left")
         .join(days, ["category", "sale_date"], "left")
         .select(
             "category",
@@ -49,6 +53,7 @@ def forecast_category_revenue(sales: DataFrame, cutoff: date, horizon: int = HOR
             amount(F.rint(F.zeroifnull(F.col("share") * F.col("chain_cents")))).alias("predicted_revenue"),
         )
     )
+    return with_notes(forecasts, model=model)
 
 
 def _without_freak_days(days: DataFrame) -> DataFrame:
@@ -62,22 +67,25 @@ def _without_freak_days(days: DataFrame) -> DataFrame:
     return days.withColumn("revenue_cents", F.greatest(F.least("revenue_cents", F.ceil(ceiling)), F.lit(0)))
 
 
-def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> DataFrame:
-    """The expected revenue of all categories together, ``chain_cents``, on every day up to ``last_day``."""
+def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> tuple[DataFrame, str]:
+    """The expected revenue of all categories, ``chain_cents``, on each day up to ``last_day``, and the model's name."""
     day, actual = F.col("sale_date"), F.col("revenue_cents")
     is_past = day <= cutoff
-    start = history.agg(F.floor(F.percentile(F.unix_date(day), _STRAY_SHARE, actual))).scalar()
-    totals = history.where(F.unix_date(day) >= start).groupBy(day).agg(F.sum(actual).alias("revenue_cents"))
+    totals = history.groupBy(day).agg(F.sum(actual).alias("revenue_cents"), F.count("*").alias("categories"))
+    traded = F.when(F.col("categories") > 0, day)
+    lull = F.datediff(F.min(traded).over(Window.orderBy(day.desc())), F.max(traded).over(Window.orderBy(day))) - 1
     # A date on which nothing was sold in any year is taken for a holiday.
     on_this_date = F.max(F.when(is_past, actual)).over(Window.partitionBy(F.month(day), F.dayofmonth(day)))
     all_days = Window.partitionBy()
     calendar = materialize(
-        fill_gaps(totals, [], "sale_date", day, F.lit(last_day)).withColumns(
-            {"is_open": ~on_this_date.eqNullSafe(0), "history_days": F.count_if(is_past).over(all_days)}
-        )
+        fill_gaps(totals, [], "sale_date", day, F.lit(last_day))
+        .withColumn("lull", lull)
+        .where((F.col("lull") <= _LONGEST_LULL_DAYS) | (day > cutoff - timedelta(days=_ANCHOR_DAYS)))
+        .withColumns({"is_open": ~on_this_date.eqNullSafe(0), "history_days": F.count_if(is_past).over(all_days)})
+        .withColumn("days_on", F.row_number().over(all_days.orderBy(day)) - F.col("history_days"))
     )
     # Within one year, a trend cannot be told from the season.
-    trend = F.when(F.col("history_days") > 1.1 * _DAYS_PER_YEAR, F.datediff(day, F.lit(cutoff)) / _DAYS_PER_YEAR)
+    trend = F.when(F.col("history_days") > 1.1 * _DAYS_PER_YEAR, F.col("days_on") / _DAYS_PER_YEAR)
     features = [
         F.zeroifnull(trend),
         *(F.dayofweek(day) == weekday for weekday in range(1, 8)),
@@ -93,7 +101,8 @@ def _chain_forecast(history: DataFrame, cutoff: date, last_day: date) -> DataFra
         )
 
     anchored = F.col("pattern") * F.try_divide(lately(actual), lately(F.col("pattern")))
-    return calendar.withColumn("pattern", pattern).select("sale_date", anchored.alias("chain_cents"))
+    chain = calendar.withColumn("pattern", pattern).select("sale_date", anchored.alias("chain_cents"))
+    return chain, "flat, as the history shows no pattern" if log_pattern is None else "Poisson regression"
 
 
 def _seasonal_shares(history: DataFrame, around: date) -> DataFrame:
@@ -106,11 +115,16 @@ def _seasonal_shares(history: DataFrame, around: date) -> DataFrame:
     return weighted.select("category", F.try_divide("weighted", of_all_categories).alias("share"))
 
 
-def forecast_quality(forecasts: DataFrame) -> DataFrame:
-    """The absolute error over all categories and days, in money and as a percentage of the actual revenue."""
-    error = F.sum(F.abs(F.col("predicted_revenue") - F.col("actual_revenue")))
-    return forecasts.agg(
+def forecast_quality(forecasts: DataFrame, sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The absolute error over all categories and days, beside that of the mean of the last ``horizon`` days."""
+    lately = sales.where(F.col("sale_date").between(cutoff - timedelta(days=horizon - 1), cutoff))
+    means = totals_by(lately, "category").select("category", (amount("revenue_cents") / horizon).alias("recent_mean"))
+    actual = F.col("actual_revenue")
+    error = F.sum(F.abs(F.col("predicted_revenue") - actual))
+    measured = forecasts.join(means, "category", "left").agg(
         error.alias("absolute_error"),
-        F.try_divide(100 * error, F.sum("actual_revenue")).alias("error_pct"),
-        F.try_divide(F.sum("predicted_revenue"), F.sum("actual_revenue")).alias("predicted_to_actual"),
+        F.sum(F.abs(F.zeroifnull("recent_mean") - actual)).alias("absolute_error_of_recent_mean"),
+        F.try_divide(100 * error, F.sum(actual)).alias("error_pct"),
+        F.try_divide(F.sum("predicted_revenue"), F.sum(actual)).alias("predicted_to_actual"),
     )
+    return measured.withColumns(notes_of(forecasts))

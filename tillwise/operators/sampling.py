@@ -1,6 +1,6 @@
 """Repeatable samples of the sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.bit_sets import block_of, members_of
@@ -14,16 +14,23 @@ from tillwise.sources.workspace import materialize
 _USUAL_COPIES = 8
 
 
-def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> DataFrame:
+def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42, margin: float = 10) -> DataFrame:
     """Draw exactly one in ``one_in`` rows of every category, rounded up, with a ``sample_weight`` for each.
 
     Every row gets a lot between 0 and 1 from a hash of its values, and the lowest lots win, so the sample
     does not depend on how the table is split. Identical rows get evenly spaced lots and so are drawn one by
-    one. Only rows whose lot has a chance of winning are shuffled and ranked.
+    one. Only rows whose lot has a chance of winning are shuffled and ranked: as many as the quota and ``margin``
+    standard deviations more. Should that leave a quota unfilled, all rows are ranked, so it changes no result.
     """
+    quota, sales = F.col("quota"), sales.select(*SALE_COLUMNS)
+    likely_winners = F.least((quota + margin * (F.sqrt(quota) + margin)) / F.col("size"), F.lit(1.0))
+    sample, due = _draw(sales, one_in, seed, likely_winners)
+    return sample if sample.count() == due else _draw(sales, one_in, seed, F.lit(1.0))[0]
+
+
+def _draw(sales: DataFrame, one_in: int, seed: int, highest_lot: Column) -> tuple[DataFrame, int]:
+    """The winners among the rows with lots under ``highest_lot``, and how many there are if all quotas are filled."""
     size, quota, copies = F.col("size"), F.col("quota"), F.col("copies")
-    # Ten standard deviations to spare: fewer than `quota` lots are this low with a chance below 1e-20.
-    highest_lot = F.least((quota + 10 * F.sqrt(quota) + 100) / size, F.lit(1.0))
     strata = materialize(
         sales.groupBy("category")
         .agg(F.count("*").alias("size"))
@@ -41,11 +48,12 @@ def stratified_sample(sales: DataFrame, one_in: int = 100, seed: int = 42) -> Da
     lot = (F.col("copy") - 1 + shift) / copies
     contenders = repeat_rows(distinct_rows, copies_in_reach, "copy").withColumn("lot", lot)
     by_lot = [F.col(name) for name in ("lot", *SALE_COLUMNS)]
-    return (
+    sample = materialize(
         with_running_totals(contenders, by_lot, {"place": F.lit(1)}, ["category"])
         .where(F.col("place") <= quota)
         .select(*SALE_COLUMNS, (size / quota).alias("sample_weight"))
     )
+    return sample, strata.agg(F.zeroifnull(F.sum(quota))).first()[0]
 
 
 def _with_most_copies(sales: DataFrame) -> DataFrame:

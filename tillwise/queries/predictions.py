@@ -54,8 +54,10 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str, settings: Settin
 def category_revenue_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Forecast each category's daily revenue from regular trade four weeks ahead."""
     regular = filter_transactions(read_sales(spark, data_dir), settings.filters)
-    forecasts = revenue_forecast.forecast_category_revenue(regular, _cutoff(settings, revenue_forecast.HORIZON_DAYS))
-    return _store_and_judge("category_revenue_forecast", forecasts, revenue_forecast.forecast_quality, settings)
+    cutoff = _cutoff(settings, revenue_forecast.HORIZON_DAYS)
+    forecasts = revenue_forecast.forecast_category_revenue(regular, cutoff)
+    measure_errors = partial(revenue_forecast.forecast_quality, sales=regular, cutoff=cutoff)
+    return _store_and_judge("category_revenue_forecast", forecasts, measure_errors, settings)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
