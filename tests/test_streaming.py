@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shops
 from tests.support import assert_same_rows, expected_rows, frame, rows
+from tillwise.operators.versions import delivery_versions
 from tillwise.queries import live
 from tillwise.schema import SALE_COLUMNS
 from tillwise.settings import Settings
 from tillwise.sources import files
 from tillwise.sources.tables import stream_table
 from tillwise.streaming.csv_folder import CsvFolderWatch
-from tillwise.streaming.sales import CustomerRfm
+from tillwise.streaming.sales import CorrectedRevenue, CustomerRfm
 from tillwise.streaming.till import ShoppingSessions, TillIngest
 
 STREAMS = [name for name in vars(live) if name.startswith("stream_") and name != "stream_table"]
@@ -111,16 +112,16 @@ def test_a_late_sale_unites_two_trips_across_the_end_of_a_month(spark, tmp_path)
     assert job.sessions.partitions_changed_since(2) == {"2024-01"}
 
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
+def test_a_watched_folder_loads_each_file_once(spark, outputs, tmp_path):
     raw, header = tmp_path / "raw", ",".join(SALE_COLUMNS)
     raw.mkdir()
 
     def catch_up(**deliveries):
         for name, text in deliveries.items():
             (raw / name.replace("_", ".")).write_text(text)
-        job = CsvFolderWatch(spark, tmp_path / "job")
-        log = rows(job.catch_up(job.arrivals(str(raw))))
-        return sorted((Path(name).name, *rest) for name, *rest in log), job.sales.read().count()
+        job = CsvFolderWatch(outputs, "sales", str(raw))
+        log = rows(job.catch_up(job.arrivals()))
+        return sorted((Path(name).name, *rest) for name, *rest in log), job.store.read().count()
 
     good = f"{header}\n" + "1,,,,,,,,,,2.50\n" * 2
     # The second file's damage is made up for the test.
@@ -128,3 +129,18 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     assert first == ([("a.csv", "loaded", 2, 2, 5.0), ("b.csv", "refused", 3, 0, None)], 2)
     assert catch_up() == first
     assert catch_up(c_csv=good) == ([*first[0], ("c.csv", "loaded", 2, 2, 5.0)], 4)
+
+
+def test_correcting_the_oldest_and_the_newest_sale_reads_only_their_id_ranges(spark, tmp_path):
+    job, ids = CorrectedRevenue(spark, tmp_path), range(0, 1_000_000, 100_000)
+
+    def versions(numbers, day, total):
+        sales = [{"id": number, "received_at": datetime(2024, 5, day), "total_sale": total} for number in numbers]
+        return job.prepare(delivery_versions(frame(spark, sales)))
+
+    job.apply(versions(ids, 1, 1.0), 0)
+    corrections = versions([ids[0], ids[-1]], 2, 5.0)
+    for table, folders in ((job.journal.read(), len(ids)), (job.winners_near(corrections), 2)):
+        assert len({Path(name).parent for name in table.inputFiles()}) == folders
+    job.apply(corrections, 1)
+    assert rows(job.read(), "transactions", "revenue") == [(10, 18.0)]

@@ -10,6 +10,9 @@ from tillwise.sources.workspace import materialize
 # What a delivery or a correction says about a sale.
 SALE_STATE = (*SALE_COLUMNS, "product_id", "is_refund")
 
+_ID_RANGE_BITS = 16
+_ID_RANGES = 256
+
 
 def latest_deliveries(sales: DataFrame) -> DataFrame:
     """Each sale once, as it was last received."""
@@ -73,11 +76,17 @@ def changes_to(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataF
 def with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of a large ``stored`` table that have an id of ``batch``.
 
-    Ids tend to rise with time, so their range lets the scan skip older data. Spark then broadcasts the ids
-    themselves if they are few, and the table is not shuffled.
+    Ids tend to rise with time, so the stretches that the batch has let the scan skip all other data, also between a
+    very old id and the newest. Spark then broadcasts the ids themselves if they are few, and the table is not shuffled.
     """
-    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-    return stored.where(F.col("id").between(lowest, highest)).join(batch.select("id"), "id", "semi")
+    stretches = batch.groupBy(id_range()).agg(F.min("id"), F.max("id")).collect()
+    is_near = " OR ".join(f"id >= {low} AND id <= {high}" for _, low, high in stretches if low is not None)
+    return stored.where(is_near or "false").join(batch.select("id"), "id", "semi")
+
+
+def id_range() -> Column:
+    """The range of neighbouring ids that a row is in. Their numbers repeat, so that sparse ids do not make too many."""
+    return F.pmod(F.shiftright("id", _ID_RANGE_BITS), F.lit(_ID_RANGES))
 
 
 def live_sales(winners: DataFrame) -> DataFrame:

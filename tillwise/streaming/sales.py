@@ -129,14 +129,14 @@ class CorrectedRevenue(StreamJob):
 
     The job keeps a journal, as a bookkeeper would. A version that wins is entered with the ``sign`` 1, and the one
     that it ousts is reversed with the sign -1. Each batch's entries are then added to their days. So executors
-    hold no state, and nothing large is rewritten.
+    hold no state, and nothing large is rewritten. The journal is split by id range, and a batch reads only its own.
     """
 
     MEASURES = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "profit_rows", "corrected_sales")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self._table("journal")
+        self.journal = self._table("journal", versions.id_range().cast("string"))
         self.days = self._table("days", by_year("sale_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -163,8 +163,12 @@ class CorrectedRevenue(StreamJob):
             )
         )
 
+    def winners_near(self, batch: DataFrame) -> DataFrame:
+        """The versions that have ever won in the id ranges that ``batch`` touches."""
+        return self.journal.read(self.journal.partitions_of(batch)).where(F.col("sign") == 1)
+
     def _entries_for(self, batch: DataFrame) -> DataFrame:
         if not self.journal.exists():
             return versions.winning_versions(batch).withColumn("sign", F.lit(1))
-        added, ousted = versions.changes_to(self.journal.read().where(F.col("sign") == 1), batch)
+        added, ousted = versions.changes_to(self.winners_near(batch), batch)
         return added.withColumn("sign", F.lit(1)).unionByName(ousted.withColumn("sign", F.lit(-1)))
