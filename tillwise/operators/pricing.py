@@ -8,10 +8,13 @@ from tillwise.functions.refunds import is_flagged_refund, is_refund
 from tillwise.functions.times import period_start
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import exact_percentiles
+from tillwise.operators.ranking import exact_percentiles, order_statistics
 from tillwise.operators.totals import margin_pct, profit, revenue, row_count, totals_by
 from tillwise.sources.workspace import materialize
 
+# A price that is more than this many times above or below its product's median is taken for a typing error.
+MISTYPED_FACTOR = 3
+
 
 def price_outliers(sales: DataFrame, factor: float = 2, min_sales: int = 5) -> DataFrame:
     """The sales priced more than ``factor`` times above or below their product's exact median price.
@@ -67,11 +70,18 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
 def _product_weeks(sales: DataFrame) -> DataFrame:
     """Totals of each product's purchases per week, with the ``price`` in cents that most of them had.
 
-    Of equally common prices it is the lowest. Taking the commonest keeps mistyped prices out; gifts do not count.
+    Of equally common prices it is the lowest. Gifts and mistyped prices do not count. Of two middle prices, the lower
+    is the median, so that one right price outweighs one that is ten times too high.
     """
     paid = where_present(sales, "product_id", "sale_date").where((F.col("price_per_unit") > 0) & ~is_refund(sales))
     week = period_start("sale_date", "weekly").alias("week_start")
     per_price = totals_by(paid, "product_id", week, cents("price_per_unit").alias("price"))
+    per_price = materialize(per_price.select("product_id", "week_start", "price", "sale_rows", "units", "profit_cents"))
+    counts = per_price.groupBy("product_id", F.col("price").alias("value")).agg(F.sum("sale_rows").alias("weight"))
+    lower_middle = {"median": F.expr("(weight - 1) DIV 2")}
+    medians = materialize(order_statistics(counts, ["product_id"], lower_middle).drop("weight"))
+    is_credible = F.greatest("price", "median") <= MISTYPED_FACTOR * F.least("price", "median")
+    per_price = lookup(per_price, medians, "product_id").where(is_credible)
     commonest = F.min(F.struct(-F.col("sale_rows"), "price"))["price"]
     return totals_by(per_price, "product_id", "week_start", price=commonest)
 
@@ -79,7 +89,7 @@ def _product_weeks(sales: DataFrame) -> DataFrame:
 def product_price_history(sales: DataFrame) -> DataFrame:
     """The shelf prices of each product, recovered from its sales: one row per run of weeks with the same price.
 
-    Weeks are named by their Monday. A week without purchases does not end a run.
+    Weeks are named by their Monday. A week without purchases at a credible price does not end a run.
     """
     by_week, by_run = (Window.partitionBy("product_id").orderBy(name) for name in ("week_start", "run"))
     price, previous = F.col("price"), F.lag("price").over(by_run)

@@ -5,6 +5,8 @@ WITH purchases AS (
     FROM retail_sales
     WHERE product_id IS NOT NULL AND sale_date IS NOT NULL AND price_per_unit > 0 AND gain IS NOT NULL
       AND NOT coalesce(is_refund, total_sale < 0)
+    WINDOW own AS (PARTITION BY product_id)
+    QUALIFY price <= 3 * quantile_disc(price, 0.5) OVER own AND 3 * price >= quantile_disc(price, 0.5) OVER own
 ),
 weeks AS (
     SELECT product_id, year(week) AS year, first(price ORDER BY uses DESC, price) AS price,
