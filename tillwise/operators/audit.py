@@ -25,6 +25,7 @@ def sales_quality_audit(
     """For each of nine expectations, how many rows break it and the lowest id among them.
 
     Only ``missing_value`` objects to nulls. Other tables are consulted once per distinct key, not once per sale.
+    The sales are read twice: for the rules on single rows, and for those on keys.
     """
     row_rules = {
         "missing_value": F.greatest(*map(F.isnull, SALE_COLUMNS)),
@@ -39,23 +40,30 @@ def sales_quality_audit(
         "unknown_product": ("product_id", products),
     }
 
-    def per_value(column: str) -> DataFrame:
-        grouped = where_present(sales, column).groupBy(column)
-        return grouped.agg(F.count("*").alias("rows"), F.min("id").alias("first_id"))
-
+    def key(rule: str, column: str) -> Column:
+        number, text = ("NULL", column) if column == "category" else (column, "NULL")
+        return F.expr(f"struct('{rule}' AS rule, bigint({number}) AS number, string({text}) AS text)")
+
+    keys = [key("repeated_id", "id"), *(key(rule, column) for rule, (column, _) in key_rules.items())]
+    used = sales.select(F.inline(F.array(*keys)), "id", F.lit(1).alias("rows"))
+    known = (table.select(F.inline(F.array(key(rule, column)))) for rule, (column, table) in key_rules.items())
+    per_key = (
+        union_all([used, *known])
+        .where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("rule", "number", "text")
+        .agg(F.count("rows").alias("rows"), F.min("id").alias("first_id"), F.expr("any(rows IS NULL) AS is_known"))
+    )
+    failures = {"repeated_id": F.col("rows") > 1} | dict.fromkeys(key_rules, ~F.col("is_known"))
+    by_rule = {rule: (F.col("rule") == rule) & fails for rule, fails in failures.items()}
     findings = [
-        _count_failures(sales.withColumns({"rows": F.lit(1), "first_id": F.col("id")}), row_rules),
-        _count_failures(per_value("id"), {"repeated_id": F.col("rows") > 1}),
-        *(
-            _count_failures(per_value(key).join(known, key, "anti"), {rule: F.lit(True)})
-            for rule, (key, known) in key_rules.items()
-        ),
+        _count_failures(sales.withColumns({"rows": F.lit(1), "first_id": F.col("id")}), row_rules, F.count("*")),
+        _count_failures(per_key, by_rule, F.lit(None)),
     ]
-    failed_pct = percent("failed_rows", sales.agg(F.count("*")).scalar())
+    failed_pct = percent("failed_rows", F.max("all_rows").over(Window.partitionBy()))
     return union_all(findings).select("rule", "failed_rows", failed_pct.alias("failed_pct"), "first_id")
 
 
-def _count_failures(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def _count_failures(groups: DataFrame, rules: Mapping[str, Column], all_rows: Column) -> DataFrame:
     """One row per rule, from groups of sales that each have a number of ``rows`` and a ``first_id``."""
     findings = [
         F.struct(
@@ -65,7 +73,8 @@ def _count_failures(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame
         )
         for rule, fails in rules.items()
     ]
-    return groups.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    counted = groups.agg(F.array(*findings).alias("findings"), all_rows.alias("all_rows"))
+    return counted.select(F.inline("findings"), "all_rows")
 
 
 def delivery_delays(sales: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.functions.times import days_between, month_label, month_number, numbered_month, period_start
 from tillwise.operators.customers import with_rfm
 from tillwise.operators.filters import where_present
-from tillwise.operators.ranking import exact_percentiles, top_per_group
+from tillwise.operators.ranking import exact_percentiles
 from tillwise.operators.series import fill_gaps
 from tillwise.operators.totals import revenue, totals_by
 from tillwise.sources.workspace import materialize
@@ -28,7 +28,6 @@ def _identified(sales: DataFrame) -> DataFrame:
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Follow each month's new customers through all later months: who returns, and what they spend."""
     identified = _identified(sales)
-    last_day = identified.agg(F.max("sale_date")).scalar()
 
     def months_since_start(day: Column | str) -> Column:
         return (month_number(day) - month_number("cohort")).cast("long")
@@ -38,10 +37,12 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", months_since_start("month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.zeroifnull(F.sum("revenue_cents")).alias("revenue_cents"))
+        .withColumn("last_month", F.max(month_number("cohort") + F.col("months_since")).over(Window.partitionBy()))
     )
+    months_observed = F.col("last_month") - month_number("cohort")
     so_far = Window.partitionBy("cohort").orderBy("months_since")
     return (
-        fill_gaps(active_months, ["cohort"], "months_since", F.lit(0), months_since_start(last_day))
+        fill_gaps(active_months, ["cohort"], "months_since", F.lit(0), months_observed)
         .withColumn("cohort_size", F.first("active_customers").over(so_far))
         .select(
             month_label("cohort").alias("cohort_month"),
@@ -64,7 +65,6 @@ def customer_growth_accounting(sales: DataFrame) -> DataFrame:
     revenue effects add up to ``revenue_change``. Months without sales are included.
     """
     identified = _identified(sales)
-    last_month = identified.agg(month_number(F.max("sale_date"))).scalar()
     own_months, spent = Window.partitionBy("customer_id").orderBy("number"), F.zeroifnull("revenue_cents")
     pause = F.col("pause")
     kinds = {"new": pause.isNull(), "retained": pause == 1, "reactivated": pause > 1}
@@ -85,7 +85,7 @@ def customer_growth_accounting(sales: DataFrame) -> DataFrame:
     def month_before(name: str) -> Column:
         return F.lag(name, 1, 0).over(Window.orderBy("number"))
 
-    return fill_gaps(months, [], "number", F.col("number"), last_month).select(
+    return fill_gaps(months, [], "number", F.col("number"), F.col("number")).select(
         month_label(numbered_month(F.col("number"))).alias("month"),
         "active_customers",
         *(f"{kind}_customers" for kind in kinds),
@@ -106,18 +106,22 @@ def second_purchase_curve(sales: DataFrame) -> DataFrame:
     "Nonparametric Estimation from Incomplete Observations"). Refunds are no purchases.
     """
     purchases = _identified(sales).where(~is_refund(sales))
-    last_day = purchases.agg(F.max("sale_date")).scalar()
-    visits = top_per_group(purchases.select("customer_id", "sale_date").distinct(), ["customer_id"], ["sale_date"], 2)
-    came_back = F.col("latest") > F.col("first")
+    visits = purchases.groupBy("customer_id").agg(F.sort_array(F.collect_set("sale_date")).alias("visits"))
+    first, second = F.get("visits", 0), F.get("visits", 1)
+    came_back, last_day = F.col("gap").isNotNull(), F.max("latest").over(Window.partitionBy())
+
+    def customers(counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col("customers")).otherwise(0))
+
     returned, ending = F.col("returned"), F.col("returned") + F.col("not_observed_longer")
     by_days = Window.orderBy("days")
     still_away = F.product(1 - returned / F.col("waiting")).over(by_days)
     return (
-        visits.groupBy("customer_id")
-        .agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("latest"))
-        .withColumn("days", days_between("first", F.when(came_back, F.col("latest")).otherwise(last_day)))
+        visits.groupBy(days_between(first, second).alias("gap"), F.when(second.isNull(), first).alias("away_since"))
+        .agg(F.count("*").alias("customers"), F.max(F.element_at("visits", -1)).alias("latest"))
+        .withColumn("days", F.coalesce("gap", days_between("away_since", last_day)))
         .groupBy("days")
-        .agg(F.count_if(came_back).alias("returned"), F.count_if(~came_back).alias("not_observed_longer"))
+        .agg(customers(came_back).alias("returned"), customers(~came_back).alias("not_observed_longer"))
         .withColumn("waiting", F.sum(ending).over(Window.orderBy(F.desc("days"))))
         .select("days", "waiting", "returned", "not_observed_longer", (100 * (1 - still_away)).alias("returned_pct"))
         .orderBy("days")
@@ -148,15 +152,15 @@ def rolling_active_customers(sales: DataFrame, spans: tuple[int, ...] = (1, 30,
         )
     ]
     names = {span: f"active_{span}d" for span in spans}
-    last_day = identified.agg(F.max("sale_date")).scalar()
     changes = (
-        visits.select(F.inline(F.array(*steps)))
-        .where(F.col("calendar_date") <= last_day)
+        visits.withColumn("last_day", F.max("sale_date").over(Window.partitionBy()))
+        .select("last_day", F.inline(F.array(*steps)))
+        .where(F.col("calendar_date") <= F.col("last_day"))
         .groupBy("calendar_date")
         .agg(*(F.sum(F.when(F.col("span") == span, F.col("change"))).alias(names[span]) for span in spans))
     )
     so_far = Window.orderBy("calendar_date")
-    return fill_gaps(changes, [], "calendar_date", F.col("calendar_date"), last_day).select(
+    return fill_gaps(changes, [], "calendar_date", F.col("calendar_date"), F.col("calendar_date")).select(
         "calendar_date", *(F.sum(name).over(so_far).alias(name) for name in names.values())
     )
 
