@@ -18,7 +18,7 @@ from tillwise.plans.outputs import Outputs
 from tillwise.queries import available_queries
 from tillwise.session import build_session
 from tillwise.settings import DEFAULT_SETTINGS, Settings, load_settings, parse_day
-from tillwise.sources import csv_files, json_files, synthetic, tables
+from tillwise.sources import csv_files, files, json_files, synthetic, tables
 from tillwise.streaming.csv_folder import CsvFolderWatch
 
 _EXPORTS = {

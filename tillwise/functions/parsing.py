@@ -49,12 +49,14 @@ def inferred_type(text: Column) -> Column:
     """The aggregate for the first of ``INFERRED_TYPES`` that all non-null ``text`` fits; VARCHAR if there is none."""
     bit = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
     fitting = (
-        F.when(text.rlike(_ANY_DECIMAL), bit["DOUBLE"] + bit["BIGINT"] * F.isnotnull(_parsed(text, "bigint")).cast("int"))
+        F.when(F.isnotnull(_parsed(text, "bigint")), bit["BIGINT"] + bit["DOUBLE"])
+        .when(text.rlike(_ANY_DECIMAL), bit["DOUBLE"])
         .when(F.isnotnull(_parsed(text, "date")), bit["DATE"])
         .when(is_time_of_day(text), bit["TIME"])
         .when(text.isNotNull(), 0)
     )
-    return F.coalesce(*(F.when(F.bit_and(fitting).bitwiseAND(own) > 0, name) for name, own in bit.items()), F.lit("VARCHAR"))
+    fitted_by_all = (F.when(F.bit_and(fitting).bitwiseAND(own) > 0, name) for name, own in bit.items())
+    return F.coalesce(*fitted_by_all, F.lit("VARCHAR"))
 
 
 def as_inferred(fit_text: Column, kind: str) -> Column:

@@ -1,9 +1,10 @@
 """Completing till records with their unit cost and line total."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import amount, cents, rounded_quotient
+from tillwise.functions.money import CENT_DECIMALS, amount, cents, percent, rounded_quotient
+from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup
 from tillwise.schema import SALE_COLUMNS
 
@@ -34,3 +35,30 @@ def with_line_total(sales: DataFrame) -> DataFrame:
 def complete_till_sales(till: DataFrame, margins: DataFrame, default: float = DEFAULT_MARGIN) -> DataFrame:
     """Turn till records into sales with all eleven columns."""
     return with_line_total(with_unit_cost(till, margins, default)).select(*SALE_COLUMNS)
+
+
+def sub_cent_costing(
+    till: DataFrame, margins: DataFrame, decimals: int = 4, default: float = DEFAULT_MARGIN
+) -> DataFrame:
+    """Each category's cost and profit with amounts kept to ``decimals``, and what rounding unit costs would change.
+
+    ``rounding_gap`` is how much higher the profit comes out if each unit cost is first rounded to cents. Units are
+    added up per price first, so decimal arithmetic is done once per price and not once per sale.
+    """
+    priced = where_present(till, "quantity", "price_per_unit").groupBy("category", "price_per_unit")
+    price = F.col("price_per_unit").cast(f"decimal(22, {decimals})")
+    unit_cost = price * (1 - F.col("margin").cast("decimal(7, 6)"))
+
+    def total(per_unit: Column) -> Column:
+        return F.sum(F.col("units") * per_unit)
+
+    revenue, cost = total(price), total(F.round(unit_cost, decimals))
+    figures = {
+        "revenue": revenue,
+        "total_cogs": cost,
+        "profit": revenue - cost,
+        "margin_pct": percent(revenue - cost, revenue),
+        "rounding_gap": cost - total(F.round(unit_cost, CENT_DECIMALS)),
+    }
+    costed = with_margin(priced.agg(F.sum("quantity").alias("units")), margins, default)
+    return costed.groupBy("category").agg(*(figure.cast("double").alias(name) for name, figure in figures.items()))

@@ -3,6 +3,8 @@
 Windows here run over daily or monthly totals, so their size depends on the calendar and not on the sales.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,16 +165,22 @@ def category_year_over_year(sales: DataFrame) -> DataFrame:
     )
 
 
+def _category_days(sales: DataFrame) -> DataFrame:
+    """Each category's ``sale_rows`` and ``revenue_cents`` on every day from the first sale of all to the last."""
+    days = materialize(
+        totals_by(where_present(sales, "sale_date"), "category", "sale_date").select(
+            "category", "sale_date", "sale_rows", F.zeroifnull("revenue_cents").alias("revenue_cents")
+        )
+    )
+    span = days.agg(F.struct(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))).scalar()
+    return fill_gaps(days, ["category"], "sale_date", span["first"], span["last"])
+
+
 def category_daily_trend(sales: DataFrame) -> DataFrame:
     """Each category's revenue on every calendar day, with its seven-day mean and its value a week before."""
-    dated = where_present(sales, "sale_date")
-    span = dated.agg(F.struct(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))).scalar()
-    days = totals_by(dated, "category", "sale_date").select(
-        "category", "sale_date", "sale_rows", F.zeroifnull("revenue_cents").alias("revenue_cents")
-    )
     by_day = Window.partitionBy("category").orderBy("sale_date")
     week_mean = amount(F.sum("revenue_cents").over(by_day.rowsBetween(-6, 0))) / 7
-    return fill_gaps(days, ["category"], "sale_date", span["first"], span["last"]).select(
+    return _category_days(sales).select(
         "category",
         F.col("sale_date").alias("calendar_date"),
         row_count().alias("transactions"),
@@ -182,6 +190,43 @@ def category_daily_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue_alerts(sales: DataFrame, deviations: float = 5, weeks: int = 8) -> DataFrame:
+    """The days on which a category's revenue departs sharply from that of the same weekday in the ``weeks`` before.
+
+    The expected revenue is the median of those days, and the usual deviation their median distance from it, so
+    earlier freak days hardly matter. A day is flagged if it is more than ``deviations`` times a usual deviation
+    other than 0 away, or has no revenue although all those days had some, as when a delivery is missing.
+    """
+
+    def doubled_median(values: Column) -> Column:
+        ordered = F.sort_array(values)
+        return F.get(ordered, (weeks - 1) // 2) + F.get(ordered, weeks // 2)
+
+    actual, earlier = F.col("revenue_cents"), F.col("earlier")
+    # Medians are kept doubled, and so the deviation fourfold, which makes every comparison one of integers.
+    doubled, fourfold = F.col("doubled_expectation"), F.col("fourfold_deviation")
+    limit, per = Fraction(str(deviations)).as_integer_ratio()
+    is_far = (fourfold > 0) & (2 * per * F.abs(2 * actual - doubled) > limit * fourfold)
+    by_week = Window.partitionBy("category", F.dayofweek("sale_date")).orderBy("sale_date")
+    same_weekdays = by_week.rowsBetween(-weeks, -1)
+    return (
+        _category_days(where_present(sales, "category"))
+        .withColumn("earlier", F.collect_list(actual).over(same_weekdays))
+        .where(F.size(earlier) == weeks)
+        .withColumn("doubled_expectation", doubled_median(earlier))
+        .withColumn("fourfold_deviation", doubled_median(F.transform(earlier, lambda day: F.abs(2 * day - doubled))))
+        .where(is_far | ((actual == 0) & (F.array_min(earlier) > 0)))
+        .select(
+            "category",
+            F.col("sale_date").alias("calendar_date"),
+            revenue().alias("revenue"),
+            amount(doubled / 2).alias("expected_revenue"),
+            amount(fourfold / 4).alias("usual_deviation"),
+            F.when(2 * actual > doubled, "high").otherwise("low").alias("direction"),
+        )
+    )
+
+
 def weekly_figures(sales: DataFrame) -> DataFrame:
     """Revenue, order value, profit, customers and the leading category of every Monday-to-Sunday week."""
     dated = where_present(sales, "sale_date").withColumn("week_start", period_start("sale_date", "weekly"))

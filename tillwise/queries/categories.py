@@ -33,6 +33,11 @@ def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_daily_trend(read_sales(spark, data_dir))
 
 
+def daily_revenue_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The days on which a category's revenue departs sharply from that of its last eight same weekdays."""
+    return trends.daily_revenue_alerts(read_sales(spark, data_dir), settings.alert_deviations)
+
+
 def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most common whole sets of categories that customers buy from."""
     return categories.category_cross_sell(read_sales(spark, data_dir))

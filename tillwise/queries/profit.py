@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import profitability
+from tillwise.operators import costing, profitability
 from tillwise.operators.totals import with_measures
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_sales, read_table
@@ -50,3 +50,9 @@ def margin_against_target(spark: SparkSession, data_dir: str, settings: Settings
 def profit_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each category's change in profit since the year before, by volume, price, cost and range."""
     return profitability.profit_bridge(_sales(spark, data_dir, settings), base_year=settings.as_of.year - 1)
+
+
+def sub_cent_costing(spark: SparkSession, data_dir: str, settings: Settings = Settings(money_decimals=4)) -> DataFrame:
+    """Each category's profit with unit costs finer than a cent, and how rounding them would misstate it."""
+    till, margins = read_table(spark, data_dir, "till_sales"), read_table(spark, data_dir, "category_margins")
+    return costing.sub_cent_costing(till, margins, settings.money_decimals, settings.default_margin)

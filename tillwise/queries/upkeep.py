@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import audit, bookkeeping, cleaning
-from tillwise.plans import current_sales
+from tillwise.plans import current_sales, expiry, mart
 from tillwise.plans.outputs import Outputs
 from tillwise.settings import DEFAULT_SETTINGS, Settings
 from tillwise.sources.tables import read_sales, read_table
@@ -65,3 +65,18 @@ def refresh_monthly_profit(spark: SparkSession, data_dir: str, settings: Setting
     came_earlier = F.col("received_at") < F.lit(settings.as_of.replace(day=1)).cast("timestamp_ntz")
     current_sales.refresh_monthly_profit(sales.where(came_earlier), outputs)
     return current_sales.refresh_monthly_profit(sales.where(~came_earlier), outputs)
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the current sales as facts with customer, product and date dimensions, and read them back joined."""
+    names = ("retail_sales", "sale_corrections", "retail_customers", "retail_products")
+    outputs = Outputs(spark, settings.output_dir)
+    mart.build_sales_mart(*(read_table(spark, data_dir, name) for name in names), outputs)
+    return mart.read_mart(outputs)
+
+
+def expire_customer_data(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store copies of the tables without the personal data of long-inactive customers, and sum up each."""
+    tables = {name: read_table(spark, data_dir, name) for name in expiry.TABLES}
+    outputs = Outputs(spark, settings.output_dir)
+    return expiry.expire_customer_data(tables, outputs, settings.as_of, settings.retention_days)

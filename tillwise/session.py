@@ -54,10 +54,11 @@ def option_in_bytes(spark: SparkSession, name: str) -> int:
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the block, which other threads of the session see too, and put them back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in options}
+    # What is set already may be another thread's doing, which that thread will undo.
+    earlier = {name: now for name, value in options.items() if (now := spark.conf.get(name, None)) != value}
     try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
+        for name in earlier:
+            spark.conf.set(name, options[name])
         yield
     finally:
         for name, value in earlier.items():

@@ -52,6 +52,10 @@ class Settings:
     money_decimals: int = CENT_DECIMALS
     filters: TransactionFilter = DEFAULT_FILTER
     segments: SegmentRules = DEFAULT_RULES
+    # Customers who have been inactive for more days than this lose their personal data in expire_customer_data.
+    retention_days: int = 365
+    # How many usual deviations from the expected revenue make a day an alert.
+    alert_deviations: float = 5
     # The most files that a stream reads in one micro-batch, so that a long backlog is saved step by step.
     files_per_batch: int = 10_000
     # Spark SQL statements by name. Those in a settings file are added to these.
@@ -67,6 +71,8 @@ class Settings:
             raise ValueError("default_margin must be between 0 and 1")
         if self.money_decimals not in range(CENT_DECIMALS, MAX_DECIMALS + 1):
             raise ValueError(f"money_decimals must be between {CENT_DECIMALS} and {MAX_DECIMALS}")
+        if self.retention_days < 0 or self.alert_deviations < 0:
+            raise ValueError("retention_days and alert_deviations must not be negative")
         if self.files_per_batch < 1:
             raise ValueError("files_per_batch must be at least 1")
         if not self.sales_table.isidentifier():

@@ -54,10 +54,12 @@ def number_lines(text: DataFrame, empty_files: Sequence[str] = ()) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select("file_name", "block", (lines_before + 1 - F.col("first_place")).alias("shift"))
     )
-    numbered = lookup(lines, blocks, "file_name", "block").selectExpr("file_name", "place + shift AS line_no", "line_text")
+    shifted = lookup(lines, blocks, "file_name", "block")
+    numbered = shifted.selectExpr("file_name", "place + shift AS line_no", "line_text")
     if not empty_files:
         return numbered
-    return numbered.union(text.sparkSession.createDataFrame(pa.table({"name": empty_files})).selectExpr("name", "1L", "''"))
+    empty = text.sparkSession.createDataFrame(pa.table({"file_name": empty_files}))
+    return numbered.union(empty.select("file_name", F.lit(1), F.lit("")))
 
 
 class DeliveredLines:
@@ -168,14 +170,15 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .where("is_intact")
         .select("file_name", F.col("fields").alias("names"), F.size("fields").alias("width"))
     )
-    records = spread_if_small(lines.select("file_name", "line_no", "line_text"), "file_name", "line_no").where(_is_record())
-    value = F.col("value")
+    records = spread_if_small(lines.select("file_name", "line_no", "line_text"), "file_name", "line_no")
+    is_well_formed = F.col("is_intact") & (F.size("fields") == F.col("width"))
+    value = _unless_empty(F.col("col"))
     measured = (
-        _with_fields(lookup(records, headers.drop("names"), "file_name", how="inner"))
-        .select("file_name", F.posexplode(F.when(F.col("is_intact") & (F.size("fields") == F.col("width")), F.col("fields"))))
-        .withColumn("value", _unless_empty(F.col("col")))
+        _with_fields(lookup(records.where(_is_record()), headers.drop("names"), "file_name", how="inner"))
+        .select("file_name", F.posexplode(F.when(is_well_formed, F.col("fields"))))
         .groupBy("file_name", "pos")
-        .agg(inferred_type(value).alias("kind"), F.count_if(value.isNull()).alias("nulls"), F.count(value).alias("filled"))
+        .agg(inferred_type(value), F.count_if(value.isNull()), F.count(value))
+        .toDF("file_name", "pos", "kind", "nulls", "filled")
     )
     return headers.select("file_name", F.posexplode("names")).join(measured, ["file_name", "pos"], "left").select(
         "file_name",

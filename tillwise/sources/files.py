@@ -51,7 +51,8 @@ def empty_files(spark: SparkSession, path: str) -> list[str]:
     """The files without a byte at a path or glob pattern, which Spark's readers pass over, as those would name them."""
     filesystem, location = _resolve(spark, path)
     matches = filesystem.globStatus(location) or []
-    found = (file for match in matches for file in ([match] if match.isFile() else filesystem.listStatus(match.getPath())))
+    listings = ([match] if match.isFile() else filesystem.listStatus(match.getPath()) for match in matches)
+    found = (file for listing in listings for file in listing)
     empty = (file.getPath() for file in found if file.getLen() == 0 and file.isFile())
     visible = (own.toString() for own in empty if not own.getName().startswith((".", "_")))
     return [_resolve(spark, name)[1].toUri().toString() for name in visible]

@@ -37,7 +37,7 @@ def new_output_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
-    """A new folder in the shared one, which goes with the surrounding :func:`short_lived_scratch` or the application."""
+    """A new folder in the shared one. It goes with the surrounding :func:`short_lived_scratch` or the application."""
     folder = files.TemporaryFolder(spark, files.join(shared_folder(spark), "tillwise"))
     _made_in_block.get([]).append(folder)
     return folder
