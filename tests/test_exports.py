@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows
 from tillwise.plans import publishing
-from tillwise.sources import exports
+from tillwise.sources import exports, files
 
 # Made-up text: all short strings over the characters that CSV and JSON treat specially, and a few more.
 TEXTS = ["".join(chars) for length in (1, 2, 3) for chars in product('a,"\\\n\r \t#', repeat=length)]
@@ -91,6 +91,24 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     assert sorted(rows(exports.read_json(spark, str(tmp_path), numbers.schema))) == [(0,), (1,), (2,)]
 
 
+def test_a_stop_between_the_two_renames_leaves_the_last_export_readable(spark, tmp_path, monkeypatch):
+    folder, rename = str(tmp_path), files.rename
+    for size in (1, 2):
+        exports.write_json(spark.range(size), folder)
+
+    def stop_before_the_second(session, source, target):
+        if target == f"{folder}/current":
+            raise InterruptedError
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename", stop_before_the_second)
+        exports.write_json(spark.range(3), folder)
+    assert exports.read_json(spark, folder, spark.range(0).schema).count() == 2
+    exports.write_json(spark.range(4), folder)
+    assert exports.read_json(spark, folder, spark.range(0).schema).count() == 4
+
+
 def test_the_prepared_data_set_is_profiled_and_published_twice(spark, outputs, caplog):
     caplog.set_level(logging.INFO, "tillwise")
     margins = frame(spark, [{"category": "Tea", "margin": 0.5}], "category_margins")

@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_same_rows, expected_rows, frame, rows
+from tests.support import assert_same_rows, expected_rows, frame, reported, rows
 from tillwise.operators.filters import TransactionFilter
 from tillwise.operators.reporting import CHARTS
-from tillwise.plans import adhoc_sql, analyses, current_sales, reports
+from tillwise.plans import adhoc_sql, analyses, current_sales, publishing, reports
 from tillwise.plans.outputs import Outputs
 from tillwise.queries import reports as report_queries
 from tillwise.queries import sales as sales_queries
@@ -77,6 +77,13 @@ def test_the_report_names_its_source_and_its_time(spark, outputs):
     assert "Gross profit n/a" in text
 
 
+def test_a_report_has_all_its_findings(spark, outputs):
+    till = frame(spark, [{"category": f"c{n}", "gender": ["Male", "Female"][n % 2]} for n in range(120)], "till_sales")
+    publishing.prepare_sales_dataset(till, frame(spark, [], "category_margins"), outputs)
+    columns = [finding["column_name"] for finding in reported(outputs, "prepared_sales_value_counts")]
+    assert sorted(columns) == ["category"] * 120 + ["gender"] * 2
+
+
 def test_a_rerun_for_some_weeks_replaces_only_those(spark, outputs):
     mondays = [date(2024, 5, day) for day in (6, 13, 20)]
     reports.store_weekly_report(frame(spark, [sale(1, day, 10.0, customer_id=1) for day in mondays]), outputs)

@@ -12,6 +12,7 @@ from tillwise.plans import loading
 from tillwise.plans.analyses import analyse
 from tillwise.schema import SALE_COLUMNS
 from tillwise.session import session_options
+from tillwise.settings import Settings
 from tillwise.sources import csv_files, files, json_files
 
 HEADER = ",".join(SALE_COLUMNS)
@@ -36,7 +37,8 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
     note = 'a "long" note, ' * 5000
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{RECORD}\n", encoding="utf-8-sig")
     (tmp_path / "b.csv").write_text(f'note,{HEADER}\n"' + note.replace('"', '""') + f'",{RECORD}', encoding="utf-8")
-    assert set(rows(csv_files.read_sales_csv(spark, str(tmp_path)))) == {(*VALUES, None), (*VALUES, note)}
+    found = sorted(rows(csv_files.read_sales_csv(spark, str(tmp_path))), key=lambda row: len(row[-1]))
+    assert found == [(*VALUES, {}), (*VALUES, {"note": note})]
 
 
 def test_reading_names_the_first_fault_or_the_missing_path(spark, tmp_path):
@@ -54,7 +56,8 @@ def test_a_load_keeps_extra_columns_and_reports_what_it_did(spark, outputs, capl
     loading.load_sales_csv(delivered, outputs, "delivered")
     assert spark.table("delivered").first().asDict() == {
         **dict(zip(SALE_COLUMNS, VALUES)),
-        **{"a.b": "p", "ID_": "q", "a.b#14": "r", "#15": "s"},
+        "file_name": "good",
+        "extras": {"a.b": "p", "ID": "q", "a.b#14": "r", "#15": "s"},
     }
     verdicts = rows(outputs.table("delivered_load_log").read(), "file_name", "reason", "first_bad_line")
     assert sorted(verdicts) == [("cut", "malformed", 3), ("good", None, None), ("headed", "bad_header", 1)]
@@ -65,6 +68,7 @@ def test_a_load_keeps_extra_columns_and_reports_what_it_did(spark, outputs, capl
 def test_extra_columns_may_have_any_name(spark, outputs):
     delivered = lines(spark, a=[f"{HEADER},_part,categories,sale_rows", f"{RECORD},p,q,r"])
     loaded = loading.load_sales_csv(delivered, outputs, "delivered")
+    loaded = csv_files.with_typed_extras(loaded, ["_part", "categories", "sale_rows"]).drop("file_name", "extras")
     assert rows(loaded) == [(*VALUES, "p", "q", "r")]
     assert rows(analyse(loaded, ["basic_stats"])["basic_stats"], "total_records", "unique_categories") == [(1, 1)]
 
@@ -81,8 +85,52 @@ def test_a_load_replaces_the_table_but_a_stopped_one_does_not(spark, outputs, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "create_text", stop_before_the_table_changes)
         loading.load_sales_csv(lines(spark, b=[HEADER, RECORD]), outputs, "delivered")
-    assert rows(outputs.table("delivered").read()) == [VALUES, VALUES]
-    assert rows(loading.load_sales_csv(lines(spark, b=[HEADER, RECORD]), outputs, "delivered")) == [VALUES]
+    assert rows(outputs.table("delivered").read(), *SALE_COLUMNS) == [VALUES, VALUES]
+    replaced = loading.load_sales_csv(lines(spark, b=[HEADER, RECORD]), outputs, "delivered")
+    assert rows(replaced, *SALE_COLUMNS) == [VALUES]
+
+
+def test_any_number_of_different_extra_columns_loads(spark, outputs):
+    delivered = lines(spark, **{f"file {n}": [f"{HEADER},extra {n}", f"{RECORD},{n}"] for n in range(1001)})
+    found = rows(loading.load_sales_csv(delivered, outputs, "delivered"), "file_name", "extras")
+    assert dict(found) == {f"file {n}": {f"extra {n}": str(n)} for n in range(1001)}
+
+
+def test_columns_get_the_narrowest_type_that_all_their_values_fit(spark, outputs):
+    columns = {
+        "ID": ("+5", "", "BIGINT", 5),
+        "weight": ("7", "9223372036854775808", "DOUBLE", 7.0),
+        "due": ("2024-02-29", "0001-01-01", "DATE", date(2024, 2, 29)),
+        "opens": ("8:00:00", "23:59:59", "TIME", "08:00:00"),
+        "mixed": ("1", " 1", "VARCHAR", "1"),
+        "unused": ('""', "", "VARCHAR", None),
+    }
+    first, second, kinds, values = zip(*columns.values())
+    records = [[HEADER, *columns], [RECORD, *first], ["2", *[""] * 10, *second]]
+    delivered = lines(spark, a=[",".join(fields) for fields in records])
+    inferred = dict(rows(csv_files.infer_column_types(delivered), "column_name", "column_type"))
+    assert tuple(inferred[name] for name in columns) == kinds
+    typed = csv_files.with_typed_extras(loading.load_sales_csv(delivered, outputs, "delivered"), columns)
+    assert repr(rows(typed.where("id = 1"), "ID_", *list(columns)[1:])) == repr([values])
+
+
+def test_amounts_finer_than_a_cent_are_kept_or_warned_of(spark, outputs, caplog):
+    loaded = loading.load_sales_csv(lines(spark, a=[HEADER, *["1,,,7,,,,1000,0.01,0.004,10.005"] * 5]), outputs, "pins")
+    assert "5 sales have amounts that analyses round to 2 decimals" in caplog.text
+    results = analyse(loaded, settings=Settings(money_decimals=4))
+    assert rows(results["overall_profit"], "total_cogs", "total_profit") == [(20, 30.025)]
+    assert rows(results["top_profitable_products"], "unit_profit", "unit_margin_pct") == [(0.006, 60)]
+    assert rows(results["basic_stats"], "total_revenue", "avg_transaction") == [(50.025, 10.01)]
+    assert [own.dtypes for own in results.values()] == [own.dtypes for own in analyse(loaded).values()]
+
+
+def test_extreme_json_numbers_spare_their_neighbours(spark, outputs):
+    digits = "7" * 1200
+    elements = ['{"id": 1}', f'{{"id": {digits}}}', '{"cogs": 1e999}']
+    elements.append(f'{{"id": 4, "other": {digits}, "category": "{digits}"}}')
+    bodies = frame(spark, [{"file_name": "a", "body": f"[{', '.join(elements)}]"}], "sales_json_files")
+    assert sorted(rows(loading.load_sales_json(bodies, outputs), "id", "category")) == [(1, None), (4, digits)]
+    assert sorted(rows(outputs.table("json_quarantine").read(), "record_no", "column_name")) == [(2, "id"), (3, "cogs")]
 
 
 def test_salvaging_accounts_for_every_record(spark, outputs):

@@ -2,9 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, connect, rows
+from tests import shops
+from tests.support import assert_same_rows, connect, expected_rows, rows
+from tillwise.plans.analyses import standard_analyses
 from tillwise.queries import available_queries, sql_definitions
 from tillwise.session import session_options
 
@@ -32,5 +35,18 @@ def test_query_equals_its_definition(spark, data_dirs, query, shop):
         assert_same_rows(found, expected.fetchall(), is_ordered)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [*(own.name for own in standard_analyses()), "category_pair_affinity", "frequent_category_sets", "sales_cube"],
+)
+def test_extra_columns_with_the_names_of_totals_change_nothing(spark, data_dirs, tmp_path, query):
+    for name in shops.SCHEMAS:
+        table = pq.read_table(f"{data_dirs['awkward']}/{name}.parquet")
+        for extra in ("categories", "sale_rows", "units", "block", "members", "revenue_cents"):
+            table = table.append_column(extra, [[["extra"]] * len(table)])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert_same_rows(rows(QUERIES[query](spark, str(tmp_path))), expected_rows(query, data_dirs["awkward"]))
+
+
 def test_every_definition_belongs_to_a_query():
     assert set(DEFINITIONS) <= set(QUERIES)

@@ -129,6 +129,23 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in workspace.materialize(spark.range(5)).inputFiles())
 
 
+def test_an_outcome_outlives_its_steps_and_only_scratch_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, steps = spark.read.parquet(str(tmp_path / "given")), []
+
+    def doubled(numbers):
+        steps.append(workspace.materialize(numbers))
+        return steps[0].union(steps[0])
+
+    def is_there(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    outcome = workspace.materialize_outcome(doubled, given)
+    assert outcome.count() == 6 and not is_there(steps[0])
+    workspace.discard(given, outcome)
+    assert is_there(given) and not is_there(outcome)
+
+
 def test_only_the_scratch_tables_of_a_block_go_at_its_end(spark):
     (lasting,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
     with workspace.short_lived_scratch():
