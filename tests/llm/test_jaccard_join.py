@@ -4,12 +4,14 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import NO_BROADCASTS, documents, edited, lowest_connected, prose, shingles, with_clashes
 from tests.support import assert_same_rows, rows
+from tillwise.llm import jaccard_join
 from tillwise.llm.expressions import WORD
 from tillwise.llm.jaccard_join import JoinRules, drop_near_duplicates, near_duplicate_groups, prefix_signatures
 from tillwise.session import session_options
@@ -77,6 +79,20 @@ def test_frequent_shingles_are_combined_but_stay_few():
     assert not set(signatures) & set(tokens) and len(signatures) < 5 * len(tokens)
 
 
+@pytest.mark.parametrize("rows_per_task", [7, 1000])
+def test_the_first_pass_counts_exactly_the_shingles_that_other_texts_have(rows_per_task):
+    texts = list(dict.fromkeys(tangled_texts()))
+    owners = np.random.default_rng(0).integers(1, 2**63, len(texts))
+    table = pa.table({"owner": owners, "text": texts})
+    tasks = [table[first : first + rows_per_task].to_batches(5) for first in range(0, len(texts), rows_per_task)]
+    packs = pa.Table.from_batches(pack for task in tasks for pack in jaccard_join._pack_shingles(task * 2, 5, 3))
+    counts = [jaccard_join._count_shared(packs.filter(packs["hash_range"].to_numpy() == own), 3) for own in range(3)]
+    found = dict(zip(*jaccard_join._add_counts(pa.concat_tables(counts)).to_pydict().values()))
+    sets = [shingles(text.encode().lower().decode().split()) for text in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    assert [found.get(owner, 0) for owner in owners] == [sum(holders[shingle] > 1 for shingle in own) for own in sets]
+
+
 def odd_rows() -> list[tuple]:
     draw = random.Random(2)
     long = " ".join(f"w{number}" for number in range(100_000))

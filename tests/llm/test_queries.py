@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows
 from tillwise.llm import queries
+from tillwise.llm.__main__ import main
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 
@@ -57,3 +58,9 @@ def test_no_rows_give_no_rows(spark, data_root, tmp_path, query):
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert rows(query(spark, str(tmp_path))) == []
+
+
+def test_the_command_stores_a_whole_result(spark, data_root, tmp_path):
+    main(["packed_documents", str(data_root / "sf0.001"), str(tmp_path / "pieces")])
+    docs = pq.read_table(data_root / "sf0.001" / "documents.parquet")
+    assert set(pq.read_table(tmp_path / "pieces")["doc_id"].to_pylist()) == set(docs["doc_id"].to_pylist())

@@ -1,12 +1,13 @@
 """Run one corpus query: ``python -m tillwise.llm QUERY DATA_DIR OUTPUT_DIR``."""
 
 import argparse
+from collections.abc import Sequence
 
 from tillwise.llm.queries import QUERIES
 from tillwise.session import build_session
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     by_name = {query.__name__: query for query in QUERIES}
     parser = argparse.ArgumentParser(
         prog="python -m tillwise.llm",
@@ -16,7 +17,7 @@ def main() -> None:
     parser.add_argument("query", choices=by_name, metavar="QUERY")
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("output_dir", help="a new folder for the result, as Parquet")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     by_name[arguments.query](build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
 
 

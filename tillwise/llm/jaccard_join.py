@@ -153,20 +153,30 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _pack_shingles(batches: Iterable[pa.RecordBatch], width: int, range_count: int) -> Iterator[pa.RecordBatch]:
     """Pack the shingles of a chunk, each with the text that owns it, into one row per hash range.
 
-    A shingle that the chunk has more than once is sent only once, so no range grows with a frequent one. Within a
-    range, 32 bits tell shingles apart well enough: a collision can only make a text look more promising.
+    A task sends each text once. A shingle that it has met twice in a chunk is known to be shared, and is not sent
+    again; its owners get a mark instead, and the marks are spread. So no range is crowded by a frequent shingle.
+    Within a range, 32 bits tell shingles apart well enough: a collision can only make a text look more promising.
     """
+    seen_owners, frequent = np.empty(0, np.uint64), np.array([_SHARED], np.uint64)
     for chunk in chunks(batches):
-        distinct_owners, firsts = np.unique(chunk["owner"].to_numpy(), return_index=True)
-        hashes, bounds = _shingle_sets(chunk["text"].take(firsts), width)
-        owners = np.repeat(distinct_owners.view(np.uint64), np.diff(bounds))
-        distinct, codes, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        is_repeated, repeated = (holders > 1)[codes], distinct[holders > 1]
+        owners, firsts = np.unique(chunk["owner"].to_numpy().view(np.uint64), return_index=True)
+        is_new = ~np.isin(owners, seen_owners, assume_unique=True)
+        seen_owners = np.append(seen_owners, owners[is_new])
+        hashes, bounds = _shingle_sets(chunk["text"].take(firsts[is_new]), width)
+        owners = np.repeat(owners[is_new], np.diff(bounds))
 
-        sent, settled = np.concatenate([hashes[~is_repeated], repeated]), owners[is_repeated]
-        shingles = np.concatenate([sent, np.full_like(settled, _SHARED)]).astype(np.uint32)
-        owners = np.concatenate([owners[~is_repeated], np.full_like(repeated, _SHARED), settled])
-        yield _packed(np.concatenate([sent, settled]), range_count, shingles=shingles, owners=owners)
+        distinct, codes, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        is_known = frequent.take(np.searchsorted(frequent, distinct), mode="clip") == distinct
+        is_settled, repeated = (is_known | (holders > 1))[codes], distinct[~is_known & (holders > 1)]
+        frequent = np.insert(frequent, np.searchsorted(frequent, repeated), repeated)
+
+        sent, settled = np.concatenate([hashes[~is_settled], repeated]), owners[is_settled]
+        yield _packed(
+            np.concatenate([sent, settled ^ hashes[is_settled]]),
+            range_count,
+            shingles=np.concatenate([sent, np.full_like(settled, _SHARED)]).astype(np.uint32),
+            owners=np.concatenate([owners[~is_settled], np.full_like(repeated, _SHARED), settled]),
+        )
 
 
 def _packed(hashes: np.ndarray, range_count: int, **columns: np.ndarray) -> pa.RecordBatch:
