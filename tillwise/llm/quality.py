@@ -131,9 +131,15 @@ def _paired(values: Column, distance: int) -> Column:
 
 
 def _buckets(words: Column, buckets: int) -> Column:
-    """The bucket of every word and every pair of words. Case is kept, since shouting says something about a text."""
-    hashes = F.concat(F.transform(words, lambda word: F.xxhash64(word)), _paired(words, 1))
-    return F.transform(hashes, lambda value: F.pmod(value, F.lit(buckets)).cast("int"))
+    """The bucket of every word and every pair of words. Case is kept, since shouting says something about a text.
+
+    Words and pairs each have half of the buckets, so that the many rare pairs do not blur the telling words.
+    """
+    half = F.lit(buckets // 2)
+    return F.concat(
+        F.transform(words, lambda word: F.pmod(F.xxhash64(word), half).cast("int")),
+        F.transform(_paired(words, 1), lambda pair: half + F.pmod(pair, half).cast("int")),
+    )
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
