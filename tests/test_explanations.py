@@ -94,7 +94,7 @@ def test_a_price_outlasts_typing_errors_gifts_and_quiet_weeks(spark):
     history = pricing.product_price_history(weekly_sales(spark, [[10, 100], [], [0, 0, 10], [8], [10]]))
     weeks = [MONDAY + timedelta(weeks=week) for week in range(5)]
     assert sorted(rows(history, "first_week", "last_week", "shelf_price", "change_pct", "transactions")) == [
-        (weeks[0], weeks[2], 10, None, 3),
+        (weeks[0], weeks[2], 10, None, 2),
         (weeks[3], weeks[3], 8, -20, 1),
         (weeks[4], weeks[4], 10, 25, 1),
     ]

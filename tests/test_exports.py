@@ -34,7 +34,7 @@ SALES = [
 
 
 def exported(outputs, name, suffix):
-    return sorted(Path(exports.current_export(outputs.folder("exports", name))).rglob(f"*.{suffix}"))
+    return sorted(Path(exports.current_export(outputs.spark, outputs.folder("exports", name))).rglob(f"*.{suffix}"))
 
 
 def csv_records(paths):

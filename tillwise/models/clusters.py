@@ -78,8 +78,9 @@ def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
     ``centres`` has the shape (starts, clusters, axes). They enter as one value, so all rounds share their code.
     """
-    starts, k, _ = centres.shape
-    listed = F.from_json(F.lit(str(centres.reshape(starts, k * len(_AXES)).tolist())), "array<array<long>>")
+    k = centres.shape[1]
+    per_start = (f"array({', '.join(map(str, own.ravel()))})" for own in centres)
+    listed = F.expr(f"array({', '.join(per_start)})")
     offsets = [f"({axis} - centres[{place}])" for place, axis in enumerate(_AXES * k)]
     gaps = [" + ".join(f"{offset} * {offset}" for offset in own) for own in np.reshape(offsets, (k, len(_AXES)))]
     return (
