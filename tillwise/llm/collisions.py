@@ -4,7 +4,7 @@ Sets that collide are gathered in *homes*, and a home is cut into *blocks* of bo
 colliding sets, those meet in a *tile*, which one task verifies with a matrix product. Any two sets meet at most
 once, and a tile returns one row per set, however many of its pairs are similar.
 
-Groupings by signature or home add up within each task first. In joins on them, Spark splits a crowded key itself.
+Groupings by signature or home add up within each task first. Joins back to them keep a crowded key spread.
 """
 
 from collections.abc import Iterable, Iterator
@@ -89,13 +89,14 @@ def _homes(collisions: DataFrame) -> DataFrame:
     """Each item's ``home``: the largest bucket that it, or an item that it collides with, is in."""
     own = collisions.groupBy("item").agg(F.max(F.struct("crowd", "signature")).alias("best"))
     offered = collisions.join(own, "item").groupBy("signature").agg(F.max("best").alias("best"))
-    return collisions.join(offered, "signature").groupBy("item").agg(F.max("best")["signature"].alias("home"))
+    informed = lookup(collisions, materialize(offered), "signature")
+    return informed.groupBy("item").agg(F.max("best")["signature"].alias("home"))
 
 
 def _in_blocks(homes: DataFrame, block_items: int) -> DataFrame:
     homes = materialize(homes)
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_items).alias("parts"))
-    members = homes.join(sizes, "home").withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")))
+    members = lookup(homes, materialize(sizes), "home").withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")))
     return materialize(members.withColumn("block", F.xxhash64("home", "part")))
 
 
@@ -104,7 +105,7 @@ def _move_connected(members: DataFrame, links: DataFrame, block_items: int) -> D
     labelled = materialize(members.join(_components(links), "item", "left"))
     filled = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.sum("places").alias("filled"))
     is_large = F.col("filled").isNotNull()
-    return labelled.join(filled.where(F.col("filled") >= block_items), "component", "left").select(
+    return lookup(labelled, materialize(filled.where(F.col("filled") >= block_items)), "component").select(
         "item",
         "places",
         F.when(is_large, F.xxhash64("component")).otherwise(F.col("home")).alias("home"),

@@ -113,11 +113,10 @@ def _led_texts(rows: DataFrame, rules: JoinRules, count_links: bool) -> DataFram
     collisions = find_collisions(sets.select("item", F.explode("signatures").alias("signature")))
     groups = similar_groups(collisions, sets, threshold, count_links, rules.block_items)
 
-    labelled = texts.drop("tokens", "size").join(groups, "item", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "item"))
     rank = F.struct(F.col("first_id").isNull().alias("is_nameless"), "first_id", "digest")
-    leaders = texts.join(groups, "item").groupBy("component").agg(F.min(rank).alias("leader"))
-    return labelled.join(leaders, "component", "left").withColumn("leader", F.coalesce("leader", rank))
+    leaders = materialize(texts.join(groups, "item").groupBy("component").agg(F.min(rank).alias("leader")))
+    led = texts.drop("tokens", "size").join(lookup(groups, leaders, "component"), "item", "left")
+    return led.withColumn("leader", F.coalesce("leader", rank))
 
 
 def _rows_with_sets(docs: DataFrame, rules: JoinRules) -> DataFrame:

@@ -8,7 +8,7 @@ least length also gets a MinHash, its anchor. Successive windows mostly share th
 *stretch*. Only where different stretches collide on an anchor are their windows compared one by one.
 
 Fingerprints and positions are shuffled in place of words, and equal paragraphs and stretches are handled once.
-All groupings add up within each task first, and Spark splits a crowded key in the joins back.
+All groupings add up within each task first, and the joins back keep a crowded key spread.
 """
 
 import re
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collisions, similar_groups
 from tillwise.llm.minhash import Banding, sliding_minimum_places, tune_bands
 from tillwise.llm.words import Words, chunks, list_array, list_bounds, ranges, run_bounds, split_words
-from tillwise.operators.joins import union_all
+from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
 from tillwise.session import side_by_side
 from tillwise.sources.workspace import discard, materialize, materialize_outcome
@@ -183,7 +183,7 @@ def _first_of_components(
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     )
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return materialize(labelled.drop("first").join(firsts, "component"))
+    return materialize(lookup(labelled.drop("first"), materialize(firsts), "component"))
 
 
 def _windows(stretches: DataFrame, width: int) -> DataFrame:
