@@ -63,7 +63,6 @@ def test_filters_reach_the_files(plan_of, name, condition):
         "cohort_retention",
         "customer_growth_accounting",
         "second_purchase_curve",
-        "rolling_active_customers",
     ],
 )
 def test_one_scan_is_added_up_before_anything_is_shuffled(plan_of, name):
@@ -72,6 +71,8 @@ def test_one_scan_is_added_up_before_anything_is_shuffled(plan_of, name):
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize(("name", "scans"), [("sales_quality_audit", 2), ("category_daily_trend", 0)])
+@pytest.mark.parametrize(
+    ("name", "scans"), [("sales_quality_audit", 2), ("rolling_active_customers", 1), ("category_daily_trend", 0)]
+)
 def test_the_sales_are_not_read_again_for_what_totals_hold(plan_of, name, scans):
     assert plan_of(name).count("retail_sales.parquet") == scans
