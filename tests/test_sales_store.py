@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import rows
 from tillwise.cli import Commands
@@ -59,6 +60,29 @@ def test_a_wholly_refused_delivery_fails_and_leaves_the_table(spark, tmp_path, c
     assert rows(store.read(), "id") == [(1,)] and rows(store.load_log.read(), "status") == [("loaded",)]
 
 
+def test_further_columns_can_be_typed_and_exported(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    (shop.raw / "a.csv").write_text(f"{HEADER},lane\n1,,,,,,,,,,2.50,3")
+    assert rows(shop.later().types(), "column_name", "column_type")[-1] == ("lane", "BIGINT")
+    shop.later().load()
+    assert rows(shop.later().extras(["lane"]), "lane") == [(3,)]
+    assert rows(shop.later().export("csv"), "extras") == [('{"lane":"3"}',)]
+
+
+def test_watching_waits_for_a_stopped_load_to_be_run_again(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    shop.deliver("a.csv", "1,,,,,,,,,,2.50")
+    shop.later().load()
+    # This is the state after a second load has replaced the table but not yet its log.
+    store = shop.later().store
+    store.sales.replace(store.read(), source_version=1)
+    with pytest.raises(StreamingQueryException, match="run it again"):
+        shop.later().watch(None)
+    shop.later().load()
+    shop.later().watch(None)
+    assert store.read().count() == 1
+
+
 def test_a_full_run_survives_the_largest_values_that_load(spark, tmp_path):
     shop, huge = Shop(spark, tmp_path), "1,2024-05-06,,7,,,Ink,9000000000000000000,1,1,5"
     shop.deliver("a.csv", huge, huge, "2,2024-05-06,,8,,,Tea,3,0.5,0.1,1.5", f"3,,,,,,,,,,{10**40}")

@@ -39,7 +39,7 @@ def prepare_sales_dataset(
 
 def export_sales_csv(sales: DataFrame, outputs: Outputs) -> DataFrame:
     """Export the sales as CSV in place of the earlier export, and return what the files hold."""
-    folder = outputs.folder("exports", "sales_csv")
+    folder, sales = outputs.folder("exports", "sales_csv"), exports.flattened(sales)
     exports.write_csv(sales, folder)
     return exports.read_csv(outputs.spark, folder, sales.schema)
 

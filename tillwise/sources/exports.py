@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from tillwise.sources import files
 from tillwise.sources.stored import UNDATED, by_month
@@ -60,6 +60,12 @@ def _without_exponent(number: Column) -> Column:
     return F.coalesce(F.regexp_replace(in_full, "0{1,8}$", ""), number.cast("string"))
 
 
+def flattened(rows: DataFrame) -> DataFrame:
+    """``rows`` with each nested column as JSON text, since CSV has no other way to hold one."""
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    return rows.withColumns({name: F.to_json(name) for name in nested})
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of UTF-8 CSV files with a header, in which null and empty text are both an empty field."""
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
