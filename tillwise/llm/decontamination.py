@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.expressions import text_digest, whole_text
-from tillwise.llm.shipping import broadcast_model
+from tillwise.llm.shipping import broadcast_model, send_small_batches
 from tillwise.llm.simhash import MAX_FEATURES, HammingIndex, SlidingSimHash
 from tillwise.llm.words import Words, chunks, list_array, list_bounds, split_words
 from tillwise.operators.joins import lookup, union_all
@@ -80,6 +80,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def _leaks_by_text(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    send_small_batches(docs.sparkSession)
     items = _weighted_items(benchmark, rules.shingle_words)
     blocks = max(1, math.ceil((items.agg(F.sum("n_words")).first()[0] or 0) / rules.block_words))
     texts = docs.select(whole_text().alias("text"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collisions, similar_groups
 from tillwise.llm.expressions import WORD, text_bytes, text_digest, whole_text
+from tillwise.llm.shipping import send_small_batches
 from tillwise.llm.words import bounds_of, chunks, list_array, list_bounds, run_bounds, split_words
 from tillwise.operators.joins import Lookup, lookup
 from tillwise.operators.ranking import top_per_group
@@ -121,6 +122,7 @@ def _led_texts(rows: DataFrame, rules: JoinRules, count_links: bool) -> DataFram
 
 def _rows_with_sets(docs: DataFrame, rules: JoinRules) -> DataFrame:
     """Each row's ``digest`` and set ``size``, and the set's ``tokens`` if enough of them occur in other texts."""
+    send_small_batches(docs.sparkSession)
     threshold = exact_threshold(rules.threshold)
     range_count = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_RANGE))
     owned = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.xxhash64("text").alias("owner"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import unpacked, whole_text
-from tillwise.llm.shipping import broadcast_model
+from tillwise.llm.shipping import broadcast_model, send_small_batches
 from tillwise.llm.words import bounds_of, chunk_slices, chunks, list_bounds
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.workspace import materialize, short_lived_scratch
@@ -53,6 +53,7 @@ class LanguageModel:
 
     def verdict(self, docs: DataFrame, min_closeness: float = 0.5) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for ``docs``; see :func:`identify_languages`."""
+        send_small_batches(docs.sparkSession)
         shared = broadcast_model(docs.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
@@ -86,6 +87,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 1000, cluster
     ``sample_per_language`` distinct texts with the lowest hashes, so copies have no extra weight and the fit is
     repeatable. A small cluster that lies right beside another language's comes from wrong labels and is dropped.
     """
+    send_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled.select("text"))

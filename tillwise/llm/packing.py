@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwise.llm.expressions import text_bytes, whole_text
-from tillwise.llm.shipping import broadcast_model
+from tillwise.llm.shipping import broadcast_model, send_small_batches
 from tillwise.llm.tokens import ID_TYPE, TextEncoder
-from tillwise.llm.words import chunks
+from tillwise.llm.words import CHUNK_BYTES, chunks
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -53,6 +53,7 @@ def pack_documents(
     length are placed in a random but repeatable order. Every row is packed, also a repeated one or one without an
     id. Other columns are ignored, and no rows give no rows.
     """
+    send_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     groups = max(1, math.ceil(text_bytes(docs) / group_bytes))
     pieces = _cut_pieces(texts, tokenizer_file, sequence_tokens, end_id, seed).select(
@@ -70,7 +71,8 @@ def pack_documents(
         group = group.sort_by([("length", "descending"), ("draw", "ascending")])
         sequences, offsets = first_fit(group["length"].to_pylist(), sequence_tokens)
         sequence_ids = (group["group"].to_numpy() << 32) + sequences
-        return group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        packed = group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return pa.Table.from_batches(packed.to_batches(math.ceil(len(packed) * CHUNK_BYTES / packed.nbytes)))
 
     placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.collisions import BLOCK_ITEMS, exact_threshold, find_collisions, similar_groups
 from tillwise.llm.minhash import Banding, sliding_minimum_places, tune_bands
+from tillwise.llm.shipping import send_small_batches
 from tillwise.llm.words import Words, chunks, list_array, list_bounds, ranges, run_bounds, split_words
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group
@@ -74,6 +75,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     one document, and each gets its result. Rows without an id come last, and different texts under one id are
     ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
+    send_small_batches(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8("text").alias("text"),

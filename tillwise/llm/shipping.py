@@ -1,10 +1,14 @@
-"""Sending models to executors on which this package is not installed."""
+"""Sending models and texts to the Python workers, on whose machines this package need not be installed."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from tillwise.llm.words import CHUNK_BYTES
+
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithItsCode:
     """Unpickles as the wrapped value. Spark pickles a broadcast plainly, which would only name the value's class."""
@@ -19,3 +23,13 @@ class _WithItsCode:
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a ``model`` of bounded size. Each Python worker loads it once and keeps it between its tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one chunk of text at a time, unless its batch size was chosen already.
+
+    A batch is held several times over, in the JVM's native memory and in the worker, so Spark's default of 64 MB
+    costs each core far more than the work itself. The option stays set, because results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, CHUNK_BYTES)

@@ -61,7 +61,7 @@ class TextEncoder:
 
     def _remember(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words that are new, and tell for all where their ids start and how many they are."""
-        if len(self._ids) > _REMEMBERED_IDS:
+        if not 0 < len(self._ids) <= _REMEMBERED_IDS:
             self._forget()
         codes, distinct = pd.factorize(words.hashes, sort=True)
         examples = np.empty(len(distinct), np.intp)
@@ -72,7 +72,9 @@ class TextEncoder:
         self._hashes = np.insert(self._hashes, places[is_new], distinct[is_new])
         self._starts = np.insert(self._starts, places[is_new], len(self._ids) + bounds[:-1])
         self._counts = np.insert(self._counts, places[is_new], np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
+        # Growing in place spares a second copy of the largest array.
+        self._ids.resize(len(self._ids) + len(ids), refcheck=False)
+        self._ids[len(self._ids) - len(ids) :] = ids
         entries = places + bounds_of(is_new)[:-1]
         return self._starts[entries][codes], self._counts[entries][codes]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwise.llm.shipping import send_small_batches
 from tillwise.llm.warc_format import DamagedArchiveError, decode_archive, encode_archive, encode_record
 from tillwise.operators.joins import lookup
 from tillwise.sources import files
@@ -65,6 +66,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    send_small_batches(spark)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -97,6 +99,7 @@ def read_records(
     a frame may unpack to ``max_record_bytes``. Damage fails the job, unless ``keep_damaged``: then it gives a row
     with an ``error``, and the frames around it are read. An empty file or folder gives no rows.
     """
+    send_small_batches(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     decode = partial(_read_part, keep_damaged=keep_damaged, max_record_bytes=max_record_bytes)
     return archives.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORD))
