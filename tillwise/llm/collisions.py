@@ -27,6 +27,9 @@ BLOCK_ITEMS = 1024
 # A set takes one place in a block for every so many tokens, and at least one.
 _TOKENS_PER_PLACE = 512
 
+# Up to this many members of a block in one bucket travel to other homes by themselves.
+_FEW_MEMBERS = 4
+
 # The columns of a tile's matrices are filled this many at a time.
 _MATRIX_COLUMNS = 2048
 
@@ -120,12 +123,19 @@ def _meetings_at_home(members: DataFrame, blocks_met: Column) -> DataFrame:
 
 
 def _meetings_abroad(collisions: DataFrame, members: DataFrame) -> DataFrame:
-    """Send each member to those blocks of other homes with which it shares a bucket."""
+    """Send each member to those blocks of other homes with which it shares a bucket.
+
+    A block that has more than a few members in the bucket goes whole. Near copies share many such buckets, and would
+    otherwise be listed once for each of them.
+    """
     placed = materialize(collisions.join(members, "item").select("signature", "item", "home", "block"))
-    homes = placed.select("signature", "home").distinct()
-    blocks = placed.select("signature", F.col("home").alias("other_home"), F.col("block").alias("other")).distinct()
-    foreign = homes.join(blocks, "signature").where(F.col("home") != F.col("other_home"))
-    return placed.join(foreign, ["signature", "home"]).select("item", "block", "other").distinct()
+    present = placed.groupBy("signature", "home", "block").count()
+    others = present.select("signature", F.col("home").alias("other_home"), F.col("block").alias("other"))
+    foreign = materialize(present.join(others, "signature").where(F.col("home") != F.col("other_home")))
+    is_few = F.col("count") <= _FEW_MEMBERS
+    singly = placed.join(foreign.where(is_few), ["signature", "block"]).select("item", "block", "other")
+    whole = members.join(foreign.where(~is_few).select("block", "other").distinct(), "block")
+    return singly.union(whole.select("item", "block", "other")).distinct()
 
 
 def _components(links: DataFrame) -> DataFrame:
