@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.words import list_bounds
@@ -90,8 +90,9 @@ def _similar_groups(
 
 def _homes(collisions: DataFrame) -> DataFrame:
     """Each item's ``home``: the largest bucket that it, or an item that it collides with, is in."""
-    own = collisions.groupBy("item").agg(F.max(F.struct("crowd", "signature")).alias("best"))
-    offered = collisions.join(own, "item").groupBy("signature").agg(F.max("best").alias("best"))
+    # An item has at most one row per signature of its own, however crowded those are.
+    own_best = F.max(F.struct("crowd", "signature")).over(Window.partitionBy("item"))
+    offered = collisions.withColumn("best", own_best).groupBy("signature").agg(F.max("best").alias("best"))
     informed = lookup(collisions, materialize(offered), "signature")
     return informed.groupBy("item").agg(F.max("best")["signature"].alias("home"))
 
