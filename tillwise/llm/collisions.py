@@ -80,8 +80,12 @@ def _similar_groups(
     crowded = members.where(F.col("parts") > 2)
     if not count_links and not crowded.isEmpty():
         first_block_only = F.when(F.col("part") == 0, F.col("parts")).otherwise(1)
-        found.append(_verify(_meetings_at_home(crowded, first_block_only), sets, threshold))
-        members = _in_blocks(_move_connected(members, found[0], block_items), block_items)
+        first_links = _verify(_meetings_at_home(crowded, first_block_only), sets, threshold)
+        labelled = materialize(members.join(_components(first_links), "item", "left"))
+        # A link straight to the lowest item of its component spares the last search the rounds that found it.
+        shortcuts = labelled.select("item", F.col("component").alias("linked_to"), "n_links")
+        found.append(shortcuts.where(F.col("linked_to").isNotNull()))
+        members = _in_blocks(_move_connected(labelled, block_items), block_items)
     meetings = _meetings_at_home(members.where(~F.col("connected")), F.col("parts"))
     found.append(_verify(meetings.unionByName(_meetings_abroad(collisions, members)), sets, threshold))
     groups = _components(union_all(found))
@@ -104,9 +108,8 @@ def _in_blocks(homes: DataFrame, block_items: int) -> DataFrame:
     return materialize(members.withColumn("block", F.xxhash64("home", "part")))
 
 
-def _move_connected(members: DataFrame, links: DataFrame, block_items: int) -> DataFrame:
-    """Give each component of ``links`` that fills a block a home of its own, which is marked as ``connected``."""
-    labelled = materialize(members.join(_components(links), "item", "left"))
+def _move_connected(labelled: DataFrame, block_items: int) -> DataFrame:
+    """Give each ``component`` of members that fills a block a home of its own, which is marked as ``connected``."""
     filled = labelled.where(F.col("component").isNotNull()).groupBy("component").agg(F.sum("places").alias("filled"))
     is_large = F.col("filled").isNotNull()
     return lookup(labelled, materialize(filled.where(F.col("filled") >= block_items)), "component").select(
