@@ -13,15 +13,18 @@ from tillwise.session import session_options
 
 def by_brute_force(texts: list[str], rules: PassageRules) -> list[list[str]]:
     """The words that each text keeps."""
-    removed, seen, paragraphs = set(), set(), {}
+    removed, seen, whole_texts, paragraphs = set(), set(), set(), {}
     for doc_id, text in enumerate(texts):
         words, start = text.lower().split(), 0
+        if tuple(words) in whole_texts:
+            removed.update((doc_id, place) for place in range(len(words)))
+        whole_texts.add(tuple(words))
         for first in range(len(words) - rules.min_words + 1):
             if (window := tuple(words[first : first + rules.min_words])) in seen:
                 removed.update((doc_id, place) for place in range(first, first + rules.min_words))
             seen.add(window)
         for line in map(str.split, text.lower().split("\n")):
-            if len(line) >= rules.min_words:
+            if len(line) >= min(rules.min_paragraph_words, rules.min_words):
                 paragraphs[doc_id, start, start + len(line)] = shingles(line)
             start += len(line)
     partners = {
@@ -63,6 +66,25 @@ def test_what_is_left_equals_the_outcome_of_comparing_everything(spark, rules, o
         assert text == row.text
 
 
+def test_a_near_copy_made_of_short_paragraphs_keeps_only_its_set_phrases(spark):
+    draw = random.Random(5)
+    phrase, paragraphs = prose(draw, 19), [prose(draw, size) for size in (20, 21, 25, 29, 38, 49)]
+    # With the last word of each paragraph changed, no 50 words in a row are left as they were.
+    reworded = [f"{paragraph.rpartition(' ')[0]} changed" for paragraph in paragraphs]
+    texts = ["\n".join([phrase, *paragraphs]), "\n".join([phrase, *reworded]), f"quoted\n{paragraphs[0]}"]
+    found = rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "text", "removed_words")
+    assert sorted(found) == [(0, texts[0], 0), (1, phrase, 182), (2, "quoted", 20)]
+
+
+def test_a_copy_of_a_whole_text_goes_however_short_it_is(spark):
+    draw = random.Random(6)
+    originals = [prose(draw, size).replace(" ", "\n") for size in (1, 4, 19, 20, 49, 50)]
+    texts = [*originals, *map(str.upper, originals), f"{originals[1]} more"]
+    found = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert [row.text for row in found] == [*originals, *[""] * 6, texts[-1]]
+    assert [span.first_seen_in for row in found for span in row.removed] == list(range(6))
+
+
 def test_odd_rows(spark):
     draw = random.Random(4)
     lead, passage, long = prose(draw, 30), prose(draw, 50), " ".join(f"w{number}" for number in range(150_000))
@@ -71,8 +93,11 @@ def test_odd_rows(spark):
         (9, f"title\n\nnearly {passage}\n\nend"): "title\n\nend",
         (8, f"{long} {passage}"): long,
         (None, f" {passage} "): "",
+        (4, "short"): "",
+        (6, passage.partition(" ")[2]): "",
     }
-    same = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, passage), (5, passage), (6, passage.partition(" ")[2])]
+    same = [(1, None), (2, ""), (3, "short"), (3, "short"), (5, passage), (5, passage), (10, " "), (11, " ")]
+    same += [(12, "\n".join(passage.split()[:-1]))]
     found = remove_repeated_passages(with_clashes(documents(spark, [*same, *changed])))
     expected = same + [(doc_id, left) for (doc_id, _), left in changed.items()]
     assert Counter(rows(found, "doc_id", "text")) == Counter(expected)

@@ -5,7 +5,8 @@ the links are joined into components, and each component keeps only its first pa
 
 A passage that was pasted into the middle of other paragraphs does not make those similar. So every *window* of the
 least length also gets a MinHash, its anchor. Successive windows mostly share their anchor and travel as one
-*stretch*. Only where different stretches collide on an anchor are their windows compared one by one.
+*stretch*. Only where different stretches collide on an anchor are their windows compared one by one. A text that is
+too short for a window is one stretch, so its copies are found by its fingerprint.
 
 Fingerprints and positions are shuffled in place of words, and equal paragraphs and stretches are handled once.
 All groupings add up within each task first, and the joins back keep a crowded key spread.
@@ -42,7 +43,9 @@ _WORD = re.compile(r"\S+", re.ASCII)
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as repeated. Nothing shorter than ``min_words`` does, which spares headings and set phrases.
+    """What counts as repeated: a passage from ``min_words`` on, a paragraph already from ``min_paragraph_words``.
+
+    Anything shorter counts only as a whole text, which spares headings and set phrases.
 
     Paragraphs are repeated from a Jaccard similarity of ``threshold`` on ``shingle_words`` successive words. The
     bands are tuned to find pairs right on it with ``recall``, and more similar ones more surely, using at most
@@ -55,6 +58,7 @@ class PassageRules:
     recall: float = 0.99
     max_permutations: int = 64
     block_items: int = BLOCK_ITEMS
+    min_paragraph_words: int = 20
 
     @property
     def anchor_words(self) -> int:
@@ -71,9 +75,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     as 64-bit hashes. A span has its ``start`` and ``end`` in code points of the original text, takes the white
     space on one side with it, and names the document that its beginning was ``first_seen_in``.
 
-    Null, empty and short texts stay as they are, and long ones are taken whole. Rows with the same id and text are
-    one document, and each gets its result. Rows without an id come last, and different texts under one id are
-    ordered by their hash. Other columns are ignored, and no rows give no rows.
+    A text with just the words of an earlier one goes however short it is. Null and blank texts stay as they are, and
+    long ones are taken whole. Rows with the same id and text are one document, and each gets its result. Rows
+    without an id come last, and different texts under one id are ordered by their hash. Other columns are ignored,
+    and no rows give no rows.
     """
     send_small_batches(docs.sparkSession)
     rows = docs.select(
@@ -210,7 +215,7 @@ def _cut_units(batches: Iterable[pa.RecordBatch], rules: PassageRules, banding:
         words = split_words(lines.flatten())
         text_bounds = words.bounds[list_bounds(lines)]
 
-        is_long = np.diff(words.bounds) >= rules.min_words
+        is_long = np.diff(words.bounds) >= min(rules.min_paragraph_words, rules.min_words)
         starts, ends = words.bounds[:-1][is_long], words.bounds[1:][is_long]
         signatures = banding.signatures(*words.shingles(starts, ends, rules.shingle_words))
         bands = list_array(signatures.ravel().view(np.int64), np.arange(len(starts) + 1) * banding.bands)
@@ -224,6 +229,12 @@ def _cut_units(batches: Iterable[pa.RecordBatch], rules: PassageRules, banding:
         anchors = pa.array(runs[anchor_places[edges[:-1]]].view(np.int64))
         yield _unit_rows(chunk, words, text_bounds, starts, ends, anchors, pa.nulls(len(starts), bands.type))
 
+        is_short = (np.diff(text_bounds) > 0) & (np.diff(text_bounds) < rules.min_words)
+        starts, ends = text_bounds[:-1][is_short], text_bounds[1:][is_short]
+        # Inverted, so that a text as long as an anchor's run does not collide with the windows that hold it.
+        anchors = pa.array(~words.span_hashes(starts, ends).view(np.int64))
+        yield _unit_rows(chunk, words, text_bounds, starts, ends, anchors, pa.nulls(len(starts), bands.type))
+
 
 def _unit_rows(
     chunk: pa.RecordBatch,
