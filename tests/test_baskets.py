@@ -59,5 +59,4 @@ def test_two_overlapping_huge_baskets_are_not_paired_either(spark):
     assert rows(baskets.frequent_pairs(3)) == []
     links = product_centrality(baskets, iterations=2).groupBy("linked_products").count()
     assert dict(rows(links)) == {size - 1: size, size * 3 // 2 - 1: size // 2}
-    hands = baskets.dealt_into_hands(10).per_product.agg(F.sum("baskets"), F.max("companions"))
-    assert rows(hands)[0][0] == 2 * size and rows(hands)[0][1] < 60
+    assert rows(baskets.per_product.agg(F.sum("baskets"), F.max("companions"))) == [(2 * size, 2 * (size - 1))]

@@ -309,6 +309,26 @@ def test_offers_beat_the_bestsellers(spark, data_root, outputs):
     assert (report["hits"], report["hits_of_bestsellers"]) == (hits(offered), hits(bestsellers))
 
 
+def offers_to_the_first(spark, baskets) -> list[tuple[int, float]]:
+    """Each basket is one customer's only visit."""
+    visit = {"sale_date": CUTOFF, "sale_time": "10:00:00"}
+    sales = [{"customer_id": c, "product_id": p, **visit} for c, basket in enumerate(baskets) for p in basket]
+    found = recommendations.recommend_products(frame(spark, sales), CUTOFF)
+    return rows(found.where("customer_id = 0").orderBy("offer_rank"), "product_id", "score")
+
+
+@pytest.mark.parametrize("size", [100, 200, 1200])
+def test_products_accompany_each_other_in_baskets_of_any_size(spark, size):
+    baskets = [[0], *([0, 1, *range(n * size, (n + 1) * size - 2)] for n in (1, 2, 3))]
+    score = 15 * 3 / (3 * size + 1) + 3 / (4 + 10)
+    assert offers_to_the_first(spark, baskets)[0] == (1, pytest.approx(score, abs=1e-6))
+
+
+def test_equal_bulk_baskets_favour_none_of_their_products(spark):
+    found = offers_to_the_first(spark, [[0], *[range(200)] * 3])
+    assert found == [(p, pytest.approx(16 * 3 / 601)) for p in range(1, 6)]
+
+
 def test_someone_who_has_nearly_everything_is_offered_the_rest(spark):
     bought = {1: range(30), 2: range(28), 3: range(2)}
     sales = frame(spark, [{"customer_id": c, "product_id": p, "sale_date": CUTOFF} for c in bought for p in bought[c]])

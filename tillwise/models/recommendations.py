@@ -8,8 +8,8 @@ A product's score is its popularity plus the stronger of two personal reasons:
 The best products under this score are found exactly without scoring every product for every customer. A
 product that accompanies nothing the customer has can only win near the top of a *shelf*: the list of one
 category, or of all products, by popularity. Skipping what they own, nobody needs to look further down a shelf
-than the number of their products on it plus the number of offers. A bulk basket is dealt into small hands, and a
-product accompanies only those in its own. Work thus grows in line with the history, of which every row counts.
+than the number of their products on it plus the number of offers. Shared baskets are counted exactly, whatever
+their size; see :mod:`tillwise.operators.baskets` for what that costs in bulk baskets.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import Baskets, both_ways
 from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group, with_running_totals
@@ -42,8 +42,6 @@ class OfferRules:
     min_strength: float = 0.02
     # Imagined baskets without any companion, which keep the strengths of rarely sold products modest.
     prior_baskets: int = 10
-    # About how many products of a bulk basket count as bought together.
-    hand_size: int = 10
 
 
 def _history(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +111,9 @@ def _pairs(history: DataFrame, rules: OfferRules) -> DataFrame:
 
     Strengths are scaled down where they would add up to more than 1, so only a few can be strong.
     """
-    baskets = Baskets.of(history).dealt_into_hands(rules.hand_size)
-    pairs = baskets.ordinary_links.where(F.col("shared") >= rules.min_shared_baskets)
+    baskets = Baskets.of(history)
+    frequent = baskets.frequent_pairs(rules.min_shared_baskets)
+    pairs = both_ways(materialize(frequent.select("product_id", "partner_id", "shared")))
     scales = materialize(
         union_all([pairs, baskets.per_product])
         .groupBy("product_id")

@@ -84,18 +84,6 @@ class Baskets:
         """How many ordinary baskets each ``product_id`` has ``shared`` with a ``partner_id``, in both directions."""
         return both_ways(materialize(self._count_pairs(bulk=None)))
 
-    def dealt_into_hands(self, size: int) -> "Baskets":
-        """The same purchases, with each bulk basket dealt at random into ordinary ones of about ``size`` products.
-
-        Every product of it then meets only so many others, which makes pairing linear in the number of rows.
-        """
-        if self.bulk is None:
-            return self
-        hand = F.pmod(F.xxhash64(*_ITEM), F.ceil(F.col("basket_size") / size)).alias("hand")
-        each_copy = self.bulk.select("*", hand, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        hands = _as_arrays(each_copy, "basket", "hand", "copy")
-        return Baskets(self.ordinary.union(hands.withColumn("basket", F.bitwise_not("basket"))), None)
-
     def frequent_pairs(self, min_shared: int, min_overlap_pct: int = 0) -> DataFrame:
         """The pairs ``product_id < partner_id`` that have ``min_shared`` baskets or more in common (``shared``).
 
