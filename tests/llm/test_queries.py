@@ -3,6 +3,7 @@
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -31,6 +32,14 @@ def test_query_equals_its_definition(spark, data_root, query):
     assert_same_rows(rows(query(spark, str(folder))), expected)
 
 
+def test_near_duplicate_groups_count_each_documents_links(spark, tmp_path):
+    # The third text links with the two copies before it and with the fourth, which is too far from those.
+    texts = [" ".join("abcdefghi"[:size]) for size in (7, 7, 8, 9)] + ["something else"]
+    pq.write_table(pa.table({"doc_id": range(5), "text": texts}), tmp_path / "documents.parquet")
+    found = rows(queries.near_duplicate_groups(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert sorted(found) == [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0)]
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     result = beside_the_documents(spark, data_root, queries.document_languages)
     assert list(result.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in result.doc_id]

@@ -120,8 +120,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of shingles and its group of near copies."""
-    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Every document's number of shingles, its group of near copies, and its number of links."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
