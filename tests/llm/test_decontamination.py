@@ -68,6 +68,26 @@ def test_leaks_are_those_that_comparing_every_window_finds(spark, rules, options
             assert reported == pytest.approx(similarity(item, texts[doc_id].split()[start : start + size]))
 
 
+def test_edited_and_shortened_items_near_the_threshold_are_found_at_their_best_window(spark):
+    draw = random.Random(9)
+    # No two items share a word, so all shingles weigh the same. The last ones repeat shingles of their own.
+    items = [[f"i{size}w{place}" for place in range(size)] for size in (*range(15, 60), 300)]
+    items += [draw.choices([f"a{number}", f"b{number}"], k=40) for number in range(10)]
+    texts, expected = [], []
+    for item_id, item in enumerate(items):
+        size, own, fifth = len(item), shingles(item), len(item) // 5
+        for leak in (item[:-fifth], item[fifth:], edited(draw, " ".join(item), 2).split(), item[:9] + item[2:-2]):
+            words = ["before"] * draw.choice([0, 3, 70]) + leak + ["after"] * draw.choice([0, 3, 70])
+            windows = [words[start : start + size] for start in range(max(len(words) - size, 0) + 1)]
+            shares = [len(own & shingles(window)) / len(own) for window in windows]
+            if (best := max(shares)) >= 0.75:
+                expected.append((len(texts), item_id, best, shares.index(best), len(windows[0])))
+            texts.append(" ".join(words))
+    found = rows(find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))))
+    assert sorted((doc_id, *leak) for doc_id, leaks in found for leak in leaks) == expected
+    assert 150 < len(expected) < len(texts)
+
+
 def test_odd_rows(spark):
     question = "Wie groß ist die Fläche eines Kreises, dessen Radius 3 ist?"
     disguised, filler = question.upper().replace(" ", " | ").replace(",", ""), "some filler " * 100_000

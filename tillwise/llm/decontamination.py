@@ -3,6 +3,10 @@
 Windows of the items' sizes slide over every document, one word at a time. A window whose SimHash lies within a
 Hamming radius of an item's is a candidate, and the exact weighted similarity of their shingles decides.
 
+An edited or shortened item can reach the threshold from outside any useful radius. It cannot do so without one of
+its *telling* shingles: the heaviest ones, as many as leave the rest too light. So the best window around those is a
+candidate too, and no leak is lost.
+
 The index of the benchmark goes to the documents, which are not shuffled for the search. A large benchmark is cut
 into blocks of bounded size, and each takes one pass.
 """
@@ -24,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwise.llm.expressions import text_digest, whole_text
 from tillwise.llm.shipping import broadcast_model, send_small_batches
 from tillwise.llm.simhash import MAX_FEATURES, HammingIndex, SlidingSimHash
-from tillwise.llm.words import Words, chunks, list_array, list_bounds, split_words
+from tillwise.llm.words import Words, chunks, list_array, list_bounds, ranges, run_bounds, split_words
 from tillwise.operators.joins import lookup, union_all
 from tillwise.sources.workspace import materialize, materialize_outcome
 
@@ -34,6 +38,9 @@ _FEATURE_WORDS = 2
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _SLAB = 16_384
 
+# A table with this many marks rules out most shingles before the telling ones are searched.
+_MARKS = 1 << 20
+
 _LOWER_CASE = bytes(range(256)).lower()
 _ASCII_SIGNS = bytes(code for code in range(128) if not (bytes([code]).isalnum() or bytes([code]).isspace()))
 _WIDE_SIGN = re.compile(r"[^\x00-\x7f\w]")
@@ -47,8 +54,8 @@ class LeakRules:
 
     A shingle has ``shingle_words`` words, and weighs less the more items have it, so that a shared template counts
     for little. Every window within ``radius`` bits is verified: a verbatim item is at distance 0, and one with a
-    word in twenty changed at about 9. Going from 11 down to 7 makes the search of a large benchmark eight times
-    cheaper. An index holds items with about ``block_words`` words in all.
+    word in twenty changed at about 9. Leaks beyond the radius are found by their telling shingles. An index holds
+    items with about ``block_words`` words in all.
     """
 
     shingle_words: int = 5
@@ -140,7 +147,7 @@ def window_size(features: int) -> int:
 
 
 class _ItemIndex:
-    """The fingerprints of the windows that cover each item of a block, by window size."""
+    """The fingerprints of the windows that cover each item of a block, by window size, and its telling shingles."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self._rules = rules
@@ -161,6 +168,13 @@ class _ItemIndex:
             fingerprints, owners, offsets = np.array(entries, np.int64).T.copy()
             self._by_size[size] = HammingIndex(fingerprints.view(np.uint64), rules.radius), owners, offsets
 
+        telling = np.concatenate([np.empty(0, np.int64), *map(self._telling_places, range(len(items)))])
+        telling = telling[np.argsort(self._shingles[telling])]
+        self._telling = self._shingles[telling]
+        self._telling_items = np.searchsorted(self._shingle_bounds, telling, side="right") - 1
+        self._is_marked = np.zeros(_MARKS, bool)
+        self._is_marked[self._telling & (_MARKS - 1)] = True
+
     def leaks(self, words: Words) -> dict[int, list[tuple[int | None, float, int, int]]]:
         """The best match of each item that has leaked, by the number of the text."""
         width = self._rules.shingle_words
@@ -180,7 +194,7 @@ class _ItemIndex:
     def _candidates(self, words: Words) -> np.ndarray:
         """Sorted distinct rows of a text, an item, and the word at which the item would begin."""
         features = words.window_hashes(_FEATURE_WORDS)
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.array(list(self._telling_candidates(words)), np.int64).reshape(-1, 3)]
         for first in range(0, len(features), _SLAB):
             slab = SlidingSimHash(features[first : first + _SLAB + MAX_FEATURES])
             for size, (index, owners, offsets) in self._by_size.items():
@@ -191,6 +205,46 @@ class _ItemIndex:
                 found.append(np.column_stack([texts, owners[entries], starts - offsets[entries]])[is_inside])
         return np.unique(np.concatenate(found), axis=0)
 
+    def _telling_places(self, item: int) -> np.ndarray:
+        """The places of the item's heaviest shingles, without all of which a window stays under the threshold."""
+        first, last = self._shingle_bounds[item : item + 2]
+        lightest_first = first + np.argsort(self._weights[first:last])
+        reached = np.cumsum(self._weights[lightest_first])
+        return lightest_first[reached / reached[-1] >= self._rules.threshold]
+
+    def _telling_candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Each text with each item that it has a telling shingle of, and the first word of the best window there."""
+        width = self._rules.shingle_words
+        shingles = words.window_hashes(width).view(np.int64)
+        places = np.flatnonzero(self._is_marked[shingles & (_MARKS - 1)])
+        lows, highs = (np.searchsorted(self._telling, shingles[places], side) for side in ("left", "right"))
+        places, items = np.repeat(places, highs - lows), self._telling_items[ranges(lows, highs - lows)]
+        texts = np.searchsorted(words.bounds, places, side="right") - 1
+        hits = np.column_stack([texts, items, places])[places + width <= words.bounds[texts + 1]]
+        hits = hits[np.lexsort(hits.T[::-1])]
+        for first, after in pairwise(run_bounds(hits[:, 0] * len(self._lengths) + hits[:, 1]).tolist()):
+            text, item, place = hits[first].tolist()
+            size = self._lengths[item] - width + 1
+            start = max(words.bounds[text], place - size + 1)
+            end = min(words.bounds[text + 1] - width + 1, hits[after - 1, 2] + size)
+            yield text, item, start + self._best_start(item, shingles[start:end], size)
+
+    def _best_start(self, item: int, shingles: np.ndarray, size: int) -> int:
+        """Where the first run of ``size`` of ``shingles`` begins that holds the most of the item's weight."""
+        own = slice(*self._shingle_bounds[item : item + 2])
+        order = np.argsort(self._shingles[own])
+        wanted, weights = self._shingles[own][order], self._weights[own][order]
+        codes = np.searchsorted(wanted, shingles)
+        places = np.flatnonzero(wanted.take(codes, mode="clip") == shingles)
+        places = places[np.argsort(codes[places], kind="stable")]
+        codes = codes[places]
+        # A shingle counts once in a window, so a repetition counts only in windows that begin after the one before.
+        earlier = np.where(np.diff(codes, prepend=-1) == 0, np.roll(places, 1), -1)
+        changes = np.zeros(len(shingles) + 1, np.int64)
+        np.add.at(changes, np.maximum(earlier, places - size) + 1, weights[codes])
+        changes[places + 1] -= weights[codes]
+        return int(changes[: max(len(shingles) - size, 0) + 1].cumsum().argmax())
+
     def _similarity(self, item: int, window: np.ndarray) -> float:
         own = slice(*self._shingle_bounds[item : item + 2])
         shingles, weights, window = self._shingles[own], self._weights[own], np.sort(window.view(np.int64))
