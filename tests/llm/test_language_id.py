@@ -2,6 +2,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import rows
@@ -33,6 +35,14 @@ def test_the_fit_on_a_sample_does_not_depend_on_how_the_rows_are_split(spark):
     assert first.languages == second.languages and np.array_equal(first.centroids, second.centroids)
 
 
+def test_noise_is_measured_on_all_distinct_texts_however_small_the_sample(spark):
+    docs = training_documents(spark)
+    model, labelled = fit_language_model(docs, sample_per_language=10), set(rows(docs, "lang", "text"))
+    for language, noise in zip(model.languages, model.noise):
+        _, cosines, lengths = model.nearest(pa.array([text for lang, text in labelled if lang == language and text]))
+        assert noise == pytest.approx(np.median(lengths * (1 / cosines**2 - 1)), abs=1e-3)
+
+
 def test_odd_rows(spark):
     draw = random.Random(7)
     # Only the whole of the long text shows that most of it is in the second language.

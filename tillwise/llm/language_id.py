@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.expressions import unpacked, whole_text
 from tillwise.llm.shipping import broadcast_model, send_small_batches
 from tillwise.llm.words import bounds_of, chunk_slices, chunks, list_bounds
-from tillwise.operators.ranking import top_per_group
+from tillwise.operators.ranking import exact_percentiles, top_per_group
 from tillwise.sources.workspace import materialize, short_lived_scratch
 
 UNDETERMINED = "und"
@@ -33,6 +33,9 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BLANK = ord(" ")
 _CLUSTERING_ROUNDS = 25
 
+# Noise is counted in whole steps, this many to a character, so that its median is found without a task per language.
+_NOISE_STEPS = 1000
+
 # A cluster is suspect below this share of its language, and lies beside another one from this cosine on.
 _SUSPECT_SHARE = 0.15
 _NEIGHBOURING_COSINE = 0.5
@@ -86,6 +89,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 1000, cluster
     Document frequencies are counted over all of them. Up to ``clusters`` centroids per language are fitted on its
     ``sample_per_language`` distinct texts with the lowest hashes, so copies have no extra weight and the fit is
     repeatable. A small cluster that lies right beside another language's comes from wrong labels and is dropped.
+    A language's ``noise``, which decides what is rejected, is the median over all its distinct texts.
     """
     send_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -103,7 +107,7 @@ def fit_language_model(docs: DataFrame, sample_per_language: int = 1000, cluster
         centroids = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32).reshape(-1, _BUCKETS)
         kept = _credible(fitted, centroids)
         languages = tuple(fitted[place].lang for place in kept)
-        return _calibrated(LanguageModel(idf, centroids[kept].T.copy(), languages, np.zeros(len(kept))), sample)
+        return _calibrated(LanguageModel(idf, centroids[kept].T.copy(), languages, np.zeros(len(kept))), labelled)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
@@ -244,16 +248,25 @@ def _credible(clusters: list[Row], centroids: np.ndarray) -> list[int]:
     return kept
 
 
-def _calibrated(draft: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Try the centroids on the sample, to measure each language's ``noise``."""
-    shared = broadcast_model(sample.sparkSession, draft)
+def _calibrated(draft: LanguageModel, labelled: DataFrame) -> LanguageModel:
+    """Try the centroids on all labelled texts, to measure each language's ``noise``. Copies count once."""
+    shared = broadcast_model(labelled.sparkSession, draft)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, cosines, lengths = shared.value.nearest(batch["text"])
-            yield pa.record_batch({"lang": batch["lang"], "noise": lengths * (1 / np.maximum(cosines, 1e-6) ** 2 - 1)})
-
-    measured = sample.mapInArrow(measure, "lang string, noise double")
-    noise = dict(measured.groupBy("lang").agg(F.median("noise")).collect())
+            steps = np.rint(_NOISE_STEPS * lengths * (1 / np.maximum(cosines, 1e-6) ** 2 - 1))
+            yield batch.drop_columns("text").append_column("value", pa.array(steps.clip(max=2**62).astype(np.int64)))
+
+    counts = materialize(
+        labelled.withColumn("digest", F.xxhash64("text"))
+        .mapInArrow(measure, "lang string, digest long, value long")
+        .groupBy("lang", "digest")
+        .agg(F.min("value").alias("value"))
+        .groupBy("lang", "value")
+        .agg(F.count("*").alias("weight"))
+    )
+    medians = exact_percentiles(counts, ["lang"], {"median": 0.5})
+    noise = dict(medians.select("lang", F.col("median") / _NOISE_STEPS).collect())
     shared.unpersist()
     return replace(draft, noise=np.array([noise[language] for language in draft.languages]))
