@@ -10,13 +10,16 @@ product that accompanies nothing the customer has can only win near the top of a
 category, or of all products, by popularity. Skipping what they own, nobody needs to look further down a shelf
 than the number of their products on it plus the number of offers. Shared baskets are counted exactly, whatever
 their size; see :mod:`tillwise.operators.baskets` for what that costs in bulk baskets.
+
+These *leads* are many times more rows than the sales. They are counted before they are made, and each task gets a
+bounded share of them.
 """
 
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets, both_ways
@@ -24,11 +27,14 @@ from tillwise.operators.filters import where_present
 from tillwise.operators.joins import lookup, union_all
 from tillwise.operators.ranking import top_per_group, with_running_totals
 from tillwise.operators.series import repeat_rows
-from tillwise.session import side_by_side
+from tillwise.session import side_by_side, tasks_for
 from tillwise.sources.workspace import materialize
 
 _ALL_PRODUCTS = "all"
 
+# Few customers have more products than this. The bound only routes rows, and changes no result.
+_USUAL_PRODUCTS = 1000
+
 
 @dataclass(frozen=True)
 class OfferRules:
@@ -44,6 +50,14 @@ class OfferRules:
     prior_baskets: int = 10
 
 
+@dataclass(frozen=True)
+class _Leads:
+    """The ``rows`` that each suggest a product for a customer, and about how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
 def _history(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The sales up to ``cutoff``, and the distinct products that each customer has from them."""
     history = where_present(sales, "customer_id", "product_id").where(F.col("sale_date") <= cutoff)
@@ -56,30 +70,70 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = 5, rules: O
     steps = [partial(_shelves, history, owned), partial(_pairs, history, rules)]
     shelves, pairs = side_by_side(sales.sparkSession, steps)
     products = shelves.where(F.col("shelf") != _ALL_PRODUCTS)
-    tastes = (
-        lookup(owned, products.select("product_id", "shelf"), "product_id")
+    tastes = materialize(
+        _per_owner(owned, products.select("product_id", "shelf"), 2 * owned.count())
         .withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS))))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
     )
-    near_the_top = lookup(repeat_rows(tastes, F.col("owned") + offers, "place"), shelves, "shelf", "place", how="inner")
-    accompanying = lookup(owned, _company(pairs, products), "product_id", how="inner")
+    near_the_top = _near_the_top(tastes, shelves, offers)
+    accompanying = _accompanying(owned, _company(pairs, products), products)
     taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("owned") * F.col("shelf_share"))
-    leads = union_all(
-        [
-            near_the_top.withColumn("taste", taste),
-            accompanying.select("customer_id", F.inline("company")),
-            owned.withColumn("is_owned", F.lit(True)),
-        ]
-    )
+    leads = union_all([near_the_top.rows.withColumn("taste", taste), accompanying.rows])
     reason = F.greatest(F.max("taste"), F.sum("strength").cast("double"), F.lit(0.0))
     score = rules.popularity_weight * F.max("popularity") + reason
+    return _best_new(_Leads(leads, near_the_top.size + accompanying.size), owned, tastes, score, offers)
+
+
+def _per_owner(owned: DataFrame, per_product: DataFrame, size: int) -> DataFrame:
+    """Each row of ``per_product`` with all owners of the product, in enough tasks to make ``size`` rows of them."""
+    tasks = tasks_for(owned.sparkSession, size)
+    return lookup(owned.repartition(tasks, *owned.columns), per_product, "product_id", how="inner", tasks=tasks)
+
+
+def _near_the_top(tastes: DataFrame, shelves: DataFrame, offers: int) -> _Leads:
+    """For each customer and shelf, its places down to the number of products ``owned`` there plus ``offers``.
+
+    Nearly all of them are among the first places, which are looked up apart so that long shelves cost no shuffle.
+    """
+    reach, is_early = F.col("owned") + offers, F.col("place") <= _USUAL_PRODUCTS
+    size = tastes.agg(F.sum(reach)).first()[0] or 0
+    places = F.explode(F.sequence(F.lit(1), F.least(reach, F.lit(_USUAL_PRODUCTS))))
+    early = tastes.repartition(tasks_for(tastes.sparkSession, size), "customer_id", "shelf").withColumn("place", places)
+    late = repeat_rows(tastes.where(reach > _USUAL_PRODUCTS), reach, "place").where(~is_early)
+    found = [
+        lookup(early, shelves.where(is_early), "shelf", "place", how="inner"),
+        lookup(late, shelves.where(~is_early), "shelf", "place", how="inner"),
+    ]
+    return _Leads(union_all(found), size)
+
+
+def _accompanying(owned: DataFrame, company: DataFrame, products: DataFrame) -> _Leads:
+    """For each customer, the ``company`` of every product that they have."""
+    per_purchase = company.join(products, "product_id").agg(F.sum(F.size("company") * F.col("popularity"))).first()[0]
+    size = round(owned.count() * max(per_purchase or 0, 1))
+    return _Leads(_per_owner(owned, company, size).select("customer_id", F.inline("company")), size)
+
+
+def _best_new(leads: _Leads, owned: DataFrame, tastes: DataFrame, score: Column, offers: int) -> DataFrame:
+    """Each customer's best ``offers`` products that are new to them, by the aggregate ``score`` of their ``leads``.
+
+    A usual customer is scored and ranked within one task. A larger one is split by product into parts of the usual
+    size, and only the best of each part meet.
+    """
+    is_large = (F.col("shelf") == _ALL_PRODUCTS) & (F.col("owned") > _USUAL_PRODUCTS)
+    large = tastes.where(is_large).select("customer_id", F.ceil(F.col("owned") / _USUAL_PRODUCTS).alias("parts"))
     scored = (
-        leads.groupBy("customer_id", "product_id")
+        lookup(union_all([leads.rows, owned.withColumn("is_owned", F.lit(True))]), large, "customer_id")
+        .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("product_id"), "parts")))
+        .repartition(tasks_for(owned.sparkSession, leads.size + owned.count()), "customer_id", "part")
+        .groupBy("customer_id", "part", "product_id")
         .agg(score.alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], offers, "offer_rank")
+    best_first = [F.desc("score"), "product_id"]
+    best_of_parts = top_per_group(scored, ["customer_id", "part"], best_first, offers)
+    best = top_per_group(best_of_parts, ["customer_id"], best_first, offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id", "score")
 
 
@@ -150,7 +204,7 @@ def recommendation_quality(recommendations: DataFrame, sales: DataFrame, cutoff:
 def _bestsellers(owned: DataFrame, offers: int) -> DataFrame:
     buyers = owned.groupBy("product_id").count()
     shelf = with_running_totals(buyers, [F.desc("count"), F.asc("product_id")], {"place": F.lit(1)})
-    in_reach = repeat_rows(owned.groupBy("customer_id").count(), F.col("count") + offers, "place")
-    near_the_top = lookup(in_reach, materialize(shelf.select("place", "product_id")), "place", how="inner")
-    new_to_them = near_the_top.join(owned, ["customer_id", "product_id"], "anti")
-    return top_per_group(new_to_them, ["customer_id"], ["place"], offers)
+    of_all = F.lit(_ALL_PRODUCTS).alias("shelf")
+    tastes = materialize(owned.groupBy("customer_id").agg(of_all, F.count("*").alias("owned")))
+    near_the_top = _near_the_top(tastes, materialize(shelf.select(of_all, "place", "product_id")), offers)
+    return _best_new(near_the_top, owned, tastes, -F.min("place"), offers)

@@ -58,14 +58,21 @@ class Lookup:
     Tables that are ``small``, as :func:`fits_broadcast` tells, are broadcast. Otherwise a sketch finds the
     hot keys of ``rows``; only the table's few rows for those keys are broadcast, and only the other rows are
     shuffled. The sketch is made once, so a loop can join new tables to the same rows at no further cost.
+
+    Shuffled rows go to at least that many ``tasks`` if a number is given, as for a join that yields far more than
+    it reads.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], small: bool, match_nulls: bool = False):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], small: bool, match_nulls: bool = False, tasks: int | None = None
+    ):
         self._rows = rows
         self._keys = list(keys)
         self._match_nulls = match_nulls
         self._is_hot = None if small else _has_hot_key(rows, self._keys)
         self._to_shuffle = None if small else rows.where(~self._is_hot)
+        if tasks and not small:
+            self._to_shuffle = self._to_shuffle.repartition(tasks, *self._keys)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join the rows to ``table``; ``how`` is inner, left, semi or anti."""
@@ -91,13 +98,18 @@ class Lookup:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    match_nulls: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key; see :class:`Lookup`.
 
     The table is read more than once, so one that is costly to compute should be materialized first.
     """
-    return Lookup(rows, keys, fits_broadcast(table), match_nulls).join(table, how)
+    return Lookup(rows, keys, fits_broadcast(table), match_nulls, tasks).join(table, how)
 
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

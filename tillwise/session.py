@@ -1,5 +1,6 @@
 """Spark sessions set up for the library's jobs."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,10 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The session option for the number of rows that one task is meant to sort or add up in memory.
+ROWS_PER_TASK_OPTION = "spark.tillwise.rowsPerTask"
+_ROWS_PER_TASK = 1_000_000
+
 _CONCURRENT_STEPS = 8
 
 _Result = TypeVar("_Result")
@@ -45,6 +50,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy, and to give each a bounded share of that many ``rows``.
+
+    Spark sizes tasks by the compressed bytes that they read, which says little about the memory for rows that
+    compress well or are multiplied afterwards. It leaves a number that is given to ``repartition`` as it is.
+    """
+    share = int(spark.conf.get(ROWS_PER_TASK_OPTION, None) or _ROWS_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / share))
+
+
 def option_in_bytes(spark: SparkSession, name: str) -> int:
     """The value of an option that is a size, such as ``10MB``, ``1g`` or ``-1``."""
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)i?b?", spark.conf.get(name).strip().lower()).groups()
