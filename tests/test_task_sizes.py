@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, frame, physical_plan, rows
 from tillwise.models import recommendations
+from tillwise.operators import bookkeeping
 from tillwise.session import ROWS_PER_TASK_OPTION, session_options
 
 DAY = date(2024, 5, 6)
@@ -45,3 +46,11 @@ def test_a_customer_with_thousands_of_products_gets_the_best_of_all_their_parts(
         offers = recommendations.recommend_products(sales, DAY).where("customer_id = 1")
         assert rows(offers.orderBy("offer_rank"), "product_id") == [(2509,), (2500,), (2501,), (2502,), (2503,)]
         assert rows(recommendations.recommendation_quality(offers, sales, DAY)) == [(5, 1, 1)]
+
+
+def test_repeated_sales_and_payments_are_dropped_in_tasks_that_follow_their_number(spark):
+    cores = spark.sparkContext.defaultParallelism
+    payments = [{"customer_id": 50 * (n // 2), "transaction_date": DAY, "total_amount": 5.0} for n in range(6 * cores)]
+    sales, ledger = single_sales(spark, 4 * cores), frame(spark, payments, "transaction_ledger")
+    tasks = tasks_by_keys(spark, lambda: bookkeeping.ledger_difference_causes(sales, ledger), 2)
+    assert tasks == {"id": 2 * cores, "customer_id, business_date, distinct_cents": 3 * cores}

@@ -7,6 +7,7 @@ from tillwise.functions.money import amount, cents, percent
 from tillwise.functions.times import month_label, period_start
 from tillwise.operators import versions
 from tillwise.operators.joins import union_all
+from tillwise.session import tasks_for
 
 _CUSTOMER_DAY = ("customer_id", "business_date")
 
@@ -40,11 +41,13 @@ def ledger_difference_causes(sales: DataFrame, ledger: DataFrame, tolerance: flo
     * ``unexplained``: somebody has to look at it.
     """
     sold, booked = _sold(sales), _booked(ledger)
+    due = _sold(versions.latest_deliveries(_in_shares(sales, "id")))
+    payments = booked.select(*_CUSTOMER_DAY, F.col("ledger_cents").alias("distinct_cents"))
     days = _disagreements(
         sold.withColumn("blanks", F.isnull("sales_cents").cast("int")),
         booked.withColumn("blanks", F.isnull("ledger_cents").cast("int")),
-        _sold(versions.latest_deliveries(sales)).select(*_CUSTOMER_DAY, F.col("sales_cents").alias("due_cents")),
-        booked.select(*_CUSTOMER_DAY, F.col("ledger_cents").alias("distinct_cents")).distinct(),
+        due.select(*_CUSTOMER_DAY, F.col("sales_cents").alias("due_cents")),
+        _in_shares(payments, *payments.columns).distinct(),
     ).withColumn("open_cents", F.col("due_cents") - F.col("ledger_cents"))
 
     still_open, day = F.col("open_cents"), F.col("business_date")
@@ -67,6 +70,11 @@ def ledger_difference_causes(sales: DataFrame, ledger: DataFrame, tolerance: flo
     return days.select(*_CUSTOMER_DAY, "difference", amount(still_open).alias("open_difference"), cause.alias("cause"))
 
 
+def _in_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` by ``keys`` into bounded shares. Repeats are rare, so a task that drops them holds all its rows."""
+    return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
+
+
 def _sold(sales: DataFrame) -> DataFrame:
     entries = sales.select("customer_id", "sale_date", F.lit(1), cents("total_sale"))
     return entries.toDF(*_CUSTOMER_DAY, "sales_rows", "sales_cents")
