@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, frame, physical_plan, rows
 from tillwise.models import recommendations
-from tillwise.operators import bookkeeping
+from tillwise.operators import bookkeeping, cube
 from tillwise.session import ROWS_PER_TASK_OPTION, session_options
 
 DAY = date(2024, 5, 6)
@@ -54,3 +54,9 @@ def test_repeated_sales_and_payments_are_dropped_in_tasks_that_follow_their_numb
     sales, ledger = single_sales(spark, 4 * cores), frame(spark, payments, "transaction_ledger")
     tasks = tasks_by_keys(spark, lambda: bookkeeping.ledger_difference_causes(sales, ledger), 2)
     assert tasks == {"id": 2 * cores, "customer_id, business_date, distinct_cents": 3 * cores}
+
+
+def test_subtotals_are_added_up_in_tasks_that_follow_the_number_of_sales(spark):
+    count = 2 * spark.sparkContext.defaultParallelism
+    sales = single_sales(spark, count)
+    assert tasks_by_keys(spark, lambda: cube.sales_cube(sales), 8) == {"block": count}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import amount
 from tillwise.functions.times import month_label, period_start
 from tillwise.operators.totals import totals_by, totals_by_block
+from tillwise.session import tasks_for
 
 _DIMENSIONS = ("month", "category", "gender")
 
@@ -16,10 +17,11 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     ``total_level`` adds 4 if the month is left out, 2 for the category and 1 for the gender.
 
     The subtotals are built from the finest totals, and the work of even the grand total spreads over the blocks
-    of customers.
+    of customers. A sale may open a group on each of the eight levels, so the tasks are numbered for that many.
     """
     month = period_start("sale_date", "monthly").alias("month")
-    finest = totals_by_block(sales, month, "category", "gender").repartition("block")
+    tasks = tasks_for(sales.sparkSession, sales.count() * 2 ** len(_DIMENSIONS))
+    finest = totals_by_block(sales, month, "category", "gender").repartition(tasks, "block")
     level = F.col("total_level")
     kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(_DIMENSIONS, (4, 2, 1))}
     every_level = finest.withColumn("total_level", F.explode(F.expr("sequence(0L, 7L)"))).withColumns(kept)
