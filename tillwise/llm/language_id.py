@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.llm.expressions import unpacked, whole_text
-from tillwise.llm.shipping import broadcast_model, send_small_batches
+from tillwise.llm.shipping import broadcast_model, release_memory, send_small_batches
 from tillwise.llm.words import bounds_of, chunk_slices, chunks, list_bounds
 from tillwise.operators.ranking import exact_percentiles, top_per_group
 from tillwise.sources.workspace import materialize, short_lived_scratch
@@ -203,15 +203,34 @@ def _vectors(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.
         yield pa.record_batch({"lang": chunk["lang"], "buckets": buckets, "weights": weights}).filter(has_letter)
 
 
+def _dense_points(vectors: pa.Table, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that ``vectors`` use, and a row of weights in them per vector. The matrix is held only once."""
+    pairs = zip(vectors["buckets"], vectors["weights"])
+    sparse = [(buckets.values.to_numpy(), weights.values.to_numpy()) for buckets, weights in pairs]
+    is_used = np.zeros(_BUCKETS, bool)
+    for buckets, _ in sparse:
+        is_used[buckets] = True
+    used, columns = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+    points = np.zeros((len(sparse), len(used)), np.float32)
+
+    def fill(order: Iterable[int]) -> None:
+        for point, place in zip(points, order):
+            buckets, weights = sparse[place]
+            point[:] = 0
+            point[columns[buckets]] = weights
+
+    # Rows arrive in any order. Ordering them by their content makes the outcome repeatable.
+    fill(range(len(sparse)))
+    direction = random.random(len(used), np.float32)
+    fill(np.argsort([(point * direction).sum() for point in points], kind="stable"))
+    return used, points
+
+
 def _cluster(vectors: pa.Table, clusters: int) -> pa.Table:
     """Spherical k-means on the sample of one language. Each centroid comes with its ``share`` of the sample."""
-    buckets, weights = vectors["buckets"].combine_chunks(), vectors["weights"].combine_chunks()
-    used, columns = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
-    points = np.zeros((len(vectors), len(used)), np.float32)
-    points[np.repeat(np.arange(len(points)), np.diff(list_bounds(buckets))), columns] = weights.flatten().to_numpy()
+    release_memory()
     random = np.random.default_rng(0)
-    # Rows arrive in any order. Ordering them by their content makes the outcome repeatable.
-    points = points[np.argsort((points * random.random(len(used), np.float32)).sum(axis=1), kind="stable")]
+    used, points = _dense_points(vectors, random)
 
     centres = points[[random.integers(len(points))]]
     while len(centres) < clusters and (gaps := 1 - (points @ centres.T).max(axis=1).astype(float)).max() > 1e-4:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwise.llm.expressions import text_bytes, whole_text
-from tillwise.llm.shipping import broadcast_model, send_small_batches
+from tillwise.llm.shipping import broadcast_model, release_memory, send_small_batches
 from tillwise.llm.tokens import ID_TYPE, TextEncoder
 from tillwise.llm.words import CHUNK_BYTES, chunks
 
@@ -66,17 +66,10 @@ def pack_documents(
         F.pmod("draw", F.lit(groups)).alias("group"),
         *(["ids"] if with_ids else []),
     )
-
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("draw", "ascending")])
-        sequences, offsets = first_fit(group["length"].to_pylist(), sequence_tokens)
-        sequence_ids = (group["group"].to_numpy() << 32) + sequences
-        packed = group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-        return pa.Table.from_batches(packed.to_batches(math.ceil(len(packed) * CHUNK_BYTES / packed.nbytes)))
-
     placed = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return pieces.groupBy("group").applyInArrow(pack, placed).select(*layout, *(["ids"] if with_ids else []))
+    packed = pieces.groupBy("group").applyInArrow(lambda group: _pack_group(group, sequence_tokens), placed)
+    return packed.select(*layout, *(["ids"] if with_ids else []))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -121,11 +114,24 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def _pack_group(group: pa.Table, sequence_tokens: int) -> pa.Table:
+    """Add each piece's ``sequence_id`` and ``offset``. The rows keep their order, so their ids are never copied."""
+    release_memory()
+    lengths = group["length"].to_numpy()
+    order = np.lexsort((group["draw"].to_numpy(), -lengths))
+    sequences, offsets = np.empty((2, len(group)), np.int64)
+    sequences[order], offsets[order] = first_fit(lengths[order].tolist(), sequence_tokens)
+    sequence_ids = (group["group"].to_numpy() << 32) + sequences
+    packed = group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    return pa.Table.from_batches(packed.to_batches(math.ceil(len(packed) * CHUNK_BYTES / packed.nbytes)))
+
+
 def _cut_pieces(texts: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id: int, seed: int) -> DataFrame:
     """The pieces of each text with their ``ids``, and a random ``draw`` that a retried task arrives at again."""
     encoder = broadcast_model(texts.sparkSession, TextEncoder(tokenizer_file))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         seen = Counter()
         for chunk in chunks(batches):
             ids, bounds = encoder.value.encode(chunk["text"])
@@ -141,5 +147,6 @@ def _cut_pieces(texts: DataFrame, tokenizer_file: str, sequence_tokens: int, end
                     draw = xxhash.xxh3_64_intdigest(repr((identity, repeat, start)).encode(), seed) >> 1
                     pieces.append((doc_id, start, len(part), len(own), draw, part.tobytes()))
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+        release_memory()
 
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, draw long, ids binary")

@@ -1,7 +1,10 @@
 """Sending models and texts to the Python workers, on whose machines this package need not be installed."""
 
+import ctypes
 import pickle
+import sys
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -33,3 +36,14 @@ def send_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
         spark.conf.set(_BATCH_BYTES_OPTION, CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """In a task, hand back to the system what its Python worker has freed.
+
+    A worker lives on from job to job, and Arrow and the C library each keep the most that they ever held. Without
+    this, an executor pays for the peaks of all earlier steps on top of the present one.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
