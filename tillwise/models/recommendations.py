@@ -111,8 +111,9 @@ def _near_the_top(tastes: DataFrame, shelves: DataFrame, offers: int) -> _Leads:
 def _accompanying(owned: DataFrame, company: DataFrame, products: DataFrame) -> _Leads:
     """For each customer, the ``company`` of every product that they have."""
     per_purchase = company.join(products, "product_id").agg(F.sum(F.size("company") * F.col("popularity"))).first()[0]
-    size = round(owned.count() * max(per_purchase or 0, 1))
-    return _Leads(_per_owner(owned, company, size).select("customer_id", F.inline("company")), size)
+    purchases = owned.count()
+    size = round(purchases * (per_purchase or 0))
+    return _Leads(_per_owner(owned, company, max(size, purchases)).select("customer_id", F.inline("company")), size)
 
 
 def _best_new(leads: _Leads, owned: DataFrame, tastes: DataFrame, score: Column, offers: int) -> DataFrame:
