@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, expected_rows, frame, reported, rows
+from tillwise.operators import versions
 from tillwise.operators.filters import TransactionFilter
 from tillwise.operators.reporting import CHARTS
 from tillwise.plans import adhoc_sql, analyses, current_sales, publishing, reports
@@ -145,6 +146,46 @@ def test_corrections_win_by_their_time_whenever_they_are_merged(spark, outputs):
     assert rows(outputs.table("unknown_corrections").read(), "correction_id") == [(4,)]
 
 
+def corrections_of(spark, *changes):
+    """Corrections from their number, their kind, the id of their sale and their day in December."""
+    records = [
+        {"correction_id": number, "change_kind": kind, "id": sale_id, "corrected_at": day and datetime(2024, 12, day)}
+        for number, kind, sale_id, day in changes
+    ]
+    return frame(spark, records, "sale_corrections")
+
+
+def test_corrections_that_come_with_their_sales_rewrite_no_month(spark, outputs):
+    sales = frame(spark, [sale(number, date(2024, 5 + number % 2, 6), 1.0) for number in range(4)])
+    corrections = corrections_of(spark, (1, "upsert", 0, 2), (2, "delete", 1, 2))
+    merged = current_sales.merge_sale_corrections(sales, corrections, outputs)
+    assert sorted(rows(merged, "id", "total_sale")) == [(0, None), (2, 1.0), (3, 1.0)]
+    table = outputs.table("current_sales")
+    assert table.commit(1).folders() <= table.commit().folders()
+
+    merged = current_sales.merge_sale_corrections(sales, corrections_of(spark, (3, "delete", 2, 3)), outputs)
+    assert sorted(rows(merged, "id", "total_sale")) == [(0, None), (3, 1.0)]
+    assert table.partitions_changed_since(2) == {"2024-05", "undated"}
+
+
+def test_odd_versions_end_up_as_if_every_delivery_had_been_stored_first(spark, outputs):
+    timed = [sale(number, date(2024, 5, 6), 1.0, received=5) for number in (None, 1, 1, 2, 3, 4, 5)]
+    sales = frame(spark, [*timed, {"id": 6}, {"id": 7}])
+    corrections = corrections_of(
+        spark,
+        *[(1, "upsert", None, 9), (2, "upsert", 1, 5), (2, "upsert", 1, 5), (3, "delete", 2, 4)],
+        *[(None, "delete", 3, 5), (None, "delete", 4, 6), (4, "delete", 5, None), (5, "upsert", 6, None)],
+        *[(6, None, 7, 9), (7, "delete", 8, 9)],
+    )
+    in_turn = current_sales.CurrentSales(outputs, "in_turn")
+    for _ in range(2):
+        in_turn.merge(versions.delivery_versions(sales))
+        in_turn.merge(versions.correction_versions(corrections))
+        merged = current_sales.merge_sale_corrections(sales, corrections, outputs)
+        assert_same_rows(rows(outputs.table("current_sales").read()), rows(in_turn.table.read()))
+        assert {number for (number,) in rows(merged, "id")} == {None, 1, 2, 3, 5, 6, 7}
+
+
 class TestRefreshingMonthlyProfit:
     FIRST = [sale(1, date(2024, 4, 1), 1.0), sale(2, date(2024, 5, 1), 2.0), sale(3, None, 3.0, received=5)]
     # Sale 2 moves out of May, an outdated delivery of sale 3 turns up, and sale 4 is new.

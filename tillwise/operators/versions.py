merge_sale_corrections: stop rewriting the sales that were just stored

Symptom: A first merge stored every delivery, read and shuffled all stored rows twice more, and wrote them again to take out the few that corrections overrule.
Evidence: On 2.5 million sales, two stages each reread 2,465,483 stored rows and shuffled 152 MB, to oust 62,803 versions. Corrections of unknown kind were also worked out twice.
Fix: The first write leaves out deliveries that a correction beats, so applying the corrections rewrites no month. Looking up stored versions reads four columns, and unknown corrections are computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 672 s, shuffle 3.33 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 552 -> 403 MB; at 6 GB of input CPU 4944 -> 2955 s, shuffle 39.02 -> 22.10 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 11.08 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 884 -> 718 s, shuffle 3.28 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.78 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 552 -> 403 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import top_per_group
 from tillwise.schema import SALE_COLUMNS
 from tillwise.sources.workspace import materialize
@@ -59,10 +60,19 @@ def winning_versions(versions: DataFrame, per: str | None = None) -> DataFrame:
     return top_per_group(versions, ["id", per] if per else ["id"], latest_first)
 
 
+def standing_deliveries(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The latest delivery of each sale, unless one of the ``corrections`` beats it."""
+    # A correction without an id names no sale, and one without a number could not be told from a delivery.
+    rivals = where_present(corrections, "id", "correction_id")
+    winners = winning_versions(all_versions(sales, rivals)).where(F.isnull("correction_id"))
+    return winners.select(*SALE_STATE, F.col("updated_at").alias("received_at"))
+
+
 def changes_to(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``incoming`` versions that beat all ``stored`` ones of their sale, and the winners that they oust.
 
-    Versions that are stored already, or older than a stored one, are in neither result.
+    Versions that are stored already, or older than a stored one, are in neither result. ``stored`` needs only ``id``,
+    ``updated_at`` and ``correction_id``; the ousted winners come with all the columns that it has.
     """
     challengers = materialize(winning_versions(incoming))
     precedence = F.struct("updated_at", "correction_id")

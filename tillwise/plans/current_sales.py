@@ -9,6 +9,7 @@ from tillwise.operators import versions
 from tillwise.operators.profitability import monthly_category_profit
 from tillwise.plans.outputs import Outputs, log_rows
 from tillwise.sources.stored import UNDATED, by_month
+from tillwise.sources.workspace import cached
 
 _log = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ class CurrentSales:
         if not self.table.exists():
             self.table.replace(versions.winning_versions(incoming))
             return
-        added, ousted = versions.changes_to(self.table.read(), incoming)
+        stored = self.table.read().select("id", "updated_at", "correction_id", "sale_date")
+        added, ousted = versions.changes_to(stored, incoming)
         months = self.table.partitions_of(ousted)
         kept = self.table.read(months).join(ousted.select("id"), "id", "anti")
         self.table.revise(months, kept, added)
@@ -45,11 +47,15 @@ def merge_sale_corrections(sales: DataFrame, corrections: DataFrame, outputs: Ou
     repeat or predate what was merged before, so a stopped merge is simply run again.
     """
     current = CurrentSales(outputs, "current_sales")
-    current.merge(versions.delivery_versions(sales))
+    if current.table.exists():
+        current.merge(versions.delivery_versions(sales))
+    else:
+        # Storing a delivery that the corrections then oust would have its whole month written a second time.
+        current.table.replace(versions.delivery_versions(versions.standing_deliveries(sales, corrections)))
     current.merge(versions.correction_versions(corrections))
-    unknown = corrections.where(~versions.is_known_change()).distinct()
-    outputs.table("unknown_corrections").upsert(unknown, ["correction_id"])
-    log_rows("set aside", unknown.groupBy("change_kind").count())
+    with cached(corrections.where(~versions.is_known_change()).distinct()) as unknown:
+        outputs.table("unknown_corrections").upsert(unknown, ["correction_id"])
+        log_rows("set aside", unknown.groupBy("change_kind").count())
     return current.read()
 
 
