@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, rows
 from tillwise.operators.graphs import connected_components, flow_along
-from tillwise.operators.joins import Lookup, fits_broadcast
+from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
 from tillwise.operators.series import fill_gaps, repeat_rows
 from tillwise.operators.totals import totals_with_customers
 from tillwise.session import option_in_bytes, session_options
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table(spark, **columns):
@@ -45,6 +46,28 @@ def test_a_hot_key_does_not_end_up_in_one_task(spark):
     assert max(per_task) < 10_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize(("match_nulls", "tasks"), [(False, None), (True, 3)])
+def test_naming_the_origin_changes_no_row_of_a_lookup(spark, how, match_nulls, tasks):
+    keys = [0] * 300 + [1] * 200 + [None] * 100 + list(range(2, 400))
+    facts = table(spark, key=keys, id=[number % 50 or None for number in range(len(keys))])
+    known = table(spark, key=[None, 0, 0, 2, 2, 4, 999], name=list("abcdefg"))
+    options = {"how": how, "match_nulls": match_nulls, "tasks": tasks}
+    with session_options(spark, NO_BROADCAST):
+        for some in (facts, facts.limit(0)):
+            expected = rows(lookup(some, known, "key", **options))
+            assert_same_rows(rows(lookup(some, known, "key", origin=some, **options)), expected)
+
+
+def test_a_hot_key_is_dealt_out_by_the_columns_of_its_origin(spark):
+    facts = spark.range(0, 90_000, numPartitions=9).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with session_options(spark, SEPARATE_TASKS | NO_BROADCAST):
+        joined = lookup(facts, spark.range(90_000).selectExpr("id AS key", "id * 2 AS twice"), "key", origin=facts)
+        per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).agg(F.count("twice")))]
+    assert sum(per_task) == 90_000
+    assert max(per_task) < 1.5 * 90_000 / 8
+
+
 def test_broadcasting_goes_by_bytes_and_not_by_rows(spark):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert fits_broadcast(table(spark, name=["short", None] * 50))

@@ -2,9 +2,10 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, physical_plan, rows
 from tillwise.plans import expiry, mart
 from tillwise.plans.outputs import Outputs
+from tillwise.session import session_options
 
 
 def test_the_mart_has_every_member_once_also_after_a_rerun(spark, outputs):
@@ -42,6 +43,32 @@ def test_the_mart_has_every_member_once_also_after_a_rerun(spark, outputs):
         mart.validate_mart(outputs)
 
 
+def build_from_sales_alone(outputs, sales):
+    others = (frame(outputs.spark, [], name) for name in ("sale_corrections", "retail_customers", "retail_products"))
+    mart.build_sales_mart(frame(outputs.spark, sales), *others, outputs)
+
+
+def test_a_second_large_dimension_does_not_double_the_scans_of_the_facts(spark, outputs):
+    references = [(1, 30, 5), (1, 30, 5), (2, 30, None), (3, None, 5), (None, 20, 4)]
+    sales = [dict(zip(("id", "customer_id", "product_id"), own)) for own in references]
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    with session_options(spark, options):
+        build_from_sales_alone(outputs, sales)
+        joined = mart.read_mart(outputs)
+        assert sum("FileScan" in line and mart.FACTS in line for line in physical_plan(joined).splitlines()) == 2
+        found = rows(joined, "id", "customer_key", "product_key", "product_inferred")
+    assert_same_rows(found, [(1, 2, 2, True), (2, 2, 0, False), (3, 0, 2, True), (None, 1, 1, True)])
+
+
+@pytest.mark.parametrize(
+    ("days", "keys"),
+    [([], [0]), ([None], [0]), ([date(1970, 1, 1), None, date(1969, 12, 30)], [0, 19691230, 19691231, 19700101])],
+)
+def test_the_calendar_spans_only_the_dated_facts(spark, outputs, days, keys):
+    build_from_sales_alone(outputs, [{"id": number, "sale_date": day} for number, day in enumerate(days)])
+    assert sorted(key for (key,) in rows(outputs.table("dim_date").read(), "date_key")) == keys
+
+
 def test_expiry_blanks_only_long_inactive_customers_and_is_done_after_one_run(spark, outputs, tmp_path):
     person = {"gender": "Male", "age": 40}
     # Customer 1 was last seen 366 days before the reporting date and customer 2, in the ledger, 365 days before.

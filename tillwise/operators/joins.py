build_sales_mart: stop rereading the facts for each dimension

Symptom: With dimensions too large to broadcast, building the mart and reading it back scanned the facts 14 times.
Evidence: The product lookup ran the customer join three times: to find hot keys, for the hot rows and for the rest. On 2.5 million sales, reading back alone took seven scans, and the date range one more.
Fix: A chained lookup can name the stored origin of its rows. It then finds hot keys there and spreads them over the tasks of one join. The date range is observed while the facts are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 900 s, shuffle 4.03 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 276 -> 276 MB; at 6 GB of input CPU 4300 -> 3977 s, shuffle 38.65 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 35.19 -> 19.88 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 893 -> 857 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 276 -> 276 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillwise.operators.lanes import frequent_values
-from tillwise.session import option_in_bytes
+from tillwise.session import option_in_bytes, shuffle_tasks
 from tillwise.sources.workspace import cached_by
 
 # A key with this share of the rows is hot. The sketch that finds them reports at most two hundred keys. Milder skew
@@ -21,6 +21,9 @@ HOT_SHARE = 0.01
 # Spark's broadcast threshold is chosen with compressed files in mind, which unpack to about this multiple.
 _USUAL_COMPRESSION = 4
 
+# Shares of a hot key find their task by a hash, so it takes several for each task to load them evenly.
+_SHARES_PER_TASK = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name and null where a frame lacks one."""
@@ -104,12 +107,26 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     tasks: int | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key; see :class:`Lookup`.
 
     The table is read more than once, so one that is costly to compute should be materialized first.
+
+    With a large table, the rows are computed up to three times: for the sketch, the hot keys and the others. In a
+    chain of lookups that multiplies, unless they name the ``origin`` of the rows: a stored table of their keys and of
+    further columns, such as an id, that tell them apart. The sketch then reads that, and the rows are computed once.
     """
-    return Lookup(rows, keys, fits_broadcast(table), match_nulls, tasks).join(table, how)
+    small = fits_broadcast(table)
+    if small or origin is None:
+        return Lookup(rows, keys, small, match_nulls, tasks).join(table, how)
+    # A hot key's rows are dealt out over all tasks, and each share meets its own copy of the table's row.
+    hot_shares = _SHARES_PER_TASK * (tasks or shuffle_tasks(rows.sparkSession))
+    shares = F.when(_has_hot_key(origin, keys), hot_shares).otherwise(1)
+    dealt, on = rows.withColumn("_share", F.pmod(F.hash(*origin.columns), shares)), [*keys, "_share"]
+    dealt = dealt.repartition(tasks, *on) if tasks else dealt
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))).hint("merge")
+    return (join_matching_nulls(dealt, copies, on, how) if match_nulls else dealt.join(copies, on, how)).drop("_share")
 
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:

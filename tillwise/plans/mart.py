@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import month_label, period_start
@@ -39,13 +39,15 @@ def build_sales_mart(
     current = versions.live_sales(versions.winning_versions(versions.all_versions(sales, corrections)))
     measures = ["quantity", "price_per_unit", "cogs", "total_sale", "profit"]
     costed = with_measures(current).withColumn("profit", profit())
-    facts = materialize(costed.select("id", "sale_date", "customer_id", "product_id", *measures))
+    span, day = Observation(), F.unix_date("sale_date")
+    facts = costed.select("id", "sale_date", "customer_id", "product_id", *measures)
+    facts = materialize(facts.observe(span, F.min(day).alias("first"), F.max(day).alias("last")))
     register = register.select("customer_id", "gender", "age", "city")
     catalogue = catalogue.select("product_id", "product_name", "category", "list_price")
     builders = [
         partial(_members, facts, register, "customer_key"),
         partial(_members, facts, catalogue, "product_key"),
-        partial(_calendar, facts),
+        partial(_calendar, outputs.spark, **span.get),
     ]
 
     def store(name: str, build: partial) -> DataFrame:
@@ -53,7 +55,8 @@ def build_sales_mart(
 
     customers, products, _ = side_by_side(outputs.spark, [partial(store, *own) for own in zip(DIMENSIONS, builders)])
     keyed = lookup(facts, customers.select("customer_id", "customer_key"), "customer_id")
-    keyed = lookup(keyed, products.select("product_id", "product_key"), "product_id")
+    product_keys = products.select("product_id", "product_key")
+    keyed = lookup(keyed, product_keys, "product_id", origin=facts.select("id", "product_id"))
     keys = (F.coalesce(key, F.lit(_UNKNOWN)).alias(key) for key in DIMENSIONS.values())
     by_month = F.expr("CAST(date_key DIV 100 AS STRING)")
     keyed = keyed.withColumn("date_key", _date_key("sale_date"))
@@ -79,7 +82,9 @@ def read_mart(outputs: Outputs) -> DataFrame:
     """Every stored fact with its customer's city, its product's category, and whether those members are inferred."""
     customers = outputs.table("dim_customer").read().selectExpr("customer_key", "city", "inferred AS customer_inferred")
     products = outputs.table("dim_product").read().selectExpr("product_key", "category", "inferred AS product_inferred")
-    return lookup(lookup(outputs.table(FACTS).read(), customers, "customer_key"), products, "product_key").select(
+    facts = outputs.table(FACTS).read()
+    with_customers = lookup(facts, customers, "customer_key")
+    return lookup(with_customers, products, "product_key", origin=facts.select("id", "product_key")).select(
         *("id", "date_key", "customer_key", "product_key", "city", "category"),
         *("customer_inferred", "product_inferred", "quantity", "total_sale", "profit"),
     )
@@ -94,9 +99,11 @@ def _members(facts: DataFrame, register: DataFrame, key: str) -> DataFrame:
     return numbered.select(key, *register.columns, "inferred")
 
 
-def _calendar(facts: DataFrame) -> DataFrame:
+def _calendar(spark: SparkSession, first: int | None, last: int | None) -> DataFrame:
+    """Every day from ``first`` to ``last``, which count from 1970; none if they are missing."""
     day = "calendar_date"
-    return facts.agg(F.explode(F.sequence(F.min("sale_date"), F.max("sale_date"))).alias(day)).select(
+    days = F.sequence(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias(day)).select(
         _date_key(day).alias("date_key"),
         day,
         period_start(day, "weekly").alias("week_start"),
