@@ -14,7 +14,7 @@ from tillwise.operators.graphs import connected_components, flow_along
 from tillwise.operators.joins import Lookup, fits_broadcast, lookup
 from tillwise.operators.ranking import exact_percentiles, top_per_group, with_running_totals
 from tillwise.operators.series import fill_gaps, repeat_rows
-from tillwise.operators.totals import totals_with_customers
+from tillwise.operators.totals import rollup_by, totals_by, totals_with_customers
 from tillwise.session import option_in_bytes, session_options
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -87,6 +87,15 @@ def test_customers_are_counted_exactly_across_blocks(spark):
     assert sorted(rows(found, "category", "sale_rows", "unique_customers")) == [("Ink", 1, 0), ("Tea", 24, 11)]
 
 
+def test_a_rollup_is_added_up_again_only_by_other_keys(spark):
+    sales = frame(spark, [{"category": "Tea", "age": 30}, {"category": "Tea"}, {}] * 2)
+    rollup = rollup_by(sales, "category", "age")
+    assert rollup_by(rollup, "category", "age") is rollup
+    assert_same_rows(rows(rollup_by(rollup, "category"), "category", "sale_rows"), [("Tea", 4), (None, 2)])
+    twice = rollup_by(totals_by(rollup.union(rollup), "category", "age"), "category", "age")
+    assert rows(twice, "sale_rows") == [(4,)] * 3
+
+
 def test_percentiles_equal_those_of_numpy(spark):
     draw = random.Random(3)
     groups = {

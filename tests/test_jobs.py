@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, expected_rows, frame, reported, rows
 from tillwise.operators import versions
@@ -34,6 +35,40 @@ def test_the_stored_analyses_are_the_separate_ones(spark, data_dirs, outputs):
         assert_same_rows(rows(outputs.result(name).read()), expected_rows(name, data_dirs["awkward"]))
 
 
+def test_all_analyses_together_read_the_sales_five_times(spark, outputs):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    analyses.run_all_analyses(frame(spark, [sale(1, date(2024, 5, 6), 2.5)]).where(counted("id")), outputs)
+    assert reads.value == 5
+
+
+@pytest.mark.parametrize(("copies", "price", "decimals"), [(0, 2.5, 2), (5, 2.5, 2), (5, 2.5025, 4), (5, 2.0**70, 2)])
+def test_shared_rollups_treat_odd_sales_as_the_analyses_do(spark, outputs, copies, price, decimals):
+    buyers = [(1, None, 30), (1, None, 31), (1, "Tea", 30), (2, None, None), (None, None, 30), (None, "Ink", None)]
+    figures = {"id": 1, "price_per_unit": price, "cogs": price / 2, "total_sale": price, "quantity": 1}
+    records = [dict(zip(("customer_id", "category", "age"), own), **figures) for own in buyers]
+    sales = frame(spark, [*records, {"customer_id": 65, "category": ""}, {"category": "Tea"}, {}] * copies)
+    wanted, settings = ["categories", "profitability"], Settings(money_decimals=decimals)
+    analyses.run_all_analyses(sales, outputs, settings, wanted)
+    for name, direct in analyses.analyse(sales, wanted, settings).items():
+        stored = outputs.result(name).read()
+        assert stored.dtypes == direct.dtypes
+        assert_same_rows(rows(stored), rows(direct))
+
+
+def test_a_failed_rollup_fails_only_the_analyses_that_need_it(spark, outputs):
+    sales = outputs.store("sales", frame(spark, [sale(1, date(2024, 5, 6), 2.5)]))
+    sales = sales.withColumn("customer_id", F.raise_error("unreadable").cast("long"))
+    with pytest.raises(analyses.AnalysisFailedError, match="analyses: basic_stats, top_customers$"):
+        analyses.run_all_analyses(sales, outputs, wanted=["overview"])
+    assert sorted(rows(outputs.result("manifest").read(), "result")) == [("category_overview",), ("gender_breakdown",)]
+
+
 def test_a_failed_analysis_is_reported_and_a_rerun_completes_the_results(spark, outputs, monkeypatch, caplog):
     sales = frame(spark, [sale(1, date(2024, 5, 6), 2.5)])
     sound = analyses.standard_analyses()

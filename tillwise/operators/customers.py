run_all_analyses: compute each rollup once and serve more analyses from it

Symptom: The job scanned the sales seven times and ran over a hundred stages for twenty results.
Evidence: On 2.5 million sales, four analyses had scans of their own, several set out to fill the same cache at once, and two grouped a rollup again by the keys it already had.
Fix: The two price analyses share a rollup by product, and the category detail uses those by day and customer. Rollups are filled first and not regrouped by their own keys; a small one by day needs no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 804 s, shuffle 1.26 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.87 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2867 -> 2114 s, shuffle 7.89 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 51.26 -> 46.22 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 906 -> 725 s, shuffle 1.18 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 7.23 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 126 -> 101 MB.

@@ -14,7 +14,7 @@ from tillwise.functions.segments import DEFAULT_RULES, SegmentRules
 from tillwise.functions.times import days_between
 from tillwise.operators.filters import where_present
 from tillwise.operators.ranking import order_statistics, with_running_totals
-from tillwise.operators.totals import category_set, mean_sale, profit, revenue, row_count, totals_by
+from tillwise.operators.totals import category_set, mean_sale, profit, revenue, rollup_by, row_count, totals_by
 from tillwise.sources.workspace import materialize
 
 
@@ -29,14 +29,14 @@ def demographic_segments(sales: DataFrame, rules: SegmentRules = DEFAULT_RULES)
     Gender and age are noted at each sale, so a customer counts once for every combination noted for them.
     """
     return (
-        totals_by(sales, "customer_id", "gender", "age", categories=F.size(category_set(sales)))
+        rollup_by(sales, "customer_id", "gender", "age", categories=category_set(sales))
         .groupBy(rules.age_group(F.col("age")).alias("age_group"), "gender")
         .agg(
             F.count("*").alias("customer_count"),
             _mean_spend().alias("avg_total_spent"),
             F.avg("sale_rows").alias("avg_transactions"),
             repeatable_mean(mean_sale()).alias("avg_transaction_value"),
-            F.avg("categories").alias("avg_categories_per_customer"),
+            F.avg(F.size("categories")).alias("avg_categories_per_customer"),
         )
         .orderBy("age_group", F.asc_nulls_last("gender"))
     )

@@ -18,6 +18,7 @@ from tillwise.operators.totals import (
     profit,
     profit_figures,
     revenue,
+    rollup_by,
     row_count,
     totals_by,
     totals_with_customers,
@@ -81,7 +82,7 @@ def top_profitable_products(sales: DataFrame, k: int = 20, min_sales: int = 5) -
     price = cents_as_in(sales, "price_per_unit")
     unit_profit = price - cents_as_in(sales, "cogs")
     return (
-        totals_by(sales, *product)
+        rollup_by(sales, *product)
         .where(F.col("sale_rows") >= min_sales)
         .orderBy(F.desc("profit_cents"), *map(F.asc_nulls_last, product))
         .limit(k)
@@ -103,7 +104,7 @@ def segment_profit(sales: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> Dat
     Gender and age are noted at each sale, so a customer counts once for every combination noted for them.
     """
     return (
-        totals_by(sales, "customer_id", "gender", "age")
+        rollup_by(sales, "customer_id", "gender", "age")
         .groupBy(rules.age_group(F.col("age")).alias("age_group"), "gender")
         .agg(
             F.count("*").alias("customer_count"),

@@ -20,6 +20,8 @@ from tillwise.schema import MONEY_COLUMNS
 # The metadata of ``sale_rows`` that marks totals. Its value is the SQL that turned an amount ``{}`` into cents.
 _MARK = "tillwise.totals"
 _WHOLE_CENTS = cents_sql("{}")
+# The metadata of ``sale_rows`` that lists the keys of a rollup.
+_KEYS = "tillwise.keys"
 
 # While all amounts and units together stay below this, no total of cents can overflow.
 _LARGEST_EXACT_TOTAL = 9e16
@@ -120,6 +122,18 @@ def totals_by(sales: DataFrame, *keys: Column | str, **further: Column) -> DataF
     return measured.groupBy(*keys).agg(counted, *measures, *named)
 
 
+def rollup_by(sales: DataFrame, *keys: str, **further: Column) -> DataFrame:
+    """Like :func:`totals_by`, but the result notes its ``keys``, and is not added up again by the same ones.
+
+    The note vouches for one row per key, so a union of rollups must go through :func:`totals_by` first.
+    """
+    noted = sales.schema["sale_rows"].metadata.get(_KEYS) if _mark_of(sales) else None
+    if noted == list(keys) and set(further) <= set(sales.columns):
+        return sales
+    totals = totals_by(sales, *keys, **further)
+    return totals.withMetadata("sale_rows", {_MARK: _mark_of(totals), _KEYS: list(keys)})
+
+
 def totals_by_block(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """Totals per ``keys`` and ``block`` of neighbouring customer ids, with the buyers as the bit set ``members``."""
     return totals_by(sales, *keys, block_of("customer_id").alias("block"), members=members_of("customer_id"))

@@ -1,6 +1,7 @@
 """The twenty standard analyses, in five families, and the job that stores them."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import repeatable_sum
 from tillwise.operators import categories, customers, overview, profitability, trends
 from tillwise.operators.joins import union_all
-from tillwise.operators.totals import category_set, totals_by, with_checked_measures
+from tillwise.operators.totals import category_set, rollup_by, totals_by, with_checked_measures
 from tillwise.plans.outputs import Outputs
 from tillwise.schema import SALE_COLUMNS, require_columns
 from tillwise.session import side_by_side
@@ -22,6 +23,9 @@ from tillwise.sources.workspace import cached, materialize
 
 FAMILIES = ("overview", "time_analysis", "categories", "customer_analysis", "profitability")
 
+# One task adds up this many totals for less than it costs to shuffle them.
+_FEW_TOTALS = 100_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -40,15 +44,26 @@ class Analysis:
 
 
 def _by_day(sales: DataFrame) -> DataFrame:
-    return totals_by(sales, "sale_date", "category", "gender").drop("price_cents", "price_rows")
+    return totals_by(sales, "sale_date", "category", "gender").drop("first_date", "last_date")
+
+
+def _by_product(sales: DataFrame) -> DataFrame:
+    product = ("category", "price_per_unit", "cogs")
+    return rollup_by(sales, *product).select(*product, "sale_rows", "profit_cents", "units", "price_rows")
 
 
 def _by_customer(sales: DataFrame) -> DataFrame:
     person = ("customer_id", "gender", "age")
     needed = ("sale_rows", "revenue_cents", "revenue_rows", "profit_cents", "units", "first_date", "last_date")
-    totals = totals_by(sales, *person, categories=category_set(sales)).select(*person, *needed, "categories")
+    totals = rollup_by(sales, *person, categories=category_set(sales), uncategorized=F.bool_or(F.isnull("category")))
     # Kept together by customer, these totals need no further large shuffle in the analyses that use them.
-    return totals.repartition("customer_id")
+    return totals.select(*person, *needed, "categories", "uncategorized").repartition("customer_id")
+
+
+def _with_buyers(by_day: DataFrame, by_customer: DataFrame) -> DataFrame:
+    """The totals by day, and a row without figures for each category, null included, that a customer bought from."""
+    bought = F.expr("if(uncategorized, array_append(categories, NULL), categories)")
+    return union_all([by_day, by_customer.select("customer_id", F.explode(bought).alias("category"))])
 
 
 def standard_analyses(settings: Settings = DEFAULT_SETTINGS) -> list[Analysis]:
@@ -68,7 +83,7 @@ def standard_analyses(settings: Settings = DEFAULT_SETTINGS) -> list[Analysis]:
         entry("time_analysis", trends.hourly_sales),
         entry("time_analysis", trends.daily_growth, _by_day),
         entry("categories", categories.category_detail),
-        entry("categories", categories.category_price_distribution),
+        entry("categories", categories.category_price_distribution, _by_product),
         entry("categories", categories.category_cross_sell, _by_customer),
         entry("customer_analysis", customers.demographic_segments, _by_customer, rules=rules),
         entry("customer_analysis", customers.rfm_segments, _by_customer, as_of=settings.as_of, rules=rules),
@@ -77,7 +92,7 @@ def standard_analyses(settings: Settings = DEFAULT_SETTINGS) -> list[Analysis]:
         entry("profitability", profitability.overall_profit, _by_day),
         entry("profitability", profitability.category_profit, _by_day),
         entry("profitability", profitability.monthly_profit, _by_day),
-        entry("profitability", profitability.top_profitable_products),
+        entry("profitability", profitability.top_profitable_products, _by_product),
         entry("profitability", profitability.segment_profit, _by_customer, rules=rules),
     ]
 
@@ -110,16 +125,15 @@ def run_all_analyses(
     """Store each wanted analysis as its own table, replacing the earlier one, and return the manifest.
 
     The manifest, which is stored too, has each result's ``row_count`` and a ``control_total`` over its double
-    columns. Sixteen analyses are served by two rollups, by day and by customer. The other four read their
-    few columns from the sales, which costs less than a rollup that is fine enough for them.
+    columns. Nineteen analyses are served by three rollups: by day, by customer and by product. The hourly sales
+    read their two columns themselves, since the hour would multiply the rows of any rollup.
 
     A failed analysis is logged and does not stop the others; :class:`AnalysisFailedError` is raised at the end.
     """
     analyses, sales = [_for_storing(analysis) for analysis in _chosen(settings, wanted)], _measured(sales, settings)
     with ExitStack() as caches:
-        rollups = {analysis.rollup for analysis in analyses if analysis.rollup}
-        shared = {rollup: caches.enter_context(cached(rollup(sales))) for rollup in rollups}
-        steps = [partial(_try_to_store, analysis, shared.get(analysis.rollup, sales), outputs) for analysis in analyses]
+        sources = _sources(analyses, sales, caches)
+        steps = [partial(_try_to_store, analysis, sources[analysis.name], outputs) for analysis in analyses]
         errors = side_by_side(outputs.spark, steps)
 
     failures = {analysis.name: error for analysis, error in zip(analyses, errors) if error is not None}
@@ -131,6 +145,29 @@ def run_all_analyses(
     return manifest
 
 
+def _sources(analyses: Collection[Analysis], sales: DataFrame, caches: ExitStack) -> dict[str, DataFrame]:
+    """What each analysis is computed from, by its name: a rollup that several of them share, or else the sales."""
+    users = Counter(analysis.rollup for analysis in analyses if analysis.rollup)
+    shared = {rollup: caches.enter_context(cached(rollup(sales))) for rollup in users if users[rollup] > 1}
+    # Analyses that start together on an empty cache would each set out to fill it.
+    sizes = dict(zip(shared, side_by_side(sales.sparkSession, [partial(_try_to_fill, own) for own in shared.values()])))
+    if 0 < sizes.get(_by_day, 0) <= _FEW_TOTALS:
+        shared[_by_day] = shared[_by_day].coalesce(1)
+    sources = {analysis.name: shared.get(analysis.rollup, sales) for analysis in analyses}
+    if _by_day in shared and _by_customer in shared:
+        sources[categories.category_detail.__name__] = _with_buyers(shared[_by_day], shared[_by_customer])
+    return sources
+
+
+def _try_to_fill(cache: DataFrame) -> int:
+    """The rows that were cached. After a failure there are none, and only the analyses that need them fail."""
+    try:
+        return cache.count()
+    except Exception as error:
+        _log.error("a shared rollup failed: %s", error)
+        return 0
+
+
 def _for_storing(analysis: Analysis) -> Analysis:
     """A stored table has no order, so the one result with a row per customer need not be sorted."""
     if analysis.name == customers.customer_lifetime_value.__name__:
